@@ -1,0 +1,51 @@
+"""Building a Spark session, and running several actions on it at once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+# Results never depend on these; they decide how well hot keys and small partitions are handled.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+MAX_CONCURRENT_ACTIONS = 16
+
+
+def build_session(
+    app_name: str = "tillhouse",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """A session with the recommended settings. Without ``master``, spark-submit decides."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions side by side, so that small ones do not leave the cluster idle.
+
+    Every action has ended when this returns or raises, so a retry never races a straggler.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,106 @@
+"""Small file operations through Hadoop's file system layer, so any path Spark can read works."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder in a listing."""
+
+    path: str
+    name: str
+    size: int
+    is_file: bool
+
+
+def join_path(folder: str, *names: str) -> str:
+    """A path or URI below ``folder``."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+class Files:
+    """The file systems that a Spark session is configured for."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str):
+        location = self._path_class(str(path))
+        return location.getFileSystem(self._configuration), location
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def entries(self, path: str) -> list[Entry]:
+        """What a folder holds in name order, or the file itself. Hidden entries are left out."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            return []
+        found = []
+        for status in system.listStatus(location):
+            entry_path = status.getPath().toString()
+            name = entry_path.rpartition("/")[2]
+            if not name.startswith(("_", ".")):
+                found.append(Entry(entry_path, name, status.getLen(), status.isFile()))
+        return sorted(found, key=lambda entry: entry.name)
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder under a new name of its own, to be removed when the application ends."""
+        path = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not yet taken."""
+        system, location = self._locate(path)
+        if self.exists(new_path):
+            raise FileExistsError(new_path)
+        if not system.rename(location, self._path_class(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
+    @contextmanager
+    def open_lines(self, path: str) -> Iterator[Iterator[str]]:
+        """The lines of a UTF-8 file, decompressed if need be and read only as far as asked."""
+        system, location = self._locate(path)
+        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._configuration)
+        codec = codecs.getCodec(location)
+        stream = system.open(location)
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        java_io = self._jvm.java.io
+        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
+            yield iter(reader.readLine, None)
+
+    def read_json(self, path: str) -> dict | None:
+        """A small JSON document, or None if it is absent or its writer stopped halfway."""
+        if not self.exists(path):
+            return None
+        with self.open_lines(path) as lines:
+            text = "".join(lines)
+        try:
+            return json.loads(text)
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, path: str, document: dict) -> None:
+        system, location = self._locate(path)
+        with closing(system.create(location, True)) as stream:
+            stream.write(bytearray(json.dumps(document).encode()))

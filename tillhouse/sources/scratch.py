@@ -1,0 +1,53 @@
+"""Scratch space in the cluster's shared checkpoint folder.
+
+What is written here survives the loss of any executor, and is removed when the application ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import run_together
+from tillhouse.sources.filesystem import Files, join_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that every executor can reach."""
+    return Files(spark).make_temporary_folder(_shared_folder(spark), f"tillhouse-{label}")
+
+
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the rows as the Parquet table ``name``, replacing it, and return them as stored."""
+    path = join_path(folder, name)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and cut their lineage.
+
+    Unlike a cache or an RDD checkpoint, a written table lets later plans prune its columns and
+    choose joins by its true size.
+    """
+    return store(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
