@@ -17,6 +17,11 @@ _FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text from its first real character on."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether the text opens a quoted field that it never closes."""
     return text.contains('"') & ~text.rlike(rf"\A(?:{_RECORD}\r?\n)*+{_RECORD}\z")

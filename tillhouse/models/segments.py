@@ -37,7 +37,10 @@ def _centres(points: DataFrame, size: int, count: int, seed: int) -> list[list[f
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("features"), "count")
     )
-    k_means = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, weightCol="count")
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, weightCol="count", solver="row"
+    )
     centres = k_means.fit(laid_out).clusterCenters()
     return sorted(centre.round(STABLE_DIGITS).tolist() for centre in centres)
 

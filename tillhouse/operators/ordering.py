@@ -87,4 +87,4 @@ def accumulate(
     return joined.withColumns(
         {name: or_zero(name) + or_zero(f"_{name}") for name in sums}
         | {name: F.greatest(name, f"_{name}") for name in maxima}
-    ).drop(*(f"_{name}" for name in folds))
+    ).drop(_SLICE, *(f"_{name}" for name in folds))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import SALES
 from tillhouse.functions.csv_text import (
-    BYTE_ORDER_MARK,
     ends_inside_quotes,
     split_fields,
     split_records,
+    without_byte_order_mark,
 )
 from tillhouse.functions.parsing import read_text
 from tillhouse.operators.cleaning import IS_VALID, validate
@@ -29,7 +29,7 @@ def _files(uploads: DataFrame) -> DataFrame:
         .agg(
             F.first("file_name").alias("file_name"),
             F.count("*").alias("deliveries"),
-            F.regexp_replace(F.first("file_text"), rf"\A{BYTE_ORDER_MARK}", "").alias("text"),
+            without_byte_order_mark(F.first("file_text")).alias("text"),
         )
         .withColumn("records", split_records(text))
         .withColumn("header", split_fields(F.get("records", 0)))

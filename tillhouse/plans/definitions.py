@@ -54,6 +54,11 @@ def standalone(statement: str) -> str:
     )
 
 
+def is_defined(name: str) -> bool:
+    """Whether SQL states the query's result. It cannot for estimates, samples and models."""
+    return name in _statements()
+
+
 def definition(name: str) -> str:
     """The complete SQL for the query of this name."""
     return standalone(_statements()[name])

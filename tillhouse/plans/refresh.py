@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Collection, Mapping
 from datetime import date, timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import (
-    ALL_DATASETS,
     CREDIT,
     CUSTOMERS,
     KEYED_DATASETS,
@@ -21,6 +20,7 @@ from tillhouse.datasets import (
     PRODUCTS,
     SALES,
     SUPPLIERS,
+    Dataset,
 )
 from tillhouse.functions.amounts import VALUE_TOTAL, total
 from tillhouse.operators import festivals, inventory, quality, reconciliation, star_schema
@@ -30,7 +30,7 @@ from tillhouse.plans.books import Books
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_sources
 from tillhouse.sources.database import EMBEDDED_URL, Database
-from tillhouse.sources.landing import landing_path, loaded
+from tillhouse.sources.landing import loaded, read_landed_in_full
 from tillhouse.sources.reports import export_reports
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -151,20 +151,19 @@ def refresh_nightly(
     This is what a scheduler calls. Every attempt replaces everything, so a failed one needs no
     clean-up and a missed night needs no run of its own. The last attempt's error is raised.
     """
-    read_parquet = warehouse.spark.read.parquet
+
+    def read_raw(dataset: Dataset) -> DataFrame:
+        return loaded(read_landed_in_full(warehouse.spark, source_dir, dataset), through=night)
+
     for retries_left in range(retries, -1, -1):
         try:
-            sources = {
-                dataset: loaded(read_parquet(landing_path(source_dir, dataset)), through=night)
-                for dataset in ALL_DATASETS
-            }
-            refresh(Books(sources.get), warehouse)
+            refresh(Books(read_raw), warehouse)
             break
         except Exception as error:
             if not retries_left:
                 raise
             logger.warning("Refresh for %s failed, retrying in %s: %s", night, retry_wait, error)
-            time.sleep(retry_wait.total_seconds())
+            sleep(retry_wait.total_seconds())
     return control_totals(warehouse.tables())
 
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import LOAD_DATE, ROW_SEQ, Dataset
+from tillhouse.session import run_together
 from tillhouse.sources.filesystem import join_path
+from tillhouse.sources.scratch import store
 
 UPLOADS_SCHEMA = "upload_id bigint, load_date date, file_name string, file_text string"
 
+# Each night's rows are numbered in a range of their own, so later nights have higher numbers.
+ROWS_PER_NIGHT = 10**12
+
 
 def landing_schema(dataset: Dataset) -> str:
     """The landing columns, then every source column as text."""
@@ -28,6 +35,23 @@ def read_landed(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataF
     return spark.read.schema(landing_schema(dataset)).parquet(landing_path(source_dir, dataset))
 
 
+def read_landed_in_full(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
+    """The raw rows of a dataset, with any extra columns that some of its files have."""
+    return spark.read.parquet(landing_path(source_dir, dataset), mergeSchema=True)
+
+
+def land(
+    spark: SparkSession, sources: Mapping[Dataset, DataFrame], source_dir: str, night: date
+) -> None:
+    """Add a night's raw rows, numbered from 1, to the landing tables. A rerun replaces them."""
+
+    def land_one(dataset: Dataset, raw: DataFrame) -> None:
+        numbered = raw.withColumn(ROW_SEQ, F.col(ROW_SEQ) + night.toordinal() * ROWS_PER_NIGHT)
+        store(numbered.drop(LOAD_DATE), landing_path(source_dir, dataset), f"{LOAD_DATE}={night}")
+
+    run_together(spark, [partial(land_one, *source) for source in sources.items()])
+
+
 def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deliveries from branch tills, each row holding the text of one whole CSV file."""
     return spark.read.schema(UPLOADS_SCHEMA).parquet(join_path(source_dir, "sales_uploads.parquet"))

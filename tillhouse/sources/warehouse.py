@@ -80,6 +80,9 @@ class Warehouse:
             for name in names
         }
 
+    def table(self, name: str) -> DataFrame:
+        return self.tables(name)[name]
+
     @contextmanager
     def reading(self, *names: str) -> Iterator[dict[str, DataFrame]]:
         """Offer tables to several actions, and fail afterwards if a refresh came between them."""
