@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import QUANTITY_TOTAL, ratio, total
@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import materialize
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
 BACKTESTS = 6
-DECAYS = (0.85, 0.7, 0.5, 1.0)
+DECAYS = (0.85, 0.95, 0.7, 0.5)
 
 
 def daily_units(sales: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ CANDIDATES = [Smoothing(*values) for values in product(DECAYS, (0.0, 0.5, 1.0),
 def _outlooks(sales: DataFrame, products: DataFrame) -> DataFrame:
     """What was known about each product at the start of each recent period, and what followed.
 
-    Periods count back from the last sale; ``origin`` 0 is the latest. Sums are taken in decimals so
-    that they do not depend on the order of rows.
+    Periods count back from the last sale; ``origin`` 0 is the latest. Weighted units are added up
+    as whole thousandths, so that a level does not depend on the order of rows.
     """
     days = daily_units(sales)
     days_ago = F.datediff(days.agg(F.max("sale_date")).scalar(), "sale_date")
@@ -115,21 +115,20 @@ def _outlooks(sales: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("origin", F.expr(f"explode(sequence(0, least(period, {BACKTESTS})))"))
         .withColumn("age", F.expr("period - origin"))
     )
-    levels = (
-        F.expr(
-            f"double(sum(if(age > 0, units * CAST(pow({decay}, age) AS DECIMAL(7, 6)), 0)))"
-            f" / aggregate(sequence(1, max(age)), 0D, (sum, n) -> sum + pow({decay}, n))"
-        ).alias(f"level_{index}")
-        for index, decay in enumerate(DECAYS)
-    )
     age = F.col("age")
+
+    def level(decay: float) -> Column:
+        thousandths = F.rint(F.col("units").cast("double") * 1000 * F.pow(decay, age - 1))
+        all_weights = (1 - F.pow(decay, F.max(age))) / (1 - decay)
+        return ratio(total(thousandths, age > 0), all_weights * 1000)
+
     histories = periods.groupBy("product_id", "origin").agg(
         F.max(age).alias("history"),
         total("units", age == 0).cast(QUANTITY_TOTAL).alias("actual_units"),
         total("units", age == 1).cast(QUANTITY_TOTAL).alias("previous_units"),
         total("units", age == PERIODS_PER_YEAR).alias("year_ago"),
         total("units", age.between(1, PERIODS_PER_YEAR)).alias("past_year"),
-        *levels,
+        *(level(decay).alias(f"level_{index}") for index, decay in enumerate(DECAYS)),
     )
     known = materialize(with_category(histories.where("history > 0"), products))
 
@@ -148,10 +147,8 @@ def demand_forecast(sales: DataFrame, products: DataFrame) -> DataFrame:
     actual units, and the previous period's as a naive forecast, are given for comparison.
     """
     outlooks = _outlooks(sales, products)
-    errors = outlooks.where("origin > 0").selectExpr(*(
-        f"coalesce(sum(CAST(abs({candidate.forecast()} - actual_units) AS DECIMAL(25, 3))), 0)"
-        for candidate in CANDIDATES
-    )).first()
+    misses = (f"rint(1000 * abs({candidate.forecast()} - actual_units))" for candidate in CANDIDATES)
+    errors = outlooks.where("origin > 0").agg(*(total(F.expr(miss)) for miss in misses)).first()
     best = CANDIDATES[errors.index(min(errors))]
     return outlooks.where("origin = 0").selectExpr(
         "product_id", f"{best.forecast()} AS forecast_units", "actual_units", "previous_units"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import ROW_SEQ
+from tillhouse.datasets import PRODUCTS, ROW_SEQ
 from tillhouse.functions.amounts import (
     QUANTITY_TOTAL,
     VALUE_TOTAL,
@@ -25,30 +25,31 @@ LOW_DAYS = 7
 ENDLESS_COVER = 9999.0
 
 
-def _movements(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    return stack([
-        purchases.selectExpr("product_id", "purchase_date AS date", "quantity AS units_in"),
-        sales.selectExpr("product_id", "sale_date AS date", "quantity AS units_out", "sale_date"),
-    ])
-
+def product_totals(purchases: DataFrame, sales: DataFrame, *sales_measures: str) -> DataFrame:
+    """Each product's units bought and sold, its first and last sale, and further sums of sales.
 
-def _stock_by_product(products: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every master product with its lifetime totals, and the ``period`` that all sales span."""
-    totals = materialize(
-        _movements(purchases, sales)
-        .groupBy("product_id")
-        .agg(
-            F.sum("units_in").cast(QUANTITY_TOTAL).alias("units_purchased"),
-            F.sum("units_out").cast(QUANTITY_TOTAL).alias("units_sold"),
+    The totals are stored, because the span of all sales is read off them as well.
+    """
+    movements = stack([
+        purchases.selectExpr("product_id", "quantity AS bought"),
+        sales.selectExpr("product_id", "quantity AS sold", "sale_date", *sales_measures),
+    ])
+    return materialize(
+        movements.groupBy("product_id").agg(
+            F.sum("bought").cast(QUANTITY_TOTAL).alias("units_purchased"),
+            F.sum("sold").cast(QUANTITY_TOTAL).alias("units_sold"),
             F.min("sale_date").alias("first_sale_date"),
             F.max("sale_date").alias("last_sale_date"),
+            *(F.sum(name).alias(name) for name in sales_measures),
         )
     )
-    period = totals.agg(
-        F.struct(F.min("first_sale_date").alias("first"), F.max("last_sale_date").alias("last"))
-    )
+
+
+def _with_stock(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every master product with its ``product_totals``, and the ``period`` that all sales span."""
+    period = totals.selectExpr("struct(min(first_sale_date) AS first, max(last_sale_date) AS last)")
     purchased, sold = or_zero("units_purchased"), or_zero("units_sold")
-    return products.join(totals, "product_id", "left").withColumns({
+    return products.select(*PRODUCTS.columns).join(totals, "product_id", "left").withColumns({
         "units_purchased": purchased,
         "units_sold": sold,
         "current_stock_estimate": floor_at_zero(purchased - sold).cast(QUANTITY_TOTAL),
@@ -67,29 +68,36 @@ def stock_status(critical_days: float = CRITICAL_DAYS, low_days: float = LOW_DAY
     )
 
 
-def inventory_snapshot(
+def rate_stock(
     products: DataFrame,
-    purchases: DataFrame,
-    sales: DataFrame,
+    totals: DataFrame,
     critical_days: float = CRITICAL_DAYS,
     low_days: float = LOW_DAYS,
 ) -> DataFrame:
-    """Each master product's stock, its days of cover and its status.
+    """Each master product's stock, days of cover and status, given the ``product_totals``.
 
     Daily sales are averaged over the span of all sales, not over the product's own.
     """
-    described = products.select(
-        "product_id", "product_name", "category", or_zero("reorder_level").alias("reorder_level")
-    )
     trading_days = F.coalesce(F.datediff("period.last", "period.first") + 1, F.lit(1))
-    cover = F.coalesce(ratio("current_stock_estimate", "avg_daily_sales"), F.lit(ENDLESS_COVER))
-    return (
-        _stock_by_product(described, purchases, sales)
-        .withColumn("avg_daily_sales", ratio("units_sold", trading_days))
-        .withColumn("estimated_days_remaining", cover)
-        .withColumn("stock_status", stock_status(critical_days, low_days))
-        .drop("first_sale_date", "last_sale_date", "period")
+    daily_sales = ratio("units_sold", trading_days)
+    cover = F.coalesce(ratio("current_stock_estimate", daily_sales), F.lit(ENDLESS_COVER))
+    snapshot = _with_stock(products, totals).select(
+        "product_id",
+        "product_name",
+        "category",
+        or_zero("reorder_level").alias("reorder_level"),
+        "units_purchased",
+        "units_sold",
+        "current_stock_estimate",
+        daily_sales.alias("avg_daily_sales"),
+        cover.alias("estimated_days_remaining"),
     )
+    return snapshot.withColumn("stock_status", stock_status(critical_days, low_days))
+
+
+def inventory_snapshot(products: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """The stock of every master product, estimated from all purchases and sales."""
+    return rate_stock(products, product_totals(purchases, sales))
 
 
 def _soonest_first(inventory: DataFrame) -> DataFrame:
@@ -113,9 +121,8 @@ def dead_stock(
     products: DataFrame, purchases: DataFrame, sales: DataFrame, idle_days: int = 90
 ) -> DataFrame:
     """Products in stock that never sold or have been idle for long, with their value at cost."""
-    costs = products.select("product_id", "category", "cost_price")
     stock = F.col("current_stock_estimate")
-    held = _stock_by_product(costs, purchases, sales).where(stock > 0).select(
+    held = _with_stock(products, product_totals(purchases, sales)).where(stock > 0).select(
         "product_id",
         "category",
         stock,
@@ -173,10 +180,12 @@ def stock_ledger(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     once it happens, which is the balance less its lowest point below zero so far. The windows run
     over daily totals, so a best-seller's is no longer than the calendar.
     """
-    days = (
-        _movements(purchases, sales)
-        .groupBy("product_id", "date")
-        .agg(total("units_in").alias("units_in"), total("units_out").alias("units_out"))
+    movements = stack([
+        purchases.selectExpr("product_id", "purchase_date AS date", "quantity AS units_in"),
+        sales.selectExpr("product_id", "sale_date AS date", "quantity AS units_out"),
+    ])
+    days = movements.groupBy("product_id", "date").agg(
+        total("units_in").alias("units_in"), total("units_out").alias("units_out")
     )
     so_far = (
         Window.partitionBy("product_id")

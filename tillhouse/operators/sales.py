@@ -65,7 +65,8 @@ def margin_cube(fact_sales: DataFrame, products: DataFrame, customers: DataFrame
     """Sales, profit and distinct customers by month, category and customer type, with subtotals.
 
     ``level`` adds 4 where the month is totalled, 2 for the category and 1 for the customer type.
-    Sales are reduced to one row per customer, month and category before the cube multiplies them.
+    Sales are reduced to one row per customer, month and category before subtotals multiply them.
+    A customer has only one type, so the subtotals over types are plain sums of the few final cells.
     """
     per_customer = (
         with_category(fact_sales, products)
@@ -77,16 +78,29 @@ def margin_cube(fact_sales: DataFrame, products: DataFrame, customers: DataFrame
             F.sum("gross_profit").alias("gross_profit"),
         )
     )
-    cube = with_customer_type(per_customer, customers).cube("month", "category", "customer_type")
-    cells = cube.agg(
+    sums = [
         F.sum("sale_count").alias("sale_count"),
         total("units").cast(QUANTITY_TOTAL).alias("units"),
         total("revenue").cast(MONEY_TOTAL).alias("revenue"),
         total("gross_profit").cast(VALUE_TOTAL).alias("gross_profit"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.grouping_id().cast("int").alias("level"),
+    ]
+    axes = ["month", "category", "customer_type"]
+    kept_axes = [axes, ["month", "customer_type"], ["category", "customer_type"], ["customer_type"]]
+    by_type = (
+        with_customer_type(per_customer, customers)
+        .groupingSets(kept_axes, *axes)
+        .agg(
+            F.grouping_id().alias("typed_level"),
+            *sums,
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+    cell = ["typed_level", *axes]
+    cells = by_type.groupingSets([cell, cell[:-1]], *cell).agg(
+        *sums, F.sum("customers").alias("customers"), F.grouping_id().alias("all_types")
     )
-    return cells.select("level", *cells.columns[:-1])
+    level = F.expr("int(typed_level + all_types) AS level")
+    return cells.select(level, "*").drop("typed_level", "all_types")
 
 
 def payment_method_mix(sales: DataFrame, customers: DataFrame) -> DataFrame:

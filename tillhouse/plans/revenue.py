@@ -13,11 +13,9 @@ from tillhouse.sources.scratch import materialize
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue, gross profit and open credit, and the number of products to restock."""
     books = Books.landed(spark, source_dir)
-    sold = materialize(
-        books.fact_sales.select("product_id", "sale_date", "quantity", "revenue", "gross_profit")
-    )
-    snapshot = inventory.inventory_snapshot(books.dim_product, books.cleaned(PURCHASES), sold)
-    return sales.kpi_summary(sold, books.credit, snapshot)
+    purchases = books.cleaned(PURCHASES)
+    totals = inventory.product_totals(purchases, books.fact_sales, "revenue", "gross_profit")
+    return sales.kpi_summary(totals, books.credit, inventory.rate_stock(books.dim_product, totals))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
