@@ -2,20 +2,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
-from tillhouse.operators import cleaning
+from tests.settings import configured, large_table_paths
 from tillhouse.plans.books import Books
-from tillhouse.session import build_session
+from tillhouse.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -27,30 +29,14 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Changes session settings until the test ends."""
-    before = {}
-
-    def apply(settings: Mapping[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Makes small tables take the paths of large ones: shuffled joins and many partitions."""
-    configure({
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    })
-    monkeypatch.setattr(cleaning, "SMALL_SOURCE_BYTES", -1)
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

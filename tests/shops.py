@@ -147,11 +147,12 @@ def messy_rows(seed: int, sales: int = 700) -> dict[str, list[tuple]]:
 
     def day():
         text = rng.choice(days).isoformat()
-        return mostly([text], [f" {text}", f"{text}T23:59:59+14:00", "2026-02-30", "2026-03", "1/5/26"])
+        odd = [f" {text}", f"{text}T23:59:59+14:00", "2026-02-30", "2026-03", "1/5/26"]
+        return mostly([text], odd)
 
     def number(*usual: str):
-        odd = ["0", "-3", "0.004", " +2.5e1 ", ".5", "7.", "1,250.00", "१२", "2 pcs", "999999999.99"]
-        return mostly(usual, odd)
+        odd = ["0", "-3", "0.004", " +2.5e1 ", ".5", "7.", "1,250.00", "१२", "2 pcs"]
+        return mostly(usual, [*odd, "999999999.99"])
 
     def amount():
         return number("10", "10", "11", "11.01", "25.50", "120")
@@ -171,7 +172,8 @@ def messy_rows(seed: int, sales: int = 700) -> dict[str, list[tuple]]:
         return mostly([digits, f"({digits[:3]}) {digits[3:]} shop"], ["12345", "11111111"])
 
     def name():
-        return mostly(["Fine Tea", "fine tea", "Bold Rice 5 kg", "Bld Rice 5kg"], AWKWARD_TEXTS, 0.4)
+        spellings = ["Fine Tea", "fine tea", "Bold Rice 5 kg", "Bld Rice 5kg"]
+        return mostly(spellings, AWKWARD_TEXTS, 0.4)
 
     sale_ids = ids("S", sales, hot_share=0.1)
     categories = ["Food", "Food", "Home", "home"]

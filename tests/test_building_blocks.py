@@ -11,8 +11,8 @@ from tests.compare import assert_same_rows
 from tillhouse.operators import graph
 from tillhouse.operators.joins import as_of_lookup, lookup
 from tillhouse.operators.ordering import accumulate
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, materialize
+from tillhouse.runtime.scratch import CHECKPOINT_SETTING, materialize
+from tillhouse.runtime.session import run_together
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -59,9 +59,10 @@ def test_overpaid_credit_owes_nothing_and_unknown_credit_stays_unknown(figures):
 
 def test_calendar_spans_the_facts_and_uses_iso_weeks(figures):
     days = figures("dim_date")
+    first, last = days[0], days[-1]
     assert len(days) == 18
-    assert days[0] == (20251231, date(2025, 12, 31), 2025, 12, "December", 1, 31, "Wednesday", False)
-    assert days[-1] == (20260117, date(2026, 1, 17), 2026, 1, "January", 3, 17, "Saturday", True)
+    assert first == (20251231, date(2025, 12, 31), 2025, 12, "December", 1, 31, "Wednesday", False)
+    assert last == (20260117, date(2026, 1, 17), 2026, 1, "January", 3, 17, "Saturday", True)
 
 
 def test_every_stock_status(figures):

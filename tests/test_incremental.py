@@ -81,7 +81,8 @@ def test_the_last_valid_credit_row_wins_in_any_order_of_batches(spark, books_of,
 )
 def test_loading_in_steps_equals_loading_at_once(spark, messy_shop, tmp_path, load, name):
     books = Books.landed(spark, messy_shop)
-    for night in (date(2020, 1, 1), date(2025, 9, 10), date(2026, 1, 9), date(2026, 4, 1), date.max):
+    nights = (date(2020, 1, 1), date(2025, 9, 10), date(2026, 1, 9), date(2026, 4, 1), date.max)
+    for night in nights:
         load(spark, str(tmp_path)).run(books, night)
     assert_matches_sql(load(spark, str(tmp_path)).read(), definition(name), messy_shop)
 

@@ -1,6 +1,5 @@
 """The learned estimates: their quality on held-out data, and that they never peek at it."""
 
-import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.compare import assert_matches_sql, run_sql
+from tests.settings import large_table_paths
 from tillhouse.datasets import PRODUCTS
 from tillhouse.models import recommendations
 from tillhouse.models.categories import fill_categories
@@ -90,7 +90,7 @@ def test_festival_forecast_beats_normal_demand_on_a_held_out_festival(spark, med
     books = Books.landed(spark, medium_shop)
     history = books.sales.where("sale_date < DATE '2026-08-01'")
     forecast = festival_demand_forecast(history, books.festivals, books.dim_product)
-    festival = books.festivals.where("start_date >= DATE '2026-08-08'").orderBy("start_date").first()
+    festival = books.festivals.where("start_date >= '2026-08-08'").orderBy("start_date").first()
     season = F.col("sale_date").between(festival.start_date - timedelta(7), festival.end_date)
     actual = books.sales.where(season).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     errors = (
@@ -116,8 +116,8 @@ def test_credit_scores_ignore_the_repayments_they_predict(spark, messy_shop):
     owed = F.col("outstanding_amount")
     repaid = F.when(F.col("credit_date") >= APRIL, owed * 0).otherwise(owed)
     first, second = (
-        dict(default_scores(credit, books.dim_customer, APRIL).select("credit_id", "risk").collect())
-        for credit in (books.credit, books.credit.withColumn("outstanding_amount", repaid))
+        dict(default_scores(rows, books.dim_customer, APRIL).select("credit_id", "risk").collect())
+        for rows in (books.credit, books.credit.withColumn("outstanding_amount", repaid))
     )
     assert first and first == second and all(0 <= risk <= 1 for risk in first.values())
 
@@ -142,11 +142,11 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, medium_shop):
     assert np.all(np.diff([table[labels == label, 2].mean() for label in range(5)]) > 0)
 
 
-def test_segments_do_not_depend_on_partitioning(spark, small_shop, request):
+def test_segments_do_not_depend_on_partitioning(spark, small_shop):
     sales = Books.landed(spark, small_shop).sales
     first = set(customer_segments(sales).collect())
-    request.getfixturevalue("as_if_large")
-    assert set(customer_segments(sales.repartition(3)).collect()) == first
+    with large_table_paths(spark):
+        assert set(customer_segments(sales.repartition(3)).collect()) == first
 
 
 def test_equal_customers_share_one_segment(books_of):
@@ -167,13 +167,14 @@ def checked_lists(spark, shop):
     history = purchases_by_customer(shop, "< '2026-07-01'")
     catalogue = set().union(*history.values())
     lists = defaultdict(list)
-    for customer, position, product in sorted(learning.product_recommendations(spark, shop).collect()):
+    recommended = learning.product_recommendations(spark, shop).collect()
+    for customer, position, product in sorted(recommended):
         lists[customer].append(product)
         assert position == len(lists[customer])
     assert lists.keys() <= history.keys()
     for customer, owned in history.items():
-        eligible = catalogue - owned
-        assert len(eligible & set(lists[customer])) == len(lists[customer]) == min(10, len(eligible))
+        eligible, offered = catalogue - owned, lists[customer]
+        assert len(eligible & set(offered)) == len(offered) == min(10, len(eligible))
     return history, lists
 
 

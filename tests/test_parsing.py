@@ -79,7 +79,8 @@ def test_percent_change_is_exact_with_halves_to_even(spark):
         (Decimal("3200000000000000"), Decimal("3300000000000000.001")),
     ]
     rows = spark.createDataFrame(pairs, "before decimal(22,3), after decimal(22,3)")
-    for before, after, change in rows.select("*", percent_change(rows.before, rows.after)).collect():
+    changes = rows.select("*", percent_change(rows.before, rows.after))
+    for before, after, change in changes.collect():
         exact = Fraction(after - before) / Fraction(before) * 100 if before else None
         assert change == (None if exact is None else float(round(exact, 2))), (before, after)
 

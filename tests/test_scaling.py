@@ -22,7 +22,7 @@ def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, as_if_large, configure
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "32",
     })
-    rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     master = spark.range(1000).selectExpr("id % 500 AS key", "id AS version")
     joined = lookup(rows, keep_first(master, ["key"], ["version"]), "key")
     assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("version")))

@@ -21,7 +21,8 @@ def night(day):
 
 
 def sale(row_seq, arrived, sale_id, sold=1, amount="10", quantity="1", method="CASH"):
-    return (row_seq, night(arrived), sale_id, str(night(sold)), "A", None, quantity, "", amount, method)
+    day = str(night(sold))
+    return (row_seq, night(arrived), sale_id, day, "A", None, quantity, "", amount, method)
 
 
 def payment(row_seq, sale_id, paid=1, amount="10", transaction=None):
@@ -57,7 +58,7 @@ def messy(ledger):
     return sorted(shops.messy_rows(seed=7)[ledger.name])
 
 
-def test_ingest_builds_the_sales_fact_and_quarantines_each_bad_row_once(spark, messy_shop, tmp_path):
+def test_ingest_builds_the_fact_and_quarantines_each_bad_row_once(spark, messy_shop, tmp_path):
     sales = messy(SALES)
     deliveries = [{SALES: sales[:50]}, {SALES: sales[50:500]}, {SALES: sales[500:]}]
     job = feed(spark, tmp_path, SalesIngest, deliveries, dim_product(spark, messy_shop))
@@ -97,7 +98,10 @@ def test_flags_are_raised_updated_and_withdrawn(spark, tmp_path):
         },
         {
             SALES: [sale(4, 2, "early"), sale(5, 2, "short"), sale(6, 2, "owed", method="CREDIT")],
-            PAYMENTS: [payment(4, "paid later", paid=4, amount="9"), payment(5, "too late", paid=5)],
+            PAYMENTS: [
+                payment(4, "paid later", paid=4, amount="9"),
+                payment(5, "too late", paid=5),
+            ],
         },
         {
             SALES: [sale(7, 3, "no amount", amount=None), sale(8, 3, "some paid", amount=None)],

@@ -10,7 +10,11 @@ from tests import shops
 from tests.compare import assert_same_rows
 from tillhouse.datasets import SALES
 from tillhouse.functions.parsing import MISSING_MARKERS
-from tillhouse.plans.branch_uploads import parse_sales_uploads, sales_upload_manifest
+from tillhouse.plans.branch_uploads import (
+    parse_sales_uploads,
+    sales_upload_manifest,
+    uploaded_sales_fact,
+)
 
 HEADER = ",".join(SALES.columns)
 GOOD = "S1,2026-01-05,A,K1,2,0,30,CASH"
@@ -18,7 +22,7 @@ GOOD = "S1,2026-01-05,A,K1,2,0,30,CASH"
 
 def read_by_hand(text):
     """The records of a file as lists of fields, or None if it ends inside quotes."""
-    text = (text or "").removeprefix("﻿")
+    text = (text or "").removeprefix("\ufeff")
     records, fields, at, line_start, field_start, quoted = [], [""], 0, 0, 0, False
     while at < len(text):
         step = 1
@@ -61,8 +65,8 @@ def expected_tables(uploads):
             if len(record) <= len(header):
                 padded = record + [""] * (len(header) - len(record))
                 values = dict(reversed(list(zip(header, padded))))
-                texts = (values.get(column) for column in (*SALES.columns, "note"))
-                parsed.append((upload_id, number, *(None if t in MISSING_MARKERS else t for t in texts)))
+                stated = {key: text for key, text in values.items() if text not in MISSING_MARKERS}
+                parsed.append((upload_id, number, *map(stated.get, (*SALES.columns, "note"))))
     return parsed, manifest
 
 
@@ -86,13 +90,13 @@ def test_generated_uploads(spark, medium_shop):
 def test_random_text_is_cut_as_by_hand(spark, tmp_path, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     rng = random.Random(3)
-    pieces = ['"', '"', '""', ",", ",", ",,,", "\n", "\r\n", "\r", "\\", "a", " ", "NA", "é", " "]
-    headers = [HEADER, f"﻿\n{HEADER}", f'"note",{HEADER},note', HEADER.replace(",", ";"), ""]
+    pieces = ['"', '"', '""', ",", ",,,", "\n", "\r\n", "\r", "\\", "a", " ", "NA", "é", "\u2028"]
+    headers = [HEADER, f"\ufeff\n{HEADER}", f'"note",{HEADER},note', HEADER.replace(",", ";"), ""]
     texts = [
         f"{rng.choice(headers)}\n{''.join(rng.choices(pieces, k=rng.randrange(30)))}"
         for _ in range(1500)
     ]
-    check(spark, shop_with(tmp_path, None, "", "﻿", HEADER, *texts))
+    check(spark, shop_with(tmp_path, None, "", "\ufeff", HEADER, *texts))
 
 
 def test_very_long_files_and_fields(spark, tmp_path):
@@ -116,3 +120,15 @@ def test_broken_files_and_records_are_quarantined_with_a_reason(spark, tmp_path)
     sales_upload_manifest(spark, source_dir, target)
     logged = spark.read.parquet(f"{target}/upload_manifest").where("upload_id = 0")
     assert logged.collect() == [(0, "till.csv", 1, "ACCEPTED", 5, 1, 2, 3)]
+
+
+def test_uploaded_sales_are_cleaned_costed_and_not_counted_twice(spark, tmp_path):
+    files = {
+        10: ["B1,2026-01-05,A,,9,0,90,CASH", "B2,2026-01-05,A,,3,0,45,CASH", GOOD],
+        2: ["B2,2026-01-05,A,,0,0,45,CASH", "B1,2026-01-05,A,,2,0,30,CASH", "B3,2026-01-05,Z"],
+    }
+    uploads = [(n, shops.FIRST_NIGHT, "", "\n".join([HEADER, *rows])) for n, rows in files.items()]
+    fact = uploaded_sales_fact(spark, shops.land(tmp_path, uploads * 2, **shops.CORNER_SHOP))
+    assert sorted(fact.select("sale_id", "upload_id", "record_no", "gross_profit").collect()) == [
+        ("B1", 2, 2, 10), ("B2", 10, 2, 15), ("B3", 2, 3, None)
+    ]

@@ -15,7 +15,7 @@ from tillhouse.plans import analyst_reports, dashboard, incremental, refresh
 from tillhouse.plans.backfill import MonthlySales
 from tillhouse.plans.books import Books
 from tillhouse.plans.catalogue import QUERIES
-from tillhouse.session import build_session
+from tillhouse.runtime.session import build_session
 from tillhouse.sources.csv_files import read_sources
 from tillhouse.sources.database import Database
 from tillhouse.sources.landing import land
@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    day = {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-MM-dd; today if absent"}
+    day = {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-MM-dd, or today"}
     command(_refresh, "csv_dir", "warehouse")
     command(_land, "csv_dir", "source_dir").add_argument("--night", **day)
     nightly = command(_nightly, "source_dir", "warehouse")

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Looked up by number, because formatting a date passes through the session's time zone.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def date_id(day: Column | str) -> Column:
     """The day as the number yyyyMMdd, the key of the date dimension."""
@@ -27,12 +34,12 @@ def year_week(day: Column | str) -> Column:
 
 def month_name(day: str) -> Column:
     """The full English name of the day's month."""
-    return F.date_format(day, "MMMM")
+    return F.element_at(F.lit(MONTH_NAMES), F.month(day))
 
 
 def day_name(day: str) -> Column:
     """The full English name of the day of the week."""
-    return F.date_format(day, "EEEE")
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
 
 
 def each_day(first: Column | str, last: Column | str) -> Column:

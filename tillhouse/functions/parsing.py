@@ -26,11 +26,6 @@ _ISO_DAY = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 _NEGLIGIBLE = 1e-9
 
 
-def is_missing(text: Column) -> Column:
-    """Whether the text is null or one of the missing-value markers."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
-
-
 def read_text(text: Column) -> Column:
     """The text exactly as written, or null if it is missing."""
     return F.when(~text.isin(*MISSING_MARKERS), text)

@@ -9,7 +9,7 @@ from tillhouse.datasets import ROW_SEQ
 from tillhouse.functions.names import name_words
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import keep_first
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # One categorised product in this many is kept out of training, to measure the guesses by.
 HOLD_OUT_EVERY = 5

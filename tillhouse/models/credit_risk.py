@@ -10,10 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import or_zero
+from tillhouse.functions.amounts import total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star_schema import with_customer_type
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # A customer's or a type's own record outweighs its prior once it has more entries than this.
 PRIOR_ENTRIES = 4
@@ -22,12 +22,6 @@ RIDGE_PENALTY = 1e-3
 WEIGHT_DIGITS = 6
 
 
-def _record(history: DataFrame, key: str, prefix: str) -> DataFrame:
-    return history.groupBy(key).agg(
-        F.count("*").alias(f"{prefix}_entries"), F.count_if("unpaid").alias(f"{prefix}_unpaid")
-    )
-
-
 def _smoothed(unpaid: Column, entries: Column, prior: Column | float) -> Column:
     return (unpaid + PRIOR_ENTRIES * prior) / (entries + PRIOR_ENTRIES)
 
@@ -40,31 +34,35 @@ def default_scores(credit: DataFrame, customers: DataFrame, cutoff: date) -> Dat
     customer's record, as it will be when it is scored.
     """
     entries = materialize(
-        with_customer_type(credit.dropna(subset=["outstanding_amount"]), customers).select(
+        credit.dropna(subset=["outstanding_amount"]).select(
             "credit_id",
             "customer_id",
-            "customer_type",
             "credit_amount",
             (F.col("credit_date") < cutoff).alias("is_history"),
             (F.col("outstanding_amount") > 0).alias("unpaid"),
         )
     )
-    history = entries.where("is_history")
-    known, known_unpaid = history.agg(F.count("*"), F.count_if("unpaid")).first()
-    base_rate = (known_unpaid + 1) / (known + 2)
+    records = entries.groupBy("customer_id").agg(
+        F.expr("count_if(is_history) AS known"), F.expr("count_if(is_history AND unpaid) AS lapses")
+    )
+    records = materialize(with_customer_type(records, customers))
+    known, lapses = records.agg(total("known"), total("lapses")).first()
+    base_rate = (lapses + 1) / (known + 2)
+    types = records.groupBy("customer_type").agg(
+        _smoothed(F.sum("lapses"), F.sum("known"), base_rate).alias("type_rate")
+    )
+    records = lookup(records, types, "customer_type", nulls_match=True)
 
-    by_type = _record(history, "customer_type", "type")
-    entries = lookup(entries, by_type, "customer_type", nulls_match=True)
-    entries = lookup(entries, _record(history, "customer_id", "own"), "customer_id")
+    entries = lookup(entries, records, "customer_id")
     customer_rate = _smoothed(
-        or_zero("own_unpaid") - F.expr("int(is_history AND unpaid)"),
-        or_zero("own_entries") - F.expr("int(is_history)"),
-        _smoothed(or_zero("type_unpaid"), or_zero("type_entries"), base_rate),
+        F.expr("lapses - int(is_history AND unpaid)"),
+        F.expr("known - int(is_history)"),
+        F.col("type_rate"),
     )
     features = [F.log(customer_rate) - F.log1p(-customer_rate), F.log("credit_amount")]
 
     risk = F.lit(base_rate)
-    if 0 < known_unpaid < known:
+    if 0 < lapses < known:
         examples = entries.where("is_history").select(
             array_to_vector(F.array(*features)).alias("features"), F.expr("double(unpaid) AS label")
         )

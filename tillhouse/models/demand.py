@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import QUANTITY_TOTAL, ratio, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star_schema import with_category
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
@@ -25,7 +25,8 @@ DECAYS = (0.85, 0.95, 0.7, 0.5)
 
 def daily_units(sales: DataFrame) -> DataFrame:
     """Each product's ``units`` on every day with a sale, stored for repeated use."""
-    return materialize(sales.groupBy("product_id", "sale_date").agg(total("quantity").alias("units")))
+    days = sales.groupBy("product_id", "sale_date")
+    return materialize(days.agg(total("quantity").alias("units")))
 
 
 def intermittent_demand_rate(sales: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -147,7 +148,7 @@ def demand_forecast(sales: DataFrame, products: DataFrame) -> DataFrame:
     actual units, and the previous period's as a naive forecast, are given for comparison.
     """
     outlooks = _outlooks(sales, products)
-    misses = (f"rint(1000 * abs({candidate.forecast()} - actual_units))" for candidate in CANDIDATES)
+    misses = (f"rint(1000 * abs({model.forecast()} - actual_units))" for model in CANDIDATES)
     errors = outlooks.where("origin > 0").agg(*(total(F.expr(miss)) for miss in misses)).first()
     best = CANDIDATES[errors.index(min(errors))]
     return outlooks.where("origin = 0").selectExpr(

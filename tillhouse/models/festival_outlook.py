@@ -10,16 +10,57 @@ from tillhouse.functions.calendar import each_day
 from tillhouse.models.demand import daily_units
 from tillhouse.operators.festivals import WINDOW
 from tillhouse.operators.joins import lookup, report_grid
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # A product's normal rate is taken from the ordinary days among this many latest ones.
 RECENT_DAYS = 182
 # An uplift is trusted over its parent's once it rests on more than this many normal units.
 PRIOR_UNITS = 200
 
+_DAY_KINDS = ("festive", "ordinary", "recent")
 
-def _shrunk(festive_units: Column, normal_units: Column, prior: Column) -> Column:
-    return (festive_units + PRIOR_UNITS * prior) / (normal_units + PRIOR_UNITS)
+
+def _trading_days(days: DataFrame, seasons: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each day with a sale, and for each of the ``_DAY_KINDS`` whether it is such a day."""
+    festive_days = (
+        seasons.where((F.col("opens") <= last) & (F.col("closes") >= first))
+        .select(each_day(F.greatest("opens", first), F.least("closes", last)).alias("day"))
+        .distinct()
+    )
+    is_ordinary = F.col("day").isNull()
+    calendar = days.select("sale_date").distinct()
+    return calendar.join(festive_days, F.col("sale_date") == F.col("day"), "left").select(
+        "sale_date",
+        (~is_ordinary).alias("festive"),
+        is_ordinary.alias("ordinary"),
+        (is_ordinary & (F.datediff(last, "sale_date") < RECENT_DAYS)).alias("recent"),
+    )
+
+
+def _product_outlook(days: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """Each master product's recent daily ``rate`` and its ``uplift`` in past seasons."""
+    day_counts = calendar.agg(*(F.count_if(kind).alias(kind) for kind in _DAY_KINDS)).first()
+
+    def daily_rate(units: Column | str, kind: str) -> Column:
+        return or_zero(ratio(units, F.lit(day_counts[kind])))
+
+    def uplift(festive: Column, ordinary: Column, prior: Column | float) -> Column:
+        normal = daily_rate(ordinary, "ordinary") * day_counts["festive"]
+        return (festive + PRIOR_UNITS * prior) / (normal + PRIOR_UNITS)
+
+    units = lookup(days, calendar, "sale_date").groupBy("product_id").agg(
+        *(total("units", F.col(kind)).alias(kind) for kind in _DAY_KINDS)
+    )
+    catalogue = products.dropna(subset=["product_id"]).select("product_id", "category")
+    history = materialize(catalogue.join(units, "product_id", "left"))
+    pooled = (total("festive"), total("ordinary"))
+    (shop_uplift,) = history.agg(uplift(*pooled, 1.0)).first()
+    categories = history.groupBy("category").agg(uplift(*pooled, shop_uplift).alias("prior"))
+    return lookup(history, categories, "category", nulls_match=True).select(
+        "product_id",
+        daily_rate("recent", "recent").alias("rate"),
+        uplift(or_zero("festive"), F.col("ordinary"), F.col("prior")).alias("uplift"),
+    )
 
 
 def festival_demand_forecast(
@@ -32,54 +73,14 @@ def festival_demand_forecast(
     their category's uplift, and thin categories towards the whole shop's.
     """
     days = daily_units(sales)
-    first_day, last_day = (
-        F.lit(day).cast("date") for day in days.agg(F.min("sale_date"), F.max("sale_date")).first()
-    )
+    span = days.agg(F.min("sale_date"), F.max("sale_date")).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in span)
     seasons = festivals.dropna(subset=["start_date"]).withColumns({
         "opens": F.date_add("start_date", WINDOW[0]),
         "closes": F.greatest("start_date", "end_date"),
     })
-    festive_days = (
-        seasons.where((F.col("opens") <= last_day) & (F.col("closes") >= first_day))
-        .select(each_day(F.greatest("opens", first_day), F.least("closes", last_day)).alias("day"))
-        .distinct()
-    )
-    calendar = materialize(
-        days.select("sale_date")
-        .distinct()
-        .join(festive_days, F.col("sale_date") == F.col("day"), "left")
-        .select(
-            "sale_date",
-            F.col("day").isNotNull().alias("is_festive"),
-            (F.datediff(last_day, "sale_date") < RECENT_DAYS).alias("is_recent"),
-        )
-    )
-    kinds = {
-        "festive": F.col("is_festive"),
-        "ordinary": ~F.col("is_festive"),
-        "recent": ~F.col("is_festive") & F.col("is_recent"),
-    }
-    day_counts = calendar.agg(*(F.count_if(is_kind).alias(k) for k, is_kind in kinds.items())).first()
-    units = lookup(days, calendar, "sale_date").groupBy("product_id").agg(
-        *(total("units", is_kind).alias(kind) for kind, is_kind in kinds.items())
-    )
-
-    def daily_rate(amount: Column | str, kind: str) -> Column:
-        return or_zero(ratio(amount, F.lit(day_counts[kind])))
-
-    def uplift(festive: Column, ordinary: Column, prior: Column) -> Column:
-        return _shrunk(festive, daily_rate(ordinary, "ordinary") * day_counts["festive"], prior)
-
-    catalogue = products.dropna(subset=["product_id"]).select("product_id", "category")
-    history = materialize(catalogue.join(units, "product_id", "left"))
-    pooled = (total("festive"), total("ordinary"))
-    (shop_uplift,) = history.agg(uplift(*pooled, F.lit(1.0))).first()
-    categories = history.groupBy("category").agg(uplift(*pooled, F.lit(shop_uplift)).alias("prior"))
-    outlook = lookup(history, categories, "category", nulls_match=True).select(
-        "product_id",
-        daily_rate("recent", "recent").alias("rate"),
-        uplift(or_zero("festive"), F.col("ordinary"), F.col("prior")).alias("uplift"),
-    )
+    calendar = materialize(_trading_days(days, seasons, first_day, last_day))
+    outlook = _product_outlook(days, calendar, products)
 
     season_days = F.datediff("closes", "opens") + 1
     normal_units = F.col("rate") * season_days

@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio, total
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import accumulate, keep_first, rank_top
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 PASSES = 2
 RANKS_PER_PAGE = 1000
-# Votes are added as decimals, so that no tie depends on the order of rows.
-_VOTE = "decimal(8,7)"
+# Votes are whole numbers, so that no tie depends on the order in which they are added.
+FULL_VOTE = 100_000
 
 
 def _regroup(habits: DataFrame, circles: DataFrame, all_purchases: int) -> DataFrame:
     """Give each product to the circle that favours it most, and let it vote for that circle."""
-    cells = lookup(habits, circles, "customer_id").groupBy("circle", "product_id").agg(
-        F.sum("purchases").alias("purchases"), F.max("product_purchases").alias("product_purchases")
+    members = lookup(habits, circles, "customer_id")
+    cells = materialize(
+        members.groupBy("circle", "product_id", "product_purchases").agg(
+            F.sum("purchases").alias("purchases")
+        )
     )
-    sizes = cells.groupBy("circle").agg(F.sum("purchases").alias("circle_purchases"))
-    favour = ratio("purchases", "product_purchases") - ratio("circle_purchases", F.lit(all_purchases))
+    sizes = cells.groupBy("circle").agg(F.sum("purchases").alias("size"))
+    favour = ratio("purchases", "product_purchases") - ratio("size", F.lit(all_purchases))
     favoured = lookup(cells, sizes, "circle").select(
-        "product_id", "circle", favour.cast(_VOTE).alias("favour")
+        "product_id", "circle", F.floor(favour * FULL_VOTE).alias("favour")
     )
     homes = keep_first(favoured, ["product_id"], [F.desc("favour"), "circle"])
     votes = lookup(habits, homes, "product_id").groupBy("customer_id", "circle").agg(
@@ -41,13 +44,13 @@ def _regroup(habits: DataFrame, circles: DataFrame, all_purchases: int) -> DataF
 
 def _circles(habits: DataFrame) -> DataFrame:
     """Each customer's circle, starting from the product that sets them apart most."""
-    customers, all_purchases = habits.agg(F.count_distinct("customer_id"), total("purchases")).first()
+    customers, purchases = habits.agg(F.count_distinct("customer_id"), total("purchases")).first()
     distinction = F.col("purchases") * F.log(ratio(F.lit(customers), "buyers"))
     signatures = keep_first(habits, ["customer_id"], [distinction.desc(), "product_id"])
-    circles = signatures.selectExpr("customer_id", "product_id AS circle")
+    circles = signatures.select("customer_id", F.xxhash64("product_id").alias("circle"))
     for _ in range(PASSES):
-        circles = materialize(_regroup(habits, circles, all_purchases))
-    return circles
+        circles = _regroup(habits, circles, purchases)
+    return materialize(circles)
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
@@ -74,10 +77,12 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
         sums={"rank": F.lit(1)},
     ).select("circle", "rank", "product_id")
 
+    lengths = rankings.groupBy("circle").agg(F.count("*").alias("length"))
+    depths = members.groupBy("customer_id", "circle").agg((F.count("*") + count).alias("depth"))
+    consulted = F.expr("if(length < depth, array(circle, NULL), array(circle))")
     pages = (
-        members.groupBy("customer_id", "circle")
-        .agg((F.count("*") + count).alias("depth"))
-        .withColumn("circle", F.explode(F.array("circle", F.lit(None))))
+        lookup(depths, lengths, "circle")
+        .withColumn("circle", F.explode(consulted))
         .withColumn("top", F.expr(f"explode(sequence(1, depth, {RANKS_PER_PAGE}))"))
     )
     places = pages.repartition("customer_id", "top").selectExpr(

@@ -1,11 +1,11 @@
-"""Checks on cleaned data: constraints, broken links, prices and samples for manual review."""
+"""Checks on cleaned data: constraints, broken links, delays, prices and samples for review."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import (
@@ -19,7 +19,7 @@ from tillhouse.datasets import (
     SUPPLIERS,
     Dataset,
 )
-from tillhouse.functions.amounts import VALUE
+from tillhouse.functions.amounts import VALUE, ratio
 from tillhouse.functions.calendar import month_label
 from tillhouse.operators.joins import as_of_lookup, stack
 from tillhouse.operators.ordering import rank_top
@@ -123,6 +123,24 @@ def orphan_references(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
     return orphans.select(*mentioned.columns)
 
 
+def arrival_delays(ledgers: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Per ledger and days of delay: the entries that arrived so late, and the share in by then.
+
+    A negative delay is an entry dated after the night it arrived. Entries need ``load_date``.
+    """
+    delays = stack(
+        entries.select(
+            F.lit(ledger.name).alias("dataset"),
+            F.datediff(LOAD_DATE, ledger.date_column).alias("delay_days"),
+        )
+        for ledger, entries in ledgers.items()
+    )
+    counts = delays.groupBy("dataset", "delay_days").agg(F.count("*").alias("entries"))
+    ledger = Window.partitionBy("dataset")
+    arrived = F.sum("entries").over(ledger.orderBy("delay_days"))
+    return counts.withColumn("share_arrived", ratio(arrived, F.sum("entries").over(ledger)))
+
+
 def price_audit(
     sales: DataFrame, raw_products: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import rank_top
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 BASKET = ["customer_id", "sale_date"]
 # Baskets with more products than this are paired only where they must be, and in tiles this wide.

@@ -13,6 +13,7 @@ from tillhouse.functions.amounts import VALUE, floor_at_zero, or_zero
 from tillhouse.functions.parsing import read_value
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import keep_first
+from tillhouse.runtime.session import estimated_bytes
 
 IS_VALID = "is_valid"
 
@@ -47,10 +48,6 @@ def _flag_validity(typed: DataFrame, dataset: Dataset) -> DataFrame:
     return typed.withColumn(IS_VALID, ~reduce(or_, faults(dataset).values(), F.lit(False)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def coerce(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Read the source columns as their declared kinds, with defaults. Other columns pass."""
     return raw.withColumns(_typed_columns(dataset))
@@ -67,7 +64,7 @@ def validate_by_id(raw: DataFrame, dataset: Dataset) -> DataFrame:
     A large source is parsed where it is read, so that repeats of a hot id can be reduced before
     the shuffle. A small one takes that same shuffle first, to be parsed on all cores.
     """
-    if _estimated_bytes(raw) > SMALL_SOURCE_BYTES:
+    if estimated_bytes(raw) > SMALL_SOURCE_BYTES:
         return validate(raw, dataset)
     typed = dict(_typed_columns(dataset))
     spread = raw.withColumn(dataset.key, typed.pop(dataset.key)).repartition(dataset.key)

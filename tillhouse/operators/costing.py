@@ -20,7 +20,7 @@ from tillhouse.functions.amounts import (
 )
 from tillhouse.operators.joins import as_of_lookup, lookup, stack
 from tillhouse.operators.ordering import accumulate, keep_first
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def margin_at_latest_cost(fact_sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -134,8 +134,8 @@ def moving_average_cost(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     )
     history = F.sort_array(F.collect_list(F.struct("date", "bought", "paid", "sold")))
     opening = _stock_account(F.lit(0), F.lit(None), F.lit(0), F.lit(0))
-    closing = F.aggregate(history, opening, _post_day)
-    return days.groupBy("product_id").agg(closing.alias("closing")).select("product_id", "closing.*")
+    closing = F.aggregate(history, opening, _post_day).alias("closing")
+    return days.groupBy("product_id").agg(closing).select("product_id", "closing.*")
 
 
 def supplier_scorecard(

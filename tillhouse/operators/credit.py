@@ -60,8 +60,9 @@ def credit_sales_vs_ledger(
     sales: DataFrame, credit: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """The customers and days on which credit sales and the credit ledger do not agree."""
+    credit_sales = sales.where(is_credit_sale())
     entries = stack([
-        sales.where(is_credit_sale()).selectExpr("customer_id", "sale_date AS date", "sales_amount"),
+        credit_sales.selectExpr("customer_id", "sale_date AS date", "sales_amount"),
         credit.selectExpr("customer_id", "credit_date AS date", "credit_amount"),
     ])
     days = entries.groupBy("customer_id", "date").agg(

@@ -13,7 +13,7 @@ from tillhouse.operators.credit import debts
 from tillhouse.operators.graph import link_by_shared_value
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import accumulate
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 TOP_SCORE = 5
 MIN_PHONE_DIGITS = 7

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

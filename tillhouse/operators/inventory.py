@@ -16,7 +16,7 @@ from tillhouse.functions.amounts import (
 )
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ordering import keep_first
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 HEALTHY = "HEALTHY"
 CRITICAL_DAYS = 3

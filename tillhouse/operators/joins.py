@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import estimated_bytes
+
+# A report's periods are broadcast up to this size, and spread over this many tiles beyond it.
+BROADCAST_PERIODS_BYTES = 1024 * 1024
 GRID_TILES = 1024
 
 
@@ -42,6 +47,15 @@ def lookup(
     return rows.join(probed, F.expr(condition), how).drop(*probes)
 
 
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table whose keys occur in ``wanted``, which has only key columns.
+
+    The keys are stored first, so that Spark knows their true size before it plans the join and can
+    spare the large table its shuffle when they are few.
+    """
+    return lookup(rows, materialize(wanted.distinct()), wanted.columns, "left_semi")
+
+
 def as_of_lookup(
     events: DataFrame, versions: DataFrame, key: str, event_day: str, version_day: str
 ) -> DataFrame:
@@ -72,9 +86,11 @@ def as_of_lookup(
 def report_grid(members: DataFrame, key: str, periods: DataFrame) -> DataFrame:
     """The frame of a dense report: one row for every member in every period.
 
-    Members are hashed into tiles and each period is offered to every tile, so this is an ordinary
-    equi-join that Spark can shuffle if the periods ever outgrow a broadcast.
+    Members are hashed into tiles and each period is offered to every tile. A short list of periods
+    is broadcast as a single tile; a long one is shuffled, with the tiles sharing out the work.
     """
-    tiled_members = members.withColumn("_tile", F.pmod(F.hash(key), F.lit(GRID_TILES)))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(GRID_TILES - 1)))
-    return tiled_members.join(periods.withColumn("_tile", every_tile), "_tile").drop("_tile")
+    is_short = estimated_bytes(periods) <= BROADCAST_PERIODS_BYTES
+    tiles, strategy = (1, "broadcast") if is_short else (GRID_TILES, "merge")
+    tiled_members = members.withColumn("_tile", F.pmod(F.hash(key), F.lit(tiles)))
+    tiled_periods = periods.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    return tiled_members.join(tiled_periods.hint(strategy), "_tile").drop("_tile")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 _SLICE = "_slice"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import name_words
 from tillhouse.operators.graph import link_by_shared_value
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # In shorter names one letter tells different goods apart, as in "rice" and "ice".
 MIN_LENGTH_FOR_TYPOS = 10

@@ -13,7 +13,7 @@ from tillhouse.functions.calendar import each_day
 from tillhouse.operators.cleaning import IS_VALID, validate_by_id
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import accumulate, keep_first
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # Two amounts that differ by no more than this are taken to agree.
 TOLERANCE = Decimal("1.00")
@@ -31,7 +31,7 @@ def is_credit_sale() -> Column:
 
 
 def cash_entries(sales: DataFrame, payments: DataFrame) -> DataFrame:
-    """Non-credit sales and payments of any status as ``date``, ``sales_total``, ``payment_total``."""
+    """Non-credit sales and all payments as rows of ``date``, ``sales_total``, ``payment_total``."""
     expected = sales.where(~is_credit_sale())
     return stack([
         expected.selectExpr("sale_date AS date", "sales_amount AS sales_total"),
@@ -62,6 +62,28 @@ def payment_reconciliation(
     return reconcile(cash_entries(sales, payments), tolerance)
 
 
+def settled_reconciliation(
+    sales: DataFrame, payments: DataFrame, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """The daily reconciliation counting only successful payments, with the others beside it.
+
+    The plain reconciliation counts a failed attempt as money received, which can hide a shortfall
+    or show a retried payment as an excess.
+    """
+    entries = stack([
+        sales.where(~is_credit_sale()).selectExpr("sale_date AS date", "sales_amount"),
+        payments.selectExpr("transaction_date AS date", "amount", "status"),
+    ])
+    succeeded, failed = (F.col("status").eqNullSafe(status) for status in ("SUCCESS", "FAILED"))
+    days = entries.groupBy("date").agg(
+        total("sales_amount").alias("sales_total"),
+        total("amount", succeeded).alias("payment_total"),
+        total("amount", failed).alias("failed_total"),
+        total("amount", ~succeeded & ~failed).alias("undecided_total"),
+    )
+    return judge_days(days, tolerance)
+
+
 def _largest_first(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.orderBy(F.abs("difference").desc(), "date")
 

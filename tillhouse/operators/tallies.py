@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.names import quoted
@@ -54,8 +54,9 @@ def report_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Records and empty fields in each column of each report, and the sum of numeric columns."""
 
     def measures(column: str, data_type: DataType) -> str:
+        addend = f"CAST({column} AS DECIMAL(19))" if isinstance(data_type, IntegralType) else column
         is_numeric = isinstance(data_type, NumericType)
-        column_total = f"coalesce(sum({column}), 0)" if is_numeric else "NULL"
+        column_total = f"coalesce(sum({addend}), 0)" if is_numeric else "NULL"
         return (
             f"count(*) AS record_count, count(*) - count({column}) AS empty_count,"
             f" double({column_total}) AS total"

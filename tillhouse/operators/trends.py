@@ -14,7 +14,7 @@ from tillhouse.functions.amounts import MONEY_TOTAL, or_zero, ratio, total
 from tillhouse.functions.calendar import each_day
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star_schema import with_category
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 YEAR_OF_WEEKS = 364

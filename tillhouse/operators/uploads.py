@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import SALES
+from tillhouse.datasets import ROW_SEQ, SALES
 from tillhouse.functions.csv_text import (
     ends_inside_quotes,
     split_fields,
@@ -13,7 +13,7 @@ from tillhouse.functions.csv_text import (
     without_byte_order_mark,
 )
 from tillhouse.functions.parsing import read_text
-from tillhouse.operators.cleaning import IS_VALID, validate
+from tillhouse.operators.cleaning import IS_VALID, clean, validate
 
 UPLOAD_COLUMNS = (*SALES.columns, "note")
 OPTIONAL_COLUMNS = ("customer_id", "note")
@@ -80,6 +80,16 @@ def accepted_records(records: DataFrame) -> DataFrame:
     return records.where("surplus <= 0").select("upload_id", "record_no", *UPLOAD_COLUMNS)
 
 
+def clean_uploaded_sales(accepted: DataFrame, known_sales: DataFrame) -> DataFrame:
+    """The clean sales in ``accepted_records`` whose ids are not among ``known_sales``.
+
+    Of several valid records with one id, the one in the lowest upload and earliest in it counts.
+    """
+    ordered = accepted.withColumn(ROW_SEQ, F.struct("upload_id", "record_no"))
+    sales = clean(ordered, SALES).select(*SALES.columns, "upload_id", "record_no")
+    return sales.join(known_sales.select("sale_id"), "sale_id", "left_anti")
+
+
 def refused_records(records: DataFrame) -> DataFrame:
     """The refused files and overlong records of ``upload_records``, each with its reason."""
     is_overlong = F.col("surplus") > 0

@@ -14,9 +14,9 @@ from tillhouse.operators import cleaning, star_schema
 from tillhouse.operators.joins import stack
 from tillhouse.plans.books import Books
 from tillhouse.plans.incremental import LAST_CLOSE
-from tillhouse.sources.filesystem import Files, join_path
+from tillhouse.runtime.filesystem import Files, join_path
+from tillhouse.runtime.scratch import materialize, scratch_folder, store
 from tillhouse.sources.landing import loaded
-from tillhouse.sources.scratch import materialize, scratch_folder, store
 
 
 class MonthlySales:

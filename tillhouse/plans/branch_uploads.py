@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import uploads
+from tillhouse.operators import star_schema, uploads
+from tillhouse.plans.books import Books
+from tillhouse.runtime.scratch import materialize, scratch_folder, store
 from tillhouse.sources.landing import read_uploads
-from tillhouse.sources.scratch import materialize, scratch_folder, store
 
 
 def parse_sales_uploads(
@@ -28,3 +29,13 @@ def sales_upload_manifest(
     """Log for every upload whether it was accepted and how many of its records are usable."""
     manifest = uploads.upload_manifest(uploads.upload_records(read_uploads(spark, source_dir)))
     return store(manifest, target or scratch_folder(spark, "uploads"), "upload_manifest")
+
+
+def uploaded_sales_fact(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
+    """The sales that only branch uploads hold, cleaned and costed like the sales fact."""
+    books = Books.landed(spark, source_dir)
+    landed = parse_sales_uploads(spark, source_dir, target)
+    new_sales = uploads.clean_uploaded_sales(landed, books.sales)
+    return star_schema.sales_fact(new_sales, books.dim_product)

@@ -20,6 +20,12 @@ def largest_reconciliation_gaps(spark: SparkSession, source_dir: str, count: int
     return reconciliation.largest_gaps(payment_reconciliation(spark, source_dir), count)
 
 
+def settled_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's non-credit sales against only the payments that succeeded."""
+    books = Books.landed(spark, source_dir)
+    return reconciliation.settled_reconciliation(books.sales, books.payments)
+
+
 def sale_payment_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale by sale: unpaid, short-paid and overpaid sales, and payments without a sale."""
     books = Books.landed(spark, source_dir)

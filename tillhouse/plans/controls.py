@@ -19,8 +19,8 @@ from tillhouse.datasets import (
 )
 from tillhouse.operators import audits, cleaning, quality
 from tillhouse.plans.books import Books
+from tillhouse.runtime.scratch import materialize, scratch_folder, store
 from tillhouse.sources.reports import export_report
-from tillhouse.sources.scratch import materialize, scratch_folder, store
 
 
 def typed_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,6 +79,12 @@ def warehouse_constraint_checks(spark: SparkSession, source_dir: str) -> DataFra
     return audits.check_constraints({name: getattr(books, name) for name in audits.CONSTRAINTS})
 
 
+def ledger_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each ledger's entries arrive, to decide how long a month should stay open."""
+    books = Books.landed(spark, source_dir)
+    return audits.arrival_delays({ledger: books.cleaned(ledger) for ledger in LEDGERS})
+
+
 def sales_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales whose amount does not match the list price in force that day."""
     books = Books.landed(spark, source_dir)

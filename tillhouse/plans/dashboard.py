@@ -13,9 +13,9 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.accounts import STATEMENT_DATE
 from tillhouse.plans.books import Books
 from tillhouse.plans.refresh import Tables, build_warehouse, warehouse_at
-from tillhouse.session import run_together
-from tillhouse.sources.filesystem import join_path
-from tillhouse.sources.scratch import store
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import store
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 DASHBOARD_TABLES = (
@@ -69,7 +69,7 @@ def _points(name: str, panel: DataFrame) -> DataFrame:
         points = panel.selectExpr("position", f"string({label})", f"double({value})")
     else:
         figures = panel.drop("position").columns
-        cells = (f"{place}, '{figure}', double({figure})" for place, figure in enumerate(figures, 1))
+        cells = (f"{n}, '{figure}', double({figure})" for n, figure in enumerate(figures, 1))
         points = panel.selectExpr(f"stack({len(figures)}, {', '.join(cells)})")
     return points.select(F.lit(name), "*").toDF("panel", "position", "label", "value")
 

@@ -46,11 +46,12 @@ def standalone(statement: str) -> str:
                 needed[name] = _statements()[name]
 
     gather(statement)
-    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in (needed | {"_": statement}).items())
+    needed["answer"] = statement
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return re.sub(
         r"\$(\w+)\((\w+)\)",
         lambda call: _READERS[call[1]].format(call[2]),
-        f"WITH {parts}\nSELECT * FROM _",
+        f"WITH {parts}\nSELECT * FROM answer",
     )
 
 

@@ -17,13 +17,13 @@ from tillhouse.datasets import CREDIT, PAYMENTS, PRODUCTS, ROW_SEQ, SALES, Datas
 from tillhouse.functions.amounts import MONEY
 from tillhouse.functions.calendar import date_id
 from tillhouse.operators import cleaning, prices, reconciliation, star_schema
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import restrict, stack
 from tillhouse.operators.totals import updated_totals
 from tillhouse.plans.books import Books
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import materialize_all, scratch_folder
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
-from tillhouse.sources.filesystem import join_path
 from tillhouse.sources.landing import loaded
-from tillhouse.sources.scratch import materialize_all, scratch_folder
 
 # The night on which the books were last closed, unless the caller names another.
 LAST_CLOSE = date(2026, 8, 31)
@@ -80,8 +80,11 @@ class SalesLoad(IncrementalLoad):
         super().__init__(AppendTable(spark, path, star_schema.SALES_FACT_SCHEMA))
 
     def stage(self, books: Books, batch: Batch) -> None:
-        offered = cleaning.clean(batch.of(books.raw(SALES)), SALES)
-        new_sales = offered.join(self._log.read().select("sale_id"), "sale_id", "left_anti")
+        raw_sales = batch.of(books.raw(SALES))
+        new_sales = cleaning.clean(raw_sales, SALES)
+        if batch.after:
+            known = restrict(self._log.read().select("sale_id"), raw_sales.select("sale_id"))
+            new_sales = new_sales.join(known, "sale_id", "left_anti")
         self._log.stage(batch.number, star_schema.sales_fact(new_sales, books.dim_product))
 
     def read(self) -> DataFrame:
@@ -169,7 +172,7 @@ class DailyReconciliation(IncrementalLoad):
     @staticmethod
     def _rows_of_mentioned_ids(books: Books, ledger: Dataset, batch: Batch) -> DataFrame:
         raw = loaded(books.raw(ledger), through=batch.through)
-        return lookup(raw, batch.of(raw).select(ledger.key).distinct(), ledger.key, "left_semi")
+        return restrict(raw, batch.of(raw).select(ledger.key))
 
     def stage(self, books: Books, batch: Batch) -> None:
         ledgers = (SALES, PAYMENTS)

@@ -23,8 +23,8 @@ from tillhouse.models import (
     segments,
 )
 from tillhouse.plans.books import Books
+from tillhouse.runtime.scratch import scratch_folder, store
 from tillhouse.sources.reports import export_report
-from tillhouse.sources.scratch import scratch_folder, store
 
 logger = logging.getLogger(__name__)
 

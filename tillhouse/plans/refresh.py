@@ -27,12 +27,12 @@ from tillhouse.operators import festivals, inventory, quality, reconciliation, s
 from tillhouse.operators.joins import stack
 from tillhouse.operators.tallies import null_counts, report_totals
 from tillhouse.plans.books import Books
-from tillhouse.session import run_together
+from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.csv_files import read_sources
 from tillhouse.sources.database import EMBEDDED_URL, Database
 from tillhouse.sources.landing import loaded, read_landed_in_full
 from tillhouse.sources.reports import export_reports
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

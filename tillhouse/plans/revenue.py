@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import PURCHASES
 from tillhouse.operators import baskets, festivals, inventory, sales, trends
 from tillhouse.plans.books import Books
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:

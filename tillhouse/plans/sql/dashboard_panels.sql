@@ -10,7 +10,8 @@ SELECT 'inventory_risk', (row_number() OVER (ORDER BY estimated_days_remaining,
        product_id, estimated_days_remaining
 FROM inventory_risk
 UNION ALL
-SELECT 'largest_reconciliation_gaps', (row_number() OVER (ORDER BY abs(difference) DESC, date))::INT,
+SELECT 'largest_reconciliation_gaps',
+       (row_number() OVER (ORDER BY abs(difference) DESC, date))::INT,
        date::VARCHAR, difference
 FROM largest_reconciliation_gaps
 UNION ALL

@@ -19,6 +19,7 @@ SELECT dataset, row_seq, record_id, kept_row_seq,
        coalesce(array_to_string([
            name FOR name IN json_keys(record)
            IF name NOT IN ('row_seq', 'load_date', 'outstanding_amount')
-               AND json_extract_string(record, name) IS DISTINCT FROM json_extract_string(kept, name)
+               AND json_extract_string(record, name)
+                   IS DISTINCT FROM json_extract_string(kept, name)
        ], ','), '') AS differing_columns
 FROM dropped

@@ -2,7 +2,8 @@ WITH costs AS (
     SELECT * FROM kept_purchases WHERE unit_cost IS NOT NULL
     QUALIFY row_seq = max(row_seq) OVER (PARTITION BY product_id, purchase_date)
 )
-SELECT sale_id, sale_date, s.product_id, purchase_id, coalesce(c.unit_cost, cost_price) AS unit_cost,
+SELECT sale_id, sale_date, s.product_id, purchase_id,
+       coalesce(c.unit_cost, cost_price) AS unit_cost,
        (sales_amount - s.quantity::DECIMAL(24, 3) * coalesce(c.unit_cost, cost_price))
            ::DECIMAL(26, 5) AS latest_profit,
        (latest_profit - gross_profit)::DECIMAL(26, 5) AS profit_change

@@ -8,7 +8,7 @@ from tillhouse.datasets import PURCHASES
 from tillhouse.operators import costing, inventory, products
 from tillhouse.plans.books import Books
 from tillhouse.plans.tables import inventory_snapshot
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def stockout_risk(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:

@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import run_together
-from tillhouse.sources.filesystem import Files, join_path
+from tillhouse.runtime.filesystem import Files, join_path
+from tillhouse.runtime.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1,4 +1,4 @@
-"""Building a Spark session, and running several actions on it at once."""
+"""Building a Spark session, asking it about sizes, and running several actions on it at once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -43,6 +43,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, from the files they are read from. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions side by side, so that small ones do not leave the cluster idle.
 

@@ -1 +1 @@
-"""Readers and writers: landing tables, CSV files, the warehouse, databases and scratch space."""
+"""Readers and writers: CSV files, landing tables, the warehouse, batch tables and databases."""

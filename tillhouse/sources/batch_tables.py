@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import restrict
 from tillhouse.operators.ordering import keep_first
-from tillhouse.sources.filesystem import Files, join_path
+from tillhouse.runtime.filesystem import Files, join_path
 
 BATCH_NO = "batch_no"
 _REMOVED = "is_removed"
@@ -106,9 +107,8 @@ class KeyedTable:
         snapshot = max((number for number in numbers if number % SNAPSHOT_EVERY == 0), default=0)
         numbers = [number for number in numbers if number >= snapshot]
         rows = self.log.read_batches(numbers)
-        if matching is not None:
-            wanted = rows.join(matching.distinct(), matching.columns, "left_semi")
-            rows = wanted.select(rows.columns)
+        if numbers and matching is not None:
+            rows = restrict(rows, matching)
         if len(numbers) > 1:
             rows = keep_first(rows, self.keys, [F.desc(BATCH_NO)])
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED, BATCH_NO)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import LOAD_DATE, ROW_SEQ, Dataset
-from tillhouse.session import run_together
-from tillhouse.sources.filesystem import join_path
-from tillhouse.sources.scratch import store
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import store
+from tillhouse.runtime.session import run_together
 
 UPLOADS_SCHEMA = "upload_id bigint, load_date date, file_name string, file_text string"
 

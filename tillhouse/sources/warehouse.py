@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.filesystem import Files, join_path
-from tillhouse.sources.scratch import store
+from tillhouse.runtime.filesystem import Files, join_path
+from tillhouse.runtime.scratch import store
 
 # Lets reports written for SQLite run unchanged. It knows %Y, %m, %d, %j, %w and %W.
 _STRFTIME = """

@@ -23,9 +23,9 @@ from tillhouse.datasets import LANDING_COLUMNS, ROW_SEQ, Dataset
 from tillhouse.operators.cleaning import IS_VALID
 from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import validate_with_evidence
-from tillhouse.sources.filesystem import Files, join_path
+from tillhouse.runtime.filesystem import Files, join_path
+from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.landing import landing_schema
-from tillhouse.sources.scratch import scratch_folder
 
 # The ids seen so far grow without bound, so they are kept on disk and not in the executors' heaps.
 STATE_SETTINGS = {

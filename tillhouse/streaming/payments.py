@@ -16,9 +16,9 @@ from tillhouse.operators.reconciliation import (
     judge_days,
 )
 from tillhouse.operators.totals import updated_totals
-from tillhouse.session import run_together
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
-from tillhouse.sources.filesystem import join_path
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
 

@@ -10,8 +10,8 @@ from tillhouse.operators.cleaning import IS_VALID, lacks_critical_value
 from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import grade
 from tillhouse.operators.totals import updated_totals
+from tillhouse.runtime.filesystem import join_path
 from tillhouse.sources.batch_tables import KeyedTable
-from tillhouse.sources.filesystem import join_path
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
 

@@ -10,10 +10,10 @@ from tillhouse.functions.amounts import MONEY_TOTAL
 from tillhouse.operators.quality import QUARANTINE_SCHEMA, quarantine_records
 from tillhouse.operators.star_schema import SALES_FACT_SCHEMA, sales_fact
 from tillhouse.operators.totals import updated_totals
-from tillhouse.session import run_together
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
-from tillhouse.sources.filesystem import join_path
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
 

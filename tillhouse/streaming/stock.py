@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import LOAD_DATE, PURCHASES, ROW_SEQ, SALES
 from tillhouse.functions.amounts import QUANTITY_TOTAL, or_zero, total
 from tillhouse.operators.joins import stack
-from tillhouse.session import run_together
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import materialize, scratch_folder, store
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
-from tillhouse.sources.filesystem import join_path
-from tillhouse.sources.scratch import materialize, scratch_folder, store
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
 
