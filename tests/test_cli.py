@@ -49,6 +49,13 @@ def test_land_two_nights_and_work_from_the_landing_tables(spark, run, tmp_path):
     assert SalesLoad(spark, str(tmp_path / "loaded")).read().count() == 8
 
 
+def test_a_query_takes_parameters(run, corner_shop):
+    shown = run("query", "credit_aging", corner_shop, "as_of=2026-01-27", "count=1")
+    assert "|17 " in shown and "K1" not in shown
+    with pytest.raises(SystemExit, match="takes as_of, count"):
+        run("query", "credit_aging", corner_shop, "limit=1")
+
+
 def test_the_quarantine_keeps_the_original_text_once(spark, corner_shop, tmp_path):
     for _ in range(2):
         rejected_rows(spark, corner_shop, str(tmp_path))

@@ -37,6 +37,8 @@ def test_a_keyed_table_follows_upserts_removals_and_snapshots(spark, tmp_path, m
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {
         "batch_no=3", "batch_no=4"
     }
+    with pytest.raises(ValueError, match="already at batch 4"):
+        table.upsert(0, rows)
 
 
 def test_sales_load_survives_a_stop_and_never_changes_a_stored_sale(spark, books_of, tmp_path):
@@ -61,16 +63,17 @@ def test_sales_load_survives_a_stop_and_never_changes_a_stored_sale(spark, books
 
 @pytest.mark.parametrize("nights", [(MONDAY, TUESDAY, MONDAY), (TUESDAY, MONDAY)])
 def test_the_last_valid_credit_row_wins_in_any_order_of_batches(spark, books_of, tmp_path, nights):
-    raw = books_of(credit=[
+    books = books_of(credit=[
         (1, MONDAY, "U1", "K1", "2026-03-01", "2026-04-01", "50", "0"),
         (2, TUESDAY, "U1", "K1", "2026-03-01", None, "50", "30"),
         (3, TUESDAY, "U1", None, "2026-03-01", None, "50", "50"),
         (9, MONDAY, "U2", "K1", "2026-03-01", None, "10", "15"),
         (4, TUESDAY, "U2", "K1", "2026-03-01", None, "10", None),
-    ]).raw(CREDIT)
+    ])
     ledger = CreditLedger(spark, str(tmp_path))
     for night in nights:
-        ledger.apply(raw.where(F.col("load_date") == night))
+        ledger.apply(books.raw(CREDIT).where(F.col("load_date") == night))
+    assert ledger.pending(MONDAY).after is None
     stored = ledger.read().select("credit_id", "due_date", "outstanding_amount", "row_seq")
     assert sorted(stored.collect()) == [("U1", None, 20, 2), ("U2", None, 0, 9)]
 

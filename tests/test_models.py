@@ -51,14 +51,8 @@ def test_forecast_beats_repeating_the_previous_period(spark, medium_shop, tmp_pa
 def test_forecast_ignores_the_quantities_it_is_tested_on(spark, messy_shop):
     books = Books.landed(spark, messy_shop)
     forecasts = demand_forecast(books.sales, books.dim_product)
-    periods = """
-        SELECT product_id,
-               coalesce(sum(quantity) FILTER (age < 28), 0)::DECIMAL(22, 3) AS actual_units,
-               coalesce(sum(quantity) FILTER (age // 28 = 1), 0)::DECIMAL(22, 3) AS previous_units
-        FROM (SELECT *, max(sale_date) OVER () - sale_date AS age FROM clean_sales)
-        GROUP BY ALL HAVING max(age) >= 28
-    """
-    assert_matches_sql(forecasts.drop("forecast_units"), standalone(periods), messy_shop)
+    periods = forecasts.drop("forecast_units")
+    assert_matches_sql(periods, definition("latest_period_units"), messy_shop)
 
     test_start = books.sales.agg(F.max("sale_date")).first()[0] - timedelta(27)
     altered = F.when(F.col("sale_date") >= test_start, 5).otherwise(F.col("quantity"))

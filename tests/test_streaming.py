@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 from tillhouse.datasets import CREDIT, PAYMENTS, PURCHASES, SALES
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.tables import dim_product
+from tillhouse.streaming.ledger_stream import STATE_SETTINGS
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
 from tillhouse.streaming.sales import DailyRevenue, SalesIngest
@@ -146,7 +147,7 @@ def test_quality_counts_add_up_across_a_cut_inside_a_night(spark, tmp_path):
     ]
 
 
-def test_a_running_job_picks_up_new_deliveries(spark, tmp_path):
+def test_a_running_job_picks_up_new_deliveries_and_keeps_its_state_on_disk(spark, tmp_path):
     job = DailyRevenue(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
     query = job.start("1 second")
     try:
@@ -159,3 +160,5 @@ def test_a_running_job_picks_up_new_deliveries(spark, tmp_path):
             assert job.result().first().sale_count == number
     finally:
         query.stop()
+    assert list(tmp_path.glob("target/_progress/state/**/*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)

@@ -181,7 +181,7 @@ def test_rows_inserted_twice_by_a_repeated_task_cause_a_reload(spark, monkeypatc
     assert len(calls) == 2 and target.read("numbers").count() == 5
 
 
-def test_an_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
+def test_an_embedded_database_is_refused_on_a_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
     with pytest.raises(DatabaseError, match="embedded"):
-        Database(spark)
+        Database(spark, database.embedded_url(str(tmp_path / "database")))

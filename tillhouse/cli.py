@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ STREAMS = {
     "quality": QualityMonitor,
 }
 STREAMS_WITH_PRODUCTS = {"sales": SalesIngest, "stock": StockAlerts}
+PARAMETER_TYPES = {int: int, date: date.fromisoformat}
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,7 +116,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on the landing tables."""
-    return QUERIES[args.name](spark, args.source_dir)
+    query = QUERIES[args.name]
+    defaults = {name: p.default for name, p in list(signature(query).parameters.items())[2:]}
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in args.parameters):
+        if name not in defaults:
+            raise SystemExit(f"{args.name} takes {', '.join(defaults) or 'no parameters'}")
+        parameters[name] = PARAMETER_TYPES.get(type(defaults[name]), str)(text)
+    return query(spark, args.source_dir, **parameters)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "inbox", "target", job=[*STREAMS, *STREAMS_WITH_PRODUCTS])
     stream.add_argument("--warehouse", help="where the sales and stock streams find their products")
     stream.add_argument("--interval", help="keep running, for example every '5 minutes'")
-    command(_query, "source_dir", name=sorted(QUERIES))
+    command(_query, "source_dir", name=sorted(QUERIES)).add_argument(
+        "parameters", nargs="*", metavar="name=value", help="such as count=25 or as_of=2026-12-31"
+    )
     return parser
 
 

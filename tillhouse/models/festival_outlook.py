@@ -10,6 +10,7 @@ from tillhouse.functions.calendar import each_day
 from tillhouse.models.demand import daily_units
 from tillhouse.operators.festivals import WINDOW
 from tillhouse.operators.joins import lookup, report_grid
+from tillhouse.operators.star_schema import day_span
 from tillhouse.runtime.scratch import materialize
 
 # A product's normal rate is taken from the ordinary days among this many latest ones.
@@ -73,8 +74,7 @@ def festival_demand_forecast(
     their category's uplift, and thin categories towards the whole shop's.
     """
     days = daily_units(sales)
-    span = days.agg(F.min("sale_date"), F.max("sale_date")).first()
-    first_day, last_day = (F.lit(day).cast("date") for day in span)
+    first_day, last_day = day_span(days, "sale_date")
     seasons = festivals.dropna(subset=["start_date"]).withColumns({
         "opens": F.date_add("start_date", WINDOW[0]),
         "closes": F.greatest("start_date", "end_date"),

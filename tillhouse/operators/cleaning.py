@@ -17,8 +17,8 @@ from tillhouse.runtime.session import estimated_bytes
 
 IS_VALID = "is_valid"
 
-# A source below this size is read by very few tasks, which would then do all of the parsing.
-SMALL_SOURCE_BYTES = 16 * 1024 * 1024
+# A source below this size is read by one or two tasks, which would then do all of the parsing.
+SMALL_SOURCE_BYTES = 8 * 1024 * 1024
 
 
 @cache

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import LANDING_COLUMNS, SALES, Dataset
@@ -66,6 +66,13 @@ def date_dimension(ledgers: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
+def day_span(rows: DataFrame, day: str) -> tuple[Column, Column]:
+    """The first and last day in a stored table, as constants; null if it has no rows."""
+    day_numbers = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    first, last = (F.date_from_unix_date(F.lit(number).cast("int")) for number in day_numbers)
+    return first, last
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add each row's product category, null if the product or its category is unknown."""
     return lookup(rows, products.select("product_id", "category"), "product_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import MONEY_TOTAL, or_zero, ratio, total
 from tillhouse.functions.calendar import each_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star_schema import with_category
+from tillhouse.operators.star_schema import day_span, with_category
 from tillhouse.runtime.scratch import materialize
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
@@ -28,9 +28,8 @@ def _category_days(sales: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Daily revenue per category without gaps, with moving averages and earlier comparisons."""
     days = materialize(_category_days(sales, products).withColumnRenamed("sale_date", "date"))
-    first_day, last_day = days.agg(F.min("date"), F.max("date")).first()
-    every_day = each_day(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    calendar = days.select("category").distinct().withColumn("date", every_day)
+    calendar = days.select("category").distinct()
+    calendar = calendar.withColumn("date", each_day(*day_span(days, "date")))
     dense = lookup(calendar, days, ["category", "date"], nulls_match=True)
 
     in_order = Window.partitionBy("category").orderBy("date")

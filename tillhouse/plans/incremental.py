@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from tillhouse.operators.joins import restrict, stack
 from tillhouse.operators.totals import updated_totals
 from tillhouse.plans.books import Books
 from tillhouse.runtime.filesystem import join_path
-from tillhouse.runtime.scratch import materialize_all, scratch_folder
+from tillhouse.runtime.scratch import materialize, scratch_folder
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
 from tillhouse.sources.landing import loaded
 
@@ -47,13 +49,19 @@ class IncrementalLoad(ABC):
     def __init__(self, log: AppendTable):
         self._log = log
 
+    def _progress(self) -> tuple[int, date | None]:
+        """The number of the next batch, and the last night loaded so far."""
+        latest = max(self._log.batches(), default=0)
+        reached = self._log.note(latest)["through"] if latest else None
+        return latest + 1, reached and date.fromisoformat(reached)
+
+    def _commit(self, number: int, reached: date | None) -> None:
+        self._log.commit(number, {"through": reached and reached.isoformat()})
+
     def pending(self, through: date) -> Batch | None:
         """The batch that would bring the table up to ``through``; None if it is there already."""
-        numbers = self._log.batches()
-        if not numbers:
-            return Batch(1, None, through)
-        reached = date.fromisoformat(self._log.note(numbers[-1])["through"])
-        return Batch(numbers[-1] + 1, reached, through) if reached < through else None
+        number, reached = self._progress()
+        return None if reached and reached >= through else Batch(number, reached, through)
 
     @abstractmethod
     def stage(self, books: Books, batch: Batch) -> None:
@@ -68,7 +76,7 @@ class IncrementalLoad(ABC):
         batch = self.pending(through)
         if batch:
             self.stage(books, batch)
-            self._log.commit(batch.number, {"through": through.isoformat()})
+            self._commit(batch.number, through)
         return batch
 
 
@@ -119,11 +127,9 @@ class CreditLedger(IncrementalLoad):
 
     def apply(self, raw_credit: DataFrame) -> None:
         """Upsert raw rows out of turn, such as a file sent again. Older rows undo nothing."""
-        numbers = self._log.batches()
-        number = max(numbers, default=0) + 1
-        progress = self._log.note(numbers[-1]) if numbers else {"through": date.min.isoformat()}
+        number, reached = self._progress()
         self._table.stage(number, self._changes(raw_credit))
-        self._log.commit(number, progress)
+        self._commit(number, reached)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -172,16 +178,15 @@ class DailyReconciliation(IncrementalLoad):
     @staticmethod
     def _rows_of_mentioned_ids(books: Books, ledger: Dataset, batch: Batch) -> DataFrame:
         raw = loaded(books.raw(ledger), through=batch.through)
-        return restrict(raw, batch.of(raw).select(ledger.key))
+        return materialize(restrict(raw, batch.of(raw).select(ledger.key)))
 
     def stage(self, books: Books, batch: Batch) -> None:
         ledgers = (SALES, PAYMENTS)
         if batch.after is None:
             postings = self._postings(*(batch.of(books.raw(ledger)) for ledger in ledgers), sign=1)
         else:
-            now = materialize_all(
-                *(self._rows_of_mentioned_ids(books, ledger, batch) for ledger in ledgers)
-            )
+            gather = partial(self._rows_of_mentioned_ids, books, batch=batch)
+            now = run_together(self._log.spark, [partial(gather, ledger) for ledger in ledgers])
             before = (loaded(raw, through=batch.after) for raw in now)
             postings = stack([self._postings(*now, sign=1), self._postings(*before, sign=-1)])
         days = reconciliation.judge_days(updated_totals(self._table.read(), postings, ["date"]))

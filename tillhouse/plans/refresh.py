@@ -18,6 +18,7 @@ from tillhouse.datasets import (
     LEDGERS,
     PAYMENTS,
     PRODUCTS,
+    PURCHASES,
     SALES,
     SUPPLIERS,
     Dataset,
@@ -27,10 +28,11 @@ from tillhouse.operators import festivals, inventory, quality, reconciliation, s
 from tillhouse.operators.joins import stack
 from tillhouse.operators.tallies import null_counts, report_totals
 from tillhouse.plans.books import Books
-from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.filesystem import join_path
+from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.csv_files import read_sources
-from tillhouse.sources.database import EMBEDDED_URL, Database
+from tillhouse.sources.database import Database, embedded_url
 from tillhouse.sources.landing import loaded, read_landed_in_full
 from tillhouse.sources.reports import export_reports
 from tillhouse.sources.warehouse import Warehouse
@@ -63,6 +65,7 @@ DERIVED_TABLES: Mapping[str, Callable[[Tables, Books], DataFrame]] = {
 
 WAREHOUSE_TABLES = (*SOURCE_TABLES, *DERIVED_TABLES)
 REPORTED_TABLES = ("payment_reconciliation", "inventory_snapshot", "festival_demand")
+QUALITY_REPORT = "data_quality_report"
 
 # The tables that hold a dataset's cleaned rows unchanged. Purchases have had their costs filled.
 _CLEANED_AS = {
@@ -110,7 +113,7 @@ def refresh(books: Books, warehouse: Warehouse) -> Tables:
     tables = build_warehouse(books, warehouse)
     cleaned = {dataset: tables[name] for dataset, name in _CLEANED_AS.items()}
     reports = {name: tables[name] for name in REPORTED_TABLES}
-    reports["data_quality_report"] = quality.quality_report(books.sources(KEYED_DATASETS), cleaned)
+    reports[QUALITY_REPORT] = quality.quality_report(books.sources(KEYED_DATASETS), cleaned)
     return export_reports(warehouse.spark, reports, warehouse.report_dir)
 
 
@@ -175,8 +178,20 @@ def warehouse_at(spark: SparkSession, target: str | None) -> Warehouse:
 def export_report_files(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Refresh the warehouse and its four CSV reports; return totals read back from the files."""
-    return report_totals(refresh(Books.landed(spark, source_dir), warehouse_at(spark, target)))
+    """Publish just the four CSV reports in ``target``; return totals read back from the files."""
+    books = Books.landed(spark, source_dir)
+    sold = materialize(
+        books.sales.select("sale_date", "product_id", "quantity", "sales_amount", "payment_method")
+    )
+    inputs = {
+        "fact_sales": sold,
+        "fact_payments": books.payments,
+        "fact_purchases": books.cleaned(PURCHASES),
+        "dim_product": books.dim_product,
+    }
+    reports = {name: DERIVED_TABLES[name](inputs, books) for name in REPORTED_TABLES}
+    reports[QUALITY_REPORT] = quality.quality_report(books.sources(KEYED_DATASETS), {SALES: sold})
+    return report_totals(export_reports(spark, reports, target or scratch_folder(spark, "reports")))
 
 
 def load_database(warehouse: Warehouse, database: Database) -> DataFrame:
@@ -184,17 +199,19 @@ def load_database(warehouse: Warehouse, database: Database) -> DataFrame:
     with warehouse.reading(*WAREHOUSE_TABLES) as tables:
         database.replace_all(tables)
     database.drop(STALE_DATABASE_TABLE)
-    return null_counts({
-        name: database.read(name, split_on="date_id" if "date_id" in table.columns else None)
-        for name, table in tables.items()
-    })
+
+    def read_back(name: str) -> DataFrame:
+        integer_keys = {"date_id", "festival_seq"}.intersection(tables[name].columns)
+        return database.read(name, split_on=min(integer_keys, default=None))
+
+    return null_counts({name: read_back(name) for name in tables})
 
 
 def load_warehouse_database(
-    spark: SparkSession, source_dir: str, url: str = EMBEDDED_URL, target: str | None = None
+    spark: SparkSession, source_dir: str, url: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Build the warehouse and load it into the database at the JDBC address ``url``."""
-    database = Database(spark, url)
+    """Build the warehouse and load it into the database at ``url``, or else an embedded one."""
     warehouse = warehouse_at(spark, target)
+    database = Database(spark, url or embedded_url(join_path(warehouse.root, "database")))
     build_warehouse(Books.landed(spark, source_dir), warehouse)
     return load_database(warehouse, database)

@@ -6,12 +6,10 @@ What is written here survives the loss of any executor, and is removed when the
 from __future__ import annotations
 
 import tempfile
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import Files, join_path
-from tillhouse.runtime.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,8 +44,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     choose joins by its true size.
     """
     return store(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
-
-
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    """Materialize independent tables side by side."""
-    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

@@ -49,7 +49,10 @@ class AppendTable:
 
     def stage(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch that readers do not see yet, over whatever a stopped attempt left."""
-        if batch_no not in self.batches():
+        latest = max(self.batches(), default=-1)
+        if batch_no < latest:
+            raise ValueError(f"{self.path} is already at batch {latest}; is it another job's?")
+        if batch_no > latest:
             rows.to(self.schema).write.parquet(self._folder(batch_no), mode="overwrite")
 
     def commit(self, batch_no: int, note: dict | None = None) -> None:
@@ -60,7 +63,7 @@ class AppendTable:
             self._files.rename(draft, join_path(self._commits, str(batch_no)))
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
-        """Stage and commit a batch. Offering a committed number again changes nothing."""
+        """Stage and commit a batch. Offering the latest one again changes nothing."""
         self.stage(batch_no, rows)
         self.commit(batch_no)
 
@@ -94,7 +97,7 @@ class KeyedTable:
         self.log.stage(batch_no, changes)
 
     def upsert(self, batch_no: int, changes: DataFrame, removed: Column | None = None) -> None:
-        """Stage and commit a batch. Offering a committed number again changes nothing."""
+        """Stage and commit a batch. Offering the latest one again changes nothing."""
         self.stage(batch_no, changes, removed)
         self.log.commit(batch_no)
 

@@ -55,7 +55,12 @@ class Warehouse:
         self._files.write_json(self._manifest_path, manifest)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table as part of a refresh, and return it as stored."""
+        """Replace a table as part of a refresh, and return it as stored.
+
+        Facts are put in date order within each file, so that a filter on dates skips most pages.
+        """
+        if "date_id" in rows.columns:
+            rows = rows.sortWithinPartitions("date_id")
         stored = store(rows, self.table_dir, name)
         self._written[name] = stored.schema.jsonValue()
         return stored

@@ -25,6 +25,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import validate_with_evidence
 from tillhouse.runtime.filesystem import Files, join_path
 from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import runs_in_one_process
 from tillhouse.sources.landing import landing_schema
 
 # The ids seen so far grow without bound, so they are kept on disk and not in the executors' heaps.
@@ -38,8 +39,12 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the user has not chosen."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the user has not chosen, for the moment in which a stream starts."""
+    settings = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every partition gets a state store of its own, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -131,7 +136,7 @@ class LedgerStream(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _stream_settings(self.spark):
             return writer.start()
 
     def drain(self) -> None:
