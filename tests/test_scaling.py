@@ -15,7 +15,7 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, as_if_large, configure):
+def test_a_hot_key_is_split_even_if_later_steps_use_the_same_key(spark, as_if_large, configure):
     configure({
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -24,8 +24,10 @@ def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, as_if_large, configure
     })
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     master = spark.range(1000).selectExpr("id % 500 AS key", "id AS version")
-    joined = lookup(rows, keep_first(master, ["key"], ["version"]), "key")
-    assert "skew=true" in final_plan(joined.agg(F.sum("id"), F.sum("version")))
+    dimension = keep_first(master, ["key"], ["version"])
+    joined = lookup(lookup(rows, dimension, "key"), dimension.toDF("key", "again"), "key")
+    totals = joined.groupBy("key").agg(F.sum(F.expr("id + version + again")).alias("total"))
+    assert final_plan(totals.dropna()).count("skew=true") == 2
 
 
 def test_repeats_are_reduced_before_the_only_shuffle_of_a_ledger(spark, small_shop, as_if_large):

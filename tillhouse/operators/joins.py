@@ -31,20 +31,21 @@ def lookup(
     """Join many rows to a table with one row per key, keeping the rows' column order.
 
     Nothing is hinted: Spark broadcasts the dimension only if its size allows, and otherwise
-    shuffles both sides and splits the partitions of hot keys. It can split them only when each side
-    comes straight from a shuffle, which is not so for a dimension that is still partitioned by the
-    key it was deduplicated on. Joining on ``greatest(key, key)``, equal to the key but opaque to
-    the planner, gives the dimension a shuffle of its own.
+    shuffles both sides and splits the partitions of hot keys. It silently gives up that split if
+    either side is still partitioned by the key from an earlier step, or if a later step counts on
+    the join's partitioning. Joining on copies of the keys that the planner cannot see through,
+    ``greatest(key, key)``, rules out both.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    probes = {f"_lookup_{key}": key for key in keys}
-    probed = dimension.selectExpr(
-        *(f"greatest(`{key}`, `{key}`) AS `{probe}`" for probe, key in probes.items()),
-        *(f"`{name}`" for name in dimension.columns if name not in keys),
-    )
+
+    def with_copies(table: DataFrame, side: str) -> DataFrame:
+        return table.selectExpr("*", *(f"greatest({k}, {k}) AS {side}{k}" for k in keys))
+
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"`{key}` {equals} `{probe}`" for probe, key in probes.items())
-    return rows.join(probed, F.expr(condition), how).drop(*probes)
+    condition = F.expr(" AND ".join(f"_left_{key} {equals} _right_{key}" for key in keys))
+    left, right = with_copies(rows, "_left_"), with_copies(dimension, "_right_").drop(*keys)
+    copies = (f"{side}{key}" for side in ("_left_", "_right_") for key in keys)
+    return left.join(right, condition, how).drop(*copies)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
