@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillhouse.operators import graph
 from tillhouse.operators.joins import as_of_lookup, lookup
-from tillhouse.operators.ordering import accumulate
+from tillhouse.operators.ordering import accumulate, with_hot_groups_apart
 from tillhouse.runtime.scratch import CHECKPOINT_SETTING, materialize
 from tillhouse.runtime.session import run_together
 
@@ -32,6 +32,20 @@ def test_accumulate_equals_a_plain_window(spark, as_if_large, keys):
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_only_hot_groups_are_sliced(spark, as_if_large):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, NULL, id % 20) AS key")
+    sliced_keys = []
+
+    def number(part, accumulate_part):
+        if accumulate_part is accumulate:
+            sliced_keys.extend(row.key for row in part.select("key").distinct().collect())
+        return accumulate_part(part, ["key"], ["id"], sums={"place": F.lit(1)})
+
+    expected = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(with_hot_groups_apart(rows, ["key"], number).collect(), expected.collect())
+    assert sliced_keys == [None]
+
+
 def test_lookup_keeps_column_order_and_matches_nulls_only_on_request(spark):
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, "x")], "n int, key string")
     names = spark.createDataFrame([("a", "A"), (None, "nobody")], "key string, name string")

@@ -21,7 +21,7 @@ from tillhouse.datasets import (
 )
 from tillhouse.functions.amounts import VALUE, ratio
 from tillhouse.functions.calendar import month_label
-from tillhouse.operators.joins import as_of_lookup, stack
+from tillhouse.operators.joins import as_of_lookup, lookup, stack
 from tillhouse.operators.ordering import rank_top
 from tillhouse.operators.prices import nightly_prices
 from tillhouse.operators.reconciliation import TOLERANCE, is_credit_sale
@@ -102,25 +102,22 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_references(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The ids that ledger entries name but that do not exist, with how often and when."""
 
-    def mentions(ledger: Dataset) -> DataFrame:
-        columns = [target.key for target in LINKS[ledger]]
-        entries = cleaned[ledger].select(F.col(ledger.date_column).alias("date"), *columns)
-        named = entries.unpivot("date", columns, "column_name", "missing_id")
-        return named.dropna(subset=["missing_id"]).withColumn("dataset", F.lit(ledger.name))
+    def orphans(ledger: Dataset, target: Dataset) -> DataFrame:
+        entries = cleaned[ledger].dropna(subset=[target.key])
+        unmatched = lookup(entries, cleaned[target].select(target.key), target.key, "left_anti")
+        return unmatched.select(
+            F.lit(ledger.name).alias("dataset"),
+            F.lit(target.key).alias("column_name"),
+            F.col(target.key).alias("missing_id"),
+            F.col(ledger.date_column).alias("date"),
+        )
 
-    mentioned = stack(map(mentions, LINKS)).groupBy("dataset", "column_name", "missing_id").agg(
+    found = stack(orphans(ledger, target) for ledger in LINKS for target in LINKS[ledger])
+    return found.groupBy("dataset", "column_name", "missing_id").agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    existing = stack(
-        cleaned[target].select(
-            F.lit(target.key).alias("column_name"), F.col(target.key).alias("missing_id")
-        )
-        for target in (PRODUCTS, CUSTOMERS, SUPPLIERS, SALES)
-    )
-    orphans = mentioned.join(existing, ["column_name", "missing_id"], "left_anti")
-    return orphans.select(*mentioned.columns)
 
 
 def arrival_delays(ledgers: Mapping[Dataset, DataFrame]) -> DataFrame:

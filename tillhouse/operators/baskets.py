@@ -47,7 +47,8 @@ def _pairs_despite_wide_baskets(singles: DataFrame, min_baskets: int, wide: int)
     probed for the pairs that were found.
     """
     widths = singles.groupBy(*BASKET).agg(F.count("*").alias("width"))
-    sized = materialize(lookup(singles, widths.where(F.col("width") > wide), BASKET))
+    wide_baskets = materialize(widths.where(F.col("width") > wide))
+    sized = materialize(lookup(singles, wide_baskets, BASKET))
     in_wide = sized.dropna(subset=["width"])
     widest = rank_top(in_wide, ["item_1"], [F.desc("width"), *BASKET], min_baskets - 1)
     withheld = widest.select(*BASKET, "item_1")
@@ -80,7 +81,7 @@ def frequent_product_sets(
     )
     baskets, widest = contents.groupBy(*BASKET).count().agg(F.count("*"), F.max("count")).first()
     share = ratio("support", F.lit(baskets))
-    products = (
+    products = materialize(
         contents.groupBy("item_1")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_baskets)

@@ -19,7 +19,7 @@ from tillhouse.functions.amounts import (
     total,
 )
 from tillhouse.operators.joins import as_of_lookup, lookup, stack
-from tillhouse.operators.ordering import accumulate, keep_first
+from tillhouse.operators.ordering import Accumulate, keep_first, with_hot_groups_apart
 from tillhouse.runtime.scratch import materialize
 
 
@@ -55,18 +55,15 @@ def _stock_events(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     ])
 
 
-def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    """Cost every sale from its product's oldest unused lots, even ones booked after the sale.
+def _draw_from_lots(events: DataFrame, accumulate: Accumulate) -> DataFrame:
+    """Match sales to lots without comparing every sale with every lot.
 
     Lay a product's lots end to end on a line of units, and its sales likewise. Every overlap of a
     lot and a sale begins where one of the two begins, so one sweep over those starting points,
-    remembering the latest lot and sale, finds all overlaps without comparing sales with lots.
+    remembering the latest lot and sale, finds all overlaps.
     """
     laid_out = accumulate(
-        _stock_events(purchases, sales),
-        keys=["product_id", "is_sale"],
-        order=["date", ROW_SEQ],
-        sums={"end": "quantity"},
+        events, keys=["product_id", "is_sale"], order=["date", ROW_SEQ], sums={"end": "quantity"}
     )
     is_sale = F.col("is_sale")
     starting_points = laid_out.select(
@@ -97,6 +94,11 @@ def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def fifo_cost_of_sales(purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Cost every sale from its product's oldest unused lots, even ones booked after the sale."""
+    return with_hot_groups_apart(_stock_events(purchases, sales), ["product_id"], _draw_from_lots)
+
+
 def _stock_account(stock: Column, average: Column, cogs: Column, uncovered: Column) -> Column:
     return F.struct(
         stock.cast(QUANTITY_TOTAL).alias("closing_stock"),

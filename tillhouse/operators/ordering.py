@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.runtime.scratch import materialize
 
+Measures = Mapping[str, Column | str]
+Accumulate = Callable[..., DataFrame]
+
 _SLICE = "_slice"
 
 
@@ -35,12 +38,31 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rank_top(rows, keys, order, 1, "_position").drop("_position")
 
 
+def _accumulate_whole(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Measures | None = None,
+    maxima: Measures | None = None,
+) -> DataFrame:
+    """``accumulate`` as a plain window, for groups that are known to fit in a task."""
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.withColumns(
+        {name: or_zero(F.sum(measure).over(so_far)) for name, measure in (sums or {}).items()}
+        | {name: F.max(measure).over(so_far) for name, measure in (maxima or {}).items()}
+    )
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    sums: Mapping[str, Column | str] | None = None,
-    maxima: Mapping[str, Column | str] | None = None,
+    sums: Measures | None = None,
+    maxima: Measures | None = None,
 ) -> DataFrame:
     """Add running sums and running maxima per group, each including the current row.
 
@@ -74,17 +96,34 @@ def accumulate(
         .drop("_earlier")
     )
 
-    within_slice = (
-        Window.partitionBy(_SLICE, *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    partial = sliced.withColumns(
-        {name: fold(measures[name]).over(within_slice) for name, fold in folds.items()}
-    )
+    within_slices = _accumulate_whole(sliced, [*keys, _SLICE], order, sums, maxima)
     # Only the first group of a slice can have begun earlier: at most one row per slice is carried.
-    joined = lookup(partial, F.broadcast(carried), [*keys, _SLICE], nulls_match=True)
+    joined = lookup(within_slices, F.broadcast(carried), [*keys, _SLICE], nulls_match=True)
     return joined.withColumns(
-        {name: or_zero(name) + or_zero(f"_{name}") for name in sums}
+        {name: F.col(name) + or_zero(f"_{name}") for name in sums}
         | {name: F.greatest(name, f"_{name}") for name in maxima}
     ).drop(_SLICE, *(f"_{name}" for name in folds))
+
+
+def with_hot_groups_apart(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Accumulate], DataFrame]
+) -> DataFrame:
+    """Do ``work`` that accumulates within groups, slicing only the groups that need it.
+
+    A group is hot if it alone would overfill an even partition. The others are shuffled once and
+    stay where they are for all of the work, which is given a plain window in place of
+    ``accumulate``.
+    """
+    rows = materialize(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).count()
+    hot_groups = materialize(sizes.where(F.col("count") * partitions > rows.count()).drop("count"))
+
+    def part(how: str) -> DataFrame:
+        # There are fewer hot groups than partitions.
+        return lookup(rows, F.broadcast(hot_groups), keys, how, nulls_match=True)
+
+    results = [work(part("left_anti").repartition(*keys), _accumulate_whole)]
+    if not hot_groups.isEmpty():
+        results.append(work(part("left_semi"), accumulate))
+    return stack(results)
