@@ -75,7 +75,8 @@ CORNER_SHOP = {
 AWKWARD_TEXTS = (
     "plain", " outer spaces ", "comma, inside", 'a "quoted" word', '"', '""', "back\\slash\\",
     "line\nbreak", "windows\r\nbreak", "lone\rreturn", "blank\n\nline", "#comment", "007", "\ttab",
-    "चावल 5 किलो", "é and é", "\U0001f35a bowl", "long " * 900,
+    "चावल 5 किलो", "é and é", "\U0001f35a bowl", "long " * 900, "nul\x00byte", "\x00", '\x00"',
+    "\ufeffmark", "odd\u2028\x85\x1aends", "ends in return\r", "\n", "\r", " ", 'slash\\"quote',
 )
 
 

@@ -49,6 +49,11 @@ def test_land_two_nights_and_work_from_the_landing_tables(spark, run, tmp_path):
     assert SalesLoad(spark, str(tmp_path / "loaded")).read().count() == 8
 
 
+def test_an_absent_warehouse_is_explained(run, tmp_path):
+    with pytest.raises(SystemExit, match="No refresh has finished"):
+        run("dashboard", tmp_path)
+
+
 def test_a_query_takes_parameters(run, corner_shop):
     shown = run("query", "credit_aging", corner_shop, "as_of=2026-01-27", "count=1")
     assert "|17 " in shown and "K1" not in shown

@@ -1,7 +1,6 @@
 """Runs the command line: ``python -m tillhouse``, or this file given to spark-submit."""
 
-import sys
-
 from tillhouse.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    main()

@@ -17,10 +17,10 @@ from tillhouse.plans.backfill import MonthlySales
 from tillhouse.plans.books import Books
 from tillhouse.plans.catalogue import QUERIES
 from tillhouse.runtime.session import build_session
-from tillhouse.sources.csv_files import read_sources
-from tillhouse.sources.database import Database
+from tillhouse.sources.csv_files import SourceError, read_sources
+from tillhouse.sources.database import Database, DatabaseError
 from tillhouse.sources.landing import land
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, WarehouseError
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
 from tillhouse.streaming.sales import DailyRevenue, SalesIngest
@@ -167,11 +167,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A failure is raised, so the process ends with a status other than zero."""
+    """Run one command. If it fails, the process ends with a status other than zero."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = args.run(build_session(), args)
+    try:
+        result = args.run(build_session(), args)
+    except (SourceError, WarehouseError, DatabaseError) as error:
+        raise SystemExit(str(error)) from error
     if result is None:
         return
     if args.output:

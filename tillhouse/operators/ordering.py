@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
@@ -38,6 +38,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rank_top(rows, keys, order, 1, "_position").drop("_position")
 
 
+def summary_window(order: Sequence[str], keys: Sequence[str] = ()) -> WindowSpec:
+    """A window that one task runs, for summaries with a row per day, slice or piece of file.
+
+    The first order column is never null, so partitioning on that splits nothing. It only keeps
+    Spark from filling the log with warnings that are meant for windows over whole tables.
+    """
+    return Window.partitionBy(*keys, F.col(order[0]).isNull()).orderBy(*order)
+
+
 def _accumulate_whole(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,9 +89,7 @@ def accumulate(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
 
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = summary_window([_SLICE], keys).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*(fold(measures[name]).alias(name) for name, fold in folds.items()))

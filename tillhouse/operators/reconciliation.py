@@ -12,7 +12,7 @@ from tillhouse.functions.amounts import MONEY_TOTAL, VALUE_TOTAL, or_zero, total
 from tillhouse.functions.calendar import each_day
 from tillhouse.operators.cleaning import IS_VALID, validate_by_id
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.ordering import accumulate, keep_first
+from tillhouse.operators.ordering import accumulate, keep_first, summary_window
 from tillhouse.runtime.scratch import materialize
 
 # Two amounts that differ by no more than this are taken to agree.
@@ -130,7 +130,7 @@ def cash_position(
         credit.selectExpr("credit_date AS day", "credit_amount AS credit_given"),
     ])
     flows = entries.drop("day").columns
-    in_order = Window.orderBy("day")
+    in_order = summary_window(["day"])
     busy_days = (
         entries.groupBy("day")
         .agg(*(total(name).alias(name) for name in flows))
