@@ -63,17 +63,19 @@ class Arrivals:
         self._stored = stored
         self._columns = columns
 
-    def _of(self, ledger: Dataset, having: str) -> DataFrame:
-        return self._stored.where(f"dataset = '{ledger.name}' AND {having} IS NOT NULL")
+    def _of(self, ledgers: Sequence[Dataset], having: str) -> DataFrame:
+        is_wanted = F.col("dataset").isin([ledger.name for ledger in ledgers])
+        return self._stored.where(is_wanted & F.col(having).isNotNull())
 
-    def rows(self, ledger: Dataset) -> DataFrame:
-        """All of a ledger's rows in this batch, typed and with ``is_valid``."""
-        return self._of(ledger, ROW_SEQ).select(*LANDING_COLUMNS, IS_VALID, *self._columns[ledger])
+    def rows(self, *ledgers: Dataset) -> DataFrame:
+        """All rows of the given ledgers in this batch, typed, with ``dataset`` and ``is_valid``."""
+        names = dict.fromkeys(name for ledger in ledgers for name in self._columns[ledger])
+        return self._of(ledgers, ROW_SEQ).select("dataset", *LANDING_COLUMNS, IS_VALID, *names)
 
-    def new(self, ledger: Dataset) -> DataFrame:
+    def new(self, *ledgers: Dataset) -> DataFrame:
         """The rows that count: valid, and the first of their id in the whole stream."""
-        firsts = self._of(ledger, "first_seq").selectExpr(f"first_seq AS {ROW_SEQ}")
-        return self.rows(ledger).join(firsts, ROW_SEQ, "left_semi").drop(IS_VALID)
+        firsts = self._of(ledgers, "first_seq").selectExpr(f"first_seq AS {ROW_SEQ}", "dataset")
+        return self.rows(*ledgers).join(firsts, firsts.columns, "left_semi").drop(IS_VALID)
 
 
 class LedgerStream(ABC):
@@ -88,6 +90,7 @@ class LedgerStream(ABC):
         self.spark = spark
         self.inbox = inbox
         self.target = target
+        self._staging = scratch_folder(spark, "stream")
 
     @abstractmethod
     def absorb(self, arrivals: Arrivals) -> None:
@@ -97,6 +100,16 @@ class LedgerStream(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute rows once for the current batch, in place of the last batch's of that name.
+
+        They are read back in the caller's session, because a stateful stream's own has adaptive
+        execution switched off.
+        """
+        path = join_path(self._staging, name)
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _follow(self, ledger: Dataset) -> DataFrame:
         folder = join_path(self.inbox, ledger.name)
         Files(self.spark).make_folder(folder)
@@ -120,14 +133,10 @@ class LedgerStream(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress: every ``interval``, or else until the inbox is drained."""
-        staging = join_path(scratch_folder(self.spark, "arrivals"), "batch")
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            # Written once so that the state is updated once, and read back in the caller's session
-            # because a stateful stream's own has adaptive execution switched off.
-            batch.write.parquet(staging, mode="overwrite")
-            stored = self.spark.read.schema(batch.schema).parquet(staging)
-            self.absorb(Arrivals(number, stored, self.columns))
+            # Every action on the batch itself would update the state again.
+            self.absorb(Arrivals(number, self.stage(batch, "arrivals"), self.columns))
 
         writer = (
             self._arrivals()

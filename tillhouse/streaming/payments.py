@@ -73,28 +73,28 @@ class UnpaidSales(LedgerStream):
 
     def absorb(self, arrivals: Arrivals) -> None:
         number = arrivals.number
-        new_sales = arrivals.new(SALES)
-        flagged = self.flags.read(before=number)
         receipts = arrivals.new(PAYMENTS).groupBy("sale_id", "transaction_date").agg(
             F.count("*").alias("payments"), total("amount").alias("paid")
         )
-        known_sales = stack([new_sales.select("sale_id"), flagged.select("sale_id")])
-        unplaced = receipts.join(known_sales, "sale_id", "left_anti")
-
         judged = self._credit_timely(
-            stack([new_sales.where(~is_credit_sale()), flagged]),
+            stack([arrivals.new(SALES).where(~is_credit_sale()), self.flags.read(before=number)]),
             stack([receipts.withColumn("is_new", F.lit(True)), self.waiting.read(before=number)]),
         )
         shortfall = or_zero("sales_amount") - F.col("paid_amount")
         is_paid = (F.col("timely_payments") > 0) & (shortfall <= TOLERANCE)
-        is_change = F.when(F.col("was_flagged"), F.col("gained") > 0).otherwise(~is_paid)
+        has_sale = F.col("sale_date").isNotNull()
+        is_news = F.when(~F.col("was_flagged"), ~is_paid).otherwise(F.col("payments") > 0)
+        news = self.stage(judged.where(is_news), "news")
         run_together(self.spark, [
-            lambda: self.flags.upsert(number, judged.where(is_change), removed=is_paid),
-            lambda: self.waiting.append(number, unplaced),
+            lambda: self.flags.upsert(number, news.where(has_sale), removed=is_paid),
+            lambda: self.waiting.append(number, news.where(~has_sale)),
         ])
 
     def _credit_timely(self, sales: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Add to each sale its timely payments. A flagged sale has had the waiting ones already."""
+        """One row per sale, and per receipt without one, with the ``payments`` that it gains now.
+
+        A new sale gains its timely receipts. A flagged sale has had the waiting ones already.
+        """
         sales = sales.select(
             "sale_id",
             "sale_date",
@@ -103,13 +103,18 @@ class UnpaidSales(LedgerStream):
             or_zero("timely_payments").alias("earlier_payments"),
             or_zero("paid_amount").alias("earlier_paid"),
         )
+        has_no_sale = F.col("sale_date").isNull()
         is_timely = F.datediff("transaction_date", "sale_date").between(0, self.grace_days)
-        counts = is_timely & (F.col("is_new") | ~F.col("was_flagged"))
-        return sales.join(receipts, "sale_id", "left").groupBy(*sales.columns).agg(
-            total("payments", counts).alias("gained"),
-            (F.col("earlier_payments") + total("payments", counts)).alias("timely_payments"),
-            (F.col("earlier_paid") + total("paid", counts)).cast(MONEY_TOTAL).alias("paid_amount"),
+        counts = (is_timely | has_no_sale) & (F.col("is_new") | ~F.col("was_flagged"))
+        waits_since = F.when(has_no_sale, F.col("transaction_date")).alias("transaction_date")
+        gains = sales.join(receipts, "sale_id", "full").groupBy(*sales.columns, waits_since).agg(
+            total("payments", counts).alias("payments"),
+            total("paid", counts).cast(MONEY_TOTAL).alias("paid"),
         )
+        return gains.withColumns({
+            "timely_payments": F.col("earlier_payments") + F.col("payments"),
+            "paid_amount": (F.col("earlier_paid") + F.col("paid")).cast(MONEY_TOTAL),
+        })
 
     def result(self) -> DataFrame:
         return self.flags.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import LEDGERS, LOAD_DATE, Dataset
+from tillhouse.datasets import LEDGERS, LOAD_DATE
 from tillhouse.operators.cleaning import IS_VALID, lacks_critical_value
 from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import grade
@@ -31,19 +31,20 @@ class QualityMonitor(LedgerStream):
         self.nights = KeyedTable(spark, path, self.SCHEMA, ["dataset", LOAD_DATE])
 
     def absorb(self, arrivals: Arrivals) -> None:
-        def counts(ledger: Dataset) -> DataFrame:
-            received = arrivals.rows(ledger).selectExpr(
-                LOAD_DATE, "1 AS input_rows", f"int(NOT {IS_VALID}) AS invalid_rows"
-            )
-            kept = arrivals.new(ledger).select(
-                LOAD_DATE,
-                F.lit(1).alias("output_rows"),
-                lacks_critical_value(ledger).cast("int").alias("missing_critical_values"),
-            )
-            return stack([received, kept]).withColumn("dataset", F.lit(ledger.name))
-
+        received = arrivals.rows(*LEDGERS).selectExpr(
+            *self.nights.keys, "1 AS input_rows", f"int(NOT {IS_VALID}) AS invalid_rows"
+        )
+        is_incomplete = F.coalesce(*(
+            F.when(F.col("dataset") == ledger.name, lacks_critical_value(ledger))
+            for ledger in LEDGERS
+        ))
+        kept = arrivals.new(*LEDGERS).select(
+            *self.nights.keys,
+            F.lit(1).alias("output_rows"),
+            is_incomplete.cast("int").alias("missing_critical_values"),
+        )
         stored = self.nights.read(before=arrivals.number)
-        totals = updated_totals(stored, stack(map(counts, LEDGERS)), self.nights.keys)
+        totals = updated_totals(stored, stack([received, kept]), self.nights.keys)
         self.nights.upsert(arrivals.number, grade(totals, *self.nights.keys))
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.datasets import LOAD_DATE, PURCHASES, ROW_SEQ, SALES
 from tillhouse.functions.amounts import QUANTITY_TOTAL, or_zero, total
 from tillhouse.operators.joins import stack
 from tillhouse.runtime.filesystem import join_path
-from tillhouse.runtime.scratch import materialize, scratch_folder, store
+from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
@@ -36,7 +36,6 @@ class StockAlerts(LedgerStream):
             spark, join_path(target, "stock"), self.STOCK_SCHEMA, ["product_id"]
         )
         self.alerts = AppendTable(spark, join_path(target, "stock_alerts"), self.ALERTS_SCHEMA)
-        self._staging = scratch_folder(spark, "stock-nights")
 
     def _nights(self, arrivals: Arrivals) -> DataFrame:
         """Each tracked product's change and closing stock for every night on which it moved."""
@@ -57,7 +56,7 @@ class StockAlerts(LedgerStream):
         )
 
     def absorb(self, arrivals: Arrivals) -> None:
-        nights = store(self._nights(arrivals), self._staging, "nights")
+        nights = self.stage(self._nights(arrivals), "nights")
         falls = nights.where("stock <= reorder_level AND stock - change > reorder_level")
         run_together(self.spark, [
             lambda: self.alerts.append(arrivals.number, falls),
