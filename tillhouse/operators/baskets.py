@@ -1,14 +1,15 @@
 """Products that are bought together. A basket is what one customer bought on one day.
 
-Sets grow one product at a time, as in Zaki's Eclat. A set's members are ordered from the rarest to
-the most common, and two frequent sets are combined only where they occur in the same basket and
-differ in just their last member. An *occurrence* is a row of basket, ``item_1`` to ``item_k``,
-``support`` and ``share`` (the baskets that hold the last member), and ``chance`` (the share of
-baskets that would hold the set if its members were independent).
+Sets grow one product at a time, as in Zaki's Eclat: two frequent sets are combined only where they
+occur in the same basket and differ in just their last member. Baskets and products are numbered
+first, products from the rarest to the most common, so that a best-seller extends many sets but is
+the stem of few. An *occurrence* is a row of ``basket`` and ascending ``item_1`` to ``item_k``.
 """
 
 from __future__ import annotations
 
+from math import prod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import rank_top
 from tillhouse.runtime.scratch import materialize
 
-BASKET = ["customer_id", "sale_date"]
+VISIT = ["customer_id", "sale_date"]
 # Baskets with more products than this are paired only where they must be, and in tiles this wide.
 WIDE_BASKET = 64
 
@@ -26,17 +27,18 @@ def _items(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, stored, with a number that is unique and rises in their order."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _combine(left: DataFrame, right: DataFrame, size: int, *also_on: str) -> DataFrame:
     """Occurrences of sets one larger than ``size``, from occurrences with a common stem."""
     *stem, last, added = _items(size + 1)
-    shared = [*BASKET, *stem, *also_on]
-    stems = left.selectExpr(*shared, last, "support AS last_support", "chance")
-    endings = right.selectExpr(*shared, f"{last} AS {added}", "support", "share")
-    return (
-        stems.join(endings.hint("merge"), shared)
-        .where(f"last_support < support OR (last_support = support AND {last} < {added})")
-        .selectExpr(*BASKET, *stem, last, added, "support", "share", "chance * share AS chance")
-    )
+    shared = ["basket", *stem, *also_on]
+    endings = right.selectExpr(*shared, f"{last} AS {added}")
+    combined = left.join(endings.hint("merge"), shared).where(f"{last} < {added}")
+    return combined.select("basket", *stem, last, added)
 
 
 def _pairs_despite_wide_baskets(singles: DataFrame, min_baskets: int, wide: int) -> DataFrame:
@@ -46,27 +48,53 @@ def _pairs_despite_wide_baskets(singles: DataFrame, min_baskets: int, wide: int)
     the narrowest basket that it shares, so none is missed, and the withheld baskets are then only
     probed for the pairs that were found.
     """
-    widths = singles.groupBy(*BASKET).agg(F.count("*").alias("width"))
-    wide_baskets = materialize(widths.where(F.col("width") > wide))
-    sized = materialize(lookup(singles, wide_baskets, BASKET))
-    in_wide = sized.dropna(subset=["width"])
-    widest = rank_top(in_wide, ["item_1"], [F.desc("width"), *BASKET], min_baskets - 1)
-    withheld = widest.select(*BASKET, "item_1")
-
-    tiles = F.coalesce(F.ceil(F.col("width") / wide), F.lit(1))
-    offered = sized.join(withheld, withheld.columns, "left_anti")
+    in_wide = singles.where(F.col("width") > wide)
+    widest = rank_top(in_wide, ["item_1"], [F.desc("width"), "basket"], min_baskets - 1)
+    withheld = materialize(widest.select("basket", "item_1"))
+
+    tiles = F.ceil(F.col("width") / wide)
+    offered = singles.join(withheld, withheld.columns, "left_anti")
     in_one_tile = offered.withColumn("tile", F.pmod(F.hash("item_1"), tiles))
     in_every_tile = offered.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     met = materialize(_combine(in_one_tile, in_every_tile, 1, "tile"))
 
-    candidates = met.drop(*BASKET).distinct()
-    probes = stack(
-        candidates.join(withheld.withColumnRenamed("item_1", item), item) for item in _items(2)
-    ).distinct()
+    candidates = met.drop("basket").distinct()
+    probes = stack(candidates.join(withheld.toDF("basket", item), item) for item in _items(2))
     for item in _items(2):
-        contents = in_wide.selectExpr(*BASKET, f"item_1 AS {item}")
-        probes = probes.join(contents, contents.columns, "left_semi")
-    return stack([met, probes])
+        contents = in_wide.selectExpr("basket", f"item_1 AS {item}")
+        probes = lookup(probes, contents, contents.columns, "left_semi")
+    return stack([met, materialize(probes.distinct())])
+
+
+def _grow(occurrences: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+    """The frequent sets of every size with their ``basket_count``, from occurrences of pairs."""
+    found = []
+    for size in range(2, max_size + 1):
+        members = _items(size)
+        counted = occurrences.groupBy(*members).agg(F.count("*").alias("basket_count"))
+        frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
+        found.append(frequent)
+        if size < max_size:
+            kept = materialize(lookup(occurrences, frequent, members, "left_semi"))
+            occurrences = _combine(kept, kept, size)
+    return stack(found)
+
+
+def _describe(sets: DataFrame, products: DataFrame, all_baskets: int) -> DataFrame:
+    """Turn sets of item numbers back into product ids, and add their lift."""
+    members = sets.drop("basket_count").columns
+    for item in members:
+        about = products.selectExpr(f"item_1 AS {item}", f"(product_id, support) AS of_{item}")
+        sets = lookup(sets, about, item)
+    ids = F.sort_array(F.array_compact(F.array(*(f"of_{item}.product_id" for item in members))))
+    shares = (ratio(f"of_{item}.support", F.lit(all_baskets)) for item in members)
+    by_chance = prod((F.coalesce(share, F.lit(1.0)) for share in shares), start=all_baskets)
+    return sets.select(
+        F.array_join(ids, ",").alias("product_ids"),
+        F.array_size(ids).alias("set_size"),
+        "basket_count",
+        ratio("basket_count", by_chance).alias("lift"),
+    )
 
 
 def frequent_product_sets(
@@ -76,40 +104,18 @@ def frequent_product_sets(
 
     ``lift`` says how many times more often a set occurs than independent choices would explain.
     """
-    contents = materialize(
-        sales.dropna(subset=["customer_id"]).selectExpr(*BASKET, "product_id AS item_1").distinct()
-    )
-    baskets, widest = contents.groupBy(*BASKET).count().agg(F.count("*"), F.max("count")).first()
-    share = ratio("support", F.lit(baskets))
-    products = materialize(
-        contents.groupBy("item_1")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= min_baskets)
-        .withColumns({"share": share, "chance": share})
-    )
-    singles = lookup(contents, products, "item_1", "inner")
-    if baskets and widest > wide_basket:
-        occurrences = _pairs_despite_wide_baskets(singles, min_baskets, wide_basket)
+    named_sales = sales.dropna(subset=["customer_id"])
+    contents = materialize(named_sales.select(*VISIT, "product_id").distinct())
+    baskets = _numbered(contents.groupBy(*VISIT).agg(F.count("*").alias("width")), "basket")
+    supports = contents.groupBy("product_id").agg(F.count("*").alias("support"))
+    common_enough = supports.where(F.col("support") >= min_baskets)
+    products = _numbered(common_enough.orderBy("support", "product_id"), "item_1")
+
+    singles = lookup(lookup(contents, products, "product_id", "inner"), baskets, VISIT, "inner")
+    singles = materialize(singles.where("width > 1").select("basket", "width", "item_1"))
+    all_baskets, widest = baskets.agg(F.count("*"), F.max("width")).first()
+    if all_baskets and widest > wide_basket:
+        pairs = _pairs_despite_wide_baskets(singles, min_baskets, wide_basket)
     else:
-        occurrences = _combine(singles, singles, 1)
-
-    found = []
-    for size in range(2, max_size + 1):
-        members = _items(size)
-        frequent = materialize(
-            occurrences.groupBy(*members)
-            .agg(F.count("*").alias("basket_count"), F.max("chance").alias("chance"))
-            .where(F.col("basket_count") >= min_baskets)
-        )
-        found.append(
-            frequent.select(
-                F.array_join(F.sort_array(F.array(*members)), ",").alias("product_ids"),
-                F.lit(size).alias("set_size"),
-                "basket_count",
-                ratio("basket_count", F.col("chance") * baskets).alias("lift"),
-            )
-        )
-        if size < max_size:
-            kept = materialize(lookup(occurrences, frequent.select(*members), members, "left_semi"))
-            occurrences = _combine(kept, kept, size)
-    return stack(found)
+        pairs = _combine(singles, singles, 1)
+    return _describe(_grow(pairs, min_baskets, max_size), products, all_baskets)
