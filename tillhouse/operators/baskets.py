@@ -36,9 +36,10 @@ def _combine(left: DataFrame, right: DataFrame, size: int, *also_on: str) -> Dat
     """Occurrences of sets one larger than ``size``, from occurrences with a common stem."""
     *stem, last, added = _items(size + 1)
     shared = ["basket", *stem, *also_on]
-    endings = right.selectExpr(*shared, f"{last} AS {added}")
-    combined = left.join(endings.hint("merge"), shared).where(f"{last} < {added}")
-    return combined.select("basket", *stem, last, added)
+    # Renaming only after the join lets Spark shuffle a table that meets itself just once.
+    combined = left.alias("shorter").join(right.alias("ending").hint("merge"), shared)
+    extended = combined.selectExpr("basket", *stem, f"shorter.{last}", f"ending.{last} AS {added}")
+    return extended.where(f"{last} < {added}")
 
 
 def _pairs_despite_wide_baskets(singles: DataFrame, min_baskets: int, wide: int) -> DataFrame:
