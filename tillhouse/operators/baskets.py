@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.ordering import rank_top
+from tillhouse.operators.ordering import number_in_order, rank_top
 from tillhouse.runtime.scratch import materialize
 
 VISIT = ["customer_id", "sale_date"]
@@ -27,11 +27,6 @@ def _items(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, stored, with a number that is unique and rises in their order."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-
-
 def _combine(left: DataFrame, right: DataFrame, size: int, *also_on: str) -> DataFrame:
     """Occurrences of sets one larger than ``size``, from occurrences with a common stem."""
     *stem, last, added = _items(size + 1)
@@ -107,10 +102,10 @@ def frequent_product_sets(
     """
     named_sales = sales.dropna(subset=["customer_id"])
     contents = materialize(named_sales.select(*VISIT, "product_id").distinct())
-    baskets = _numbered(contents.groupBy(*VISIT).agg(F.count("*").alias("width")), "basket")
+    baskets = number_in_order(contents.groupBy(*VISIT).agg(F.count("*").alias("width")), "basket")
     supports = contents.groupBy("product_id").agg(F.count("*").alias("support"))
     common_enough = supports.where(F.col("support") >= min_baskets)
-    products = _numbered(common_enough.orderBy("support", "product_id"), "item_1")
+    products = number_in_order(common_enough.orderBy("support", "product_id"), "item_1")
 
     singles = lookup(lookup(contents, products, "product_id", "inner"), baskets, VISIT, "inner")
     singles = materialize(singles.where("width > 1").select("basket", "width", "item_1"))

@@ -38,6 +38,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rank_top(rows, keys, order, 1, "_position").drop("_position")
 
 
+def number_in_order(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, stored, with a number that is unique and rises in their order. It has gaps."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def summary_window(order: Sequence[str], keys: Sequence[str] = ()) -> WindowSpec:
     """A window that one task runs, for summaries with a row per day, slice or piece of file.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import credit, festivals, inventory, reconciliation, sales
 from tillhouse.operators.joins import stack
+from tillhouse.operators.ordering import number_in_order, summary_window
 from tillhouse.plans.accounts import STATEMENT_DATE
 from tillhouse.plans.books import Books
 from tillhouse.plans.refresh import Tables, build_warehouse, warehouse_at
@@ -47,10 +48,10 @@ def panels(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
-def _numbered(panel: DataFrame) -> DataFrame:
-    """A sorted panel as one file with positions. The longest has one row per calendar day."""
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return panel.coalesce(1).select(position.alias("position"), "*")
+def _store_panel(panel: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a sorted panel with its rows' positions. The longest has one row per calendar day."""
+    position = F.row_number().over(summary_window(["place"])).alias("position")
+    return store(number_in_order(panel, "place").select(position, *panel.columns), folder, name)
 
 
 def publish_dashboard(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
@@ -58,7 +59,7 @@ def publish_dashboard(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]
     folder = join_path(warehouse.root, "dashboard")
     with warehouse.reading(*DASHBOARD_TABLES) as tables:
         computed = panels(tables, as_of)
-        writes = [partial(store, _numbered(rows), folder, name) for name, rows in computed.items()]
+        writes = [partial(_store_panel, rows, folder, name) for name, rows in computed.items()]
         return dict(zip(computed, run_together(warehouse.spark, writes)))
 
 
