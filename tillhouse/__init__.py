@@ -2,7 +2,7 @@
 
 ``sources`` reads and stores tables, ``functions`` holds column expressions, ``operators`` and
 ``models`` turn DataFrames into DataFrames, ``plans`` wires them into batch jobs, and ``streaming``
-keeps tables current as files arrive.
+keeps tables current as files arrive. ``runtime`` gives them a session and shared scratch space.
 """
 
 __version__ = "0.1.0"

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, with no knowledge of where tables are kept."""
+"""Transformations from DataFrames to DataFrames, with no knowledge of where tables are kept.
+
+Most only build a plan. Those that use an intermediate result twice write it to scratch space, and
+so run Spark jobs when they are called.
+"""

@@ -29,6 +29,7 @@ class Books:
     """
 
     def __init__(self, read_raw: Callable[[Dataset], DataFrame]):
+        """``raw(dataset)`` and ``cleaned(dataset)`` give any dataset before and after cleaning."""
         self.raw = cache(read_raw)
         self.cleaned = cache(lambda dataset: cleaning.clean(self.raw(dataset), dataset))
 
