@@ -38,6 +38,14 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row for each node ``high`` that is not the lowest of its component, which is ``low``."""
+    edges = materialize(edges.where("high > low"))
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
 def link_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFrame:
     """One row per member with ``group_id``, the lowest member that a chain of values leads to.
 
@@ -48,9 +56,7 @@ def link_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFrame:
     held = holdings.dropna(subset=[value])
     first_holders = held.groupBy(value).agg(F.min(member).alias("low"))
     ties = lookup(held, first_holders, value).select(F.col(member).alias("high"), "low")
-    edges = materialize(ties.where("high > low"))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = connected_components(ties)
 
     members = holdings.select(member).distinct()
     return members.join(edges, F.col(member) == F.col("high"), "left").select(

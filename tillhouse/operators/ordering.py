@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
 Measures = Mapping[str, Column | str]
 Accumulate = Callable[..., DataFrame]
@@ -127,7 +128,7 @@ def with_hot_groups_apart(
     ``accumulate``.
     """
     rows = materialize(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     hot_groups = materialize(sizes.where(F.col("count") * partitions > rows.count()).drop("count"))
 

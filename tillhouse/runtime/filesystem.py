@@ -43,6 +43,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def entries(self, path: str) -> list[Entry]:
         """What a folder holds in name order, or the file itself. Hidden entries are left out."""
         system, location = self._locate(path)
@@ -100,7 +105,10 @@ class Files:
         except json.JSONDecodeError:
             return None
 
-    def write_json(self, path: str, document: dict) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         with closing(system.create(location, True)) as stream:
-            stream.write(bytearray(json.dumps(document).encode()))
+            stream.write(bytearray(content))
+
+    def write_json(self, path: str, document: dict) -> None:
+        self.write_bytes(path, json.dumps(document).encode())
