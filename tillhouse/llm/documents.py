@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.runtime.filesystem import join_path
 
-# Ids may be null or repeat, so a row is known by its id together with a hash of its text.
-ROW_KEY = ["doc_id", "text_hash"]
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -26,20 +22,25 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def row_key() -> list[Column]:
-    """The columns named in ``ROW_KEY``."""
-    return [doc_id(), F.xxhash64(whole_text()).alias("text_hash")]
-
-
 def corpus_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in the types that the operators count on."""
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
-def join_on_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on ``ROW_KEY``. The documents' own columns come back in the struct ``row``.
+def row_key() -> Column:
+    """What a row is known by. Ids may be null or repeat, so a hash of the text is part of it."""
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``row_key``, and all of the documents' columns in the struct ``row``, where none can clash."""
+    return docs.select(row_key(), F.struct("*").alias("row"))
+
 
-    Wrapping them keeps any name of theirs from clashing with the key.
-    """
-    wrapped = docs.select(*row_key(), F.struct("*").alias("row"))
-    return lookup(wrapped, keys.select(*ROW_KEY), ROW_KEY, how, nulls_match=True)
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with new texts. A null text stays null; ``n_chars``, if present, follows."""
+    rewritten = docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
+    if "n_chars" not in docs.columns:
+        return rewritten
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rewritten.withColumn("n_chars", F.coalesce(length, "n_chars"))

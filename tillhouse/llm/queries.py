@@ -1,15 +1,28 @@
 """Ready-made reports on a corpus folder, each a function of ``(spark, corpus_dir)``.
 
-The folder holds ``documents.parquet`` and, for decontamination, ``benchmark.parquet``. Each report
-has one row per document and gives digests in place of long outputs, so that runs can be compared.
+The folder holds ``documents.parquet`` and, for decontamination, ``benchmark.parquet``. The reports
+give digests in place of long outputs, so that runs can be compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import byte_bpe, suffix_dedup, token_files
+from tillhouse.llm import (
+    byte_bpe,
+    decontamination,
+    identifiers,
+    language_id,
+    licenses,
+    sanitisation,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    token_files,
+)
 from tillhouse.llm.documents import read_table
 from tillhouse.llm.pieces import read_vocabulary
 from tillhouse.runtime.scratch import scratch_folder
@@ -18,6 +31,78 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def _span_summary(column: str, base_kinds: Collection[str]) -> list[Column]:
+    """A count for each rule-based kind of span, a digest of those spans, and a list of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(column, lambda span: span["kind"].isin(*kinds))
+
+    def listing(spans: Column) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    return [
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listing(F.col(column)).alias("spans"),
+    ]
+
+
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each contaminated document with each benchmark item in it. Clean documents have no row."""
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).drop("text_hash")
+
+
+def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licences that each document names, and where the three base phrases stand in it."""
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+    base = F.filter("notices", lambda notice: notice["kind"] == "base")
+    return licenses.scan_licenses(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The credentials in each document, by the strict rules and by a network trained for it."""
+    docs = read_table(spark, corpus_dir, "documents")
+    detector = secret_scan.train_detector(secret_scan.confirmed_findings(docs))
+    return secret_scan.scan_secrets(docs, detector).select(
+        "doc_id",
+        *_span_summary("findings", secret_scan.RULES),
+        F.round(F.array_max("findings.score"), 4).alias("top_score"),
+    )
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the fifth that is ``held_out``."""
+    docs = read_table(spark, corpus_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = language_id.train_language_model(docs.where(~held_out))
+    verdicts = language_id.identify_languages(docs, model)
+    return verdicts.select("doc_id", held_out.alias("held_out"), *verdicts.columns[1:])
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The identifiers in each document, the terms that disclose them, and what is left without."""
+    return sanitisation.sanitise(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        *_span_summary("spans", identifiers.KINDS),
+        F.sha2("text", 256).alias("sanitised_sha256"),
+    )
+
+
 def token_id_files(
     spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +129,12 @@ def byte_bpe_round_trip(
     )
 
 
+def simhash_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    components = simhash.group_near_duplicates(read_table(spark, corpus_dir, "documents"))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def suffix_array_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How much of each document repeats earlier text for 100 bytes or more, and what is left."""
     return suffix_dedup.remove_repeats(read_table(spark, corpus_dir, "documents")).select(
