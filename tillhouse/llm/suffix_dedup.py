@@ -217,7 +217,9 @@ def _find_repeats(
                 row = dict(zip(_PARCELS.names, (shard, number, *level.pack())))
                 yield pa.RecordBatch.from_pylist([row], _FINDINGS)
 
-    parcels = map_batches(corpus, lambda batches: _send_parcels(batches, routing), _PARCELS)
+    # A row that is there twice must not be taken for a repeat of itself.
+    indexed = corpus.where("shared IS NULL").union(corpus.where("shared").distinct())
+    parcels = map_batches(indexed, lambda batches: _send_parcels(batches, routing), _PARCELS)
     if levels is not None:
         parcels = parcels.unionByName(levels)
     partitions = min(routing.shards, shuffle_partitions(corpus.sparkSession))
@@ -229,9 +231,9 @@ def _find_repeats(
 def _ordered_corpus(docs: DataFrame) -> DataFrame:
     """The corpus with ``doc`` and ``variant``, which give every distinct row a place in an order."""
     corpus = corpus_of(docs).withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_ID)))
-    shared_ids = materialize(corpus.groupBy("doc").count().where("count > 1"))
-    variant = F.when(F.col("count") > 1, F.xxhash64("text")).otherwise(0)
-    return lookup(corpus, shared_ids, "doc").withColumn("variant", variant).drop("count")
+    shared_ids = corpus.groupBy("doc").count().where("count > 1").selectExpr("doc", "true AS shared")
+    variant = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0)
+    return lookup(corpus, materialize(shared_ids), "doc").withColumn("variant", variant)
 
 
 def plan_routing(
