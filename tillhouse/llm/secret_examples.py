@@ -60,17 +60,32 @@ def _password(draw: random.Random) -> str:
     return draw.choice((chosen, _string(draw, alphabet, 10, 24)))
 
 
+def _name_part(draw: random.Random) -> str:
+    """One part of a path, a file name or an identifier."""
+    words = [_word(draw) for _ in range(draw.choice((1, 1, 2, 3)))]
+    number, acronym = _string(draw, digits, 1, 4), _string(draw, ascii_lowercase, 1, 4)
+    return draw.choice((
+        words[0],
+        words[0] + "".join(map(str.title, words[1:])),
+        draw.choice(("", acronym.upper())) + "".join(map(str.title, words)),
+        draw.choice((words[0], acronym)) + number[:2],
+        acronym,
+        draw.choice((number, ".".join(number))),
+    ))
+
+
 def _look_alike(draw: random.Random) -> str:
     words = [_word(draw) for _ in range(draw.randint(2, 4))]
     number = _string(draw, digits, 1, 4)
+    if draw.random() < 0.5:
+        parts = (draw.choice("//._-") + _name_part(draw) for _ in range(draw.randint(1, 6)))
+        return words[0] + "".join(parts)
     return draw.choice((
         words[0] + "".join(map(str.title, words[1:])) + draw.choice(("", number)),
-        draw.choice("_-./").join([*words, number]),
         "".join(words).title() + draw.choice(("", ".")) + number,
         "_".join([*words, number]).upper(),
         f"//www.{words[0]}.org/{number}/{'-'.join(words[1:])}.html",
         f"{words[0]}{number[0]}.{words[1]}.{draw.choice(('com', 'org', 'net'))}",
-        f"{words[0]}-{number[0]}.{draw.randrange(20)}.{draw.randrange(9)}-x86_64.tar.gz",
         f"{words[0][:3].upper()}-{draw.randint(1990, 2030)}-{_string(draw, digits, 6, 10)}",
         str(uuid.UUID(int=draw.getrandbits(128), version=4)),
     ))
