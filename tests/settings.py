@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tillhouse.operators import cleaning, joins
+from tillhouse.operators import joins
 
 
 @contextmanager
@@ -35,6 +35,5 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "5",
     }
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cleaning, "SMALL_SOURCE_BYTES", -1)
         patch.setattr(joins, "BROADCAST_PERIODS_BYTES", -1)
         yield

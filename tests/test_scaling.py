@@ -30,7 +30,7 @@ def test_a_hot_key_is_split_even_if_later_steps_use_the_same_key(spark, as_if_la
     assert final_plan(totals.dropna()).count("skew=true") == 2
 
 
-def test_repeats_are_reduced_before_the_only_shuffle_of_a_ledger(spark, small_shop, as_if_large):
+def test_repeats_are_reduced_before_the_only_shuffle_of_a_ledger(spark, small_shop):
     plan = final_plan(QUERIES["clean_sales"](spark, small_shop))
     assert plan.count("Exchange") == 1
     assert re.search(r"WindowGroupLimit .*Partial", plan.partition("Exchange")[2])

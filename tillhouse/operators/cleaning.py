@@ -13,13 +13,9 @@ from tillhouse.functions.amounts import VALUE, floor_at_zero, or_zero
 from tillhouse.functions.parsing import read_value
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import keep_first
-from tillhouse.runtime.session import estimated_bytes
 
 IS_VALID = "is_valid"
 
-# A source below this size is read by one or two tasks, which would then do all of the parsing.
-SMALL_SOURCE_BYTES = 8 * 1024 * 1024
-
 
 @cache
 def _typed_columns(dataset: Dataset) -> dict[str, Column]:
@@ -58,27 +54,15 @@ def validate(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return _flag_validity(coerce(raw, dataset), dataset)
 
 
-def validate_by_id(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows of ``validate``, for callers that go on to group them by id.
-
-    A large source is parsed where it is read, so that repeats of a hot id can be reduced before
-    the shuffle. A small one takes that same shuffle first, to be parsed on all cores.
-    """
-    if estimated_bytes(raw) > SMALL_SOURCE_BYTES:
-        return validate(raw, dataset)
-    typed = dict(_typed_columns(dataset))
-    spread = raw.withColumn(dataset.key, typed.pop(dataset.key)).repartition(dataset.key)
-    return _flag_validity(spread.withColumns(typed), dataset)
-
-
 def clean(raw: DataFrame, dataset: Dataset, last_wins: bool = False) -> DataFrame:
     """One typed row per id: its earliest valid row, or with ``last_wins`` its latest.
 
+    Rows are parsed where they are read, and repeats of an id are reduced there before the shuffle.
     Invalid rows are ranked last and dropped afterwards. Filtering them first would have Spark
     parse every value twice, once in the filter and once for the result.
     """
     order = [F.desc(IS_VALID), F.desc(ROW_SEQ) if last_wins else F.asc(ROW_SEQ)]
-    ranked_first = keep_first(validate_by_id(raw, dataset), [dataset.key], order)
+    ranked_first = keep_first(validate(raw, dataset), [dataset.key], order)
     return ranked_first.where(IS_VALID).drop(IS_VALID)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import PAYMENTS, ROW_SEQ
 from tillhouse.functions.amounts import MONEY_TOTAL, VALUE_TOTAL, or_zero, total
 from tillhouse.functions.calendar import each_day
-from tillhouse.operators.cleaning import IS_VALID, validate_by_id
+from tillhouse.operators.cleaning import IS_VALID, validate
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import accumulate, keep_first, summary_window
 from tillhouse.runtime.scratch import materialize
@@ -236,7 +236,7 @@ def match_unlinked_payments(sales: DataFrame, raw_payments: DataFrame) -> DataFr
     )
     # A valid row of the same transaction outranks an unlinked one: that payment was corrected.
     best_rows = keep_first(
-        validate_by_id(raw_payments, PAYMENTS).withColumn("is_unlinked", is_unlinked),
+        validate(raw_payments, PAYMENTS).withColumn("is_unlinked", is_unlinked),
         ["transaction_id"],
         [F.desc(IS_VALID), F.desc("is_unlinked"), ROW_SEQ],
     )
