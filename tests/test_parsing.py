@@ -57,6 +57,14 @@ def test_text_is_read_as_its_kind(spark, configure, kind, ansi):
     assert dict(texts.select("text", read_value(F.col("text"), kind)).collect()) == CASES[kind]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_enormous_exponent_is_unreadable_and_fails_nothing(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    texts = spark.createDataFrame(["1e2147483647", "12e2147483646", "-1e99999999999"], "string")
+    numbers = (read_value(F.col("value"), kind) for kind in (Kind.MONEY, Kind.QUANTITY, Kind.WHOLE))
+    assert texts.select(*numbers).collect() == [(None, None, None)] * 3
+
+
 def test_a_dataset_can_declare_its_own_date_pattern(books_of):
     raw = books_of(sales="S1,05/01/2026,A,,1,0,1,CASH\nS2,2026-01-05,A,,1,0,1,CASH").raw(SALES)
     kept = clean(raw, replace(SALES, day_pattern="dd/MM/yyyy")).select("sale_id", "sale_date")

@@ -21,9 +21,9 @@ _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?+[0-9]++ *+\z"
 _ISO_DAY = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
-# Anything smaller is zero in every type read here. Saying so early spares the cast from expanding
-# an exponent such as e-999999999.
-_NEGLIGIBLE = 1e-9
+# Anything smaller is zero, and anything larger too large, in every type read here. Saying so early
+# spares the cast from expanding an exponent such as e999999999, which can fail the job.
+_NEGLIGIBLE, _ENORMOUS = 1e-9, 1e13
 
 
 def read_text(text: Column) -> Column:
@@ -34,10 +34,10 @@ def read_text(text: Column) -> Column:
 def read_number(text: Column, decimal_type: str) -> Column:
     """The text as a decimal, halves away from zero; null if unreadable or too large."""
     number = text.try_cast(decimal_type)
-    negligible = F.abs(text.try_cast("double")) < _NEGLIGIBLE
+    size = F.abs(text.try_cast("double"))
     return F.when(text.rlike(_PLAIN_NUMBER), number).when(
         text.rlike(_SCIENTIFIC_NUMBER),
-        F.when(negligible, F.lit(0).cast(decimal_type)).otherwise(number),
+        F.when(size < _NEGLIGIBLE, F.lit(0).cast(decimal_type)).when(size < _ENORMOUS, number),
     )
 
 
