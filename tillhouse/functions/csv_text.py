@@ -27,11 +27,6 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(rf"\A(?:{_RECORD}\r?\n)*+{_RECORD}\z")
 
 
-def is_one_record(text: Column) -> Column:
-    """Whether the text is exactly one complete record."""
-    return text.rlike(rf"\A{_RECORD}\z")
-
-
 def split_records(text: Column) -> Column:
     """The text's records, without their line ends. Empty lines are skipped."""
     records = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:\r?\n|\z)"), 1)

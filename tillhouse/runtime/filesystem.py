@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -73,6 +72,12 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder of ``make_temporary_folder`` early. Any other path is left alone."""
+        system, location = self._locate(path)
+        if system.cancelDeleteOnExit(location):
+            system.delete(location, True)
+
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that is not yet taken."""
         system, location = self._locate(path)
@@ -81,27 +86,21 @@ class Files:
         if not system.rename(location, self._path_class(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}")
 
-    @contextmanager
-    def open_lines(self, path: str) -> Iterator[Iterator[str]]:
-        """The lines of a UTF-8 file, decompressed if need be and read only as far as asked."""
+    def read_bytes(self, path: str, limit: int = 2**31 - 1) -> bytes:
+        """The start of a file, or all of a small one, decompressed if need be."""
         system, location = self._locate(path)
         codecs = self._hadoop.io.compress.CompressionCodecFactory(self._configuration)
         codec = codecs.getCodec(location)
         stream = system.open(location)
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        java_io = self._jvm.java.io
-        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
-            yield iter(reader.readLine, None)
+        with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+            return bytes(content.readNBytes(limit))
 
     def read_json(self, path: str) -> dict | None:
         """A small JSON document, or None if it is absent or its writer stopped halfway."""
         if not self.exists(path):
             return None
-        with self.open_lines(path) as lines:
-            text = "".join(lines)
         try:
-            return json.loads(text)
+            return json.loads(self.read_bytes(path))
         except json.JSONDecodeError:
             return None
 
