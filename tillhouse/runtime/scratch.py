@@ -6,6 +6,9 @@ What is written here survives the loss of any executor, and is removed when the
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,14 @@ from tillhouse.runtime.filesystem import Files, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made for the innermost job that releases its own.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,8 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -43,4 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache or an RDD checkpoint, a written table lets later plans prune its columns and
     choose joins by its true size.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "stage"), "rows")
+    folder = scratch_folder(rows.sparkSession, "stage")
+    _intermediates.get([]).append(folder)
+    return store(rows, folder, "rows")
+
+
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and then remove the tables that it materialized on the way."""
+
+    @wraps(job)
+    def run(*arguments, **named) -> DataFrame:
+        folders: list[str] = []
+        outer = _intermediates.set(folders)
+        try:
+            rows = job(*arguments, **named)
+        finally:
+            _intermediates.reset(outer)
+        result, files = materialize(rows), Files(rows.sparkSession)
+        for folder in folders:
+            files.remove_temporary_folder(folder)
+        return result
+
+    return run
