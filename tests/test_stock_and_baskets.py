@@ -100,6 +100,39 @@ def test_a_giant_basket_is_not_paired_up(spark, monkeypatch):
     assert max(sizes) <= sum(map(len, contents))
 
 
+def test_a_wide_basket_of_frequent_pairs_is_not_cut_into_triples(spark, monkeypatch):
+    products = [f"P{number}" for number in range(120)]
+    contents = [products] + list(combinations(products, 2)) * 4
+    triples, combine = [], baskets._combine
+
+    def measured(left, right, size, *also_on):
+        occurrences = combine(left, right, size, *also_on)
+        if size == 2:
+            triples.append(occurrences.count())
+        return occurrences
+
+    monkeypatch.setattr(baskets, "_combine", measured)
+    found = baskets.frequent_product_sets(as_sales(spark, contents))
+    assert found.groupBy("set_size", "basket_count").count().collect() == [(2, 5, 7140)]
+    assert triples == [0]
+
+
+def test_sizes_must_match_exactly_and_only_long_rare_words_may_slip(spark):
+    # The names and their typing slips are made up.
+    same = ["Green Tea", "Grene Tea", "Gren Tea", "Greem Tea"]
+    different = [
+        *(f"Saffron Threads 1 {unit}" for unit in ("kg", "g")),
+        *(f"Alkaline Battery {size}" for size in ("AAA", "AA")),
+        *(f"Cotton Vest {size}" for size in ("XXXXL", "XXXL", "XXL", "XL", "L")),
+        *(f"Rice {pack} kg" for pack in ("5 x 2", "2 x 5", "5 2", "52")),
+        *(f"{brand} {food}" for brand in ("Sun", "Oak", "Fox") for food in ("Butter", "Batter")),
+        "Green Pea",
+    ]
+    rows = [(name, name) for name in same + different]
+    found = duplicate_products(spark.createDataFrame(rows, "product_id string, product_name string"))
+    assert dict(found.select("product_id", "group_size").collect()) == dict.fromkeys(same, 4)
+
+
 def test_duplicate_products_are_found_and_different_packs_are_not(spark):
     # The names and their typing slips are made up.
     names = {

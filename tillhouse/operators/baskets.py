@@ -3,7 +3,8 @@
 Sets grow one product at a time, as in Zaki's Eclat: two frequent sets are combined only where they
 occur in the same basket and differ in just their last member. Baskets and products are numbered
 first, products from the rarest to the most common, so that a best-seller extends many sets but is
-the stem of few. An *occurrence* is a row of ``basket`` and ascending ``item_1`` to ``item_k``.
+the stem of few. An *occurrence* is a row of a ``basket``, its ``width``, and ascending ``item_1`` to
+``item_k``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import number_in_order, rank_top
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, releases_intermediates
 
 VISIT = ["customer_id", "sale_date"]
 # Baskets with more products than this are paired only where they must be, and in tiles this wide.
@@ -30,49 +31,57 @@ def _items(size: int) -> list[str]:
 def _combine(left: DataFrame, right: DataFrame, size: int, *also_on: str) -> DataFrame:
     """Occurrences of sets one larger than ``size``, from occurrences with a common stem."""
     *stem, last, added = _items(size + 1)
-    shared = ["basket", *stem, *also_on]
+    shared = ["basket", "width", *stem, *also_on]
     # Renaming only after the join lets Spark shuffle a table that meets itself just once.
     combined = left.alias("shorter").join(right.alias("ending").hint("merge"), shared)
-    extended = combined.selectExpr("basket", *stem, f"shorter.{last}", f"ending.{last} AS {added}")
+    members = (*stem, f"shorter.{last}", f"ending.{last} AS {added}")
+    extended = combined.selectExpr("basket", "width", *members)
     return extended.where(f"{last} < {added}")
 
 
-def _pairs_despite_wide_baskets(singles: DataFrame, min_baskets: int, wide: int) -> DataFrame:
-    """All occurrences of every pair that can be frequent, without pairing up the widest baskets.
+def _combine_despite_wide_baskets(
+    occurrences: DataFrame, size: int, min_baskets: int, wide: int
+) -> DataFrame:
+    """All occurrences of every larger set that can be frequent, sparing the widest baskets.
 
-    Each product withholds its ``min_baskets - 1`` widest baskets. A frequent pair still meets in
-    the narrowest basket that it shares, so none is missed, and the withheld baskets are then only
-    probed for the pairs that were found.
+    Each set withholds its ``min_baskets - 1`` widest baskets. Two sets whose union is frequent
+    still meet in the narrowest basket that they share, so none is missed, and the withheld baskets
+    are then only probed for the unions that were found.
     """
-    in_wide = singles.where(F.col("width") > wide)
-    widest = rank_top(in_wide, ["item_1"], [F.desc("width"), "basket"], min_baskets - 1)
-    withheld = materialize(widest.select("basket", "item_1"))
+    members, larger = _items(size), _items(size + 1)
+    in_wide = occurrences.where(F.col("width") > wide)
+    widest = rank_top(in_wide, members, [F.desc("width"), "basket"], min_baskets - 1)
+    withheld = materialize(widest.select("basket", "width", *members))
 
     tiles = F.ceil(F.col("width") / wide)
-    offered = singles.join(withheld, withheld.columns, "left_anti")
-    in_one_tile = offered.withColumn("tile", F.pmod(F.hash("item_1"), tiles))
+    offered = lookup(occurrences, withheld, withheld.columns, "left_anti")
+    in_one_tile = offered.withColumn("tile", F.pmod(F.hash(members[-1]), tiles))
     in_every_tile = offered.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    met = materialize(_combine(in_one_tile, in_every_tile, 1, "tile"))
+    met = materialize(_combine(in_one_tile, in_every_tile, size, "tile"))
 
-    candidates = met.drop("basket").distinct()
-    probes = stack(candidates.join(withheld.toDF("basket", item), item) for item in _items(2))
-    for item in _items(2):
-        contents = in_wide.selectExpr("basket", f"item_1 AS {item}")
+    candidates = met.select(*larger).distinct()
+    halves = (members, [*members[:-1], larger[-1]])
+    probes = stack(candidates.join(withheld.toDF("basket", "width", *half), half) for half in halves)
+    for half in halves:
+        contents = in_wide.select("basket", *members).toDF("basket", *half)
         probes = lookup(probes, contents, contents.columns, "left_semi")
     return stack([met, materialize(probes.distinct())])
 
 
-def _grow(occurrences: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """The frequent sets of every size with their ``basket_count``, from occurrences of pairs."""
-    found = []
-    for size in range(2, max_size + 1):
-        members = _items(size)
+def _grow(singles: DataFrame, min_baskets: int, max_size: int, wide: int) -> DataFrame:
+    """The frequent sets of every size with their ``basket_count``, from single products."""
+    found, kept = [], singles
+    for size in range(1, max_size):
+        if kept.where(F.col("width") > wide).isEmpty():
+            occurrences = _combine(kept, kept, size)
+        else:
+            occurrences = _combine_despite_wide_baskets(kept, size, min_baskets, wide)
+        members = _items(size + 1)
         counted = occurrences.groupBy(*members).agg(F.count("*").alias("basket_count"))
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
         found.append(frequent)
-        if size < max_size:
+        if size + 1 < max_size:
             kept = materialize(lookup(occurrences, frequent, members, "left_semi"))
-            occurrences = _combine(kept, kept, size)
     return stack(found)
 
 
@@ -93,6 +102,7 @@ def _describe(sets: DataFrame, products: DataFrame, all_baskets: int) -> DataFra
     )
 
 
+@releases_intermediates
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 5, max_size: int = 4, wide_basket: int = WIDE_BASKET
 ) -> DataFrame:
@@ -109,9 +119,4 @@ def frequent_product_sets(
 
     singles = lookup(lookup(contents, products, "product_id", "inner"), baskets, VISIT, "inner")
     singles = materialize(singles.where("width > 1").select("basket", "width", "item_1"))
-    all_baskets, widest = baskets.agg(F.count("*"), F.max("width")).first()
-    if all_baskets and widest > wide_basket:
-        pairs = _pairs_despite_wide_baskets(singles, min_baskets, wide_basket)
-    else:
-        pairs = _combine(singles, singles, 1)
-    return _describe(_grow(pairs, min_baskets, max_size), products, all_baskets)
+    return _describe(_grow(singles, min_baskets, max_size, wide_basket), products, baskets.count())

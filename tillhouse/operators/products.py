@@ -2,60 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import name_words
 from tillhouse.operators.graph import link_by_shared_value
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, releases_intermediates
 
-# In shorter names one letter tells different goods apart, as in "rice" and "ice".
-MIN_LENGTH_FOR_TYPOS = 10
+# In shorter words one letter tells different goods apart, as in "rice" and "ice".
+MIN_LENGTH_FOR_SLIPS = 5
+# A word can be a slip if at most this many names use it, or this many times more use the other.
+RARE_USES, USUAL_TO_SLIP = 2, 5
 
+# Numbers, units and size words, which must match exactly and in order.
+_SIZE_WORD = (
+    r"\A(?:\p{N}.*|x|mg|g|gm|kg|ml|cl|l|ltr|oz|lb|mm|cm|m|pc|pcs|a+|x*[sl]"
+    r"|(?:milli|centi|kilo)?(?:gram|litre|liter|metre|meter)s?)\z"
+)
 
-def _slips(spellings: DataFrame) -> DataFrame:
-    """Rows of ``product_id`` and another product's ``spelling`` that lacks one of its letters.
 
-    Each spelling looks up the hashes of its own shortened forms, so names are never compared in
-    pairs. Digits are never dropped: 120 g and 12 g are different packs.
+def _vocabulary(sizes: Column | str, other_words: Column | str) -> Column:
+    """A name's size words in their order and its other words in any, as one string."""
+    return F.concat_ws(" ", sizes, F.lit("|"), F.sort_array(other_words))
+
+
+def _corrections(names: DataFrame) -> DataFrame:
+    """Each ``word`` that may be a slip for another, ``meant``, by one dropped, swapped or changed
+    letter.
+
+    Words meet through the hashes of their edited forms, so they are never compared in pairs. A form
+    with a blank for one letter is shared by at most as many words as there are letters.
     """
-    shortened = F.expr("overlay(own PLACING '' FROM place FOR 1)")
-    own = spellings.withColumnRenamed("spelling", "own")
-    forms = (
-        own.where(F.length("own") >= MIN_LENGTH_FOR_TYPOS)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("own"))))
-        .where(F.expr("substring(own, place, 1)").rlike(r"\p{L}"))
-        .select("product_id", "place", F.xxhash64(shortened).alias("digest"))
+    used = names.select(F.explode(F.array_distinct("other_words")).alias("word"))
+    words = materialize(used.groupBy("word").agg(F.count("*").alias("uses")))
+    at_each_letter = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    blanked, dropped, swapped = (
+        f"xxhash64(overlay(word PLACING {edit}))"
+        for edit in (
+            "'?' FROM at FOR 1",
+            "'' FROM at FOR 1",
+            "reverse(substring(word, at, 2)) FROM at FOR 2",
+        )
+    )
+    typed = stack([
+        words.withColumn("form", F.xxhash64("word")),
+        at_each_letter.withColumn("form", F.expr(blanked)).drop("at"),
+    ])
+    intended = at_each_letter.where(F.length("word") >= MIN_LENGTH_FOR_SLIPS).selectExpr(
+        "word AS meant",
+        "uses AS meant_uses",
+        f"explode(array({blanked}, {dropped}, {swapped})) AS form",
     )
-    known = spellings.select("spelling", F.xxhash64("spelling").alias("digest"))
+    uses, meant_uses = F.col("uses"), F.col("meant_uses")
+    is_unusual = (uses <= RARE_USES) | (uses * USUAL_TO_SLIP <= meant_uses)
     # Spark's size estimate ignores the explode and could take the forms for small.
-    hits = forms.hint("merge").join(known, "digest").join(own, "product_id")
-    return hits.where(shortened == F.col("spelling")).select("product_id", "spelling")
+    pairs = typed.hint("merge").join(intended, "form").where("word != meant")
+    return pairs.where(is_unusual).select("word", "meant").distinct()
+
+
+def _slips(names: DataFrame) -> DataFrame:
+    """Rows of ``product_id`` and the ``vocabulary`` of another name that is one correction away."""
+    each_word = names.select("*", F.posexplode("other_words").alias("place", "word"))
+    corrected = F.transform(
+        "other_words", lambda word, at: F.when(at == F.col("place"), F.col("meant")).otherwise(word)
+    )
+    candidates = each_word.join(materialize(_corrections(names)), "word").select(
+        "product_id", _vocabulary("sizes", corrected).alias("vocabulary")
+    )
+    return candidates.join(names, "vocabulary", "left_semi")
 
 
+@releases_intermediates
 def duplicate_products(products: DataFrame) -> DataFrame:
     """The products that share their goods with another id, and the id to merge them into.
 
-    Two names mean the same goods if they differ only in case, spacing and punctuation, in the order
-    of their words, or by one dropped letter. ``master_product_id`` is the lowest id that such
-    matches lead to, and ``match`` says how a product's name relates to that one's.
+    Two names mean the same goods if their numbers, units and size words are the same and in the
+    same order, and the rest differs only in case, spacing and punctuation, in the order of its
+    words, or by one slip in a longer word. ``master_product_id`` is the lowest id that such matches
+    lead to, and ``match`` says how a product's name relates to that one's.
     """
     words = name_words("product_name")
+    # Only between two numbers does a space matter.
+    spelling = F.regexp_replace(F.array_join(words, " "), r"(?<!\p{N}) | (?!\p{N})", "")
     named = materialize(
         products.dropna(subset=["product_id"])
         .select(
             "product_id",
             "product_name",
-            F.array_join(words, "").alias("spelling"),
-            F.array_join(F.sort_array(words), " ").alias("vocabulary"),
+            spelling.alias("spelling"),
+            F.filter(words, lambda word: word.rlike(_SIZE_WORD)).alias("sizes"),
+            F.filter(words, lambda word: ~word.rlike(_SIZE_WORD)).alias("other_words"),
         )
+        .withColumn("vocabulary", _vocabulary("sizes", "other_words"))
         .where("spelling <> ''")
     )
-    spellings = named.groupBy("spelling").agg(F.min("product_id").alias("product_id"))
+    by_name = named.groupBy("vocabulary", "sizes", "other_words")
+    names = materialize(by_name.agg(F.min("product_id").alias("product_id")))
     signatures = stack([
         named.select("product_id", F.explode(F.array("spelling", "vocabulary")).alias("signature")),
-        _slips(spellings).withColumnRenamed("spelling", "signature"),
+        _slips(names).withColumnRenamed("vocabulary", "signature"),
     ])
     grouped = materialize(
         named.join(link_by_shared_value(signatures, "product_id", "signature"), "product_id")
