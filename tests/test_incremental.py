@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tillhouse.datasets import CREDIT
+from tillhouse.datasets import CREDIT, SALES
 from tillhouse.plans.backfill import MonthlySales
 from tillhouse.plans.books import Books
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.incremental import CreditLedger, DailyReconciliation, PriceHistory, SalesLoad
 from tillhouse.sources import batch_tables
-from tillhouse.sources.batch_tables import KeyedTable
+from tillhouse.sources.batch_tables import AppendTable, KeyedTable
 from tillhouse.sources.landing import loaded
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 3, day) for day in (2, 3, 4))
@@ -51,16 +51,52 @@ def test_sales_load_survives_a_stop_and_never_changes_a_stored_sale(spark, books
     ])
     stopped = SalesLoad(spark, str(tmp_path))
     stopped.run(books, MONDAY)
-    stopped.stage(books, stopped.pending(TUESDAY))
+    stopped.stage(books, stopped.pending(books, TUESDAY))
     assert stopped.read().count() == 1
 
     restarted = SalesLoad(spark, str(tmp_path))
-    assert restarted.run(books, WEDNESDAY).after == MONDAY
+    assert restarted.run(books, WEDNESDAY).after == {"sales": MONDAY}
     assert restarted.run(books, TUESDAY) is None
     stored = restarted.read().select("sale_id", "sales_amount", "batch_no")
     assert sorted(stored.collect()) == [("corrected", 20, 2), ("kept", 10, 1), ("late", 10, 2)]
 
 
+def test_a_load_that_runs_before_a_night_has_landed_does_not_lose_it(spark, books_of, tmp_path):
+    nights = [sale(1, MONDAY, "S1"), sale(2, TUESDAY, "S2"), sale(3, WEDNESDAY, "S3")]
+    load = SalesLoad(spark, str(tmp_path))
+    load.run(books_of(sales=nights[:1]), TUESDAY)
+    load.run(books_of(sales=nights), WEDNESDAY)
+    assert sorted(row.sale_id for row in load.read().collect()) == ["S1", "S2", "S3"]
+
+
+def test_progress_is_kept_for_each_source(spark, books_of, tmp_path):
+    sales, days = [sale(1, TUESDAY, "S1")], DailyReconciliation(spark, str(tmp_path))
+    days.run(books_of(sales=sales), TUESDAY)
+    days.run(books_of(sales=sales, payments=[(1, MONDAY, "T1", "S1", "2026-03-01", "10", "")]), TUESDAY)
+    assert days.read().collect() == [(date(2026, 3, 1), 10, 10, 0, "RECONCILED")]
+
+
+def test_the_ids_of_a_batch_are_pushed_to_the_stored_table(spark, books_of, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    load = SalesLoad(spark, str(tmp_path))
+    load.run(books_of(sales=[sale(n, MONDAY, f"S{n}") for n in range(6)]), MONDAY)
+    known = load.stored_among(books_of(sales=[sale(n, TUESDAY, f"S{n}") for n in (5, 7)]).raw(SALES))
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(sale_id,S5), LessThanOrEqual(sale_id,S7)" in plan
+    assert known.collect() == [("S5",)]
+
+
+def test_old_batches_of_an_append_table_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 3)
+    table = AppendTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number in range(5):
+        table.append(number, spark.range(number, number + 1))
+    assert sorted(table.read_batches(table.batches()).collect()) == [(n, n) for n in range(5)]
+    assert table.read(before=2).count() == 2
+    folders = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert folders == {"0", "batch_no=3", "batch_no=4"}
+
+
 @pytest.mark.parametrize("nights", [(MONDAY, TUESDAY, MONDAY), (TUESDAY, MONDAY)])
 def test_the_last_valid_credit_row_wins_in_any_order_of_batches(spark, books_of, tmp_path, nights):
     books = books_of(credit=[
@@ -73,7 +109,7 @@ def test_the_last_valid_credit_row_wins_in_any_order_of_batches(spark, books_of,
     ledger = CreditLedger(spark, str(tmp_path))
     for night in nights:
         ledger.apply(books.raw(CREDIT).where(F.col("load_date") == night))
-    assert ledger.pending(MONDAY).after is None
+    assert ledger.pending(books, MONDAY).after == {}
     stored = ledger.read().select("credit_id", "due_date", "outstanding_amount", "row_seq")
     assert sorted(stored.collect()) == [("U1", None, 20, 2), ("U2", None, 0, 9)]
 

@@ -52,9 +52,12 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large table whose keys occur in ``wanted``, which has only key columns.
 
     The keys are stored first, so that Spark knows their true size before it plans the join and can
-    spare the large table its shuffle when they are few.
+    spare the large table its shuffle when they are few. The range of the first key goes to the
+    scan, which then skips most of a table that is sorted by it.
     """
-    return lookup(rows, materialize(wanted.distinct()), wanted.columns, "left_semi")
+    keys, leading = materialize(wanted.distinct()), F.col(wanted.columns[0])
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    return lookup(rows.where(leading.between(lowest, highest)), keys, wanted.columns, "left_semi")
 
 
 def as_of_lookup(
@@ -85,7 +88,7 @@ def as_of_lookup(
 
 
 def report_grid(members: DataFrame, key: str, periods: DataFrame) -> DataFrame:
-    """The frame of a dense report: one row for every member in every period.
+    """The frame of a dense report: the cross join of its members and its periods.
 
     Members are hashed into tiles and each period is offered to every tile. A short list of periods
     is broadcast as a single tile; a long one is shuffled, with the tiles sharing out the work.

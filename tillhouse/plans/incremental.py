@@ -2,11 +2,14 @@
 
 A load's progress is the note in its table's latest commit, so rows and progress are published in
 one step: a run that stops earlier has changed nothing, and the next run starts from the same place.
+Progress is the last night that was really found in each source, so a run that comes before a night
+has landed does not make a later run skip it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,11 +17,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CREDIT, PAYMENTS, PRODUCTS, ROW_SEQ, SALES, Dataset
+from tillhouse.datasets import CREDIT, LOAD_DATE, PAYMENTS, PRODUCTS, ROW_SEQ, SALES, Dataset
 from tillhouse.functions.amounts import MONEY
 from tillhouse.functions.calendar import date_id
 from tillhouse.operators import cleaning, prices, reconciliation, star_schema
 from tillhouse.operators.joins import restrict, stack
+from tillhouse.operators.ordering import keep_first
 from tillhouse.operators.totals import updated_totals
 from tillhouse.plans.books import Books
 from tillhouse.runtime.filesystem import join_path
@@ -33,35 +37,68 @@ LAST_CLOSE = date(2026, 8, 31)
 
 @dataclass(frozen=True)
 class Batch:
-    """The nights later than ``after`` and no later than ``through``."""
+    """The nights later than ``after`` and no later than ``through``, both by dataset name."""
 
     number: int
-    after: date | None
-    through: date
+    after: Mapping[str, date]
+    through: Mapping[str, date]
+
+    @classmethod
+    def following(
+        cls, note: Mapping, number: int, books: Books, sources: Sequence[Dataset], night: date
+    ) -> Batch:
+        """What the sources hold up to ``night`` beyond the progress recorded in a note."""
+        after = {name: date.fromisoformat(day) for name, day in note.get("nights", {}).items()}
+        arrivals = stack(
+            loaded(books.raw(source), after.get(source.name), night).select(
+                F.lit(source.name).alias("dataset"), LOAD_DATE
+            )
+            for source in sources
+        )
+        found = dict(arrivals.groupBy("dataset").agg(F.max(LOAD_DATE)).collect())
+        return cls(number, after, after | found)
+
+    @property
+    def note(self) -> dict:
+        """The progress to record once the batch is loaded."""
+        return {"nights": {name: day.isoformat() for name, day in self.through.items()}}
+
+    @property
+    def is_empty(self) -> bool:
+        return self.through == self.after
+
+    def has(self, dataset: Dataset) -> bool:
+        return self.through.get(dataset.name) != self.after.get(dataset.name)
 
-    def of(self, raw: DataFrame) -> DataFrame:
-        return loaded(raw, self.after, self.through)
+    def of(self, books: Books, dataset: Dataset) -> DataFrame:
+        """The batch's raw rows of one dataset."""
+        rows = loaded(books.raw(dataset), self.after.get(dataset.name), self.through.get(dataset.name))
+        return rows if self.has(dataset) else rows.limit(0)
+
+
+def _ids(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    return cleaning.coerce(raw, dataset).select(dataset.key)
 
 
 class IncrementalLoad(ABC):
-    """A stored table that remembers the last night it has loaded."""
+    """A stored table that remembers the last night it has loaded from each of its ``sources``."""
+
+    sources: Sequence[Dataset]
 
     def __init__(self, log: AppendTable):
         self._log = log
 
-    def _progress(self) -> tuple[int, date | None]:
-        """The number of the next batch, and the last night loaded so far."""
-        latest = max(self._log.batches(), default=0)
-        reached = self._log.note(latest)["through"] if latest else None
-        return latest + 1, reached and date.fromisoformat(reached)
+    def _next_number(self) -> int:
+        return max(self._log.batches(), default=0) + 1
 
-    def _commit(self, number: int, reached: date | None) -> None:
-        self._log.commit(number, {"through": reached and reached.isoformat()})
+    def pending(self, books: Books, night: date, number: int = 0) -> Batch | None:
+        """The batch that would bring the table up to ``night``; None if nothing new has landed.
 
-    def pending(self, through: date) -> Batch | None:
-        """The batch that would bring the table up to ``through``; None if it is there already."""
-        number, reached = self._progress()
-        return None if reached and reached >= through else Batch(number, reached, through)
+        It gets the next free number, or ``number`` if that is higher.
+        """
+        number = max(number, self._next_number())
+        batch = Batch.following(self._log.latest_note(), number, books, self.sources, night)
+        return None if batch.is_empty else batch
 
     @abstractmethod
     def stage(self, books: Books, batch: Batch) -> None:
@@ -71,30 +108,36 @@ class IncrementalLoad(ABC):
     def read(self) -> DataFrame:
         """The table as it is stored."""
 
-    def run(self, books: Books, through: date) -> Batch | None:
-        """Load the nights up to ``through``, which must have landed completely."""
-        batch = self.pending(through)
+    def run(self, books: Books, night: date, number: int = 0) -> Batch | None:
+        """Load what has landed up to ``night``. A source's nights must land whole and in order."""
+        batch = self.pending(books, night, number)
         if batch:
             self.stage(books, batch)
-            self._commit(batch.number, through)
+            self._log.commit(batch.number, batch.note)
         return batch
 
 
 class SalesLoad(IncrementalLoad):
     """The sales fact, extended by the sale ids it lacks. A stored sale never changes."""
 
+    sources = (SALES,)
+
     def __init__(self, spark: SparkSession, target: str):
         path = join_path(target, "fact_sales")
-        super().__init__(AppendTable(spark, path, star_schema.SALES_FACT_SCHEMA))
+        super().__init__(AppendTable(spark, path, star_schema.SALES_FACT_SCHEMA, [SALES.key]))
 
     def stage(self, books: Books, batch: Batch) -> None:
-        raw_sales = batch.of(books.raw(SALES))
+        self._log.compact()
+        raw_sales = batch.of(books, SALES)
         new_sales = cleaning.clean(raw_sales, SALES)
         if batch.after:
-            known = restrict(self._log.read().select("sale_id"), raw_sales.select("sale_id"))
-            new_sales = new_sales.join(known, "sale_id", "left_anti")
+            new_sales = new_sales.join(self.stored_among(raw_sales), "sale_id", "left_anti")
         self._log.stage(batch.number, star_schema.sales_fact(new_sales, books.dim_product))
 
+    def stored_among(self, raw_sales: DataFrame) -> DataFrame:
+        """Those of the rows' sale ids that are stored already."""
+        return restrict(self._log.read().select("sale_id"), _ids(raw_sales, SALES))
+
     def read(self) -> DataFrame:
         """The stored sales, each with the ``batch_no`` that added it."""
         return self._log.read_batches(self._log.batches())
@@ -103,6 +146,7 @@ class SalesLoad(IncrementalLoad):
 class CreditLedger(IncrementalLoad):
     """Credit entries with their latest repayments: here an entry's last valid row wins."""
 
+    sources = (CREDIT,)
     SCHEMA = (
         "credit_id string, customer_id string, credit_date date, due_date date, "
         f"credit_amount {MONEY}, amount_paid {MONEY}, outstanding_amount decimal(13,2), "
@@ -116,20 +160,20 @@ class CreditLedger(IncrementalLoad):
 
     def _changes(self, raw_credit: DataFrame) -> DataFrame:
         offered = cleaning.balance_credit(cleaning.clean(raw_credit, CREDIT, last_wins=True))
-        stored = self._table.read(matching=raw_credit.select(CREDIT.key))
+        stored = self._table.read(matching=_ids(raw_credit, CREDIT))
         versions = stored.select(CREDIT.key, F.col(ROW_SEQ).alias("stored_seq"))
         is_newer = F.col("stored_seq").isNull() | (F.col(ROW_SEQ) > F.col("stored_seq"))
         newer = offered.join(versions, CREDIT.key, "left").where(is_newer)
         return newer.withColumn("date_id", date_id(CREDIT.date_column))
 
     def stage(self, books: Books, batch: Batch) -> None:
-        self._table.stage(batch.number, self._changes(batch.of(books.raw(CREDIT))))
+        self._table.stage(batch.number, self._changes(batch.of(books, CREDIT)))
 
     def apply(self, raw_credit: DataFrame) -> None:
         """Upsert raw rows out of turn, such as a file sent again. Older rows undo nothing."""
-        number, reached = self._progress()
+        number = self._next_number()
         self._table.stage(number, self._changes(raw_credit))
-        self._commit(number, reached)
+        self._log.commit(number, self._log.latest_note())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -138,13 +182,15 @@ class CreditLedger(IncrementalLoad):
 class PriceHistory(IncrementalLoad):
     """Dated versions of each product's cost and selling price."""
 
+    sources = (PRODUCTS,)
+
     def __init__(self, spark: SparkSession, target: str):
         path = join_path(target, "product_price_history")
         self._table = KeyedTable(spark, path, prices.HISTORY_SCHEMA, ["product_id", "version"])
         super().__init__(self._table.log)
 
     def stage(self, books: Books, batch: Batch) -> None:
-        offered = batch.of(books.raw(PRODUCTS))
+        offered = batch.of(books, PRODUCTS)
         history = self._table.read(matching=offered.select("product_id"))
         self._table.stage(batch.number, prices.price_history_changes(history, offered))
 
@@ -155,40 +201,54 @@ class PriceHistory(IncrementalLoad):
 class DailyReconciliation(IncrementalLoad):
     """The reconciliation by day, in which late rows restate the day they belong to.
 
-    Only the ids that a batch mentions are cleaned again: what they added to their days before is
-    taken out, and what they add now is put in. ``entries`` counts a day's sales and payments, so
-    that a day which loses its last one is removed.
+    Beside the days it stores the few columns that it needs of each id's kept row, sorted by id, and
+    looks up only the ids that a batch mentions. What they added to their days before is taken out,
+    and what they add now is put in. ``entries`` counts a day's sales and payments, so that a day
+    which loses its last one is removed.
     """
 
+    sources = (SALES, PAYMENTS)
     SCHEMA = f"{reconciliation.RECONCILIATION_SCHEMA}, entries bigint"
+    KEPT_COLUMNS = {
+        SALES: f"sale_date date, sales_amount {MONEY}, payment_method string",
+        PAYMENTS: f"transaction_date date, amount {MONEY}",
+    }
 
     def __init__(self, spark: SparkSession, target: str):
         path = join_path(target, "payment_reconciliation")
         self._table = KeyedTable(spark, path, self.SCHEMA, ["date"])
         super().__init__(self._table.log)
+        self._kept = {
+            ledger: KeyedTable(
+                spark,
+                join_path(target, f"reconciled_{ledger.name}"),
+                f"{ledger.key} string, {ROW_SEQ} bigint, {columns}",
+                [ledger.key],
+                commits_with=self._log,
+            )
+            for ledger, columns in self.KEPT_COLUMNS.items()
+        }
+
+    def _stage_kept(self, books: Books, batch: Batch, ledger: Dataset) -> tuple[DataFrame, ...]:
+        """Stage a ledger's kept rows; return those of the batch's ids after it and before it."""
+        raw, table = batch.of(books, ledger), self._kept[ledger]
+        stored = table.read(matching=_ids(raw, ledger))
+        offered = cleaning.clean(raw, ledger).select(stored.columns)
+        rivals = materialize(stack([offered, stored.withColumn("is_stored", F.lit(True))]))
+        winners = keep_first(rivals, [ledger.key], [ROW_SEQ])
+        table.stage(batch.number, winners.where("is_stored IS NULL"))
+        return winners, rivals.where("is_stored")
 
     @staticmethod
-    def _postings(raw_sales: DataFrame, raw_payments: DataFrame, sign: int) -> DataFrame:
-        entries = reconciliation.cash_entries(
-            cleaning.clean(raw_sales, SALES), cleaning.clean(raw_payments, PAYMENTS)
-        )
+    def _postings(sales: DataFrame, payments: DataFrame, sign: int) -> DataFrame:
         signed = {name: F.col(name) * sign for name in ("sales_total", "payment_total")}
+        entries = reconciliation.cash_entries(sales, payments)
         return entries.withColumns(signed | {"entries": F.lit(sign)})
 
-    @staticmethod
-    def _rows_of_mentioned_ids(books: Books, ledger: Dataset, batch: Batch) -> DataFrame:
-        raw = loaded(books.raw(ledger), through=batch.through)
-        return materialize(restrict(raw, batch.of(raw).select(ledger.key)))
-
     def stage(self, books: Books, batch: Batch) -> None:
-        ledgers = (SALES, PAYMENTS)
-        if batch.after is None:
-            postings = self._postings(*(batch.of(books.raw(ledger)) for ledger in ledgers), sign=1)
-        else:
-            gather = partial(self._rows_of_mentioned_ids, books, batch=batch)
-            now = run_together(self._log.spark, [partial(gather, ledger) for ledger in ledgers])
-            before = (loaded(raw, through=batch.after) for raw in now)
-            postings = stack([self._postings(*now, sign=1), self._postings(*before, sign=-1)])
+        steps = [partial(self._stage_kept, books, batch, ledger) for ledger in self.sources]
+        now, before = zip(*run_together(self._log.spark, steps))
+        postings = stack([self._postings(*now, sign=1), self._postings(*before, sign=-1)])
         days = reconciliation.judge_days(updated_totals(self._table.read(), postings, ["date"]))
         self._table.stage(batch.number, days, removed=F.col("entries") == 0)
 
@@ -217,6 +277,6 @@ def reconciliation_restatement(
     """The days of the reconciliation that rows loaded since the last close added or restated."""
     books = Books.landed(spark, source_dir)
     days = DailyReconciliation(spark, scratch_folder(spark, "reconciliation"))
-    closing = days.run(books, last_close)
-    days.run(books, date.max)
-    return days.restatement(closing.number + 1)
+    days.run(books, last_close)
+    days.run(books, date.max, number=2)
+    return days.restatement(2)

@@ -13,26 +13,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import restrict
+from tillhouse.operators.joins import restrict, stack
 from tillhouse.operators.ordering import keep_first
 from tillhouse.runtime.filesystem import Files, join_path
 
 BATCH_NO = "batch_no"
 _REMOVED = "is_removed"
 
-# Every so many batches a keyed table is written whole, which bounds the folders that a read merges.
+# Every so many batches a keyed table is written whole and an append table's batches are merged,
+# which keeps down the folders that a read opens.
 # This is part of the layout: a table must be read with the value that it was written with.
 SNAPSHOT_EVERY = 32
 
 
 class AppendTable:
-    """A table that only gains rows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    """A table that only gains rows.
+
+    Its files are sorted by ``order``. A table that ``commits_with`` another is only staged by its
+    writer, and the other's commit publishes both.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: Sequence[str] = (),
+        commits_with: AppendTable | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._commits = join_path(path, "_commits")
+        self._order = order
+        self._commits = commits_with._commits if commits_with else join_path(path, "_commits")
+        self._merged = join_path(path, "_merged")
         self._files = Files(spark)
 
     def _folder(self, batch_no: int) -> str:
@@ -47,13 +61,20 @@ class AppendTable:
         """What the writer recorded when it committed the batch."""
         return self._files.read_json(join_path(self._commits, str(batch_no)))
 
+    def latest_note(self, before: int | None = None) -> dict:
+        """The note of the last batch, or of the last below ``before``; empty if there is none."""
+        numbers = self.batches(before)
+        return self.note(numbers[-1]) if numbers else {}
+
     def stage(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch that readers do not see yet, over whatever a stopped attempt left."""
         latest = max(self.batches(), default=-1)
         if batch_no < latest:
             raise ValueError(f"{self.path} is already at batch {latest}; is it another job's?")
         if batch_no > latest:
-            rows.to(self.schema).write.parquet(self._folder(batch_no), mode="overwrite")
+            rows = rows.to(self.schema)
+            in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
+            in_order.write.parquet(self._folder(batch_no), mode="overwrite")
 
     def commit(self, batch_no: int, note: dict | None = None) -> None:
         """Publish a staged batch together with a note, in one step."""
@@ -66,14 +87,34 @@ class AppendTable:
         """Stage and commit a batch. Offering the latest one again changes nothing."""
         self.stage(batch_no, rows)
         self.commit(batch_no)
+        self.compact()
+
+    def _merged_groups(self) -> set[int]:
+        return {int(entry.name) for entry in self._files.entries(self._merged)}
+
+    def compact(self) -> None:
+        """Merge each finished group of batches into one sorted folder, which reads then prefer."""
+        numbers = self.batches()
+        finished = sorted({number // SNAPSHOT_EVERY for number in numbers})[:-1]
+        for group in set(finished) - self._merged_groups():
+            rows = self.read_batches([n for n in numbers if n // SNAPSHOT_EVERY == group])
+            merged = rows.orderBy(*self._order) if self._order else rows.hint("rebalance")
+            draft = join_path(self._merged, f"_{group}")
+            merged.write.parquet(draft, mode="overwrite")
+            self._files.rename(draft, join_path(self._merged, str(group)))
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
         schema = StructType(list(self.schema)).add(BATCH_NO, "integer")
+        groups = self._merged_groups() & {number // SNAPSHOT_EVERY for number in numbers}
+        loose = [self._folder(n) for n in numbers if n // SNAPSHOT_EVERY not in groups]
         reader = self.spark.read.schema(schema)
-        if numbers:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+        rows = (reader.option("basePath", self.path) if loose else reader).parquet(*loose)
+        if not groups:
+            return rows
+        folders = (join_path(self._merged, str(group)) for group in groups)
+        merged = self.spark.read.schema(schema).parquet(*folders)
+        return stack([merged.where(f"{BATCH_NO} IN ({', '.join(map(str, numbers))})"), rows])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All committed rows, or those of the batches below ``before``."""
@@ -83,9 +124,16 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, which later batches replace or remove. Keys are not null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        commits_with: AppendTable | None = None,
+    ):
         self.keys = list(keys)
-        self.log = AppendTable(spark, path, f"{schema}, {_REMOVED} boolean")
+        self.log = AppendTable(spark, path, f"{schema}, {_REMOVED} boolean", keys, commits_with)
 
     def stage(self, batch_no: int, changes: DataFrame, removed: Column | None = None) -> None:
         """Write a batch of at most one row per key. Rows that meet ``removed`` delete theirs."""
