@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql
 from tillhouse.datasets import CREDIT, PAYMENTS, PURCHASES, SALES
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.tables import dim_product
-from tillhouse.streaming.ledger_stream import STATE_SETTINGS
+from tillhouse.streaming.ledger_stream import STATE_SETTINGS, close_night
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
 from tillhouse.streaming.sales import DailyRevenue, SalesIngest
@@ -117,6 +117,8 @@ def test_flags_are_raised_updated_and_withdrawn(spark, tmp_path):
     assert sorted(job.result().drop("sale_date").collect()) == [
         ("no amount", None, 0, 0), ("short", 10, 2, 8), ("too late", 10, 0, 0)
     ]
+    assert job.waiting.read(before=1).count() == 2 and job.waiting.read().isEmpty()
+    assert "too late" not in {row.sale_id for row in job.flags.log.read_batches([2]).collect()}
 
 
 def test_a_product_alerts_again_only_after_it_has_recovered(spark, books_of, tmp_path):
@@ -130,8 +132,24 @@ def test_a_product_alerts_again_only_after_it_has_recovered(spark, books_of, tmp
         {PURCHASES: [purchase(3, 6, "20")], SALES: [sale(4, 7, "d", quantity="14")]},
     ]
     job = feed(spark, tmp_path, StockAlerts, deliveries, products)
+    assert job.result().count() == 1 and job.pending.read().collect() == [("A", night(7), -14)]
+    close_night(spark, job.inbox, PURCHASES, night(7))
+    job.drain()
     assert sorted(job.result().collect()) == [("A", night(4), 5, 5), ("A", night(7), 4, 5)]
-    assert job.stock.read().collect() == [("A", 4)]
+    assert job.stock.read().collect() == [("A", 4)] and job.pending.read().isEmpty()
+
+
+@pytest.mark.parametrize("order", [[[SALES], [PURCHASES]], [[PURCHASES], [SALES]], [[SALES, PURCHASES]]])
+def test_stock_alerts_do_not_mind_which_ledger_runs_ahead(spark, books_of, tmp_path, order):
+    rows = {
+        PURCHASES: [purchase(1, 1, "10"), purchase(2, 2, "20"), purchase(3, 3, "1")],
+        SALES: [sale(1, 2, "a", quantity="8"), sale(2, 3, "b", quantity="19")],
+    }
+    deliveries = [{PURCHASES: [rows[PURCHASES].pop(0)]}]
+    deliveries += [{ledger: rows[ledger] for ledger in ledgers} for ledgers in order]
+    products = books_of(products="A,Alpha,Food,1,2,5").dim_product
+    job = feed(spark, tmp_path, StockAlerts, deliveries, products)
+    assert job.result().collect() == [("A", night(3), 4, 5)]
 
 
 def test_quality_counts_add_up_across_a_cut_inside_a_night(spark, tmp_path):

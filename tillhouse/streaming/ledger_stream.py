@@ -14,12 +14,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.datasets import LANDING_COLUMNS, ROW_SEQ, Dataset
+from tillhouse.datasets import LANDING_COLUMNS, LOAD_DATE, ROW_SEQ, Dataset
 from tillhouse.operators.cleaning import IS_VALID
 from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import validate_with_evidence
@@ -55,6 +56,18 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def close_night(spark: SparkSession, inbox: str, ledger: Dataset, night: date) -> None:
+    """Declare that a ledger has been delivered through ``night``, though it has no row that late.
+
+    The declaration is a delivery of one row without a ``row_seq``, which is never taken for data.
+    """
+    files, folder = Files(spark), join_path(inbox, ledger.name)
+    draft, delivery = (join_path(folder, f"{prefix}closed-{night}") for prefix in ("_", ""))
+    if not files.exists(delivery):
+        spark.range(1).select(F.lit(night).alias(LOAD_DATE)).write.parquet(draft, mode="overwrite")
+        files.rename(draft, delivery)
+
+
 class Arrivals:
     """One micro-batch: its rows, and for each valid id in it the ``first_seq`` ever seen."""
 
@@ -77,6 +90,15 @@ class Arrivals:
         firsts = self._of(ledgers, "first_seq").selectExpr(f"first_seq AS {ROW_SEQ}", "dataset")
         return self.rows(*ledgers).join(firsts, firsts.columns, "left_semi").drop(IS_VALID)
 
+    def seen_ids(self, ledger: Dataset) -> DataFrame:
+        """Of the ledger's ids that this batch holds or refers to, those that have ever arrived."""
+        return self._of([ledger], "first_seq").select(F.col("record_id").alias(ledger.key))
+
+    def last_nights(self) -> dict[str, date]:
+        """By dataset name, the latest night that this batch has rows of or declares closed."""
+        nights = self._stored.dropna(subset=[LOAD_DATE]).groupBy("dataset").agg(F.max(LOAD_DATE))
+        return dict(nights.collect())
+
 
 class LedgerStream(ABC):
     """A job that follows ledgers in ``inbox`` and keeps its tables and progress in ``target``."""
@@ -85,6 +107,8 @@ class LedgerStream(ABC):
     columns: Mapping[Dataset, Sequence[str]]
     # What makes one row of an id earlier than another.
     order: Sequence[str] = (ROW_SEQ,)
+    # For a ledger whose rows name the ids of another, that other; see ``Arrivals.seen_ids``.
+    references: Mapping[Dataset, Dataset] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, target: str):
         self.spark = spark
@@ -128,8 +152,16 @@ class LedgerStream(ABC):
         # An aggregate rather than dropDuplicates, which would keep an arbitrary row of a batch and
         # send every copy of a hot id to one task.
         earliest = F.min_by(ROW_SEQ, F.struct(*self.order)) if self.order[1:] else F.min(ROW_SEQ)
-        by_id = rows.where(IS_VALID).groupBy("dataset", "record_id")
-        return stack([by_id.agg(earliest.alias("first_seq")), rows]).drop("record_id")
+        valid = rows.where(IS_VALID)
+        # A row without a place changes nothing about its id, but has the state store report on it.
+        enquiries = (
+            valid.where(F.col("dataset") == ledger.name).select(
+                F.lit(other.name).alias("dataset"), F.col(other.key).alias("record_id")
+            )
+            for ledger, other in self.references.items()
+        )
+        by_id = stack([valid, *enquiries]).groupBy("dataset", "record_id")
+        return stack([by_id.agg(earliest.alias("first_seq")), rows.drop("record_id")])
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress: every ``interval``, or else until the inbox is drained."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENTS, SALES
 from tillhouse.functions.amounts import MONEY, MONEY_TOTAL, or_zero, total
+from tillhouse.operators.cleaning import IS_VALID
 from tillhouse.operators.joins import stack
 from tillhouse.operators.reconciliation import (
     RECONCILIATION_SCHEMA,
@@ -18,7 +21,7 @@ from tillhouse.operators.reconciliation import (
 from tillhouse.operators.totals import updated_totals
 from tillhouse.runtime.filesystem import join_path
 from tillhouse.runtime.session import run_together
-from tillhouse.sources.batch_tables import AppendTable, KeyedTable
+from tillhouse.sources.batch_tables import KeyedTable
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
 
@@ -48,13 +51,15 @@ class UnpaidSales(LedgerStream):
     """Keeps the list of non-credit sales that were not paid in full within ``grace_days``.
 
     Payments only add up, so a sale that is paid needs no further attention and is forgotten. What
-    is kept are the flagged sales, and the payments that did not find their sale when they arrived.
+    is kept are the flagged sales, and the payments whose sale has yet to arrive. A batch reads
+    both only for the sale ids that it mentions.
     """
 
     columns = {
         SALES: ("sale_id", "sale_date", "sales_amount", "payment_method"),
         PAYMENTS: ("sale_id", "transaction_date", "amount"),
     }
+    references = {PAYMENTS: SALES}
     FLAGS_SCHEMA = (
         f"sale_id string, sale_date date, sales_amount {MONEY}, "
         f"timely_payments bigint, paid_amount {MONEY_TOTAL}"
@@ -67,53 +72,53 @@ class UnpaidSales(LedgerStream):
         self.flags = KeyedTable(
             spark, join_path(target, "unpaid_sales"), self.FLAGS_SCHEMA, ["sale_id"]
         )
-        self.waiting = AppendTable(
-            spark, join_path(target, "waiting_payments"), self.RECEIPTS_SCHEMA
+        self.waiting = KeyedTable(
+            spark,
+            join_path(target, "waiting_payments"),
+            self.RECEIPTS_SCHEMA,
+            ["sale_id", "transaction_date"],
+            commits_with=self.flags.log,
         )
 
     def absorb(self, arrivals: Arrivals) -> None:
         number = arrivals.number
-        receipts = arrivals.new(PAYMENTS).groupBy("sale_id", "transaction_date").agg(
-            F.count("*").alias("payments"), total("amount").alias("paid")
+        mentioned = arrivals.rows(SALES, PAYMENTS).where(IS_VALID).select("sale_id")
+        flagged, waited = run_together(self.spark, [
+            partial(table.read, number, mentioned) for table in (self.flags, self.waiting)
+        ])
+        arrived = arrivals.new(PAYMENTS).selectExpr(
+            *self.waiting.keys, "1L AS payments", "amount AS paid", "true AS is_new"
         )
-        judged = self._credit_timely(
-            stack([arrivals.new(SALES).where(~is_credit_sale()), self.flags.read(before=number)]),
-            stack([receipts.withColumn("is_new", F.lit(True)), self.waiting.read(before=number)]),
+        receipts = stack([arrived, waited]).groupBy(*self.waiting.keys).agg(
+            F.sum("payments").alias("payments"),
+            total("paid").cast(MONEY_TOTAL).alias("paid"),
+            F.bool_or(F.isnull("is_new")).alias("has_waited"),
         )
+        sales_seen = arrivals.seen_ids(SALES).withColumn("sale_seen", F.lit(True))
+        receipts = self.stage(receipts.join(sales_seen, "sale_id", "left"), "receipts")
+        is_used = F.isnotnull("sale_seen")
+
+        sales = stack([arrivals.new(SALES).where(~is_credit_sale()), flagged])
+        judged = self._credit_timely(sales, receipts)
         shortfall = or_zero("sales_amount") - F.col("paid_amount")
         is_paid = (F.col("timely_payments") > 0) & (shortfall <= TOLERANCE)
-        has_sale = F.col("sale_date").isNotNull()
-        is_news = F.when(~F.col("was_flagged"), ~is_paid).otherwise(F.col("payments") > 0)
-        news = self.stage(judged.where(is_news), "news")
         run_together(self.spark, [
-            lambda: self.flags.upsert(number, news.where(has_sale), removed=is_paid),
-            lambda: self.waiting.append(number, news.where(~has_sale)),
+            lambda: self.flags.stage(number, judged.where(~is_paid | F.col("was_flagged")), is_paid),
+            lambda: self.waiting.stage(number, receipts.where(~is_used | F.col("has_waited")), is_used),
         ])
+        self.flags.log.commit(number)
 
     def _credit_timely(self, sales: DataFrame, receipts: DataFrame) -> DataFrame:
-        """One row per sale, and per receipt without one, with the ``payments`` that it gains now.
-
-        A new sale gains its timely receipts. A flagged sale has had the waiting ones already.
-        """
-        sales = sales.select(
-            "sale_id",
-            "sale_date",
-            "sales_amount",
-            F.col("timely_payments").isNotNull().alias("was_flagged"),
-            or_zero("timely_payments").alias("earlier_payments"),
-            or_zero("paid_amount").alias("earlier_paid"),
-        )
-        has_no_sale = F.col("sale_date").isNull()
+        """Each new or flagged sale, with its timely receipts added to what it had been paid."""
+        sales = sales.select("sale_id", "sale_date", "sales_amount", "timely_payments", "paid_amount")
         is_timely = F.datediff("transaction_date", "sale_date").between(0, self.grace_days)
-        counts = (is_timely | has_no_sale) & (F.col("is_new") | ~F.col("was_flagged"))
-        waits_since = F.when(has_no_sale, F.col("transaction_date")).alias("transaction_date")
-        gains = sales.join(receipts, "sale_id", "full").groupBy(*sales.columns, waits_since).agg(
-            total("payments", counts).alias("payments"),
-            total("paid", counts).cast(MONEY_TOTAL).alias("paid"),
+        gains = sales.join(receipts, "sale_id", "left").groupBy(*sales.columns).agg(
+            total("payments", is_timely).alias("payments"), total("paid", is_timely).alias("paid")
         )
         return gains.withColumns({
-            "timely_payments": F.col("earlier_payments") + F.col("payments"),
-            "paid_amount": (F.col("earlier_paid") + F.col("paid")).cast(MONEY_TOTAL),
+            "was_flagged": F.isnotnull("timely_payments"),
+            "timely_payments": or_zero("timely_payments") + F.col("payments"),
+            "paid_amount": (or_zero("paid_amount") + F.col("paid")).cast(MONEY_TOTAL),
         })
 
     def result(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 class StockAlerts(LedgerStream):
     """Raises an alert whenever a night takes a master product down to its reorder level or below.
 
-    Stock is judged at the end of a night, so run this job only when both the purchases and the
-    sales of every delivered night are in the inbox.
+    Stock is judged at the end of a night, and a night only once both ledgers have reached it. Until
+    then its totals per product are kept pending, so either ledger may run ahead. A ledger reaches
+    a night by delivering it or a later one, or through ``close_night`` if it has nothing to send.
     """
 
     columns = {SALES: ("product_id", "quantity"), PURCHASES: ("product_id", "quantity")}
     order = (LOAD_DATE, ROW_SEQ)
     STOCK_SCHEMA = f"product_id string, stock {QUANTITY_TOTAL}"
+    PENDING_SCHEMA = f"product_id string, load_date date, change {QUANTITY_TOTAL}"
     ALERTS_SCHEMA = f"product_id string, load_date date, stock {QUANTITY_TOTAL}, reorder_level int"
 
     def __init__(self, spark: SparkSession, inbox: str, target: str, products: DataFrame):
@@ -32,36 +36,60 @@ class StockAlerts(LedgerStream):
         self.levels = materialize(
             products.select("product_id", or_zero("reorder_level").alias("reorder_level"))
         )
+        self.alerts = AppendTable(spark, join_path(target, "stock_alerts"), self.ALERTS_SCHEMA)
         self.stock = KeyedTable(
-            spark, join_path(target, "stock"), self.STOCK_SCHEMA, ["product_id"]
+            spark, join_path(target, "stock"), self.STOCK_SCHEMA, ["product_id"], self.alerts
+        )
+        self.pending = KeyedTable(
+            spark,
+            join_path(target, "pending_nights"),
+            self.PENDING_SCHEMA,
+            ["product_id", LOAD_DATE],
+            self.alerts,
         )
-        self.alerts = AppendTable(spark, join_path(target, "stock_alerts"), self.ALERTS_SCHEMA)
 
-    def _nights(self, arrivals: Arrivals) -> DataFrame:
-        """Each tracked product's change and closing stock for every night on which it moved."""
+    def _changes(self, arrivals: Arrivals) -> DataFrame:
+        """Each tracked product's change in every night that has not been judged."""
         movements = stack([
-            arrivals.new(PURCHASES),
-            arrivals.new(SALES).withColumn("quantity", -F.col("quantity")),
+            arrivals.new(PURCHASES).withColumn("change", F.col("quantity")),
+            arrivals.new(SALES).withColumn("change", -F.col("quantity")),
+            self.pending.read(before=arrivals.number).withColumn("was_pending", F.lit(True)),
         ])
-        opening = self.stock.read(before=arrivals.number).withColumnRenamed("stock", "opening")
+        nights = movements.groupBy("product_id", LOAD_DATE).agg(
+            total("change").cast(QUANTITY_TOTAL).alias("change"),
+            F.bool_or("was_pending").alias("was_pending"),
+        )
+        return nights.join(self.levels, "product_id")
+
+    def _closing_stock(self, changes: DataFrame, batch_no: int) -> DataFrame:
+        opening = self.stock.read(before=batch_no).withColumnRenamed("stock", "opening")
         in_order = Window.partitionBy("product_id").orderBy(LOAD_DATE)
         return (
-            movements.groupBy("product_id", LOAD_DATE)
-            .agg(total("quantity").alias("change"))
-            .withColumn("moved", F.sum("change").over(in_order))
+            changes.withColumn("moved", F.sum("change").over(in_order))
             .withColumn("is_latest", F.lead(LOAD_DATE).over(in_order).isNull())
-            .join(self.levels, "product_id")
             .join(opening, "product_id", "left")
             .withColumn("stock", (or_zero("opening") + F.col("moved")).cast(QUANTITY_TOTAL))
         )
 
     def absorb(self, arrivals: Arrivals) -> None:
-        nights = self.stage(self._nights(arrivals), "nights")
+        number = arrivals.number
+        reached = dict.fromkeys((ledger.name for ledger in self.columns), date.min.isoformat())
+        reached |= self.alerts.latest_note(before=number)
+        for name, night in arrivals.last_nights().items():
+            reached[name] = max(reached[name], night.isoformat())
+        is_complete = F.col(LOAD_DATE) <= F.lit(min(reached.values())).cast("date")
+
+        changes = self.stage(self._changes(arrivals), "changes")
+        nights = self.stage(self._closing_stock(changes.where(is_complete), number), "nights")
         falls = nights.where("stock <= reorder_level AND stock - change > reorder_level")
+        unsettled = changes.where(~is_complete | F.col("was_pending"))
         run_together(self.spark, [
-            lambda: self.alerts.append(arrivals.number, falls),
-            lambda: self.stock.upsert(arrivals.number, nights.where("is_latest")),
+            lambda: self.alerts.stage(number, falls),
+            lambda: self.stock.stage(number, nights.where("is_latest")),
+            lambda: self.pending.stage(number, unsettled, removed=is_complete),
         ])
+        self.alerts.commit(number, reached)
+        self.alerts.compact()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
