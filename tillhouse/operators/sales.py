@@ -107,14 +107,15 @@ def payment_method_mix(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue by payment method per month and customer type. Odd spellings count as ``other``."""
     method = F.col("payment_method")
     is_other = method.isNull() | ~method.isin(*PAYMENT_METHODS)
+    per_customer = sales.groupBy(month_label("sale_date").alias("month"), "customer_id").agg(
+        *(total("sales_amount", method == way).alias(way.lower()) for way in PAYMENT_METHODS),
+        total("sales_amount", is_other).alias("other"),
+        total("sales_amount").alias("revenue"),
+    )
     mix = (
-        with_customer_type(sales, customers)
-        .groupBy(month_label("sale_date").alias("month"), "customer_type")
-        .agg(
-            *(total("sales_amount", method == way).alias(way.lower()) for way in PAYMENT_METHODS),
-            total("sales_amount", is_other).alias("other"),
-            total("sales_amount").alias("revenue"),
-        )
+        with_customer_type(per_customer, customers)
+        .groupBy("month", "customer_type")
+        .agg(*(total(name).cast(MONEY_TOTAL).alias(name) for name in per_customer.columns[2:]))
     )
     return mix.withColumn("credit_share", ratio("credit", "revenue"))
 

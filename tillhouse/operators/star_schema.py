@@ -73,6 +73,13 @@ def day_span(rows: DataFrame, day: str) -> tuple[Column, Column]:
     return first, last
 
 
+def product_days(sales: DataFrame) -> DataFrame:
+    """Sales summed per product and day, so that a best-seller is no hot key in later joins."""
+    return sales.groupBy("product_id", "sale_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    )
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add each row's product category, null if the product or its category is unknown."""
     return lookup(rows, products.select("product_id", "category"), "product_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import MONEY_TOTAL, or_zero, ratio, total
 from tillhouse.functions.calendar import each_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star_schema import day_span, with_category
+from tillhouse.operators.star_schema import day_span, product_days, with_category
 from tillhouse.runtime.scratch import materialize
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
@@ -21,8 +21,8 @@ YEAR_OF_WEEKS = 364
 
 
 def _category_days(sales: DataFrame, products: DataFrame) -> DataFrame:
-    by_day = with_category(sales, products).groupBy("category", "sale_date")
-    return by_day.agg(total("sales_amount").alias("revenue"))
+    by_day = with_category(product_days(sales), products).groupBy("category", "sale_date")
+    return by_day.agg(total("sales_amount").cast(MONEY_TOTAL).alias("revenue"))
 
 
 def revenue_trend(sales: DataFrame, products: DataFrame) -> DataFrame:

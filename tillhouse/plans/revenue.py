@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import PURCHASES
-from tillhouse.operators import baskets, festivals, inventory, sales, trends
+from tillhouse.operators import baskets, festivals, inventory, sales, star_schema, trends
 from tillhouse.plans.books import Books
 from tillhouse.runtime.scratch import materialize
 
@@ -77,7 +77,7 @@ def approx_sale_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def festival_leaderboard(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
     """The festival and product pairs with the strongest rise in demand."""
     books = Books.landed(spark, source_dir)
-    sold = materialize(books.sales.select("product_id", "sale_date", "quantity", "sales_amount"))
+    sold = materialize(star_schema.product_days(books.sales))
     demand = festivals.festival_demand(sold, books.festivals, books.dim_product)
     return festivals.festival_leaderboard(demand, sold, count)
 

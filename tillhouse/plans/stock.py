@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import PURCHASES
 from tillhouse.operators import costing, inventory, products
+from tillhouse.operators.star_schema import product_days
 from tillhouse.plans.books import Books
 from tillhouse.plans.tables import inventory_snapshot
 from tillhouse.runtime.scratch import materialize
@@ -35,7 +36,7 @@ def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 def reorder_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much to order, from whom and at what cost, for products that need restocking."""
     books = Books.landed(spark, source_dir)
-    sold = materialize(books.sales.select("product_id", "sale_date", "quantity"))
+    sold = materialize(product_days(books.sales).drop("sales_amount"))
     snapshot = inventory.inventory_snapshot(books.dim_product, books.cleaned(PURCHASES), sold)
     return inventory.reorder_suggestions(snapshot, books.purchases, sold)
 
