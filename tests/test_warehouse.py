@@ -14,6 +14,7 @@ from tillhouse.operators.audits import CONSTRAINTS, check_constraints
 from tillhouse.plans import refresh
 from tillhouse.plans.analyst_reports import REPORTS, publish_reports
 from tillhouse.plans.dashboard import publish_dashboard
+from tillhouse.plans.database_reports import STATEMENTS, database_sql_reports
 from tillhouse.plans.definitions import definition
 from tillhouse.sources import database
 from tillhouse.sources.csv_files import SourceError
@@ -30,11 +31,11 @@ class Failing(Warehouse):
         super().__init__(spark, root)
         self.failing_table, self.failures_left = table, times
 
-    def write(self, name, rows):
+    def write(self, name, *arguments, **named):
         if name == self.failing_table and self.failures_left:
             self.failures_left -= 1
             raise OSError("disk unplugged")
-        return super().write(name, rows)
+        return super().write(name, *arguments, **named)
 
 
 @pytest.fixture(scope="module")
@@ -62,17 +63,22 @@ def test_the_four_report_files_are_replaced(warehouse, messy_shop):
     assert_same_rows([row.values() for row in quality], [map(str, row) for row in expected])
 
 
-def test_spent_retries_fail_the_run_and_leave_the_warehouse_unreadable(
-    spark, corner_shop, tmp_path, monkeypatch
+def test_spent_retries_fail_the_run_and_leave_the_last_warehouse_readable(
+    spark, warehouse, corner_shop, messy_shop, monkeypatch
 ):
     waits = []
     monkeypatch.setattr(refresh, "sleep", waits.append)
-    failing = Failing(spark, str(tmp_path), "fact_sales", times=3)
+    failing = Failing(spark, warehouse.root, "fact_sales", times=3)
     with pytest.raises(OSError, match="unplugged"):
         refresh.refresh_nightly(corner_shop, failing, date.max)
     assert waits == [300, 300]
-    with pytest.raises(WarehouseError, match="No refresh has finished"):
-        failing.table("dim_product")
+    assert_matches_sql(warehouse.table("dim_product"), definition("dim_product"), messy_shop)
+
+
+def test_a_month_of_a_fact_is_read_from_its_own_folder(warehouse):
+    january = warehouse.table("fact_sales", months=[202601])
+    assert {Path(path).parent.name for path in january.inputFiles()} == {"month_id=202601"}
+    assert january.count() == warehouse.table("fact_sales").where("date_id div 100 = 202601").count()
 
 
 def test_csv_refresh_keeps_file_order_and_extra_columns(spark, tmp_path):
@@ -104,15 +110,19 @@ def test_dashboard_panels_have_all_their_columns(warehouse, messy_shop):
         assert_matches_sql(in_order, definition(name), messy_shop, ordered=True)
 
 
-def test_readers_are_told_of_absent_tables_and_of_a_refresh_in_between(spark, tmp_path):
+def test_readers_are_told_of_absent_tables_and_keep_theirs_through_a_refresh(spark, tmp_path):
     partial = Warehouse(spark, str(tmp_path))
     with partial.refreshing():
         partial.write("fact_sales", spark.range(1))
     with pytest.raises(WarehouseError, match="lacks fact_credit, inventory_snapshot"):
         publish_dashboard(partial, date(2026, 9, 30))
-    with pytest.raises(WarehouseError, match="refreshed while"), partial.reading("fact_sales"):
-        with partial.refreshing():
-            partial.write("fact_sales", spark.range(2))
+    held = partial.table("fact_sales")
+    with partial.refreshing():
+        partial.write("fact_sales", spark.range(2))
+        assert partial.table("fact_sales").count() == 1
+    assert (held.count(), partial.table("fact_sales").count()) == (1, 2)
+    (superseded,) = partial.superseded_folders()
+    assert Path(superseded).name in held.inputFiles()[0]
 
 
 def test_analyst_reports_are_delivered_in_order(warehouse, messy_shop, as_if_large):
@@ -166,6 +176,37 @@ def test_database_holds_every_value_after_two_loads_and_keeps_other_tables(spark
     assert target.read("dataXqualityXlog").count() == 2
 
 
+def test_text_can_be_grouped_in_the_database_and_none_is_cut(spark):
+    rows = [("a", "x" * 40_000), ("a", None), (None, "short")]
+    target = Database(spark, "jdbc:derby:memory:texts;create=true")
+    target.replace("notes", spark.createDataFrame(rows, "status string, note string"))
+    counted = target.sql("SELECT status, count(*) AS n FROM notes GROUP BY status ORDER BY status;")
+    assert counted.columns == ["status", "n"] and counted.collect() == [("a", 2), (None, 1)]
+    assert set(target.read("notes").collect()) == set(rows)
+    assert target.null_counts("notes") == [("status", 3, 1), ("note", 3, 1)]
+
+
+def test_database_reports_keep_similar_ids_apart_and_round_halves_outwards(spark, tmp_path):
+    source_dir = shops.land(
+        tmp_path / "shop",
+        products="A,Alpha,Food,0.05,1,0",
+        sales="""
+            S1,2024-12-30,A,K1,0.1,0,1,CASH
+            S2,2025-01-05,A,K1,20.1,0,1,CASH
+            S3,2024-03-04,A ,K1,1,0,2,CASH
+            S4,2024-03-03,a,K1,1,0,3,CASH
+        """,
+    )
+    url = "jdbc:derby:memory:similar_ids;create=true"
+    summary = database_sql_reports(spark, source_dir, url, str(tmp_path / "warehouse"))
+    top = summary.where("report = 'top_products'").drop("report")
+    assert sorted(top.collect()) == [(1, "a", 3), (2, "A", 2), (3, "A ", 2)]
+    weeks = Database(spark, url).sql(STATEMENTS["weekly_revenue_profit"]).collect()
+    assert [(week, str(profit)) for week, _, profit in weeks] == [
+        ("2024-09", "None"), ("2024-10", "None"), ("2024-53", "1.00"), ("2025-00", "-0.01")
+    ]
+
+
 def test_rows_inserted_twice_by_a_repeated_task_cause_a_reload(spark, monkeypatch):
     write, calls = DataFrameWriter.jdbc, []
 

@@ -63,12 +63,3 @@ def report_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return _tally(reports, "report", measures)
-
-
-def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and nulls in each column of each table."""
-
-    def measures(column: str, _: DataType) -> str:
-        return f"count(*) AS row_count, count(*) - count({column}) AS null_count"
-
-    return _tally(tables, "table_name", measures).drop("position")

@@ -15,6 +15,7 @@ from tillhouse.plans import (
     cash,
     controls,
     dashboard,
+    database_reports,
     incremental,
     learning,
     refresh,
@@ -25,7 +26,7 @@ from tillhouse.plans import (
 
 _MODULES = (
     tables, controls, revenue, stock, cash, accounts, learning,
-    branch_uploads, refresh, dashboard, analyst_reports, incremental, backfill,
+    branch_uploads, refresh, dashboard, analyst_reports, database_reports, incremental, backfill,
 )
 
 # Every function of those modules that starts with the parameters (spark, source_dir).

@@ -57,10 +57,9 @@ def _store_panel(panel: DataFrame, folder: str, name: str) -> DataFrame:
 def publish_dashboard(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
     """Write the panels to the warehouse's ``dashboard`` folder, all from the same refresh."""
     folder = join_path(warehouse.root, "dashboard")
-    with warehouse.reading(*DASHBOARD_TABLES) as tables:
-        computed = panels(tables, as_of)
-        writes = [partial(_store_panel, rows, folder, name) for name, rows in computed.items()]
-        return dict(zip(computed, run_together(warehouse.spark, writes)))
+    computed = panels(warehouse.tables(*DASHBOARD_TABLES), as_of)
+    writes = [partial(_store_panel, rows, folder, name) for name, rows in computed.items()]
+    return dict(zip(computed, run_together(warehouse.spark, writes)))
 
 
 def _points(name: str, panel: DataFrame) -> DataFrame:

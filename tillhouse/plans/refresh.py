@@ -26,7 +26,7 @@ from tillhouse.datasets import (
 from tillhouse.functions.amounts import VALUE_TOTAL, total
 from tillhouse.operators import festivals, inventory, quality, reconciliation, star_schema
 from tillhouse.operators.joins import stack
-from tillhouse.operators.tallies import null_counts, report_totals
+from tillhouse.operators.tallies import report_totals
 from tillhouse.plans.books import Books
 from tillhouse.runtime.filesystem import join_path
 from tillhouse.runtime.scratch import materialize, scratch_folder
@@ -131,12 +131,14 @@ def control_totals(tables: Tables) -> DataFrame:
     return stack(measure(name, table) for name, table in tables.items())
 
 
-def refresh_from_csv(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
+def refresh_from_csv(
+    spark: SparkSession, csv_dir: str, target: str, single_line_records: bool = False
+) -> DataFrame:
     """Rebuild the warehouse at ``target`` from the eight CSV sources; return its control totals.
 
     Nothing is written if a source or one of its columns is absent.
     """
-    sources = read_sources(spark, csv_dir)
+    sources = read_sources(spark, csv_dir, single_line_records=single_line_records)
     warehouse = Warehouse(spark, target)
     refresh(Books(sources.get), warehouse)
     return control_totals(warehouse.tables())
@@ -196,15 +198,17 @@ def export_report_files(
 
 def load_database(warehouse: Warehouse, database: Database) -> DataFrame:
     """Copy the stored warehouse into a database; return counts of what the database then holds."""
-    with warehouse.reading(*WAREHOUSE_TABLES) as tables:
-        database.replace_all(tables)
+    database.replace_all(warehouse.tables(*WAREHOUSE_TABLES))
     database.drop(STALE_DATABASE_TABLE)
+    counts = [(name, *row) for name in WAREHOUSE_TABLES for row in database.null_counts(name)]
+    return warehouse.spark.createDataFrame(
+        counts, "table_name string, column_name string, row_count bigint, null_count bigint"
+    )
 
-    def read_back(name: str) -> DataFrame:
-        integer_keys = {"date_id", "festival_seq"}.intersection(tables[name].columns)
-        return database.read(name, split_on=min(integer_keys, default=None))
 
-    return null_counts({name: read_back(name) for name in tables})
+def database_beside(warehouse: Warehouse, url: str | None) -> Database:
+    """The database at ``url``, or else an embedded one in the warehouse's folder."""
+    return Database(warehouse.spark, url or embedded_url(join_path(warehouse.root, "database")))
 
 
 def load_warehouse_database(
@@ -212,6 +216,6 @@ def load_warehouse_database(
 ) -> DataFrame:
     """Build the warehouse and load it into the database at ``url``, or else an embedded one."""
     warehouse = warehouse_at(spark, target)
-    database = Database(spark, url or embedded_url(join_path(warehouse.root, "database")))
+    database = database_beside(warehouse, url)
     build_warehouse(Books.landed(spark, source_dir), warehouse)
     return load_database(warehouse, database)

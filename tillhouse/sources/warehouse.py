@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.names import quoted
 from tillhouse.runtime.filesystem import Files, join_path
-from tillhouse.runtime.scratch import store
+
+MONTH_ID = "month_id"
+_WHOLE = "whole"
 
 # Lets reports written for SQLite run unchanged. It knows %Y, %m, %d, %j, %w and %W.
 _STRFTIME = """
@@ -29,11 +33,18 @@ class WarehouseError(RuntimeError):
     """The warehouse cannot give a complete and consistent answer."""
 
 
+def month_id() -> Column:
+    """The month of a fact row, as the number yyyyMM."""
+    return F.expr("int(date_id div 100)").alias(MONTH_ID)
+
+
 class Warehouse:
     """The tables and report files below ``root``.
 
-    A manifest lists the tables of the last refresh. It is withdrawn before the first table is
-    replaced and issued again after the last, so readers never take a half-done refresh for whole.
+    Every refresh writes to a folder of its own and ends by adding a manifest, which lists the
+    folders of each table. Readers follow the latest manifest, so they see the last complete
+    warehouse during a refresh and after a failed one, and a table that they hold never changes.
+    Facts have a folder for each month. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,60 +52,107 @@ class Warehouse:
         self.root = root
         self.table_dir = join_path(root, "tables")
         self.report_dir = join_path(root, "reports")
-        self._manifest_path = join_path(root, "manifest.json")
+        self._manifest_dir = join_path(root, "manifests")
         self._files = Files(spark)
+        self._refresh_id = ""
         self._written: dict[str, dict] = {}
 
     @contextmanager
-    def refreshing(self) -> Iterator[None]:
-        """Enclose the writes of one refresh. They are published only if all of them succeed."""
-        self._written = {}
-        self._files.write_json(self._manifest_path, {})
-        yield
-        manifest = {"refresh_id": uuid.uuid4().hex, "tables": self._written}
-        self._files.write_json(self._manifest_path, manifest)
+    def refreshing(self, note: dict | None = None, keep_tables: bool = False) -> Iterator[None]:
+        """Enclose the writes of one refresh. They are published only if all of them succeed.
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table as part of a refresh, and return it as stored.
+        With ``keep_tables``, the tables and months that it does not write stay as they are.
+        """
+        version = f"{self._version() + 1:08d}"
+        self._refresh_id = f"{version}-{uuid.uuid4().hex}"
+        self._written = self._manifest()["tables"] if keep_tables else {}
+        yield
+        draft = join_path(self._manifest_dir, f"_{self._refresh_id}")
+        self._files.write_json(draft, {"tables": self._written, "note": note or {}})
+        self._files.rename(draft, join_path(self._manifest_dir, version))
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        months: Collection[int] | None = None,
+        hidden: Collection[str] = (),
+    ) -> DataFrame:
+        """Replace a table, or some ``months`` of a fact, and return all of it as now stored.
 
         Facts are put in date order within each file, so that a filter on dates skips most pages.
+        Readers do not see ``hidden`` columns, nor a table that has no others.
         """
-        if "date_id" in rows.columns:
-            rows = rows.sortWithinPartitions("date_id")
-        stored = store(rows, self.table_dir, name)
-        self._written[name] = stored.schema.jsonValue()
-        return stored
+        folder = join_path(self._refresh_id, name)
+        path = join_path(self.table_dir, folder)
+        if "date_id" in rows.columns and not name.startswith("dim_"):
+            in_order = rows.select("*", month_id()).sortWithinPartitions(MONTH_ID, "date_id")
+            in_order.write.parquet(path, partitionBy=MONTH_ID)
+            parts = (entry.name for entry in self._files.entries(path))
+            folders = {part.partition("=")[2]: join_path(folder, part) for part in parts}
+        else:
+            rows.write.parquet(path)
+            folders = {_WHOLE: folder}
+        if months is not None:
+            earlier = self._written[name]["folders"]
+            folders |= {month: part for month, part in earlier.items() if int(month) not in months}
+        self._written[name] = {
+            "schema": rows.schema.jsonValue(),
+            "columns": [column for column in rows.columns if column not in hidden],
+            "folders": folders,
+        }
+        return self.written(name)
+
+    def written(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """A table with its hidden columns, as the refresh under way has it so far."""
+        return self._open(self._written[name], months)
+
+    def _open(self, table: dict, months: Collection[int] | None) -> DataFrame:
+        paths = [
+            join_path(self.table_dir, folder)
+            for part, folder in table["folders"].items()
+            if months is None or part == _WHOLE or int(part) in months
+        ]
+        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+
+    def _version(self) -> int:
+        return max((int(entry.name) for entry in self._files.entries(self._manifest_dir)), default=0)
 
     def _manifest(self) -> dict:
-        manifest = self._files.read_json(self._manifest_path)
+        manifest = self._files.read_json(join_path(self._manifest_dir, f"{self._version():08d}"))
         if not manifest:
             raise WarehouseError(f"No refresh has finished at {self.root}; run one first")
         return manifest
 
-    def tables(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables, or all of them."""
-        schemas = self._manifest()["tables"]
-        present = {entry.name for entry in self._files.entries(self.table_dir)} & schemas.keys()
-        names = names or sorted(schemas)
-        if absent := [name for name in names if name not in present]:
+    def note(self) -> dict:
+        """What the last complete refresh recorded; empty if there has been none."""
+        return self._manifest()["note"] if self._version() else {}
+
+    def tables(self, *names: str, months: Collection[int] | None = None) -> dict[str, DataFrame]:
+        """The named tables, or all, from one refresh. ``months`` (yyyyMM) limits the facts."""
+        listed = {name: table for name, table in self._manifest()["tables"].items() if table["columns"]}
+        if absent := [name for name in names if name not in listed]:
             raise WarehouseError(f"{self.root} lacks {', '.join(absent)}; run a refresh first")
         return {
-            name: self.spark.read.schema(StructType.fromJson(schemas[name])).parquet(
-                join_path(self.table_dir, name)
-            )
-            for name in names
+            name: self._open(listed[name], months).select(*map(quoted, listed[name]["columns"]))
+            for name in names or sorted(listed)
         }
 
-    def table(self, name: str) -> DataFrame:
-        return self.tables(name)[name]
+    def table(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        return self.tables(name, months=months)[name]
 
-    @contextmanager
-    def reading(self, *names: str) -> Iterator[dict[str, DataFrame]]:
-        """Offer tables to several actions, and fail afterwards if a refresh came between them."""
-        refresh_id = self._manifest()["refresh_id"]
-        yield self.tables(*names)
-        if self._manifest()["refresh_id"] != refresh_id:
-            raise WarehouseError(f"{self.root} was refreshed while it was being read")
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier and failed refreshes that no current table uses.
+
+        Nothing removes them. They can go once the readers that started before have finished.
+        """
+        latest, tables = self._version(), self._manifest()["tables"].values()
+        in_use = {folder.partition("/")[0] for t in tables for folder in t["folders"].values()}
+        return [
+            entry.path
+            for entry in self._files.entries(self.table_dir)
+            if entry.name not in in_use and int(entry.name.partition("-")[0]) <= latest
+        ]
 
     def register(self, *names: str) -> None:
         """Offer the named tables, or all, to the session's SQL as read-only views."""
@@ -105,5 +163,6 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """The result of a Spark SQL query over the tables as they are now."""
-        self.register(*(name for name in self._manifest()["tables"] if name in statement.lower()))
+        tables, text = self._manifest()["tables"], statement.lower()
+        self.register(*(name for name, table in tables.items() if table["columns"] and name in text))
         return self.spark.sql(statement)
