@@ -4,7 +4,7 @@ import pytest
 
 from tests import shops
 from tillhouse.cli import main
-from tillhouse.datasets import SALES
+from tillhouse.datasets import FESTIVALS, SALES
 from tillhouse.plans.controls import rejected_rows
 from tillhouse.plans.incremental import SalesLoad
 
@@ -26,6 +26,7 @@ def test_refresh_and_serve_a_warehouse(spark, run, tmp_path):
     assert "profit_identity" in run("check", warehouse)
     assert "2026-01" in run("backfill", warehouse, tmp_path / "months", "2026-01")
     assert "fact_credit" in run("database", warehouse, "jdbc:derby:memory:cli;create=true")
+    assert "|7 " in run("ask", "jdbc:derby:memory:cli", "SELECT count(*) AS sales FROM fact_sales")
     run("reports", warehouse)
     assert len(shops.read_report(warehouse / "analyst_reports" / "top_products.csv")) == 4
 
@@ -49,6 +50,16 @@ def test_land_two_nights_and_work_from_the_landing_tables(spark, run, tmp_path):
     assert SalesLoad(spark, str(tmp_path / "loaded")).read().count() == 8
 
 
+def test_an_unchanged_calendar_lands_once_and_a_night_may_omit_sources(spark, run, tmp_path):
+    fair, market = ["G1", "Fair", "2026-01-15", None], ["G2", "Market", "2026-02-01", None]
+    for night, entries in ((1, [fair]), (2, [fair]), (3, [fair, market]), (3, [fair, market])):
+        shops.write_csv(tmp_path / "csv" / "festivals.csv", list(FESTIVALS.columns), entries)
+        run("land", tmp_path / "csv", tmp_path / "landing", "--night", f"2026-01-0{night}")
+    shown = run("query", "clean_festivals", tmp_path / "landing")
+    assert shown.count("Fair") == shown.count("Market") == 1
+    assert "festival_demand" in run("update", tmp_path / "landing", tmp_path / "w")
+
+
 def test_an_absent_warehouse_is_explained(run, tmp_path):
     with pytest.raises(SystemExit, match="No refresh has finished"):
         run("dashboard", tmp_path)

@@ -6,21 +6,25 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.datasets import LEDGERS
 from tillhouse.operators.audits import CONSTRAINTS, check_constraints
 from tillhouse.plans import analyst_reports, dashboard, incremental, refresh
 from tillhouse.plans.backfill import MonthlySales
 from tillhouse.plans.books import Books
 from tillhouse.plans.catalogue import QUERIES
+from tillhouse.plans.incremental_refresh import refresh_incrementally
 from tillhouse.runtime.session import build_session
-from tillhouse.sources.csv_files import SourceError, read_sources
+from tillhouse.sources.csv_files import SourceError, delivered_datasets, read_sources
 from tillhouse.sources.database import Database, DatabaseError
-from tillhouse.sources.landing import land
+from tillhouse.sources.landing import land, read_landed_in_full
 from tillhouse.sources.warehouse import Warehouse, WarehouseError
+from tillhouse.streaming.ledger_stream import close_night
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
 from tillhouse.streaming.sales import DailyRevenue, SalesIngest
@@ -46,12 +50,27 @@ PARAMETER_TYPES = {int: int, date: date.fromisoformat}
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the warehouse and its report files from the eight CSV sources."""
-    return refresh.refresh_from_csv(spark, args.csv_dir, args.warehouse)
+    return refresh.refresh_from_csv(spark, args.csv_dir, args.warehouse, args.single_line_records)
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
-    """Add one night's CSV sources to the landing tables."""
-    land(spark, read_sources(spark, args.csv_dir), args.source_dir, args.night)
+    """Add one night's CSV sources, however few, to the landing tables."""
+    datasets = delivered_datasets(spark, args.csv_dir)
+    sources = read_sources(spark, args.csv_dir, datasets, args.night, args.single_line_records)
+    land(spark, sources, args.source_dir, args.night)
+
+
+def _update(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the warehouse up to date from the nights that it has not seen."""
+    warehouse = Warehouse(spark, args.warehouse)
+    books = Books(partial(read_landed_in_full, spark, args.source_dir))
+    refresh_incrementally(books, warehouse, args.night)
+    return refresh.control_totals(warehouse.tables())
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the warehouse's folders that no current table uses."""
+    print(*Warehouse(spark, args.warehouse).superseded_folders(), sep="\n")
 
 
 def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -81,12 +100,19 @@ def _check(spark: SparkSession, args: Arguments) -> DataFrame:
     return check_constraints(Warehouse(spark, args.warehouse).tables(*CONSTRAINTS))
 
 
+def _connect(spark: SparkSession, args: Arguments) -> Database:
+    lines = args.options.read_text().splitlines() if args.options else []
+    return Database(spark, args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+
+
 def _database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the warehouse into a relational database."""
-    lines = args.options.read_text().splitlines() if args.options else []
-    options = dict(line.split("=", 1) for line in lines if "=" in line)
-    warehouse = Warehouse(spark, args.warehouse)
-    return refresh.load_database(warehouse, Database(spark, args.url, options))
+    return refresh.load_database(Warehouse(spark, args.warehouse), _connect(spark, args))
+
+
+def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Have the relational database answer a SQL query."""
+    return _connect(spark, args).sql(args.statement)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +140,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(args.interval).awaitTermination()
 
 
+def _close(spark: SparkSession, args: Arguments) -> None:
+    """Tell the streams that a ledger has nothing more to deliver up to a night."""
+    ledger = next(ledger for ledger in LEDGERS if ledger.name == args.ledger)
+    close_night(spark, args.inbox, ledger, args.night)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on the landing tables."""
     query = QUERIES[args.name]
@@ -142,8 +174,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     day = {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-MM-dd, or today"}
-    command(_refresh, "csv_dir", "warehouse")
-    command(_land, "csv_dir", "source_dir").add_argument("--night", **day)
+    landing = command(_land, "csv_dir", "source_dir")
+    landing.add_argument("--night", **day)
+    for reading_csv in (command(_refresh, "csv_dir", "warehouse"), landing):
+        reading_csv.add_argument(
+            "--single-line-records",
+            action="store_true",
+            help="no field holds a line break, so many tasks may share one file",
+        )
+    command(_update, "source_dir", "warehouse").add_argument("--night", **day)
+    command(_superseded, "warehouse")
     nightly = command(_nightly, "source_dir", "warehouse")
     nightly.add_argument("--night", **day)
     nightly.add_argument("--retries", type=int, default=2)
@@ -152,14 +192,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_reports, "warehouse")
     command(_dashboard, "warehouse").add_argument("--as-of", **day)
     command(_check, "warehouse")
-    command(_database, "warehouse", "url").add_argument(
-        "--options", type=Path, help="a file of name=value lines, such as user and password"
-    )
+    for connecting in (command(_database, "warehouse", "url"), command(_ask, "url", "statement")):
+        connecting.add_argument(
+            "--options", type=Path, help="a file of name=value lines, such as user and password"
+        )
     command(_load, "source_dir", "target", table=list(LOADS)).add_argument("--night", **day)
     command(_backfill, "warehouse", "target", "first_open_month")
     stream = command(_stream, "inbox", "target", job=[*STREAMS, *STREAMS_WITH_PRODUCTS])
     stream.add_argument("--warehouse", help="where the sales and stock streams find their products")
     stream.add_argument("--interval", help="keep running, for example every '5 minutes'")
+    closing = command(_close, "inbox", ledger=[ledger.name for ledger in LEDGERS])
+    closing.add_argument("--night", **day)
     command(_query, "source_dir", name=sorted(QUERIES)).add_argument(
         "parameters", nargs="*", metavar="name=value", help="such as count=25 or as_of=2026-12-31"
     )

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import LOAD_DATE, ROW_SEQ, Dataset
-from tillhouse.runtime.filesystem import join_path
-from tillhouse.runtime.scratch import store
+from tillhouse.datasets import ALL_DATASETS, FESTIVALS, LOAD_DATE, ROW_SEQ, Dataset
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime.filesystem import Files, join_path
+from tillhouse.runtime.scratch import materialize, store
 from tillhouse.runtime.session import run_together
 
 UPLOADS_SCHEMA = "upload_id bigint, load_date date, file_name string, file_text string"
@@ -43,13 +44,27 @@ def read_landed_in_full(spark: SparkSession, source_dir: str, dataset: Dataset)
 def land(
     spark: SparkSession, sources: Mapping[Dataset, DataFrame], source_dir: str, night: date
 ) -> None:
-    """Add a night's raw rows, numbered from 1, to the landing tables. A rerun replaces them."""
-
-    def land_one(dataset: Dataset, raw: DataFrame) -> None:
+    """Add a night's raw rows, numbered from 1, to the landing tables. A rerun replaces them.
+
+    A night may leave sources out. Nothing later removes repeated festivals, so calendar entries
+    that an earlier night has landed are not landed again.
+    """
+    files = Files(spark)
+
+    def land_one(dataset: Dataset) -> None:
+        path, raw = landing_path(source_dir, dataset), sources.get(dataset)
+        if raw is None and files.exists(path):
+            return
+        if raw is None:
+            raw = spark.createDataFrame([], landing_schema(dataset))
+        elif dataset is FESTIVALS and files.exists(path):
+            earlier = read_landed(spark, source_dir, dataset).where(F.col(LOAD_DATE) < night)
+            known = materialize(earlier.select(*dataset.columns))
+            raw = lookup(raw, known, known.columns, "left_anti", nulls_match=True)
         numbered = raw.withColumn(ROW_SEQ, F.col(ROW_SEQ) + night.toordinal() * ROWS_PER_NIGHT)
-        store(numbered.drop(LOAD_DATE), landing_path(source_dir, dataset), f"{LOAD_DATE}={night}")
+        store(numbered.drop(LOAD_DATE), path, f"{LOAD_DATE}={night}")
 
-    run_together(spark, [partial(land_one, *source) for source in sources.items()])
+    run_together(spark, [partial(land_one, dataset) for dataset in ALL_DATASETS])
 
 
 def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
