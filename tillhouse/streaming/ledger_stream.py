@@ -12,8 +12,7 @@ batch's number. A batch that is run again after a stop thus counts once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import validate_with_evidence
 from tillhouse.runtime.filesystem import Files, join_path
 from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.runtime.session import runs_in_one_process
+from tillhouse.runtime.session import defaulting, runs_in_one_process
 from tillhouse.sources.landing import landing_schema
 
 # The ids seen so far grow without bound, so they are kept on disk and not in the executors' heaps.
@@ -39,21 +38,12 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, for the moment in which a stream starts."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = dict(STATE_SETTINGS)
     if runs_in_one_process(spark):
         # Every partition gets a state store of its own, and Spark's 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return settings
 
 
 def close_night(spark: SparkSession, inbox: str, ledger: Dataset, night: date) -> None:
@@ -177,7 +167,7 @@ class LedgerStream(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        with _stream_settings(self.spark):
+        with defaulting(self.spark, _stream_settings(self.spark)):
             return writer.start()
 
     def drain(self) -> None:
