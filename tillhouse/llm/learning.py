@@ -25,9 +25,9 @@ class Adam:
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         self._rate, self._steps = rate, 0
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
+    def step(self, gradients: Sequence[np.ndarray], pace: float = 1.0) -> None:
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = pace * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (values, mean, square), gradient in zip(self._state, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)

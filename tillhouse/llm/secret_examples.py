@@ -79,11 +79,13 @@ def _look_alike(draw: random.Random) -> str:
     number = _string(draw, digits, 1, 4)
     if draw.random() < 0.5:
         parts = (draw.choice("//._-") + _name_part(draw) for _ in range(draw.randint(1, 6)))
-        return words[0] + "".join(parts)
+        return draw.choice((words[0], _name_part(draw))) + "".join(parts)
     return draw.choice((
         words[0] + "".join(map(str.title, words[1:])) + draw.choice(("", number)),
         "".join(words).title() + draw.choice(("", ".")) + number,
-        "_".join([*words, number]).upper(),
+        "_".join(_name_part(draw) for _ in words).upper(),
+        draw.choice((str.lower, str.capitalize))(f"{words[0]}{number[0]}{words[1]}"),
+        f"{draw.random() * 10 ** draw.randint(-40, 40):.17{draw.choice('eE')}}",
         f"//www.{words[0]}.org/{number}/{'-'.join(words[1:])}.html",
         f"{words[0]}{number[0]}.{words[1]}.{draw.choice(('com', 'org', 'net'))}",
         f"{words[0][:3].upper()}-{draw.randint(1990, 2030)}-{_string(draw, digits, 6, 10)}",

@@ -99,9 +99,9 @@ class CharacterNetwork:
 
     def fit(self, candidates: Sequence[Candidate], labels: np.ndarray, steps: int) -> None:
         frames, owners = to_frames(candidates)
-        optimiser = Adam(self.parameters, rate=0.008)
-        for rows in minibatches(len(frames), 32, steps):
-            optimiser.step(self.gradients(frames[rows], labels[owners[rows]]))
+        optimiser = Adam(self.parameters, rate=0.012)
+        for step, rows in enumerate(minibatches(len(frames), 32, steps)):
+            optimiser.step(self.gradients(frames[rows], labels[owners[rows]]), 1 - step / steps)
 
     def logits(self, candidates: Sequence[Candidate]) -> np.ndarray:
         frames, owners = to_frames(candidates)
