@@ -44,6 +44,19 @@ def test_ids_equal_the_librarys_with_and_without_a_full_memory(texts):
     assert list(map(vocabulary.encode, texts)) == list(map(expected, texts))
 
 
+def test_long_pieces_are_not_remembered():
+    asked = []
+
+    def encode(pieces):
+        asked.append(pieces)
+        return pa.array([[0]] * len(pieces), ID_LISTS)
+
+    memory, unspaced = PieceMemory(encode), "漢字" * 100
+    for _ in range(2):
+        memory(pa.array(["word", unspaced]))
+    assert asked == [["word", unspaced], [unspaced]]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ties_between_equal_merges_go_left_in_any_vocabulary(seed):
     draw, ranks = random.Random(seed), {bytes([byte]): byte for byte in range(256)}

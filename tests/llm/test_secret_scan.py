@@ -40,13 +40,14 @@ def by_plain_rules(text):
 
 
 def test_rule_findings_stand_and_the_network_adds_only_what_looks_secret(spark, detector):
-    long_text = f"{prose(1, 50_000)} {UNRULED_TOKEN} the end"
+    long_text = f"{prose(1, 50_000)} {UNRULED_TOKEN}. The end{'.' * 500_000}"
     rows = [*enumerate(BY_RULE), (10, long_text), (11, HARMLESS), *ODD_ROWS]
     scanned = scan_secrets(as_docs(spark, rows), detector).collect()
     assert in_order(
         (row.doc_id, [span[:3] for span in row.findings if span.kind != "learned"]) for row in scanned
     ) == in_order((doc_id, by_plain_rules(text or "")) for doc_id, text in rows)
-    added = [span for row in scanned if row.doc_id not in (0, 1, 2) for span in row.findings]
+    others = (span for row in scanned if row.doc_id not in (0, 1, 2) for span in row.findings)
+    added = [span for span in others if span.kind == "learned"]
     assert [long_text[span.start : span.end] for span in added] == [UNRULED_TOKEN]
 
 

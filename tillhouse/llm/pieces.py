@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.batches import flat_bytes, lists_at, python_strings, strings_at
 
@@ -19,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_LISTS = pa.list_(pa.int32())
 # Every run of text rebuilds the memory's hash table, so runs are longer than elsewhere.
 PIECE_RUN_BYTES = 3 << 20
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES, LONGEST_REMEMBERED_BYTES = 400_000, 48
 
 _BYTES = np.arange(256)
 _IS_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
@@ -51,7 +52,8 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceMemory:
     """Encodes texts, asking ``encode_pieces`` only about pieces that it has not seen.
 
-    When it is full it keeps the pieces that it met first, which are mostly the frequent ones.
+    It keeps only short pieces, and once it is full those that it met first, which are mostly the
+    frequent ones.
     """
 
     def __init__(
@@ -64,9 +66,12 @@ class PieceMemory:
         data, offsets = flat_bytes(texts)
         cuts, known = safe_cuts(data, offsets), len(self._pieces)
         coded = pa.concat_arrays([self._pieces, strings_at(data, cuts)]).dictionary_encode()
-        fresh = self._encode_pieces(python_strings(coded.dictionary[known:]))
-        ids = pa.concat_arrays([self._ids, fresh])
-        self._pieces, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
+        fresh = coded.dictionary[known:]
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(python_strings(fresh))])
+        short = np.flatnonzero(pc.binary_length(fresh).to_numpy() <= LONGEST_REMEMBERED_BYTES)
+        if len(learned := short[: self._capacity - known]):
+            self._pieces = pa.concat_arrays([self._pieces, fresh.take(learned)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(known + learned)])
         by_piece = ids.take(coded.indices[known:])
         text_offsets = by_piece.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return lists_at(by_piece.values.to_numpy(), text_offsets)

@@ -55,7 +55,7 @@ _NAMED_VALUES = (
     r"://[^\s:/@]+:([^\s/@]{4,})@",
 )
 # A long run is a candidate too, unless it is a plain word or a plain number.
-_LONG_RUN = re.compile(rf"{_TOKEN_CHAR}{{15,}}[A-Za-z0-9+/_-]={{0,2}}")
+_LONG_RUN = re.compile(rf"{_TOKEN_CHAR}{{16,}}={{0,2}}")
 _MIXTURE = "[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 _HAS_MIXTURE = re.compile(_MIXTURE).search
 _WORTH_SCANNING = "|".join((
@@ -91,7 +91,8 @@ def _rule_places(text: str) -> list[_Place]:
 
 
 def _loose_places(text: str) -> set[_Place]:
-    spans = [run.span() for run in _LONG_RUN.finditer(text) if _HAS_MIXTURE(run[0])]
+    runs = (run for run in _LONG_RUN.finditer(text) if _HAS_MIXTURE(run[0]))
+    spans = [(run.start(), run.start() + len(run[0].rstrip("."))) for run in runs]
     for pattern in _NAMED_VALUES:
         spans += [match.span(1) for match in re.finditer(pattern, text, re.ASCII)]
     return {_Place(start, KINDS.index(LEARNED), end, start) for start, end in spans}

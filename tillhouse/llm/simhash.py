@@ -13,7 +13,7 @@ its links, so a large group of near copies never turns into all of its pairs.
 from __future__ import annotations
 
 import math
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _SEED = 42
 _MAX_SEGMENTS = 8
 # The counts of the segments are the digits of one number, the tile's cell, in this base.
 _BASE = 128
-_COMPARISONS_AT_ONCE = 1 << 16
+_VOTES_AT_ONCE, _COMPARISONS_AT_ONCE = 1 << 15, 1 << 16
 _EDGES = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
 
@@ -48,9 +48,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shingle, and no words give 0.
     """
     words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
