@@ -17,7 +17,7 @@ from tillhouse.llm import byte_bpe, decontamination, language_id, secret_scan, s
 from tillhouse.llm.documents import read_table
 from tillhouse.llm.pieces import read_vocabulary
 from tillhouse.llm.queries import RANK_FILE
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, releases_intermediates
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,11 @@ STAGES = [
 ]
 
 
+@releases_intermediates
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, encode = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return encode(spark, docs, sf_dir)
