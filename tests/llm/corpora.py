@@ -49,7 +49,7 @@ ODD_ROWS: list[Row] = [
 
 
 def as_docs(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFrame:
-    """Rows of ``doc_id``, ``text`` and ``more`` strings in three partitions, among clashing columns."""
+    """Rows of ``doc_id``, ``text`` and ``more`` strings, among columns of clashing names."""
     schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("text", *more), pa.string()))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     docs = spark.createDataFrame(table).repartition(3)

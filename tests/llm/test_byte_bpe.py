@@ -23,7 +23,9 @@ thoroughly = settings(max_examples=400, deadline=None, database=None, derandomiz
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -38,7 +40,9 @@ def encoders():
 @given(st.lists(TRICKY | st.text(st.characters(exclude_categories=("Cs", "Cn"))), max_size=4))
 def test_ids_equal_the_librarys_with_and_without_a_full_memory(texts):
     vocabulary, expected = encoders()
-    memory = PieceMemory(lambda pieces: pa.array(map(vocabulary.encode, pieces), ID_LISTS), capacity=3)
+    memory = PieceMemory(
+        lambda pieces: pa.array(map(vocabulary.encode, pieces), ID_LISTS), capacity=3
+    )
     for _ in range(2):
         assert memory(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
     assert list(map(vocabulary.encode, texts)) == list(map(expected, texts))
@@ -103,7 +107,9 @@ def test_documents_make_the_round_trip(spark):
         (doc_id, len(ids := expected(text)), np.array(ids, "<u4").tobytes(), text.encode())
         for doc_id, text in texts
     )
-    assert in_order(decode_documents(encoded, read_vocabulary(RANK_FILE)).collect()) == in_order(texts)
+    assert in_order(
+        decode_documents(encoded, read_vocabulary(RANK_FILE)).collect()
+    ) == in_order(texts)
 
 
 def test_unknown_ids_and_broken_vocabularies_are_refused():

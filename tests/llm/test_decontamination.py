@@ -52,7 +52,8 @@ CLEAN = [
 def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     docs = as_docs(spark, LEAKS + CLEAN + ODD_ROWS).coalesce(1).sortWithinPartitions("doc_id")
     found = find_contamination(docs, benchmark(spark))
-    assert in_order(found.select("doc_id", "item_id", "coverage", "first_word", "reparameterised").collect()) == [
+    matches = found.select("doc_id", "item_id", "coverage", "first_word", "reparameterised")
+    assert in_order(matches.collect()) == [
         (1, 1, 1.0, 30, False),
         (2, 1, 1.0, 30, False),
         (3, 1, 1.0, 30, True),

@@ -20,13 +20,17 @@ def terms_of(text):
 
 
 @pytest.mark.parametrize("broadcast_terms", [imatch.BROADCAST_TERMS, 0])
-def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(spark, monkeypatch, broadcast_terms):
+def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(
+    spark, monkeypatch, broadcast_terms
+):
     monkeypatch.setattr(imatch, "BROADCAST_TERMS", broadcast_terms)
     texts = [f"the {prose(n, 60)}" for n in range(80)]
     shuffled = ", ".join(sorted(texts[0].upper().split()[1:] * 2)) + " unheardof"
     rows = list(enumerate([*texts, shuffled, texts[1], "the", "the the"])) + ODD_ROWS
     frequencies = Counter(term for _, text in rows for term in terms_of(text))
-    band = {term for term, n in frequencies.items() if BAND[0] <= math.log(len(rows) / n) <= BAND[1]}
+    band = {
+        term for term, n in frequencies.items() if BAND[0] <= math.log(len(rows) / n) <= BAND[1]
+    }
 
     def identity(text):
         return terms_of(text) & band if len(terms_of(text) & band) >= 5 else text or ""
@@ -41,7 +45,8 @@ def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(spark, mo
     assert all((a == b) == (x[0] == y[0]) == (x == y) for (a, x), (b, y) in combinations(known, 2))
     assert identity(shuffled) == identity(texts[0])
     plan = prints._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|InArrow", plan) and ("Broadcast" in plan) == bool(broadcast_terms)
+    assert not re.search("Python|Pandas|InArrow", plan)
+    assert ("Broadcast" in plan) == bool(broadcast_terms)
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark):

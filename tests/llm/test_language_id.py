@@ -15,7 +15,9 @@ from tillhouse.llm.language_id import (
     train_language_model,
 )
 
-LABELLED = [(n, prose(n, 40, lang), lang) for n, lang in enumerate(["en"] * 300 + [*SYLLABLES] * 40)]
+LABELLED = [
+    (n, prose(n, 40, lang), lang) for n, lang in enumerate(["en"] * 300 + [*SYLLABLES] * 40)
+]
 
 
 @pytest.fixture(scope="module")

@@ -66,7 +66,9 @@ def test_an_expression_asks_for_its_lightest_choice(expression, terms, families)
     assert (obligation.terms, obligation.families) == (terms, families)
 
 
-@pytest.mark.parametrize("text", ["", "MIT ISC", "AND MIT", "(MIT", "MIT)", "()", "(a OR b) WITH c"])
+@pytest.mark.parametrize(
+    "text", ["", "MIT ISC", "AND MIT", "(MIT", "MIT)", "()", "(a OR b) WITH c"]
+)
 def test_a_broken_expression_is_refused(text):
     with pytest.raises(ExpressionError):
         evaluate(text)

@@ -18,7 +18,9 @@ QUESTION = prose("question", 30)
 
 
 def store_corpus(spark, folder, rows):
-    docs = as_docs(spark, rows, "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
+    docs = as_docs(spark, rows, "lang", "source").withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     items.write.parquet(str(folder / "benchmark.parquet"))
@@ -47,7 +49,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         sizes.append(docs.count() - len(clean))
     assert sizes == [5, 2, 1, 1, 1]
     texts = decode_documents(docs, read_vocabulary(queries.RANK_FILE)).collect()
-    assert in_order(texts) == in_order([*(row[:2] for row in clean), (80, f"{prose(80, 40)} password=<SECRET>")])
+    assert in_order(texts) == in_order(
+        [*(row[:2] for row in clean), (80, f"{prose(80, 40)} password=<SECRET>")]
+    )
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
@@ -57,9 +61,15 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
 @pytest.mark.parametrize(
     ("report", "found", "nothing"),
     [
-        (queries.license_notices, (13, 1, 1, 1, "cc-by", "cc-by,cc-by-sa"), (0, 0, None, None, "", "")),
-        (queries.secret_findings, (1, 0, 0, sha256("assign:11:24"), "assign:11:24"), (0, 0, 0, sha256(""), "")),
-        (queries.personal_data, (1, 1, 0, 0, sha256("email:34:40,ip:25:33")), (0, 0, 0, 0, sha256(""))),
+        (queries.license_notices, (
+            13, 1, 1, 1, "cc-by", "cc-by,cc-by-sa"
+        ), (0, 0, None, None, "", "")),
+        (queries.secret_findings, (
+            1, 0, 0, sha256("assign:11:24"), "assign:11:24"
+        ), (0, 0, 0, sha256(""), "")),
+        (queries.personal_data, (
+            1, 1, 0, 0, sha256("email:34:40,ip:25:33")
+        ), (0, 0, 0, 0, sha256(""))),
     ],
 )
 def test_reports_count_and_digest_their_findings(spark, tmp_path, report, found, nothing):

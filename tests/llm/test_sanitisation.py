@@ -13,13 +13,15 @@ from tests.llm.corpora import ODD_ROWS, as_docs, in_order, prose
 from tillhouse.llm.sanitisation import Policy, measure_disclosure, sanitise
 
 FRAGMENTS = [
-    *"@.+- (é0a", "a@b", "x.org", "1.2", "255.", "256.", "0001.", "4111 1111 1111 1111", "+1 (555) 010",
-    "0199", "4222222222222",
+    *"@.+- (é0a", "a@b", "x.org", "1.2", "255.", "256.", "0001.", "4111 1111 1111 1111",
+    "+1 (555) 010", "0199", "4222222222222",
 ]
 
 
 def luhn(digits):
-    return sum(int(c) for n, d in enumerate(digits[::-1]) for c in str(int(d) * (1 + n % 2))) % 10 == 0
+    return sum(
+        int(c) for n, d in enumerate(digits[::-1]) for c in str(int(d) * (1 + n % 2))
+    ) % 10 == 0
 
 
 def by_plain_rules(text):
@@ -45,7 +47,9 @@ def test_identifiers_equal_those_of_the_plain_rules(text):
 
 
 def test_disclosure_equals_the_formula_on_document_counts(spark):
-    texts = [f"{prose(n % 9, 4)} {prose(n, 3)}" + f" 10.0.0.{n % 4}" * (n % 3 > 0) for n in range(60)]
+    texts = [
+        f"{prose(n % 9, 4)} {prose(n, 3)}" + f" 10.0.0.{n % 4}" * (n % 3 > 0) for n in range(60)
+    ]
     terms, entities, pairs = Counter(), Counter(), Counter()
     for text in texts:
         words = set(re.findall("[a-z]+", text))

@@ -21,19 +21,28 @@ BY_RULE = [
     "token=token:abcdefgh and ſecret=abcdefgh",
 ]
 UNRULED_TOKEN = "ghp_Zq8LmT3vXk0RbW7yNc5HdJ2sPf9GaU4eKo6i"
-HARMLESS = "see src/main/java/utf8/FileReader.java, parseConfigurationFile and release-2.10.1-x86_64.tar.gz"
+HARMLESS = (
+    "see src/main/java/utf8/FileReader.java, parseConfigurationFile"
+    " and release-2.10.1-x86_64.tar.gz"
+)
 
 
 @pytest.fixture(scope="module")
 def detector(spark):
     findings = confirmed_findings(as_docs(spark, list(enumerate(BY_RULE)) + ODD_ROWS))
-    odd = [(None, "Xy7Kq2Lm9Zp4Rt6W", None, True), ("a", None, "b", True), ("a", "value", "b", None)]
-    return train_detector(findings.union(spark.createDataFrame(odd * 2, findings.schema.simpleString())))
+    odd = [
+        (None, "Xy7Kq2Lm9Zp4Rt6W", None, True), ("a", None, "b", True), ("a", "value", "b", None)
+    ]
+    return train_detector(
+        findings.union(spark.createDataFrame(odd * 2, findings.schema.simpleString()))
+    )
 
 
 def by_plain_rules(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -44,7 +53,9 @@ def test_rule_findings_stand_and_the_network_adds_only_what_looks_secret(spark,
     rows = [*enumerate(BY_RULE), (10, long_text), (11, HARMLESS), *ODD_ROWS]
     scanned = scan_secrets(as_docs(spark, rows), detector).collect()
     assert in_order(
-        (row.doc_id, [span[:3] for span in row.findings if span.kind != "learned"]) for row in scanned
+        (
+            row.doc_id, [span[:3] for span in row.findings if span.kind != "learned"]
+        ) for row in scanned
     ) == in_order((doc_id, by_plain_rules(text or "")) for doc_id, text in rows)
     others = (span for row in scanned if row.doc_id not in (0, 1, 2) for span in row.findings)
     added = [span for span in others if span.kind == "learned"]
@@ -64,8 +75,11 @@ def test_the_threshold_falls_as_far_as_the_recall_demands():
     labels = np.arange(20_000) % 2 == 0
     # For these two bells the true log-odds are twice the logit.
     logits = np.random.default_rng(0).normal(np.where(labels, 1, -1))
-    loose, strict = (calibrate(logits, labels, np.ones(len(labels)), recall) for recall in (0.5, 0.99))
-    assert loose.threshold == 0.5 > strict.threshold and strict.recall == pytest.approx(0.99, abs=1e-3)
+    loose, strict = (
+        calibrate(logits, labels, np.ones(len(labels)), recall) for recall in (0.5, 0.99)
+    )
+    assert loose.threshold == 0.5 > strict.threshold
+    assert strict.recall == pytest.approx(0.99, abs=1e-3)
     assert (strict.slope, strict.intercept) == pytest.approx((2, 0), abs=0.1)
 
 
@@ -85,7 +99,9 @@ def test_gradients_agree_with_finite_differences():
 
 
 def test_redaction_replaces_values_and_keeps_every_row_and_column(spark, detector):
-    rows = [(1, f'a token = "{"ab12" * 8}" b {UNRULED_TOKEN} c'), (2, HARMLESS), (None, None), (3, "")]
+    rows = [
+        (1, f'a token = "{"ab12" * 8}" b {UNRULED_TOKEN} c'), (2, HARMLESS), (None, None), (3, "")
+    ]
     docs = as_docs(spark, rows * 2).selectExpr("*", "-1L AS n_chars")
     redacted = redact_secrets(docs, detector)
     assert redacted.dtypes == docs.dtypes

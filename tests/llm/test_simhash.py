@@ -24,7 +24,9 @@ def components(prints, radius=4):
     """For each fingerprint, all that a chain of links leads to."""
     groups = []
     for value in set(prints):
-        near = [g for g in groups if any(((value ^ other) & MASK).bit_count() <= radius for other in g)]
+        near = [
+            g for g in groups if any(((value ^ other) & MASK).bit_count() <= radius for other in g)
+        ]
         groups = [g for g in groups if g not in near] + [{value}.union(*near)]
     return {value: group for group in groups for value in group}
 
@@ -44,7 +46,9 @@ def test_fingerprints_and_components_equal_those_of_all_pairs(spark):
         for doc_id, value in prints
     ]
     found = simhash.group_near_duplicates(as_docs(spark, rows)).collect()
-    assert in_order((r.doc_id, r.fingerprint & MASK, r.component_id) for r in found) == in_order(expected)
+    assert in_order(
+        (r.doc_id, r.fingerprint & MASK, r.component_id) for r in found
+    ) == in_order(expected)
     assert max(map(len, groups.values())) > 5
 
 
@@ -59,7 +63,9 @@ def test_skipping_tiles_loses_no_link(spark, monkeypatch, segments, tile_size):
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     prints = spark.createDataFrame(signed, "long").toDF("fingerprint")
     roots = simhash.link_fingerprints(prints, tile_size=tile_size)
-    assert dict(roots.collect()) == {value: min(group) for value, group in components(signed).items()}
+    assert dict(roots.collect()) == {
+        value: min(group) for value, group in components(signed).items()
+    }
 
 
 def test_a_larger_corpus_is_counted_in_more_segments():

@@ -26,7 +26,9 @@ def brute_force(rows, length=100):
                 gone[start : start + length] = b"x" * length
             seen.add(data[start : start + length])
         kept = bytes(byte for byte, mark in zip(data, gone) if not mark)
-        results[doc_id, text] = doc_id, len(data), [m.span() for m in re.finditer(b"x+", gone)], kept
+        results[doc_id, text] = doc_id, len(data), [
+            m.span() for m in re.finditer(b"x+", gone)
+        ], kept
     return in_order(results[row] for row in rows)
 
 
@@ -52,7 +54,9 @@ def test_a_family_finds_every_repeat_in_any_order_of_batches(texts, length, batc
             spans.append(family.add(Suffixes.unpack(batch.geometry, *batch.pack())))
     expected = brute_force(list(enumerate(texts)), length)
     found = merge_spans(np.concatenate(spans))[:, 1:].tolist()
-    assert found == sorted([doc_id, *span] for doc_id, _, removed, _ in expected for span in removed)
+    assert found == sorted(
+        [doc_id, *span] for doc_id, _, removed, _ in expected for span in removed
+    )
     size_classes = [len(level).bit_length() for level in family.levels]
     assert size_classes == sorted(set(size_classes), reverse=True)
 

@@ -32,14 +32,18 @@ def encoded(rows, name=TOKENIZER_FILE):
 @pytest.mark.parametrize("plane_bits", [BIT_PLANES, BYTE_PLANES])
 def test_chunks_of_any_size_and_width_read_back_one_after_the_other(plane_bits):
     draw = np.random.default_rng(0)
-    chunks = [draw.integers(top, size=size) for top in (1, 257, 2**17, 2**32) for size in (1, 9, 999)]
+    chunks = [
+        draw.integers(top, size=size) for top in (1, 257, 2**17, 2**32) for size in (1, 9, 999)
+    ]
     file = io.BytesIO(b"".join(pack_chunk(ids, plane_bits) for ids in chunks))
     assert all(np.array_equal(read_chunk(file), ids) for ids in chunks) and not file.read()
 
 
 def test_planes_compress_better_than_plain_ids():
     ids = np.random.default_rng(0).zipf(1.1, 1 << 16) % 50_000
-    assert len(pack_chunk(ids, BYTE_PLANES)) < len(zstandard.compress(ids.astype("<u4").tobytes(), 1))
+    assert len(pack_chunk(ids, BYTE_PLANES)) < len(
+        zstandard.compress(ids.astype("<u4").tobytes(), 1)
+    )
 
 
 def test_documents_come_back_in_order_without_gaps(spark, tmp_path):
@@ -64,7 +68,9 @@ def test_documents_come_back_in_order_without_gaps(spark, tmp_path):
 def test_other_kinds_of_tokenizer_encode_whole_texts(spark, tmp_path):
     name, rows = "word_bpe_49k.json", [(1, "Some  Words, it's 42"), (2, None)]
     write_token_files(as_docs(spark, rows), str(tmp_path), read_vocabulary(name), END, BIT_PLANES)
-    assert in_order(read_token_files(spark, str(tmp_path)).drop("start").collect()) == encoded(rows, name)
+    assert in_order(
+        read_token_files(spark, str(tmp_path)).drop("start").collect()
+    ) == encoded(rows, name)
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):

@@ -230,5 +230,6 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         data, offsets = flat_bytes(packed)
         return _codec(shared.value)[0].decode(data.copy().view("<u4"), offsets // 4)
 
-    decoded = text_function(encoded.sparkSession, decode, pa.binary())(F.coalesce("ids", F.lit(b"")))
+    ids = F.coalesce("ids", F.lit(b""))
+    decoded = text_function(encoded.sparkSession, decode, pa.binary())(ids)
     return encoded.select(doc_id(), F.make_valid_utf8(decoded.cast("string")).alias("text"))

@@ -133,7 +133,7 @@ def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _consistency(fills: Column) -> Column:
-    """1 if the distinct pairs of old and new values are one-to-one, and less for each extra pair."""
+    """1 if the distinct pairs of old and new values are one-to-one; less for each extra pair."""
     values = (F.size(F.array_distinct(fills[side])) for side in ("item_slots", "slots"))
     return F.coalesce(F.try_divide(F.least(*values), F.size(fills)), F.lit(1.0))
 
@@ -176,6 +176,7 @@ def find_contamination(
         (is_consistent & is_refilled).alias("refilled"),
         F.when(is_consistent, F.col("covered")).otherwise(F.col("copied")).alias("words"),
     )
+    is_long = F.col("matched_words") >= rule.min_words
     return (
         accepted.withColumn("word", F.explode("words"))
         .groupBy(*pair)
@@ -187,7 +188,7 @@ def find_contamination(
             F.expr("bool_or(refilled) AS reparameterised"),
         )
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-        .where((F.col("matched_words") >= rule.min_words) | (F.col("coverage") >= rule.min_coverage))
+        .where(is_long | (F.col("coverage") >= rule.min_coverage))
         .drop("item_hash", "item_words")
     )
 

@@ -33,7 +33,7 @@ def row_key() -> Column:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``row_key``, and all of the documents' columns in the struct ``row``, where none can clash."""
+    """``row_key``, and the documents' own columns in the struct ``row``, where none can clash."""
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 

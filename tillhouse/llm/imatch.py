@@ -99,7 +99,9 @@ def fingerprint_documents(
         .where(is_row | F.col("known").isNotNull())
         .select(*groups, "text_hash", "known", is_row.alias("is_row"))
         .groupBy(*groups, "text_hash")
-        .agg(F.sort_array(F.collect_set("known")).alias("terms"), F.count_if("is_row").alias("rows"))
+        .agg(
+            F.sort_array(F.collect_set("known")).alias("terms"), F.count_if("is_row").alias("rows")
+        )
     )
 
     terms = F.col("terms")

@@ -96,14 +96,15 @@ class LanguageModel:
         """The loss-weighted distance from each row of classifier outputs to each codeword."""
         trust = self.reliability / self.reliability.sum(axis=1, keepdims=True)
         loss_if_set, loss_if_clear = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-        return loss_if_set @ (trust * (self.codes > 0)).T + loss_if_clear @ (trust * (self.codes < 0)).T
+        is_set = self.codes > 0
+        return loss_if_set @ (trust * is_set).T + loss_if_clear @ (trust * ~is_set).T
 
     def predict(self, texts: pa.Array, min_margin: float = MIN_MARGIN) -> pa.Array:
         verdicts = [(UNDETERMINED, 0.0, None, False)] * len(texts)
         features = list(ngram_features(texts)) if self.languages else []
         rows = [row for row, (buckets, _) in enumerate(features) if len(buckets)]
         if rows:
-            # Codewords differ in about half of their bits, so twice a gap in distance is a log-odds.
+            # Codewords differ in about half of their bits, so twice a gap is a log-odds.
             gaps = 2 * self.distances(_margins([features[row] for row in rows], self.weights))
             gaps -= gaps.min(axis=1, keepdims=True)
             scores = 1 / np.exp(-gaps).sum(axis=1)
@@ -146,7 +147,9 @@ def _balanced_sample(docs: DataFrame, max_rows: int) -> DataFrame:
     if not sizes:
         return labelled
     quota = max(1, max_rows // len(sizes))
-    rates = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, (2 * quota + 20) / size)))
+    # Ample texts are drawn at the scan, so that only those are shuffled to be cut to the quota.
+    ample = 2 * quota + 20
+    rates = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, ample / size)))
     drawn = labelled.where(F.col("draw") <= rates[F.col("lang")]).distinct()
     return rank_top(drawn, ["lang"], ["draw"], quota)
 
@@ -160,7 +163,9 @@ def train_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
 
     def describe(texts: pa.Array) -> pa.Array:
         found = ngram_features(texts)
-        return pa.array([(buckets.astype(np.int32), values) for buckets, values in found], _FEATURES)
+        return pa.array(
+            [(buckets.astype(np.int32), values) for buckets, values in found], _FEATURES
+        )
 
     middle = (F.length("text") / 2).cast("int")
     views = F.array("text", *(F.substring("text", middle, size) for size in _EXCERPT_CHARS))
@@ -173,7 +178,8 @@ def train_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
     )
     names = examples["lang"].to_pylist()
     languages = sorted(set(names))
-    labels, codes = np.array([languages.index(name) for name in names], int), codewords(len(languages))
+    labels = np.array([languages.index(name) for name in names], int)
+    codes = codewords(len(languages))
     if not languages:
         return LanguageModel([], codes, np.empty((0, 0)), np.empty((0, 0)))
     features = [tuple(part.values.to_numpy() for part in row.values()) for row in examples[-1]]
@@ -213,7 +219,7 @@ def keep_identified(
     languages: Collection[str] | None = None,
     min_margin: float = MIN_MARGIN,
 ) -> DataFrame:
-    """The documents that are clearly in one of ``languages``, by default any that the model knows."""
+    """The documents that are clearly in one of ``languages``, by default any of the model's."""
     verdict = _verdict(docs.sparkSession, model, min_margin)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return docs.where(verdict["lang_pred"].isin(sorted(wanted)) & ~verdict["ambiguous"])

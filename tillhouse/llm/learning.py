@@ -22,7 +22,9 @@ class Adam:
     """The optimiser of Kingma and Ba (2015). It changes the parameters in place."""
 
     def __init__(self, parameters: Sequence[np.ndarray], rate: float):
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._state = [
+            (values, np.zeros_like(values), np.zeros_like(values)) for values in parameters
+        ]
         self._rate, self._steps = rate, 0
 
     def step(self, gradients: Sequence[np.ndarray], pace: float = 1.0) -> None:

@@ -17,7 +17,9 @@ FAMILIES_BY_TERMS = {
 }
 TERMS = tuple(FAMILIES_BY_TERMS)
 # Exceptions that allow linking, and so weaken a strong copyleft.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note")
+LINKING_EXCEPTIONS = (
+    "classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note"
+)
 
 _BURDEN = {
     family: TERMS.index(terms) for terms, names in FAMILIES_BY_TERMS.items() for family in names

@@ -21,7 +21,9 @@ from tillhouse.llm.documents import doc_id, whole_text
 from tillhouse.llm.license_expressions import ExpressionError, Obligation, evaluate
 
 # The phrases whose places are counted, with their labels.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+}
 # Further wordings of each licence family. "license" may also be spelt "licence".
 NOTICES = {
     "agpl": ("affero general public license", "gnu agpl", "agplv3"),

@@ -64,8 +64,8 @@ class Policy:
 
     A term within ``context_words`` of an entity is unsafe if it discloses more than
     ``max_disclosure`` of it and was seen with it in ``min_support`` documents. ``protected`` names
-    entities besides the identifiers, such as people or diagnoses. ``taxonomy`` maps lower-case terms
-    to broader ones; any other term is broadened to its first two characters, as in ``19*``.
+    entities besides the identifiers, such as people or diagnoses. ``taxonomy`` maps lower-case
+    terms to broader ones; any other term is broadened to its first two characters, as in ``19*``.
     """
 
     max_disclosure: float = 0.9
@@ -160,7 +160,8 @@ def _disclosures(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataF
     counted = lookup(counted, _document_frequencies(corpus, policy), "term")
     information = F.log(F.lit(corpus.count()) / F.col("entity_documents"))
     mutual = information + F.log(F.col("together") / F.col("term_documents"))
-    return counted.withColumn("disclosure", F.coalesce(F.try_divide(mutual, information), F.lit(0.0)))
+    share = F.try_divide(mutual, information)
+    return counted.withColumn("disclosure", F.coalesce(share, F.lit(0.0)))
 
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -200,7 +201,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     corpus = corpus_of(docs)
     exposed = _exposed(corpus, policy)
     disclosures = _disclosures(corpus, exposed, policy)
-    unsafe = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure).select(*_PAIR))
+    unsafe = materialize(
+        disclosures.where(F.col("disclosure") > policy.max_disclosure).select(*_PAIR)
+    )
 
     nearby = exposed.select("row_key", F.inline("nearby"))
     telling = lookup(nearby, unsafe, list(_PAIR), "left_semi")

@@ -14,7 +14,9 @@ from tillhouse.llm.secret_network import Candidate
 
 _ALPHANUMERIC = ascii_letters + digits
 # Prefixes with which public services mark their tokens.
-_TOKEN_PREFIXES = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "hf_", "npm_", "eyJ", "SG.")
+_TOKEN_PREFIXES = (
+    "ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "hf_", "npm_", "eyJ", "SG."
+)
 # What stands before and after a value.
 _SECRET_SETTINGS = (
     ('client_secret: "', '"'),
@@ -28,7 +30,9 @@ _SECRET_SETTINGS = (
     ("postgres://admin:", "@db:5432"),
 )
 _PLAIN_SETTINGS = (('id: "', '"'), ("name = ", "\n"), ("see ", " "), ("(", ")"), ("sort_key=", " "))
-_PLACEHOLDERS = ("changeme", "xxxxxxxxxxxx", "********", "<your-key-here>", "${API_KEY}", "required")
+_PLACEHOLDERS = (
+    "changeme", "xxxxxxxxxxxx", "********", "<your-key-here>", "${API_KEY}", "required"
+)
 _WORDS = """
     the of and to in is for with user file data config request handler report value index server
     image update version account service default manager release example window buffer format
@@ -105,7 +109,9 @@ def generated_findings(count: int, seed: int) -> list[tuple[Candidate, bool]]:
         else:
             opening, closing = draw.choice(_PLAIN_SETTINGS) if place < 0.6 else ("", " ")
             value = (_token if is_secret else _look_alike)(draw)
-        findings.append((Candidate(_prose(draw) + opening, value, closing + _prose(draw)), is_secret))
+        findings.append(
+            (Candidate(_prose(draw) + opening, value, closing + _prose(draw)), is_secret)
+        )
     return findings
 
 

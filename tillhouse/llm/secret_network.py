@@ -41,7 +41,8 @@ def to_frames(candidates: Sequence[Candidate]) -> tuple[np.ndarray, np.ndarray]:
         right = after[:AFTER_CHARS].ljust(AFTER_CHARS, "\0")
         last = max(0, len(value) - VALUE_CHARS)
         for start in (*range(0, last, VALUE_CHARS), last):
-            frames.append(left + value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0") + right)
+            middle = value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0")
+            frames.append(left + middle + right)
             owners.append(owner)
     codes = np.frombuffer("".join(frames).encode("ascii", "replace"), np.uint8)
     return codes.reshape(-1, _FRAME), np.array(owners, np.intp)

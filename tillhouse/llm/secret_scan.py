@@ -199,7 +199,9 @@ def redact_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
         changed = [None] * len(texts)
         for row, text, found in detector.scan(texts):
             if found:
-                changed[row] = rewrite(text, [(at.value_start, at.end, REDACTED) for at, _ in found])
+                changed[row] = rewrite(
+                    text, [(at.value_start, at.end, REDACTED) for at, _ in found]
+                )
         return pa.array(changed, pa.string())
 
     changed = text_function(docs.sparkSession, redact, pa.string())(whole_text())

@@ -140,7 +140,7 @@ def compare_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np
 def link_fingerprints(
     prints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Add ``root`` to rows with a ``fingerprint``: the lowest one that a chain of links leads to."""
+    """Add ``root`` to rows with a ``fingerprint``: the lowest that a chain of links leads to."""
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:

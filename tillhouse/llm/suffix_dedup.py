@@ -229,11 +229,12 @@ def _find_repeats(
 
 
 def _ordered_corpus(docs: DataFrame) -> DataFrame:
-    """The corpus with ``doc`` and ``variant``, which give every distinct row a place in an order."""
+    """The corpus with ``doc`` and ``variant``, which put its distinct rows in order."""
     corpus = corpus_of(docs).withColumn("doc", F.coalesce("doc_id", F.lit(_LAST_ID)))
-    shared_ids = corpus.groupBy("doc").count().where("count > 1").selectExpr("doc", "true AS shared")
+    repeated = corpus.groupBy("doc").count().where("count > 1")
+    shared_ids = materialize(repeated.selectExpr("doc", "true AS shared"))
     variant = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0)
-    return lookup(corpus, materialize(shared_ids), "doc").withColumn("variant", variant)
+    return lookup(corpus, shared_ids, "doc").withColumn("variant", variant)
 
 
 def plan_routing(

@@ -69,7 +69,9 @@ def canonicalise(texts: pa.Array) -> Template:
     folded = pc.utf8_lower(words.distinct)
     listed = pa.array(_KNOWN.values()).take(pc.index_in(folded, pa.array(list(_KNOWN))))
     is_number = pc.utf8_is_numeric(pc.utf8_slice_codeunits(folded, 0, 1))
-    by_form = pc.if_else(is_number, NUMBER, pc.if_else(pc.utf8_is_title(words.distinct), NAME, WORD))
+    by_form = pc.if_else(
+        is_number, NUMBER, pc.if_else(pc.utf8_is_title(words.distinct), NAME, WORD)
+    )
     kinds = pc.coalesce(listed, by_form).to_numpy()[words.codes]
 
     short = np.flatnonzero(kinds == _SHORT_UNIT)

@@ -232,9 +232,9 @@ def read_token_files(
                     yield _read_documents(file, chunk)
 
     end = 2**63 - 1 if end is None else end
-    index = spark.read.parquet(join_path(folder, "index")).where(
-        (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start) & (F.size("documents") > 0)
-    )
+    overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)
+    index = spark.read.parquet(join_path(folder, "index")).where(overlaps)
+    index = index.where(F.size("documents") > 0)
     stretch = F.floor(F.col("chunk") / _CHUNKS_READ_TOGETHER)
     spread = index.repartition(shuffle_partitions(spark), "shard", stretch)
     documents = map_batches(spread.sortWithinPartitions("start"), read_shards, _TOKENS)
