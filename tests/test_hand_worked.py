@@ -47,7 +47,9 @@ def test_the_causes_of_a_gap_add_up_to_it(answer):
     causes = answer(
         "reconciliation_gap_causes",
         sales=[sale("unpaid", 1, 100), sale("short", 1, 50), sale("owed", 1, 7, method="CREDIT")],
-        payments=[payment("T1", "short", 2, 30), payment("T2", "owed", 2, 7), payment("T3", "?", 2, 2)],
+        payments=[
+            payment("T1", "short", 2, 30), payment("T2", "owed", 2, 7), payment("T3", "?", 2, 2)
+        ],
     )
     assert sorted(causes.collect()) == [
         (day(1), 150, 100, 20, 30, 0, 0),
@@ -148,7 +150,9 @@ def test_a_day_is_odd_beyond_five_spreads_and_not_at_five(answer):
     # The median is 100, and the median distance from it is 2.
     amounts = ["89.99", 98, 99, 100, 101, 102, 110]
     sales = [sale(f"S{week}", 1 + 7 * week, amount) for week, amount in enumerate(amounts)]
-    odd = answer("revenue_anomaly_days", products=FOOD_AND_HOME, sales=[*sales, sale("lone", 2, 900)])
+    odd = answer(
+        "revenue_anomaly_days", products=FOOD_AND_HOME, sales=[*sales, sale("lone", 2, 900)]
+    )
     assert_same_rows(odd.collect(), [("Food", day(1), Decimal("89.99"), 100, 2, -5.005)])
 
 
@@ -163,7 +167,9 @@ def test_a_class_ends_at_exactly_its_share(answer, amounts, classes):
 
 
 def test_equal_customers_get_equal_scores(answer):
-    visits = [("K1", 1, 5), ("K1", 10, 5), ("K2", 10, 4), ("K2", 10, 6), ("K3", 7, 1), ("K4", 2, 99)]
+    visits = [
+        ("K1", 1, 5), ("K1", 10, 5), ("K2", 10, 4), ("K2", 10, 6), ("K3", 7, 1), ("K4", 2, 99)
+    ]
     scores = answer(
         "customer_rfm_scores",
         sales=[sale(f"S{n}", on, paid, customer=who) for n, (who, on, paid) in enumerate(visits)]
@@ -194,11 +200,16 @@ def test_a_stockout_starts_at_zero_and_outlasts_a_small_delivery(answer):
     episodes = answer(
         "stockout_episodes",
         purchases=[
-            purchase("R1", 1, 5), purchase("R2", 6, 2), purchase("R3", 8, 1), purchase("R4", 20, 1, "B")
+            purchase("R1", 1, 5),
+            purchase("R2", 6, 2),
+            purchase("R3", 8, 1),
+            purchase("R4", 20, 1, "B"),
         ],
         sales=[sale("S1", 2, 1, quantity=5), sale("S2", 4, 1, quantity=2), sale("S3", 10, 1)],
     )
-    assert sorted(episodes.collect()) == [("A", day(2), day(8), 6, -2, 7), ("A", day(10), None, 11, 0, 1)]
+    assert sorted(episodes.collect()) == [
+        ("A", day(2), day(8), 6, -2, 7), ("A", day(10), None, 11, 0, 1)
+    ]
 
 
 def test_an_order_covers_28_days_and_the_level_on_the_latest_terms(answer):
@@ -228,14 +239,18 @@ def test_a_discount_line_needs_thirty_sales(answer):
     full_price = [sale(f"F{n}", 1, 20, quantity=2) for n in range(15)]
     half_price = [sale(f"H{n}", 1, 40, quantity=8, discount=5) for n in range(15)]
     too_few = [sale(f"B{n}", 1, 2, product="B") for n in range(29)]
-    lines = answer("discount_response", products=FOOD_AND_HOME, sales=full_price + half_price + too_few)
+    lines = answer(
+        "discount_response", products=FOOD_AND_HOME, sales=full_price + half_price + too_few
+    )
     assert_same_rows(lines.collect(), [("Food", 30, 0.25, math.log(2), math.log(4) / 0.5)])
 
 
 def test_arrival_delays_count_each_kept_entry_once(answer):
     arrivals = [("S1", 5), ("S2", 5), ("S3", 8), ("S4", 4), ("S1", 30)]
     sales = tuple(
-        (n, day(arrived), *sale(sale_id, 5, 1).split(",")) for n, (sale_id, arrived) in enumerate(arrivals)
+        (
+            n, day(arrived), *sale(sale_id, 5, 1).split(",")
+        ) for n, (sale_id, arrived) in enumerate(arrivals)
     )
     assert sorted(answer("ledger_arrival_delays", sales=sales).collect()) == [
         ("sales", -1, 1, 0.25), ("sales", 0, 2, 0.75), ("sales", 3, 1, 1)

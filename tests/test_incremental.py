@@ -72,7 +72,9 @@ def test_a_load_that_runs_before_a_night_has_landed_does_not_lose_it(spark, book
 def test_progress_is_kept_for_each_source(spark, books_of, tmp_path):
     sales, days = [sale(1, TUESDAY, "S1")], DailyReconciliation(spark, str(tmp_path))
     days.run(books_of(sales=sales), TUESDAY)
-    days.run(books_of(sales=sales, payments=[(1, MONDAY, "T1", "S1", "2026-03-01", "10", "")]), TUESDAY)
+    days.run(
+        books_of(sales=sales, payments=[(1, MONDAY, "T1", "S1", "2026-03-01", "10", "")]), TUESDAY
+    )
     assert days.read().collect() == [(date(2026, 3, 1), 10, 10, 0, "RECONCILED")]
 
 
@@ -80,7 +82,9 @@ def test_the_ids_of_a_batch_are_pushed_to_the_stored_table(spark, books_of, tmp_
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     load = SalesLoad(spark, str(tmp_path))
     load.run(books_of(sales=[sale(n, MONDAY, f"S{n}") for n in range(6)]), MONDAY)
-    known = load.stored_among(books_of(sales=[sale(n, TUESDAY, f"S{n}") for n in (5, 7)]).raw(SALES))
+    known = load.stored_among(
+        books_of(sales=[sale(n, TUESDAY, f"S{n}") for n in (5, 7)]).raw(SALES)
+    )
     plan = known._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(sale_id,S5), LessThanOrEqual(sale_id,S7)" in plan
     assert known.collect() == [("S5",)]

@@ -129,7 +129,9 @@ def test_sizes_must_match_exactly_and_only_long_rare_words_may_slip(spark):
         "Green Pea",
     ]
     rows = [(name, name) for name in same + different]
-    found = duplicate_products(spark.createDataFrame(rows, "product_id string, product_name string"))
+    found = duplicate_products(
+        spark.createDataFrame(rows, "product_id string, product_name string")
+    )
     assert dict(found.select("product_id", "group_size").collect()) == dict.fromkeys(same, 4)
 
 

@@ -139,7 +139,9 @@ def test_a_product_alerts_again_only_after_it_has_recovered(spark, books_of, tmp
     assert job.stock.read().collect() == [("A", 4)] and job.pending.read().isEmpty()
 
 
-@pytest.mark.parametrize("order", [[[SALES], [PURCHASES]], [[PURCHASES], [SALES]], [[SALES, PURCHASES]]])
+@pytest.mark.parametrize(
+    "order", [[[SALES], [PURCHASES]], [[PURCHASES], [SALES]], [[SALES, PURCHASES]]]
+)
 def test_stock_alerts_do_not_mind_which_ledger_runs_ahead(spark, books_of, tmp_path, order):
     rows = {
         PURCHASES: [purchase(1, 1, "10"), purchase(2, 2, "20"), purchase(3, 3, "1")],

@@ -78,7 +78,9 @@ def test_spent_retries_fail_the_run_and_leave_the_last_warehouse_readable(
 def test_a_month_of_a_fact_is_read_from_its_own_folder(warehouse):
     january = warehouse.table("fact_sales", months=[202601])
     assert {Path(path).parent.name for path in january.inputFiles()} == {"month_id=202601"}
-    assert january.count() == warehouse.table("fact_sales").where("date_id div 100 = 202601").count()
+    assert january.count() == warehouse.table("fact_sales").where(
+        "date_id div 100 = 202601"
+    ).count()
 
 
 def test_csv_refresh_keeps_file_order_and_extra_columns(spark, tmp_path):

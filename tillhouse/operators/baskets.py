@@ -3,8 +3,8 @@
 Sets grow one product at a time, as in Zaki's Eclat: two frequent sets are combined only where they
 occur in the same basket and differ in just their last member. Baskets and products are numbered
 first, products from the rarest to the most common, so that a best-seller extends many sets but is
-the stem of few. An *occurrence* is a row of a ``basket``, its ``width``, and ascending ``item_1`` to
-``item_k``.
+the stem of few. An *occurrence* is a row of a ``basket``, its ``width``, and ascending ``item_1``
+to ``item_k``.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def _combine_despite_wide_baskets(
 
     candidates = met.select(*larger).distinct()
     halves = (members, [*members[:-1], larger[-1]])
-    probes = stack(candidates.join(withheld.toDF("basket", "width", *half), half) for half in halves)
+    probes = stack(
+        candidates.join(withheld.toDF("basket", "width", *half), half) for half in halves
+    )
     for half in halves:
         contents = in_wide.select("basket", *members).toDF("basket", *half)
         probes = lookup(probes, contents, contents.columns, "left_semi")

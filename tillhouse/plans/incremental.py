@@ -72,7 +72,9 @@ class Batch:
 
     def of(self, books: Books, dataset: Dataset) -> DataFrame:
         """The batch's raw rows of one dataset."""
-        rows = loaded(books.raw(dataset), self.after.get(dataset.name), self.through.get(dataset.name))
+        rows = loaded(
+            books.raw(dataset), self.after.get(dataset.name), self.through.get(dataset.name)
+        )
         return rows if self.has(dataset) else rows.limit(0)
 
 

@@ -122,7 +122,9 @@ class _Merge:
         if "product_id" in ledger.columns and self.batch.has(PRODUCTS):
             days.append(restrict(self.warehouse.written(f"daily_{ledger.name}"), recosted))
         months = {month for month, in stack(days).select(month_id()).distinct().collect()}
-        staying = lookup(self.warehouse.written(fact, months), winners.select(key), key, "left_anti")
+        staying = lookup(
+            self.warehouse.written(fact, months), winners.select(key), key, "left_anti"
+        )
         return stack([winners.drop("_rival_place", "_rival_date_id"), staying]), months
 
 
@@ -148,7 +150,9 @@ def refresh_incrementally(books: Books, warehouse: Warehouse, night: date = date
 
         ledgers = [partial(merge.daily_totals, ledger, products, recosted) for ledger in LEDGERS]
         totals = zip(LEDGERS, run_together(spark, ledgers))
-        inputs = {f"fact_{ledger.name}": rows for ledger, rows in totals} | {"dim_product": products}
+        inputs = {
+            f"fact_{ledger.name}": rows for ledger, rows in totals
+        } | {"dim_product": products}
         calendar = Books({FESTIVALS: raw_festivals}.get)
 
         def derive(name: str) -> None:

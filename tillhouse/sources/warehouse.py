@@ -116,7 +116,9 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
 
     def _version(self) -> int:
-        return max((int(entry.name) for entry in self._files.entries(self._manifest_dir)), default=0)
+        return max(
+            (int(entry.name) for entry in self._files.entries(self._manifest_dir)), default=0
+        )
 
     def _manifest(self) -> dict:
         manifest = self._files.read_json(join_path(self._manifest_dir, f"{self._version():08d}"))
@@ -130,7 +132,9 @@ class Warehouse:
 
     def tables(self, *names: str, months: Collection[int] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all, from one refresh. ``months`` (yyyyMM) limits the facts."""
-        listed = {name: table for name, table in self._manifest()["tables"].items() if table["columns"]}
+        listed = {
+            name: table for name, table in self._manifest()["tables"].items() if table["columns"]
+        }
         if absent := [name for name in names if name not in listed]:
             raise WarehouseError(f"{self.root} lacks {', '.join(absent)}; run a refresh first")
         return {
@@ -164,5 +168,7 @@ class Warehouse:
     def sql(self, statement: str) -> DataFrame:
         """The result of a Spark SQL query over the tables as they are now."""
         tables, text = self._manifest()["tables"], statement.lower()
-        self.register(*(name for name, table in tables.items() if table["columns"] and name in text))
+        self.register(
+            *(name for name, table in tables.items() if table["columns"] and name in text)
+        )
         return self.spark.sql(statement)

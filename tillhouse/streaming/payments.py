@@ -102,15 +102,19 @@ class UnpaidSales(LedgerStream):
         judged = self._credit_timely(sales, receipts)
         shortfall = or_zero("sales_amount") - F.col("paid_amount")
         is_paid = (F.col("timely_payments") > 0) & (shortfall <= TOLERANCE)
+        flag_changes = judged.where(~is_paid | F.col("was_flagged"))
+        waiting_changes = receipts.where(~is_used | F.col("has_waited"))
         run_together(self.spark, [
-            lambda: self.flags.stage(number, judged.where(~is_paid | F.col("was_flagged")), is_paid),
-            lambda: self.waiting.stage(number, receipts.where(~is_used | F.col("has_waited")), is_used),
+            lambda: self.flags.stage(number, flag_changes, removed=is_paid),
+            lambda: self.waiting.stage(number, waiting_changes, removed=is_used),
         ])
         self.flags.log.commit(number)
 
     def _credit_timely(self, sales: DataFrame, receipts: DataFrame) -> DataFrame:
         """Each new or flagged sale, with its timely receipts added to what it had been paid."""
-        sales = sales.select("sale_id", "sale_date", "sales_amount", "timely_payments", "paid_amount")
+        sales = sales.select(
+            "sale_id", "sale_date", "sales_amount", "timely_payments", "paid_amount"
+        )
         is_timely = F.datediff("transaction_date", "sale_date").between(0, self.grace_days)
         gains = sales.join(receipts, "sale_id", "left").groupBy(*sales.columns).agg(
             total("payments", is_timely).alias("payments"), total("paid", is_timely).alias("paid")
