@@ -12,7 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, as_docs, in_order, prose
-from tillhouse.llm.byte_bpe import EditableEncoding, Vocabulary, decode_documents, encode_documents
+from tillhouse.llm.byte_bpe import (
+    EditableEncoding,
+    Vocabulary,
+    decode_documents,
+    encode_documents,
+    encode_revisions,
+)
 from tillhouse.llm.pieces import ID_LISTS, SPLIT_PATTERN, PieceMemory, read_vocabulary
 from tillhouse.llm.queries import RANK_FILE
 
@@ -112,6 +118,17 @@ def test_documents_make_the_round_trip(spark):
     ) == in_order(texts)
 
 
+def test_every_revision_of_a_document_is_encoded(spark):
+    edits = [(3, 3, "re"), (None, None, "s"), None, (-5, 2, None), (99, 99, "!")]
+    schema = "doc_id long, text string, edits array<struct<start: int, end: int, new: string>>"
+    docs = spark.createDataFrame([(1, "the cat", edits), (None, None, None)], schema)
+    texts = ["the cat", "there cat", "there cats", "there cats", "ere cats", "ere cats!"]
+    expected = [np.array(encoders()[1](text), "<u4").tobytes() for text in texts]
+    assert in_order(encode_revisions(docs, read_vocabulary(RANK_FILE)).collect()) == [
+        *((1, *revision) for revision in enumerate(expected)), (None, 0, b"")
+    ]
+
+
 def test_unknown_ids_and_broken_vocabularies_are_refused():
     with pytest.raises(ValueError, match="not in the vocabulary"):
         encoders()[0].decode(np.array([50256]), np.array([0, 1]))

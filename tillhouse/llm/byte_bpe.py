@@ -21,13 +21,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import flat_bytes, strings_at, text_function
+from tillhouse.llm.batches import (
+    Batches,
+    flat_bytes,
+    map_batches,
+    small_batches,
+    strings_at,
+    text_function,
+)
 from tillhouse.llm.documents import doc_id, whole_text
 from tillhouse.llm.pieces import ID_LISTS, PIECE_RUN_BYTES, SPLIT_PATTERN, PieceMemory
 
 _SPLITTER = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_PAIRS = 1 << 18
 _ENCODED = pa.struct({"ids": pa.binary(), "decoded": pa.binary()})
+_REVISIONS = pa.schema({"doc_id": pa.int64(), "revision": pa.int32(), "ids": pa.binary()})
 
 
 class Vocabulary:
@@ -218,6 +226,31 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     )
 
 
+def encode_revisions(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """The ``ids`` of each text, as ``revision`` 0, and after each of its ``edits`` in turn.
+
+    ``edits`` is an array of ``start``, ``end`` and ``new``, which replaces those code points. Only
+    the neighbourhood of an edit is encoded again. Places beyond the text, and null ones, mean its
+    end, so that they append; a null edit changes nothing. Rows are treated as in
+    ``encode_documents``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    def revise(batches: Batches) -> Batches:
+        for row in (row for batch in small_batches(batches) for row in batch.to_pylist()):
+            encoding = EditableEncoding(_codec(shared.value)[0], row["text"])
+            for revision, edit in enumerate([None, *(row["edits"] or ())]):
+                if edit:
+                    size, places = len(encoding.text), (edit["start"], edit["end"])
+                    start, end = sorted(size if p is None else min(max(p, 0), size) for p in places)
+                    encoding.replace(start, end, edit["new"] or "")
+                ids = np.array(encoding.ids, "<u4").tobytes()
+                yield pa.record_batch([[row["doc_id"]], [revision], [ids]], _REVISIONS)
+
+    rows = docs.select(doc_id(), whole_text().alias("text"), "edits")
+    return map_batches(rows, revise, _REVISIONS)
+
+
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``doc_id`` and ``text`` for rows with ``ids`` as ``encode_documents`` gives them.
 
