@@ -10,6 +10,8 @@ operator in ``tillhouse.llm`` describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillhouse.llm.documents import read_table
 from tillhouse.llm.pieces import read_vocabulary
 from tillhouse.llm.queries import RANK_FILE
 from tillhouse.runtime.scratch import materialize, releases_intermediates
+from tillhouse.runtime.session import build_session
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus_dir", help="the folder of the documents and the benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
