@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL, VALUE_TOTAL, ratio, total
 from tillhouse.functions.calendar import month_label, year_week
-from tillhouse.operators.inventory import HEALTHY
-from tillhouse.operators.joins import stack
+from tillhouse.operators.inventory import HEALTHY, product_totals
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ordering import accumulate
 from tillhouse.operators.star_schema import with_category, with_customer_type
 
@@ -46,6 +46,20 @@ def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
     return products.orderBy(F.desc("revenue"), "product_id").limit(count)
 
 
+def product_results(purchases: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_totals`` with revenue and gross profit. Each cost is applied once, to the sums."""
+    is_complete = F.isnotnull("quantity") & F.isnotnull("sales_amount")
+    measures = {
+        "revenue": F.col("sales_amount"),
+        "costed_revenue": F.when(is_complete, F.col("sales_amount")),
+        "costed_units": F.when(is_complete, F.col("quantity")),
+    }
+    totals = product_totals(purchases, sales.withColumns(measures), *measures)
+    costed = lookup(totals, products.select("product_id", "cost_price"), "product_id")
+    profit = F.col("costed_revenue") - F.col("cost_price") * F.col("costed_units")
+    return costed.withColumn("gross_profit", profit).drop("cost_price")
+
+
 def kpi_summary(fact_sales: DataFrame, credit: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row of headline figures. Sales of unknown cost add revenue but no profit."""
     contributions = stack([

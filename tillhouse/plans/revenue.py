@@ -13,8 +13,7 @@ from tillhouse.runtime.scratch import materialize
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue, gross profit and open credit, and the number of products to restock."""
     books = Books.landed(spark, source_dir)
-    purchases = books.cleaned(PURCHASES)
-    totals = inventory.product_totals(purchases, books.fact_sales, "revenue", "gross_profit")
+    totals = sales.product_results(books.cleaned(PURCHASES), books.sales, books.dim_product)
     return sales.kpi_summary(totals, books.credit, inventory.rate_stock(books.dim_product, totals))
 
 
