@@ -7,6 +7,7 @@ Each table has a single writer.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,8 +100,8 @@ class AppendTable:
         for group in set(finished) - self._merged_groups():
             rows = self.read_batches([n for n in numbers if n // SNAPSHOT_EVERY == group])
             merged = rows.orderBy(*self._order) if self._order else rows.hint("rebalance")
-            draft = join_path(self._merged, f"_{group}")
-            merged.write.parquet(draft, mode="overwrite")
+            draft = join_path(self._merged, f"_{group}-{uuid.uuid4().hex}")
+            merged.write.parquet(draft)
             self._files.rename(draft, join_path(self._merged, str(group)))
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:

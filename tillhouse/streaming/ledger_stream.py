@@ -11,6 +11,7 @@ batch's number. A batch that is run again after a stop thus counts once.
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -52,9 +53,10 @@ def close_night(spark: SparkSession, inbox: str, ledger: Dataset, night: date) -
     The declaration is a delivery of one row without a ``row_seq``, which is never taken for data.
     """
     files, folder = Files(spark), join_path(inbox, ledger.name)
-    draft, delivery = (join_path(folder, f"{prefix}closed-{night}") for prefix in ("_", ""))
+    delivery = join_path(folder, f"closed-{night}")
     if not files.exists(delivery):
-        spark.range(1).select(F.lit(night).alias(LOAD_DATE)).write.parquet(draft, mode="overwrite")
+        draft = join_path(folder, f"_{uuid.uuid4().hex}")
+        spark.range(1).select(F.lit(night).alias(LOAD_DATE)).write.parquet(draft)
         files.rename(draft, delivery)
 
 
