@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import shops
 from tests.compare import assert_same_rows
@@ -20,8 +19,8 @@ def answer(spark, tmp_path):
     """Runs a query on the given rows; a list of CSV lines stands for a table."""
 
     def run(name, **tables):
-        rows = {key: "\n".join(value) if isinstance(value, list) else value for key, value in tables.items()}
-        return QUERIES[name](spark, shops.land(tmp_path, **rows))
+        texts = {key: "\n".join(rows) for key, rows in tables.items() if isinstance(rows, list)}
+        return QUERIES[name](spark, shops.land(tmp_path, **tables | texts))
 
     return run
 
