@@ -22,7 +22,9 @@ from tillhouse.llm.license_expressions import ExpressionError, Obligation, evalu
 
 # The phrases whose places are counted, with their labels.
 BASE_PHRASES = {
-    "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
 }
 # Further wordings of each licence family. "license" may also be spelt "licence".
 NOTICES = {

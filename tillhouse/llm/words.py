@@ -19,9 +19,8 @@ _NUMBER_PUNCTUATION = np.frombuffer(b".,:/", np.uint8)
 
 @cache
 def _kinds_by_code_point() -> np.ndarray:
-    every = np.arange(
-        sys.maxunicode + 1, dtype="<u4"
-    ).tobytes().decode("utf-32-le", "surrogatepass")
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    every = code_points.tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.zeros(len(every), np.uint8)
     for run in regex.finditer(r"(\p{L}+)|(\p{M}+)|(\p{N}+)", every):
         kinds[run.start() : run.end()] = run.lastindex
