@@ -150,9 +150,8 @@ def refresh_incrementally(books: Books, warehouse: Warehouse, night: date = date
 
         ledgers = [partial(merge.daily_totals, ledger, products, recosted) for ledger in LEDGERS]
         totals = zip(LEDGERS, run_together(spark, ledgers))
-        inputs = {
-            f"fact_{ledger.name}": rows for ledger, rows in totals
-        } | {"dim_product": products}
+        inputs = {f"fact_{ledger.name}": rows for ledger, rows in totals}
+        inputs["dim_product"] = products
         calendar = Books({FESTIVALS: raw_festivals}.get)
 
         def derive(name: str) -> None:

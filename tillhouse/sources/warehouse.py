@@ -116,9 +116,8 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
 
     def _version(self) -> int:
-        return max(
-            (int(entry.name) for entry in self._files.entries(self._manifest_dir)), default=0
-        )
+        versions = (int(entry.name) for entry in self._files.entries(self._manifest_dir))
+        return max(versions, default=0)
 
     def _manifest(self) -> dict:
         manifest = self._files.read_json(join_path(self._manifest_dir, f"{self._version():08d}"))
@@ -126,15 +125,17 @@ class Warehouse:
             raise WarehouseError(f"No refresh has finished at {self.root}; run one first")
         return manifest
 
+    def _published(self) -> dict[str, dict]:
+        tables = self._manifest()["tables"]
+        return {name: table for name, table in tables.items() if table["columns"]}
+
     def note(self) -> dict:
         """What the last complete refresh recorded; empty if there has been none."""
         return self._manifest()["note"] if self._version() else {}
 
     def tables(self, *names: str, months: Collection[int] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all, from one refresh. ``months`` (yyyyMM) limits the facts."""
-        listed = {
-            name: table for name, table in self._manifest()["tables"].items() if table["columns"]
-        }
+        listed = self._published()
         if absent := [name for name in names if name not in listed]:
             raise WarehouseError(f"{self.root} lacks {', '.join(absent)}; run a refresh first")
         return {
@@ -167,8 +168,5 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """The result of a Spark SQL query over the tables as they are now."""
-        tables, text = self._manifest()["tables"], statement.lower()
-        self.register(
-            *(name for name, table in tables.items() if table["columns"] and name in text)
-        )
+        self.register(*(name for name in self._published() if name in statement.lower()))
         return self.spark.sql(statement)
