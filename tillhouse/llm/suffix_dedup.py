@@ -30,7 +30,7 @@ from tillhouse.llm.suffix_levels import DOC, Geometry, LevelFamily, Suffixes, co
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.filesystem import Files, join_path
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.session import shuffle_partitions
+from tillhouse.runtime.session import FREE_SHUFFLES_AT_ONCE, defaulting, shuffle_partitions
 
 MIN_LENGTH = 100
 SHARD_BYTES = 6 << 20
@@ -314,7 +314,11 @@ def remove_repeats(
     Other columns are ignored, and an empty table gives no rows.
     """
     corpus = _ordered_corpus(docs)
-    return _cut_out(corpus, _find_repeats(corpus, routing or plan_routing(docs), batch_suffixes))
+    findings = _find_repeats(corpus, routing or plan_routing(docs), batch_suffixes)
+    # The suffixes leave the disks before the texts are shuffled to meet their spans.
+    with defaulting(docs.sparkSession, FREE_SHUFFLES_AT_ONCE):
+        spans = materialize(findings.select(*_SPANS.names))
+    return _cut_out(corpus, spans)
 
 
 def extend_index(
