@@ -9,6 +9,7 @@ import xxhash
 
 from tests.llm.corpora import ODD_ROWS, as_docs, in_order, prose
 from tillhouse.llm import simhash
+from tillhouse.runtime.scratch import materialize
 
 MASK = 2**64 - 1
 
@@ -87,5 +88,16 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(zip(ids))
 
 
+def test_texts_are_shuffled_once_and_never_sorted(spark, capsys):
+    docs = materialize(as_docs(spark, [(n, prose(n % 3, 30)) for n in range(9)]))
+    kept = simhash.drop_near_duplicates(docs)
+    kept.explain()
+    plan = capsys.readouterr().out
+    # One shuffle is of the texts, and one of the keys.
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.group_near_duplicates(as_docs(spark, [])).collect() == []
+    assert simhash.drop_near_duplicates(as_docs(spark, [])).collect() == []

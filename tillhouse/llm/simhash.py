@@ -193,9 +193,21 @@ def drop_near_duplicates(
     """Exactly one row of each component, with all its columns: the one with the smallest id.
 
     Null ids come last and texts under one id go by their hash. Of rows equal in both, any may stay.
+    The choice is made on keys alone. The keys of the rows that go grow with the corpus and are
+    never broadcast: the texts are shuffled once, unsorted, to meet them.
     """
     linked = _linked_rows(docs, shingle_words, radius, tile_size)
+    members = materialize(linked.groupBy("row_key", "root").agg(F.count("*").alias("rows")))
     precedence = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
-    keepers = linked.groupBy("root").agg(F.min(precedence)["row_key"].alias("row_key"))
-    once_each = keep_first(keyed_rows(docs), ["row_key"], ["row_key"])
-    return once_each.join(keepers, "row_key", "left_semi").select("row.*")
+    keepers = members.groupBy("root").agg(F.min(precedence)["row_key"].alias("keeper"))
+    judged = lookup(members, keepers, "root").withColumn("stays", F.expr("row_key = keeper"))
+    surplus = materialize(judged.where("rows > 1 OR NOT stays").select("row_key", "stays"))
+
+    rows = keyed_rows(docs)
+    kept = lookup(rows, surplus.hint("shuffle_hash"), "row_key", "left_anti")
+    # A key cannot tell apart the repeats of a row that stays: all of them go, and one comes back.
+    repeated = surplus.where("stays")
+    if not repeated.isEmpty():
+        repeats = lookup(rows, materialize(repeated), "row_key", "left_semi")
+        kept = kept.union(keep_first(repeats, ["row_key"], ["row_key"]))
+    return kept.select("row.*")
