@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,6 +75,32 @@ def test_a_larger_corpus_is_counted_in_more_segments():
     assert [simhash._segments_for(count, simhash.TILE_SIZE) for count in counts] == [1, 1, 3, 6, 8]
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 9, 64])
+@pytest.mark.parametrize("with_itself", [True, False])
+@pytest.mark.parametrize("strands", [1, 2, 3, 4])
+def test_small_tiles_connect_what_all_pairs_do(monkeypatch, radius, with_itself, strands):
+    monkeypatch.setattr(simhash, "_PAIRS_FOR_STRANDS", (0,) * (strands - 1))
+    draw, values = random.Random(radius), [0, MASK]
+    for number in range(300):
+        flips = sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 6)))
+        values.append(values[-1] ^ flips if number % 6 else draw.getrandbits(64))
+    tile = np.array(list(dict.fromkeys(values)), np.uint64).view(np.int64)
+    left, right = (tile, tile) if with_itself else (tile[::2], tile[1::2])
+
+    def connected(links):
+        groups = {value: frozenset([value]) for value in tile.tolist()}
+        for one, other in links:
+            if other not in groups[one]:
+                joined = groups[one] | groups[other]
+                groups |= dict.fromkeys(joined, joined)
+        return set(groups.values())
+
+    pairs = product(left.tolist(), right.tolist())
+    expected = connected((a, b) for a, b in pairs if ((a ^ b) & MASK).bit_count() <= radius)
+    found = simhash.compare_tiles(left, None if with_itself else right, radius)
+    assert connected(found.T.tolist()) == expected
+
+
 def test_a_dense_group_gives_a_tree_and_not_all_its_pairs():
     group = np.unique([(1 << a) | (1 << b) for a in range(60) for b in range(60)])
     assert simhash.compare_tiles(group, None, 4).shape == (2, len(group) - 1)

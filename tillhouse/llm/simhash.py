@@ -5,6 +5,8 @@ fingerprints are therefore put in tiles by population count, pairs of tiles whos
 more than the radius are skipped, and the rest are compared in full with exclusive-or and bit
 counts. The bound also holds for the sum over segments of a fingerprint, so a corpus large enough to
 fill finer tiles is counted in up to eight segments, which skips far more pairs and loses none.
+A task applies the bound once more: it cuts its two tiles into small ones by the counts of up to
+four interleaved strands of bits, which the segments say little about.
 
 Copies share a fingerprint and are compared once. A pair of tiles gives only a spanning forest of
 its links, so a large group of near copies never turns into all of its pairs.
@@ -13,7 +15,10 @@ its links, so a large group of near copies never turns into all of its pairs.
 from __future__ import annotations
 
 import math
+from bisect import bisect
+from collections.abc import Iterator
 from itertools import islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.batches import Batches, map_batches, python_strings, text_function
+from tillhouse.llm.batches import Batches, map_batches, python_strings, ranges, text_function
 from tillhouse.llm.documents import keyed_rows, row_key, whole_text
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
@@ -35,6 +40,8 @@ TILE_SIZE = 1 << 14
 
 _SEED = 42
 _MAX_SEGMENTS = 8
+# The pairs of fingerprints from which a second, third and fourth strand save more than they cost.
+_PAIRS_FOR_STRANDS = (10**6, 10**7, 10**8)
 # The counts of the segments are the digits of one number, the tile's cell, in this base.
 _BASE = 128
 _VOTES_AT_ONCE, _COMPARISONS_AT_ONCE = 1 << 15, 1 << 16
@@ -121,18 +128,53 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
             roots[:] = above
 
 
+class _SmallTiles(NamedTuple):
+    """A tile's ``members`` in runs, each with the same ``counts`` of bits in every strand."""
+
+    members: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, tile: np.ndarray, strands: int) -> _SmallTiles:
+        masks = (sum(1 << bit for bit in range(first, 64, strands)) for first in range(strands))
+        bits = tile.view(np.uint64)
+        counts = np.array([np.bitwise_count(bits & mask) for mask in masks], np.int8)
+        cells = np.ravel_multi_index(counts, (_BASE,) * strands)
+        order = np.argsort(cells, kind="stable")
+        _, starts, sizes = np.unique(cells[order], return_index=True, return_counts=True)
+        return cls(tile[order], starts, sizes, counts.take(order[starts], axis=1))
+
+
+def _strips(
+    left: _SmallTiles, right: _SmallTiles, radius: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stretches of ``left``, each with the places in ``right`` that its counts do not rule out."""
+    may_link = sum(np.abs(a[:, None] - b) for a, b in zip(left.counts, right.counts)) <= radius
+    if left is right:
+        may_link = np.triu(may_link)
+    for start, size, partners in zip(left.starts.tolist(), left.sizes.tolist(), may_link):
+        if partners.any():
+            places = ranges(right.starts[partners], right.sizes[partners])
+            height = max(1, _COMPARISONS_AT_ONCE // len(places))
+            for top in range(start, start + size, height):
+                yield slice(top, min(top + height, start + size)), places
+
+
 def compare_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.ndarray:
     """Two rows of fingerprints: links that connect the same as all links between the tiles do."""
-    members = left if right is None else np.concatenate((left, right))
-    bits, roots = members.view(np.uint64), np.arange(len(members))
-    strip = max(1, _COMPARISONS_AT_ONCE // len(left if right is None else right))
-    for top in range(0, len(left), strip):
-        first = top + 1 if right is None else len(left)
-        distances = np.bitwise_count(bits[top : min(top + strip, len(left)), None] ^ bits[first:])
-        close = np.flatnonzero(distances <= radius)
+    strands = 1 + bisect(_PAIRS_FOR_STRANDS, len(left) * len(left if right is None else right))
+    ones = _SmallTiles.of(left, strands)
+    others = ones if right is None else _SmallTiles.of(right, strands)
+    members = ones.members if right is None else np.concatenate((others.members, ones.members))
+    roots, first_left = np.arange(len(members)), len(members) - len(left)
+    for strip, places in _strips(ones, others, radius):
+        differences = ones.members[strip, None] ^ others.members[places]
+        close = np.flatnonzero(np.bitwise_count(differences.view(np.uint64)) <= radius)
         if len(close):
-            rows, columns = np.divmod(close, distances.shape[1])
-            _unite(roots, rows + top, columns + first)
+            rows, columns = np.divmod(close, len(places))
+            _unite(roots, first_left + strip.start + rows, places[columns])
     linked = np.flatnonzero(roots != np.arange(len(members)))
     return np.stack((members[linked], members[roots[linked]]))
 
