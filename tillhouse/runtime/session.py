@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports share their cleaning steps, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session; a class loader of its own only slows every such compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Frees the executors' disks of an action's shuffle files as soon as it ends.
