@@ -1,7 +1,7 @@
 """Finding benchmark questions. The questions are made up."""
 
 from tests.llm.corpora import ODD_ROWS, as_docs, in_order, prose
-from tillhouse.llm import decontamination
+from tillhouse.llm import bloom
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 
 QUESTION = (
@@ -64,8 +64,35 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     ]
 
 
+def test_a_slot_may_be_refilled_with_more_or_fewer_words(spark):
+    orchard = "{0} picks {1} pears, so how many are left when {0} eats the ripest?"
+    items = [
+        (1, ORIGINAL),
+        (2, question("Anna Maria", "Jean-Luc", "two hundred", 5, "miles")),
+        (3, orchard.format("Tom", 7)),
+        (4, "Who was Ada Quibble?"),
+    ]
+    longer = question("Mary Jane", "O'Neil", "twenty-five", "2 million", "km")
+    rows = [
+        (1, pasted(longer)),
+        (2, pasted(question("Zoë", "Ivan", 1, 2, "km"))),
+        (3, pasted("Exercise " + orchard.format("Zoë", 9))),
+        (4, pasted(question("Mary Jane", "Al Bo", 1, 2, "km", c="Jane Mary", d="Al", e="Al Cy"))),
+        (5, pasted("who was Ivan Zedvale")),
+    ]
+    found = find_contamination(as_docs(spark, rows), benchmark(spark, items))
+    matches = found.select("doc_id", "item_id", "coverage", "last_word", "reparameterised")
+    assert in_order(matches.collect()) == [
+        (1, 1, 1.0, 65, True),
+        (1, 2, 1.0, 65, True),
+        (2, 1, 1.0, 57, True),
+        (2, 2, 1.0, 57, True),
+        (3, 3, 1.0, 44, True),
+    ]
+
+
 def test_an_overfull_filter_drops_the_same_rows(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BITS", 64)
     clean = CLEAN * 2 + [(None, None), (20, "")]
     docs = as_docs(spark, LEAKS[:5] * 2 + [(None, ORIGINAL)] + clean)
     kept = drop_contaminated(docs, benchmark(spark))

@@ -90,7 +90,7 @@ def strings_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
 
 
-def lists_at(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def lists_at(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 

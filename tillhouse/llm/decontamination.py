@@ -1,12 +1,11 @@
 """Finding benchmark questions in a corpus, also when their numbers, names or units were changed.
 
-Both sides are cut into windows of words, once as written and once as a template. Windows are
-joined by their hash. Matches with the same offset between document and item form an alignment,
-whose template matches count only if its slots were refilled consistently: one value of the item
-became one value in the document, and different values stayed different.
+Both sides are cut into windows, once as written and once as a template, in which a value of any
+number of words is one slot. Windows are joined by their hash. Matches with the same offset between
+document and item form an alignment, which counts only if its slots were refilled consistently: one
+value of the item became one value in the document, and different values stayed different.
 
-A Bloom filter of the benchmark's windows keeps nearly all of the corpus out of the join. Its size
-is capped; a benchmark that overfills it only lets more windows through to the join.
+A Bloom filter of the benchmark's windows keeps nearly all of the corpus out of the join.
 """
 
 from __future__ import annotations
@@ -20,26 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, lists_at, map_batches, small_batches
+from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.documents import keyed_rows, row_key, whole_text
-from tillhouse.llm.templates import WORD, Template, canonicalise
+from tillhouse.llm.templates import Tokens, canonicalise
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import materialize
 
-MAX_FILTER_BITS = 1 << 28
-_FILTER_BITS_PER_WINDOW = 128
 _CHAIN = 0x9E3779B97F4A7C15
 
-# ``slots`` has a place for each word of a window: its hash if it was replaced, and otherwise 0.
+_TOKEN = pa.struct({"fill": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64()})
+# ``at`` counts the tokens before the window.
 _WINDOWS = pa.schema({
     "doc_id": pa.int64(),
     "text_hash": pa.int64(),
     "n_words": pa.int64(),
     "at": pa.int64(),
     "window": pa.int64(),
-    "slots": pa.list_(pa.int64()),
+    "tokens": pa.list_(_TOKEN),
 })
-# Given a template, a window size and the hashes of all such windows, where the wanted ones start.
-_Choice = Callable[[Template, int, np.ndarray], np.ndarray]
+# Given tokens, a window size and the hashes of all such windows, where the wanted ones start.
+_Choice = Callable[[Tokens, int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,33 +56,46 @@ class MatchRule:
     min_consistency: float = 0.8
 
 
+def _describe_windows(
+    batch: pa.RecordBatch, tokens: Tokens, places: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each window, given the places of its tokens and its hash."""
+    count, size = places.shape
+    rows = np.searchsorted(tokens.text_offsets, places[:, 0], "right") - 1
+    word_offsets = tokens.bounds[tokens.text_offsets]
+    fields = (
+        tokens.fills[places].view(np.int64),
+        tokens.bounds[places] - word_offsets[rows, None],
+        tokens.bounds[places + 1] - word_offsets[rows, None] - 1,
+    )
+    members = pa.StructArray.from_arrays([field.ravel() for field in fields], type=_TOKEN)
+    columns = [
+        batch["doc_id"].take(rows),
+        batch["text_hash"].take(rows),
+        np.diff(word_offsets)[rows],
+        places[:, 0] - tokens.text_offsets[rows],
+        hashes.view(np.int64),
+        lists_at(members, np.arange(count + 1) * size),
+    ]
+    return pa.record_batch(columns, _WINDOWS)
+
+
 def _windows(texts: DataFrame, sizes: Collection[int], choose: _Choice) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Batches:
         template = canonicalise(batch["text"])
-        offsets, slot_values = template.text_offsets, template.literal * (template.kinds != WORD)
-        for words, is_template in ((template.literal, False), (template.canonical, True)):
-            hashes = np.zeros(len(words) + 1, np.uint64)
+        for tokens, is_template in ((template.as_written(), False), (template.with_slots(), True)):
+            offsets, hashes = tokens.text_offsets, np.zeros(len(tokens.hashes) + 1, np.uint64)
             for size in range(1, max(sizes, default=0) + 1):
-                hashes = (hashes[:-1] + words[size - 1 :]) * _CHAIN
+                hashes = (hashes[:-1] + tokens.hashes[size - 1 :]) * _CHAIN
                 if size not in sizes:
                     continue
-                starts = choose(template, size, hashes.view(np.int64))
-                rows = np.searchsorted(offsets, starts, "right") - 1
-                slots = slot_values[starts[:, None] + np.arange(size)] * is_template
+                starts = choose(tokens, size, hashes.view(np.int64))
+                places = starts[:, None] + np.arange(size)
                 # A template needs a slot to differ from its text, and half its words to mean much.
-                n_slots = np.count_nonzero(slots, axis=1)
+                n_slots = np.count_nonzero(tokens.fills[places], axis=1)
                 keep = (n_slots >= is_template) & (2 * n_slots <= size)
-                keep &= starts + size <= offsets[rows + 1]
-                starts, rows = starts[keep], rows[keep]
-                columns = [
-                    batch["doc_id"].take(rows),
-                    batch["text_hash"].take(rows),
-                    np.diff(offsets)[rows],
-                    starts - offsets[rows],
-                    hashes[starts].view(np.int64),
-                    lists_at(slots[keep].ravel().view(np.int64), np.arange(len(rows) + 1) * size),
-                ]
-                yield pa.record_batch(columns, _WINDOWS)
+                keep &= starts + size <= offsets[np.searchsorted(offsets, starts, "right")]
+                yield _describe_windows(batch, tokens, places[keep], hashes[starts[keep]])
 
     def cut_all(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -94,47 +106,27 @@ def _windows(texts: DataFrame, sizes: Collection[int], choose: _Choice) -> DataF
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    def choose(template: Template, size: int, hashes: np.ndarray) -> np.ndarray:
+    def choose(tokens: Tokens, size: int, hashes: np.ndarray) -> np.ndarray:
         if size == rule.window:
             return np.arange(len(hashes))
-        return template.text_offsets[:-1][np.diff(template.text_offsets) == size]
+        return tokens.text_offsets[:-1][np.diff(tokens.text_offsets) == size]
 
     items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
     return _windows(items, range(rule.shortest_item, rule.window + 1), choose).toDF(
-        "item_id", "item_hash", "item_words", "item_at", "window", "item_slots"
+        "item_id", "item_hash", "item_words", "item_at", "window", "item_tokens"
     )
 
 
 def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The documents' windows that pass a Bloom filter of the items', with two probes."""
-    count, sizes = item_windows.agg(F.count("*"), F.collect_set(F.size("item_slots"))).first()
-    bits = min(1 << ((count + 1) * _FILTER_BITS_PER_WINDOW).bit_length(), MAX_FILTER_BITS)
-    shifts = (36, 8)
-    probes = F.array(*(F.shiftright("window", shift).bitwiseAND(bits - 1) for shift in shifts))
-    cells = (
-        item_windows.select(F.explode(probes).alias("bit"))
-        .groupBy(F.expr("bit div 64 AS cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def choose(template: Template, size: int, hashes: np.ndarray) -> np.ndarray:
-        starts = np.arange(len(hashes))
-        for shift in shifts:
-            bit = hashes >> shift & (bits - 1)
-            passed = np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
-            starts, hashes = starts[passed], hashes[passed]
-        return starts
-
-    return _windows(docs, sizes, choose)
+    """The documents' windows that pass a Bloom filter of the items'."""
+    sizes = item_windows.agg(F.collect_set(F.size("item_tokens"))).first()[0]
+    known = BloomFilter(item_windows, "window")
+    return _windows(docs, sizes, lambda tokens, size, hashes: known.passing(hashes))
 
 
 def _consistency(fills: Column) -> Column:
     """1 if the distinct pairs of old and new values are one-to-one; less for each extra pair."""
-    values = (F.size(F.array_distinct(fills[side])) for side in ("item_slots", "slots"))
+    values = (F.size(F.array_distinct(fills[side])) for side in ("old", "new"))
     return F.coalesce(F.try_divide(F.least(*values), F.size(fills)), F.lit(1.0))
 
 
@@ -153,37 +145,36 @@ def find_contamination(
     """
     items = materialize(_item_windows(benchmark, rule))
     pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_words"]
-    words = _likely_windows(docs, items).join(items, "window").selectExpr(
+    tokens = _likely_windows(docs, items).join(items, "window").selectExpr(
         *pair,
-        "item_at",
         "at - item_at AS shift",
-        "forall(slots, slot -> slot = 0) AS verbatim",
-        "posexplode(arrays_zip(item_slots, slots)) AS (place, fill)",
+        "forall(tokens.fill, fill -> fill = 0) AS verbatim",
+        "inline(arrays_zip(item_tokens, tokens)) AS (old, new)",
     )
-    alignments = words.groupBy(*pair, "shift").agg(
-        F.expr("collect_set(item_at + place) AS covered"),
-        F.expr("collect_set(if(verbatim, item_at + place, NULL)) AS copied"),
-        F.expr("collect_set(if(fill.slots != 0, fill, NULL)) AS fills"),
+    # A value at either end of an item may have run together with the words around the copy.
+    is_blurred = F.expr(
+        "(old.first_word = 0 OR old.last_word = item_words - 1) AND new.first_word < new.last_word"
     )
-
-    consistency = _consistency(F.col("fills"))
-    is_consistent = consistency >= rule.min_consistency
-    is_refilled = F.exists("fills", lambda fill: fill["item_slots"] != fill["slots"])
-    accepted = alignments.select(
-        *pair,
-        "shift",
-        F.when(is_consistent, consistency).otherwise(1.0).alias("consistency"),
-        (is_consistent & is_refilled).alias("refilled"),
-        F.when(is_consistent, F.col("covered")).otherwise(F.col("copied")).alias("words"),
+    fill = F.struct(F.col("old.fill").alias("old"), F.col("new.fill").alias("new"))
+    alignments = tokens.groupBy(*pair, "shift", "verbatim").agg(
+        F.expr("flatten(collect_set(sequence(old.first_word, old.last_word))) AS words"),
+        F.collect_set(F.when((F.col("old.fill") != 0) & ~is_blurred, fill)).alias("fills"),
+        F.expr("min(new.first_word) AS first_word"),
+        F.expr("max(new.last_word) AS last_word"),
     )
+    accepted = alignments.withColumns({
+        "consistency": _consistency(F.col("fills")),
+        "refilled": F.exists("fills", lambda fill: fill["old"] != fill["new"]),
+    }).where(F.col("consistency") >= rule.min_consistency)
+
     is_long = F.col("matched_words") >= rule.min_words
     return (
         accepted.withColumn("word", F.explode("words"))
         .groupBy(*pair)
         .agg(
             F.expr("bigint(size(collect_set(word))) AS matched_words"),
-            F.expr("min(word + shift) AS first_word"),
-            F.expr("max(word + shift) AS last_word"),
+            F.expr("min(first_word) AS first_word"),
+            F.expr("max(last_word) AS last_word"),
             F.expr("min(consistency) AS slot_consistency"),
             F.expr("bool_or(refilled) AS reparameterised"),
         )

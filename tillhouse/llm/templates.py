@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.batches import python_strings, scramble
+from tillhouse.llm.batches import flat_bytes, python_strings, scramble
 from tillhouse.llm.words import split_words
 
 WORD, NUMBER, NAME, UNIT, _SHORT_UNIT = range(5)
@@ -43,14 +43,33 @@ _KNOWN = (
     | dict.fromkeys(UNIT_ABBREVIATIONS, _SHORT_UNIT)
 )
 _PLACEHOLDERS = scramble(np.arange(UNIT + 1, dtype=np.uint64))
+# What may stand between the words of one value: "Mary Jane", "twenty-five", "O'Neil".
+_JOINS_WORDS = np.isin(np.arange(256), list(b" -'"))
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """One reading of a run of texts. Token ``i`` has the words ``bounds[i]:bounds[i + 1]``.
+
+    ``fills`` holds a hash of the words that a placeholder replaced, and 0 for any other token.
+    """
+
+    hashes: np.ndarray
+    fills: np.ndarray
+    bounds: np.ndarray
+    text_offsets: np.ndarray
 
 
 @dataclass(frozen=True)
 class Template:
-    """The words of a run of texts: the kind of each, and a hash of it in lower case."""
+    """The words of a run of texts: the kind of each, and a hash of it in lower case.
+
+    ``run_ons`` are the places of the words that belong to the same slot as the word before them.
+    """
 
     kinds: np.ndarray
     literal: np.ndarray
+    run_ons: np.ndarray
     text_offsets: np.ndarray
 
     @property
@@ -58,12 +77,28 @@ class Template:
         """``literal``, with the placeholder of its kind in each slot."""
         return np.where(self.kinds == WORD, self.literal, _PLACEHOLDERS[self.kinds])
 
+    def as_written(self) -> Tokens:
+        """Every word as a token of its own."""
+        bounds = np.arange(len(self.literal) + 1)
+        return Tokens(self.literal, np.zeros_like(self.literal), bounds, self.text_offsets)
+
+    def with_slots(self) -> Tokens:
+        """Every number, name and unit as one placeholder, however many words it has."""
+        bounds = np.delete(np.arange(len(self.literal) + 1), self.run_ons)
+        fills = (self.literal * (self.kinds != WORD))[bounds[:-1]]
+        slots = np.searchsorted(bounds, self.run_ons) - 1
+        places = (self.run_ons - bounds[slots]).astype(np.uint64)
+        np.add.at(fills, slots, scramble(self.literal[self.run_ons] + places))
+        text_offsets = np.searchsorted(bounds, self.text_offsets)
+        return Tokens(self.canonical[bounds[:-1]], fills, bounds, text_offsets)
+
 
 def canonicalise(texts: pa.Array) -> Template:
     """Type every word. Punctuation, currency signs included, is skipped.
 
     A name is any capitalised word that is not a common opener. That rule needs no context, so a
-    passage gives the same template wherever in a sentence it was pasted.
+    passage gives the same template wherever in a sentence it was pasted. Words of one kind with
+    only a blank, hyphen or apostrophe between them fill one slot.
     """
     words = split_words(texts)
     folded = pc.utf8_lower(words.distinct)
@@ -77,5 +112,10 @@ def canonicalise(texts: pa.Array) -> Template:
     short = np.flatnonzero(kinds == _SHORT_UNIT)
     follows_number = (kinds[short - 1] == NUMBER) & ~np.isin(short, words.text_offsets)
     kinds[short] = np.where(follows_number, UNIT, WORD)
+
+    repeats = np.flatnonzero((kinds[1:] != WORD) & (kinds[1:] == kinds[:-1])) + 1
+    gaps = words.byte_ends[repeats - 1]
+    is_joined = (words.byte_starts[repeats] == gaps + 1) & _JOINS_WORDS[flat_bytes(texts)[0][gaps]]
+    run_ons = repeats[is_joined & ~np.isin(repeats, words.text_offsets)]
     hashes = np.fromiter(map(xxh64_intdigest, python_strings(folded.view(pa.binary()))), np.uint64)
-    return Template(kinds, hashes[words.codes], words.text_offsets)
+    return Template(kinds, hashes[words.codes], run_ons, words.text_offsets)
