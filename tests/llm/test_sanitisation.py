@@ -93,6 +93,20 @@ def test_telling_terms_are_broadened_or_removed_and_clean_texts_left_alone(spark
     assert clean == in_order((doc_id, text or "") for doc_id, text in untouched)
 
 
+def test_a_telling_term_goes_however_far_from_the_mention_it_stands(spark):
+    filler = "and so on " * 10
+    background = [(100 + n, f"{filler}{n}") for n in range(1000)]
+    rows = [(n, f"Quibbé kq@example.org {filler}") for n in range(1, 7)] + [
+        (7, f"Quibbé kq@example.org {filler}QUIBBÉ."),
+        (8, f"kq@example.org {filler}Quibbé."),
+        (9, f"other@example.org {filler}Quibbé."),
+    ]
+    texts = dict(sanitise(as_docs(spark, rows + background)).select("doc_id", "text").collect())
+    assert texts[7] == f" <EMAIL> {filler}."
+    assert texts[8] == f"<EMAIL> {filler}."
+    assert texts[9] == f"<EMAIL> {filler}Quibbé."
+
+
 def test_an_entity_in_every_document_is_masked_and_disclosed_by_nothing(spark):
     result = sanitise(as_docs(spark, [(1, "at 10.0.0.1"), (2, "at 10.0.0.1"), (3, "10.0.0.1")]))
     assert sorted(row.text for row in result.collect()) == ["<IP>", "at <IP>", "at <IP>"]

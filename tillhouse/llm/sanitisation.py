@@ -8,20 +8,23 @@ seen there by chance. A term that discloses too much is replaced by a broader on
 the same measure, and otherwise removed.
 
 A term co-occurs with an entity if it stands within a few words of it, which keeps the number of
-pairs linear in the corpus.
+pairs linear in the corpus. Once it is known to disclose an entity, it goes from the whole of every
+document that mentions the entity, however far from the mention it stands.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillhouse.llm.batches import (
     Batches,
@@ -31,6 +34,7 @@ from tillhouse.llm.batches import (
     small_batches,
     text_function,
 )
+from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.documents import corpus_of, row_key
 from tillhouse.llm.identifiers import MAY_HOLD_IDENTIFIER, find_identifiers
 from tillhouse.llm.spans import SPAN_FIELDS, rewrite, texts_matching
@@ -41,16 +45,16 @@ from tillhouse.runtime.scratch import materialize
 PROTECTED, TERM = "protected", "term"
 
 _COUNTING_RUN_BYTES = 2 << 20
+# The seed of Spark's xxhash64.
+_SPARK_SEED = 42
 _PAIR = {"entity": pa.string(), "term": pa.string()}
 _EVIDENCE = pa.struct({
     "mentions": pa.list_(pa.struct(SPAN_FIELDS)),
-    "nearby": pa.list_(
-        pa.struct(_PAIR | {"broader": pa.string(), "start": pa.int64(), "end": pa.int64()})
-    ),
     "entities": pa.list_(pa.string()),
     "pairs": pa.list_(pa.struct(_PAIR)),
 })
 _TERM_COUNTS = pa.schema({"term": pa.string(), "documents": pa.int64()})
+_TERM_USES = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "term": pa.string()})
 _RESULT = pa.schema({
     "doc_id": pa.int64(),
     "spans": pa.list_(pa.struct(SPAN_FIELDS | {"replacement": pa.string()})),
@@ -93,51 +97,63 @@ class Policy:
         return pc.coalesce(listed, stems)
 
 
+def _free_terms(
+    text: pa.Array, mentions: Iterable[tuple[str, int, int, str]]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lower-case words of a single text outside its mentions, their starts and their ends."""
+    words = split_words(text)
+    continuations = np.flatnonzero(flat_bytes(text)[0] & 0xC0 == 0x80)
+    starts, ends = (
+        at - np.searchsorted(continuations, at) for at in (words.byte_starts, words.byte_ends)
+    )
+    is_free = np.ones(len(starts), bool)
+    for _, start, end, _ in mentions:
+        is_free[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = False
+    return pc.utf8_lower(words.distinct).take(words.codes[is_free]), starts[is_free], ends[is_free]
+
+
 def _evidence(texts: pa.Array, policy: Policy) -> pa.Array:
     """Each text's mentions with the terms near them; null for a text without any."""
     evidence = [None] * len(texts)
     for row, mentions in policy.mentions(texts):
-        text = texts[row : row + 1]
-        words = split_words(text)
-        continuations = np.flatnonzero(flat_bytes(text)[0] & 0xC0 == 0x80)
-        starts, ends = (
-            at - np.searchsorted(continuations, at) for at in (words.byte_starts, words.byte_ends)
-        )
-        is_free = np.ones(len(starts), bool)
-        for _, start, end, _ in mentions:
-            is_free[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = False
-        starts, ends, codes = starts[is_free], ends[is_free], words.codes[is_free]
-
+        free, starts, _ = _free_terms(texts[row : row + 1], mentions)
         entities, near = [], []
         for kind, start, _, form in mentions:
             middle, reach = int(np.searchsorted(starts, start)), policy.context_words
             around = range(max(0, middle - reach), min(len(starts), middle + reach))
             entities += [f"{kind}:{form}"] * len(around)
             near += around
-        folded = pc.utf8_lower(words.distinct.take(codes[near]))
+        folded = free.take(np.array(near, np.int64))
         terms, broader = python_strings(folded), python_strings(policy.broaden(folded))
         evidence[row] = (
             [mention[:3] for mention in mentions],
-            list(zip(entities, terms, broader, starts[near].tolist(), ends[near].tolist())),
             sorted({f"{kind}:{form}" for kind, _, _, form in mentions}),
             sorted({*zip(entities, terms), *zip(entities, broader)}),
         )
     return pa.array(evidence, _EVIDENCE)
 
 
+def _sightings(
+    texts: pa.Array, policy: Policy
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The distinct terms, then their broader forms, and once for each the rows that use which."""
+    words = split_words(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(words.text_offsets))
+    terms, codes = words.distinct, words.codes
+    for simplify in (pc.utf8_lower, policy.broaden):
+        coded = simplify(terms).dictionary_encode()
+        sightings = np.sort(rows << 32 | coded.indices.to_numpy()[codes])
+        sightings = sightings[np.diff(sightings, prepend=-1) > 0]
+        terms, rows, codes = coded.dictionary, sightings >> 32, sightings & 0xFFFFFFFF
+        yield terms, rows, codes
+
+
 def _document_frequencies(corpus: DataFrame, policy: Policy) -> DataFrame:
     """In how many documents each term, and any term of each broader form, occurs."""
 
     def count(batches: Batches) -> Batches:
         for batch in small_batches(batches, _COUNTING_RUN_BYTES):
-            words = split_words(batch["text"])
-            rows = np.repeat(np.arange(len(batch)), np.diff(words.text_offsets))
-            terms, codes = words.distinct, words.codes
-            for simplify in (pc.utf8_lower, policy.broaden):
-                coded = simplify(terms).dictionary_encode()
-                sightings = np.sort(rows << 32 | coded.indices.to_numpy()[codes])
-                sightings = sightings[np.diff(sightings, prepend=-1) > 0]
-                terms, rows, codes = coded.dictionary, sightings >> 32, sightings & 0xFFFFFFFF
+            for terms, _, codes in _sightings(batch["text"], policy):
                 yield pa.record_batch([terms, np.bincount(codes)], _TERM_COUNTS)
 
     counts = map_batches(corpus.select("text"), count, _TERM_COUNTS)
@@ -173,16 +189,49 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _disclosures(corpus, _exposed(corpus, policy), policy)
 
 
-def _rewrite_documents(batches: Batches) -> Batches:
+def _unsafe_uses(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``row_key``, the ``unsafe`` pairs whose term occurs anywhere in its text."""
+    suspect = BloomFilter(unsafe.select(F.xxhash64("term").alias("hash")), "hash")
+
+    def find(batches: Batches) -> Batches:
+        for batch in small_batches(batches, _COUNTING_RUN_BYTES):
+            for terms, rows, codes in _sightings(batch["text"], policy):
+                encoded = python_strings(terms.view(pa.binary()))
+                hashes = np.fromiter(map(xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64)
+                passed = np.isin(codes, suspect.passing(hashes.view(np.int64)))
+                keys = batch.select(["doc_id", "text_hash"]).take(rows[passed])
+                yield pa.record_batch([*keys.columns, terms.take(codes[passed])], _TERM_USES)
+
+    uses = map_batches(exposed.select("row_key.*", "text"), find, _TERM_USES)
+    return (
+        lookup(uses, unsafe, "term", "inner")
+        .groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
+        .agg(F.collect_set(F.struct(*_PAIR)).alias("unsafe"))
+    )
+
+
+def _term_spans(
+    text: str, mentions: Iterable[tuple[str, int, int, str]], telling: set[str], policy: Policy
+) -> list[tuple[str, int, int, str]]:
+    """A span for each use of a telling term. It is broadened unless that form is telling too."""
+    terms, starts, ends = _free_terms(pa.array([text]), mentions)
+    found = np.flatnonzero(pc.is_in(terms, pa.array(telling)).to_numpy(zero_copy_only=False))
+    forms = python_strings(policy.broaden(terms.take(found)))
+    return [
+        (TERM, start, end, "" if form in telling else form)
+        for start, end, form in zip(starts[found].tolist(), ends[found].tolist(), forms)
+    ]
+
+
+def _rewrite_documents(batches: Batches, policy: Policy) -> Batches:
     for batch in small_batches(batches):
         results = []
         for row in batch.to_pylist():
             spans = [(*at.values(), f"<{at['kind'].upper()}>") for at in row["mentions"]]
-            # Near two entities, a term is only broadened if that is safe for both.
-            terms = {}
-            for start, end, replacement in sorted(tuple(at.values()) for at in row["terms"] or ()):
-                terms.setdefault(start, (TERM, start, end, replacement))
-            spans += terms.values()
+            entities = set(row["entities"])
+            telling = {pair["term"] for pair in row["unsafe"] or () if pair["entity"] in entities}
+            if telling:
+                spans += _term_spans(row["text"], spans, telling, policy)
             text = rewrite(row["text"], [span[1:] for span in spans])
             results.append({"doc_id": row["doc_id"], "spans": spans, "text": text})
         yield pa.RecordBatch.from_pylist(results, _RESULT)
@@ -205,14 +254,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         disclosures.where(F.col("disclosure") > policy.max_disclosure).select(*_PAIR)
     )
 
-    nearby = exposed.select("row_key", F.inline("nearby"))
-    telling = lookup(nearby, unsafe, list(_PAIR), "left_semi")
-    unsafe_forms = unsafe.selectExpr("entity", "term AS broader", "'' AS removal")
-    edit = F.struct("start", "end", F.coalesce("removal", "broader").alias("replacement"))
-    edits = lookup(telling, unsafe_forms, ["entity", "broader"]).groupBy("row_key")
-    planned = lookup(exposed, edits.agg(F.collect_set(edit).alias("terms")), "row_key")
-    planned = planned.select("row_key.doc_id", "text", "mentions", "terms")
-    rewritten = map_batches(planned, _rewrite_documents, _RESULT)
+    planned = lookup(exposed, _unsafe_uses(exposed, unsafe, policy), "row_key")
+    planned = planned.select("row_key.doc_id", "text", "mentions", "entities", "unsafe")
+    rewritten = map_batches(planned, lambda rows: _rewrite_documents(rows, policy), _RESULT)
 
     def is_clean(texts: pa.Array) -> pa.Array:
         verdicts = np.ones(len(texts), bool)
