@@ -16,6 +16,10 @@ TEXTS = {
     "/* é SPDX-License-Identifier: (GPL-2.0+ OR MIT) AND Zlib */": ("permissive", ["mit", "zlib"]),
     "<!-- SPDX-License-Identifier: Apache-2.0 -->": ("permissive", ["apache"]),
     "SPDX-License-Identifier: MIT OR\nApache-2.0": ("unknown", ["unknown"]),
+    "SPDX-License-Identifier: ISC Copyright (c) the authors": ("permissive", ["isc"]),
+    "(see SPDX-License-Identifier: (MPL-2.0 OR GPL-3.0)) below": ("weak-copyleft", ["mpl"]),
+    "SPDX-License-Identifier: Zlib. And now the text": ("permissive", ["zlib"]),
+    "SPDX-License-Identifier: Apache 2.0 AND GPL-3.0": ("unknown", ["unknown"]),
     "acc by, cc bye, cc\xa0by, écc by, a license expression, submit license": (None, []),
 }
 

@@ -59,6 +59,23 @@ def family_of(identifier: str) -> str:
     return match[0] if match else "unknown"
 
 
+def leading_expression(line: str) -> str:
+    """The line without the prose, if any, that follows a complete expression at its start.
+
+    A rest that names another licence is no prose. It stays, so that the line is refused as a whole
+    and not taken for a lighter one.
+    """
+    tokens, depth = list(_TOKEN.finditer(line)), 0
+    names = [token[0].lower() for token in tokens]
+    for place, name in enumerate(names[:-1]):
+        depth += (name == "(") - (name == ")")
+        goes_on = names[place + 1] in _PRECEDENCE and not name.endswith(".")
+        if depth == 0 and name not in _PRECEDENCE and not goes_on:
+            is_prose = not any(map(_FAMILY.match, names[place + 1 :]))
+            return line[: tokens[place].end()] if is_prose else line
+    return line
+
+
 def to_postfix(expression: str) -> list[str]:
     """The lower-case tokens in postfix order, by the shunting-yard algorithm.
 

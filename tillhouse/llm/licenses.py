@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import python_strings, text_function
 from tillhouse.llm.documents import doc_id, whole_text
-from tillhouse.llm.license_expressions import ExpressionError, Obligation, evaluate
+from tillhouse.llm.license_expressions import (
+    ExpressionError,
+    Obligation,
+    evaluate,
+    leading_expression,
+)
 
 # The phrases whose places are counted, with their labels.
 BASE_PHRASES = {
@@ -91,9 +96,9 @@ def _phrases(words: list[bytes]) -> Iterator[tuple[int, int, str, str]]:
         yield words_passed - length, words_passed, kind, label
 
 
-def _read_tag(expression: str) -> tuple[Obligation, str, list[str]]:
+def _read_tag(line: str) -> tuple[Obligation, str, list[str]]:
     try:
-        obligation, families = evaluate(expression)
+        obligation, families = evaluate(leading_expression(line))
     except ExpressionError:
         return Obligation.of("unknown"), "broken tag", ["unknown"]
     return obligation, "tag", sorted(families)
@@ -130,9 +135,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     by its lightest choice: ``binding`` lists the licence families to obey and ``terms`` says what
     the strictest asks. ``score`` is the confidence, from 0 to 1, that a licence is stated at all.
 
-    A null or empty text, like any without a notice, has null terms and a score of 0. A tag that
-    cannot be parsed counts as an unknown licence. Repeated rows and null ids are scanned like any
-    other, other columns are ignored, and an empty table gives no rows.
+    A null or empty text, like any without a notice, has null terms and a score of 0. Prose after
+    a tag's expression is skipped, and a tag that cannot be parsed counts as an unknown licence.
+    Repeated rows and null ids are scanned like any other, other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
