@@ -61,7 +61,6 @@ def test_disclosure_equals_the_formula_on_document_counts(spark):
     expected = [
         (c, t, math.log(n * 60 / (entities[c] * terms[t])) / -math.log(entities[c] / 60))
         for (c, t), n in pairs.items()
-        if n >= 2
     ]
     found = measure_disclosure(as_docs(spark, enumerate(texts)))
     assert_same_rows(found.select("entity", "term", "disclosure").collect(), expected)
@@ -84,7 +83,7 @@ def test_telling_terms_are_broadened_or_removed_and_clean_texts_left_alone(spark
         (1, "Write to , <EMAIL>, in 19*"),
         (3, "the doctor in [place] about <PROTECTED>"),
         (4, "about <PROTECTED> write to [place]"),
-        (None, "<EMAIL> in 19* to  about Unicorns"),
+        (None, "<EMAIL> in 19* to  about "),
     ]
     assert next(row.spans for row in result if row.doc_id == 1) == [
         ("email", 17, 31, "<EMAIL>"), ("term", 9, 15, ""), ("term", 36, 40, "19*")
@@ -107,6 +106,13 @@ def test_a_telling_term_goes_however_far_from_the_mention_it_stands(spark):
     assert texts[9] == f"<EMAIL> {filler}Quibbé."
 
 
+def test_a_term_that_discloses_an_entity_of_a_single_document_goes(spark):
+    rows = [(n, "write to the doctor") for n in range(1, 30)]
+    docs = as_docs(spark, [(0, "write to Quibbé, kq@example.org"), *rows])
+    texts = dict(sanitise(docs).select("doc_id", "text").collect())
+    assert texts == {0: "write to , <EMAIL>", **dict(rows)}
+
+
 def test_an_entity_in_every_document_is_masked_and_disclosed_by_nothing(spark):
     result = sanitise(as_docs(spark, [(1, "at 10.0.0.1"), (2, "at 10.0.0.1"), (3, "10.0.0.1")]))
     assert sorted(row.text for row in result.collect()) == ["<IP>", "at <IP>", "at <IP>"]

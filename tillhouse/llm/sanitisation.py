@@ -70,10 +70,12 @@ class Policy:
     ``max_disclosure`` of it and was seen with it in ``min_support`` documents. ``protected`` names
     entities besides the identifiers, such as people or diagnoses. ``taxonomy`` maps lower-case
     terms to broader ones; any other term is broadened to its first two characters, as in ``19*``.
+
+    A ``min_support`` above 1 leaves in place whatever discloses an entity of fewer documents.
     """
 
     max_disclosure: float = 0.9
-    min_support: int = 2
+    min_support: int = 1
     context_words: int = 10
     protected: Sequence[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
