@@ -113,6 +113,23 @@ def test_a_term_that_discloses_an_entity_of_a_single_document_goes(spark):
     assert texts == {0: "write to , <EMAIL>", **dict(rows)}
 
 
+def test_a_term_counts_wherever_it_stands_in_the_documents_of_an_entity(spark):
+    filler = "and so on " * 10
+    rows = [
+        *((n, f"Dear Quibbé, {filler}kq@example.org") for n in range(3)),
+        *((n, f"{filler}Zedvale 10.0.0.1") for n in range(10, 13)),
+        *((n, f"Zedvale {filler}10.0.0.1") for n in range(13, 20)),
+        *((n, "xylo@example.org") for n in range(20, 29)),
+        (29, "Dear Xylo, xylo@example.org"),
+        *((n, f"Dear {filler}") for n in range(100, 300)),
+    ]
+    texts = dict(sanitise(as_docs(spark, rows)).select("doc_id", "text").collect())
+    assert texts[0] == f"Dear , {filler}<EMAIL>"
+    assert texts[10] == f"{filler} <IP>"
+    assert texts[13] == f" {filler}<IP>"
+    assert texts[29] == "Dear , <EMAIL>"
+
+
 def test_an_entity_in_every_document_is_masked_and_disclosed_by_nothing(spark):
     result = sanitise(as_docs(spark, [(1, "at 10.0.0.1"), (2, "at 10.0.0.1"), (3, "10.0.0.1")]))
     assert sorted(row.text for row in result.collect()) == ["<IP>", "at <IP>", "at <IP>"]

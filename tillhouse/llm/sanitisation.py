@@ -7,9 +7,10 @@ over the whole corpus. The share is 1 if the term is only ever seen with the ent
 seen there by chance. A term that discloses too much is replaced by a broader one if that is safe by
 the same measure, and otherwise removed.
 
-A term co-occurs with an entity if it stands within a few words of it, which keeps the number of
-pairs linear in the corpus. Once it is known to disclose an entity, it goes from the whole of every
-document that mentions the entity, however far from the mention it stands.
+A term co-occurs with an entity if it stands anywhere in the same document, and if it discloses the
+entity it goes from every document that mentions it. Two things keep the pairs few without changing
+the result: a term too common to disclose enough is never paired, and entities that occur in exactly
+the same documents, a *cohort*, are scored as one.
 """
 
 from __future__ import annotations
@@ -17,24 +18,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tillhouse.llm.batches import (
     Batches,
     flat_bytes,
     map_batches,
+    offsets_of,
     python_strings,
     small_batches,
     text_function,
 )
-from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.documents import corpus_of, row_key
 from tillhouse.llm.identifiers import MAY_HOLD_IDENTIFIER, find_identifiers
 from tillhouse.llm.spans import SPAN_FIELDS, rewrite, texts_matching
@@ -45,16 +44,18 @@ from tillhouse.runtime.scratch import materialize
 PROTECTED, TERM = "protected", "term"
 
 _COUNTING_RUN_BYTES = 2 << 20
-# The seed of Spark's xxhash64.
-_SPARK_SEED = 42
-_PAIR = {"entity": pa.string(), "term": pa.string()}
+_PAIR = ["cohort", "term"]
 _EVIDENCE = pa.struct({
     "mentions": pa.list_(pa.struct(SPAN_FIELDS)),
     "entities": pa.list_(pa.string()),
-    "pairs": pa.list_(pa.struct(_PAIR)),
 })
 _TERM_COUNTS = pa.schema({"term": pa.string(), "documents": pa.int64()})
-_TERM_USES = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "term": pa.string()})
+_TERM_USES = pa.schema({
+    "doc_id": pa.int64(),
+    "text_hash": pa.int64(),
+    "term": pa.string(),
+    "is_free": pa.bool_(),
+})
 _RESULT = pa.schema({
     "doc_id": pa.int64(),
     "spans": pa.list_(pa.struct(SPAN_FIELDS | {"replacement": pa.string()})),
@@ -66,17 +67,16 @@ _RESULT = pa.schema({
 class Policy:
     """What to protect, and how strictly.
 
-    A term within ``context_words`` of an entity is unsafe if it discloses more than
-    ``max_disclosure`` of it and was seen with it in ``min_support`` documents. ``protected`` names
-    entities besides the identifiers, such as people or diagnoses. ``taxonomy`` maps lower-case
-    terms to broader ones; any other term is broadened to its first two characters, as in ``19*``.
+    A term is unsafe if it discloses more than ``max_disclosure`` of an entity and was seen with it
+    in ``min_support`` documents. ``protected`` names entities besides the identifiers, such as
+    people or diagnoses. ``taxonomy`` maps lower-case terms to broader ones; any other term is
+    broadened to its first two characters, as in ``19*``.
 
     A ``min_support`` above 1 leaves in place whatever discloses an entity of fewer documents.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 1
-    context_words: int = 10
     protected: Sequence[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -99,38 +99,31 @@ class Policy:
         return pc.coalesce(listed, stems)
 
 
-def _free_terms(
-    text: pa.Array, mentions: Iterable[tuple[str, int, int, str]]
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-case words of a single text outside its mentions, their starts and their ends."""
-    words = split_words(text)
-    continuations = np.flatnonzero(flat_bytes(text)[0] & 0xC0 == 0x80)
+def _placed_terms(
+    texts: pa.Array, mentions: Iterable[tuple[int, int]]
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case words, their starts, their ends, and which are free: outside all mentions.
+
+    Places count code points from the start of the first text.
+    """
+    words = split_words(texts)
+    continuations = np.flatnonzero(flat_bytes(texts)[0] & 0xC0 == 0x80)
     starts, ends = (
         at - np.searchsorted(continuations, at) for at in (words.byte_starts, words.byte_ends)
     )
     is_free = np.ones(len(starts), bool)
-    for _, start, end, _ in mentions:
+    for start, end in mentions:
         is_free[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = False
-    return pc.utf8_lower(words.distinct).take(words.codes[is_free]), starts[is_free], ends[is_free]
+    return pc.utf8_lower(words.distinct).take(words.codes), starts, ends, is_free
 
 
 def _evidence(texts: pa.Array, policy: Policy) -> pa.Array:
-    """Each text's mentions with the terms near them; null for a text without any."""
+    """Each text's mentions and the entities that they name; null for a text without any."""
     evidence = [None] * len(texts)
     for row, mentions in policy.mentions(texts):
-        free, starts, _ = _free_terms(texts[row : row + 1], mentions)
-        entities, near = [], []
-        for kind, start, _, form in mentions:
-            middle, reach = int(np.searchsorted(starts, start)), policy.context_words
-            around = range(max(0, middle - reach), min(len(starts), middle + reach))
-            entities += [f"{kind}:{form}"] * len(around)
-            near += around
-        folded = free.take(np.array(near, np.int64))
-        terms, broader = python_strings(folded), python_strings(policy.broaden(folded))
         evidence[row] = (
             [mention[:3] for mention in mentions],
             sorted({f"{kind}:{form}" for kind, _, _, form in mentions}),
-            sorted({*zip(entities, terms), *zip(entities, broader)}),
         )
     return pa.array(evidence, _EVIDENCE)
 
@@ -170,54 +163,106 @@ def _exposed(corpus: DataFrame, policy: Policy) -> DataFrame:
     return materialize(marked.where("evidence IS NOT NULL").select(row_key(), "text", "evidence.*"))
 
 
-def _disclosures(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    pairs = exposed.select(F.inline("pairs")).groupBy(*_PAIR).agg(F.count("*").alias("together"))
-    entities = exposed.select(F.explode("entities").alias("entity")).groupBy("entity")
-    supported = pairs.where(F.col("together") >= policy.min_support)
-    counted = lookup(supported, entities.agg(F.count("*").alias("entity_documents")), "entity")
-    counted = lookup(counted, _document_frequencies(corpus, policy), "term")
-    information = F.log(F.lit(corpus.count()) / F.col("entity_documents"))
-    mutual = information + F.log(F.col("together") / F.col("term_documents"))
-    share = F.try_divide(mutual, information)
-    return counted.withColumn("disclosure", F.coalesce(share, F.lit(0.0)))
+def _term_uses(batches: Batches, policy: Policy) -> Batches:
+    """Each text's distinct terms and broader forms, and whether any use of them there is free."""
+    for batch in small_batches(batches):
+        offsets = offsets_of(pc.utf8_length(batch["text"]).to_numpy())
+        mentions = (
+            (offset + at["start"], offset + at["end"])
+            for offset, spans in zip(offsets, batch["mentions"].to_pylist())
+            for at in spans
+        )
+        terms, starts, _, is_free = _placed_terms(batch["text"], mentions)
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        for forms in (terms, policy.broaden(terms)):
+            coded = forms.dictionary_encode()
+            uses, use_of = np.unique(rows << 32 | coded.indices.to_numpy(), return_inverse=True)
+            keys = batch.select(["doc_id", "text_hash"]).take(uses >> 32)
+            used = coded.dictionary.take(uses & 0xFFFFFFFF)
+            any_free = np.bincount(use_of[is_free], minlength=len(uses)) > 0
+            yield pa.record_batch([*keys.columns, used, any_free], _TERM_USES)
+
+
+def _memberships(exposed: DataFrame) -> DataFrame:
+    """Each ``row_key`` and ``entity``, with the entity's number of documents and its ``cohort``."""
+    named = exposed.select("row_key", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(
+        F.count("*").alias("entity_documents"),
+        F.xxhash64(F.sum(F.col("row_key.text_hash").cast("decimal(38, 0)"))).alias("cohort"),
+    )
+    return lookup(named, entities, "entity")
+
+
+def _disclosure(
+    documents: int, together: Column, entity_documents: Column, term_documents: Column
+) -> Column:
+    information = F.log(F.lit(documents) / entity_documents)
+    mutual = information + F.log(together / term_documents)
+    return F.coalesce(F.try_divide(mutual, information), F.lit(0.0))
+
+
+def _counted_uses(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each exposed document's terms with their frequencies, and the ``cohorts`` that it names."""
+    texts = exposed.select("row_key.*", "text", "mentions")
+    uses = map_batches(texts, lambda batches: _term_uses(batches, policy), _TERM_USES)
+    uses = uses.select(F.struct("doc_id", "text_hash").alias("row_key"), "term", "is_free")
+    cohorts = _memberships(exposed).groupBy("row_key").agg(
+        F.collect_set(F.struct("cohort", "entity_documents")).alias("cohorts")
+    )
+    return lookup(lookup(uses, _document_frequencies(corpus, policy), "term"), cohorts, "row_key")
+
+
+def _scored(pairs: DataFrame, documents: int, policy: Policy) -> DataFrame:
+    """The ``disclosure`` of each cohort by each term, given a row per document that has both."""
+    counts = ["entity_documents", "term_documents"]
+    return (
+        pairs.groupBy(*_PAIR, *counts)
+        .agg(F.count("*").alias("together"), F.bool_or("is_free").alias("is_free"))
+        .where(F.col("is_free") & (F.col("together") >= policy.min_support))
+        .withColumn("disclosure", _disclosure(documents, *map(F.col, ["together", *counts])))
+    )
 
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` with enough support, and its counts.
 
-    An entity that is in every document holds no information, so nothing discloses it.
+    An entity that is in every document holds no information, so nothing discloses it. A term that
+    its documents have only inside mentions is masked with those, and gets no row.
     """
     corpus = corpus_of(docs)
-    return _disclosures(corpus, _exposed(corpus, policy), policy)
+    exposed = _exposed(corpus, policy)
+    pairs = _counted_uses(corpus, exposed, policy).select("*", F.inline("cohorts"))
+    members = _memberships(exposed).select("entity", "cohort").distinct()
+    return members.join(_scored(pairs, corpus.count(), policy), "cohort").select(
+        "entity", "term", "together", "entity_documents", "term_documents", "disclosure"
+    )
 
 
-def _unsafe_uses(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``row_key``, the ``unsafe`` pairs whose term occurs anywhere in its text."""
-    suspect = BloomFilter(unsafe.select(F.xxhash64("term").alias("hash")), "hash")
+def _telling_terms(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``row_key``, the terms of its text that are ``telling`` of one of its entities."""
+    documents = corpus.count()
 
-    def find(batches: Batches) -> Batches:
-        for batch in small_batches(batches, _COUNTING_RUN_BYTES):
-            for terms, rows, codes in _sightings(batch["text"], policy):
-                encoded = python_strings(terms.view(pa.binary()))
-                hashes = np.fromiter(map(xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64)
-                passed = np.isin(codes, suspect.passing(hashes.view(np.int64)))
-                keys = batch.select(["doc_id", "text_hash"]).take(rows[passed])
-                yield pa.record_batch([*keys.columns, terms.take(codes[passed])], _TERM_USES)
-
-    uses = map_batches(exposed.select("row_key.*", "text"), find, _TERM_USES)
-    return (
-        lookup(uses, unsafe, "term", "inner")
-        .groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
-        .agg(F.collect_set(F.struct(*_PAIR)).alias("unsafe"))
-    )
+    def may_be_disclosed(cohort: Column) -> Column:
+        # Two things are together in no more documents than the rarer one is in.
+        counts = cohort["entity_documents"], F.col("term_documents")
+        return _disclosure(documents, F.least(*counts), *counts) > policy.max_disclosure
+
+    uses = _counted_uses(corpus, exposed, policy)
+    pairs = uses.select("*", F.inline(F.filter("cohorts", may_be_disclosed)))
+    pairs = materialize(pairs.drop("cohorts"))
+    unsafe = _scored(pairs, documents, policy).where(F.col("disclosure") > policy.max_disclosure)
+    telling = lookup(pairs, unsafe.select(*_PAIR), _PAIR, "left_semi")
+    # Stored first, so that Spark knows how few they are and need not shuffle the texts.
+    return materialize(telling.groupBy("row_key").agg(F.collect_set("term").alias("telling")))
 
 
 def _term_spans(
-    text: str, mentions: Iterable[tuple[str, int, int, str]], telling: set[str], policy: Policy
+    text: str, mentions: Iterable[tuple[str, int, int, str]], telling: list[str], policy: Policy
 ) -> list[tuple[str, int, int, str]]:
     """A span for each use of a telling term. It is broadened unless that form is telling too."""
-    terms, starts, ends = _free_terms(pa.array([text]), mentions)
-    found = np.flatnonzero(pc.is_in(terms, pa.array(telling)).to_numpy(zero_copy_only=False))
+    terms, starts, ends, is_free = _placed_terms(pa.array([text]), (at[1:3] for at in mentions))
+    is_telling = pc.is_in(terms, pa.array(telling)).to_numpy(zero_copy_only=False)
+    found = np.flatnonzero(is_telling & is_free)
     forms = python_strings(policy.broaden(terms.take(found)))
     return [
         (TERM, start, end, "" if form in telling else form)
@@ -230,10 +275,8 @@ def _rewrite_documents(batches: Batches, policy: Policy) -> Batches:
         results = []
         for row in batch.to_pylist():
             spans = [(*at.values(), f"<{at['kind'].upper()}>") for at in row["mentions"]]
-            entities = set(row["entities"])
-            telling = {pair["term"] for pair in row["unsafe"] or () if pair["entity"] in entities}
-            if telling:
-                spans += _term_spans(row["text"], spans, telling, policy)
+            if row["telling"]:
+                spans += _term_spans(row["text"], spans, row["telling"], policy)
             text = rewrite(row["text"], [span[1:] for span in spans])
             results.append({"doc_id": row["doc_id"], "spans": spans, "text": text})
         yield pa.RecordBatch.from_pylist(results, _RESULT)
@@ -251,13 +294,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     corpus = corpus_of(docs)
     exposed = _exposed(corpus, policy)
-    disclosures = _disclosures(corpus, exposed, policy)
-    unsafe = materialize(
-        disclosures.where(F.col("disclosure") > policy.max_disclosure).select(*_PAIR)
-    )
-
-    planned = lookup(exposed, _unsafe_uses(exposed, unsafe, policy), "row_key")
-    planned = planned.select("row_key.doc_id", "text", "mentions", "entities", "unsafe")
+    planned = lookup(exposed, _telling_terms(corpus, exposed, policy), "row_key")
+    planned = planned.select("row_key.doc_id", "text", "mentions", "telling")
     rewritten = map_batches(planned, lambda rows: _rewrite_documents(rows, policy), _RESULT)
 
     def is_clean(texts: pa.Array) -> pa.Array:
