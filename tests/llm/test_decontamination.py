@@ -91,6 +91,36 @@ def test_a_slot_may_be_refilled_with_more_or_fewer_words(spark):
     ]
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    race = "Tom runs {} km in {} minutes and Mia runs {} km in {} minutes. Who is faster?"
+    mean = "Find the mean of the values " + ", ".join(["{}"] * 20)
+    items = [
+        (1, race.format(5, 20, 3, 15)),
+        (2, mean.format(*range(20))),
+        (3, "What is 12 + 30 + 7?"),
+        (4, "2, 3, 5, 7, 11"),
+    ]
+    rows = [
+        (1, pasted(race.format(8, 41, 6, 33))),
+        (2, mean.format(*range(50, 70))),
+        (3, pasted(", ".join(mean.format(*range(50, 70)).split(", ")[:10]))),
+        (4, pasted("what is 9 + 4 + 61")),
+        (5, pasted("2, 3, 5, 7, 11")),
+        (11, pasted(race.format(8, 8, 8, 8))),
+        (12, pasted(", ".join(map(str, range(100, 140))))),
+        (13, pasted("Tom swims 5 km for 20 minutes but Mia swims 3 km for 15 minutes")),
+    ]
+    found = find_contamination(as_docs(spark, rows), benchmark(spark, items))
+    matches = found.select("doc_id", "item_id", "matched_words", "first_word", "reparameterised")
+    assert in_order(matches.collect()) == [
+        (1, 1, 18, 30, True),
+        (2, 2, 26, 0, True),
+        (3, 2, 16, 30, True),
+        (4, 3, 5, 30, True),
+        (5, 4, 5, 30, False),
+    ]
+
+
 def test_an_overfull_filter_drops_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_FILTER_BITS", 64)
     clean = CLEAN * 2 + [(None, None), (20, "")]

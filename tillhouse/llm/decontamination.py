@@ -5,12 +5,15 @@ number of words is one slot. Windows are joined by their hash. Matches with the
 document and item form an alignment, which counts only if its slots were refilled consistently: one
 value of the item became one value in the document, and different values stayed different.
 
+A window that is mostly slots would match by chance, so it is lengthened until it has enough literal
+words. An item with too few of them in all is matched by its whole template.
+
 A Bloom filter of the benchmark's windows keeps nearly all of the corpus out of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, lists_at, map_batches, small_batches
+from tillhouse.llm.batches import Batches, lists_at, map_batches, offsets_of, ranges, small_batches
 from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.documents import keyed_rows, row_key, whole_text
 from tillhouse.llm.templates import Tokens, canonicalise
@@ -28,17 +31,18 @@ from tillhouse.runtime.scratch import materialize
 _CHAIN = 0x9E3779B97F4A7C15
 
 _TOKEN = pa.struct({"fill": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64()})
-# ``at`` counts the tokens before the window.
+# ``at`` counts the tokens before the window. ``head`` hashes its start, up to the usual size.
 _WINDOWS = pa.schema({
     "doc_id": pa.int64(),
     "text_hash": pa.int64(),
     "n_words": pa.int64(),
     "at": pa.int64(),
     "window": pa.int64(),
+    "head": pa.int64(),
     "tokens": pa.list_(_TOKEN),
 })
-# Given tokens, a window size and the hashes of all such windows, where the wanted ones start.
-_Choice = Callable[[Tokens, int, np.ndarray], np.ndarray]
+# Given tokens, each size of window with the places where the wanted ones start.
+_Choice = Callable[[Tokens], Iterator[tuple[int, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,9 @@ class MatchRule:
     """A document holds an item if its matches cover ``min_words`` or ``min_coverage`` of it.
 
     An item shorter than ``window`` is matched whole. One shorter than ``shortest_item`` would be
-    found in any text by chance, and is not looked for.
+    found in any text by chance, and is not looked for. A template's window grows until it has half
+    of ``window`` in literal words. An item without any literal word is only matched as written,
+    since every list of such values would fit its template.
     """
 
     window: int = 8
@@ -56,10 +62,16 @@ class MatchRule:
     min_consistency: float = 0.8
 
 
+def _window_hashes(tokens: Tokens, places: np.ndarray) -> np.ndarray:
+    """For each row of places, what adding a token and multiplying by ``_CHAIN`` in turn gives."""
+    powers = np.cumprod(np.full(places.shape[1], _CHAIN, np.uint64))
+    return (tokens.hashes[places] @ powers[::-1]).view(np.int64)
+
+
 def _describe_windows(
-    batch: pa.RecordBatch, tokens: Tokens, places: np.ndarray, hashes: np.ndarray
+    batch: pa.RecordBatch, tokens: Tokens, places: np.ndarray, rule: MatchRule
 ) -> pa.RecordBatch:
-    """A row for each window, given the places of its tokens and its hash."""
+    """A row for each window, given the places of its tokens."""
     count, size = places.shape
     rows = np.searchsorted(tokens.text_offsets, places[:, 0], "right") - 1
     word_offsets = tokens.bounds[tokens.text_offsets]
@@ -74,28 +86,25 @@ def _describe_windows(
         batch["text_hash"].take(rows),
         np.diff(word_offsets)[rows],
         places[:, 0] - tokens.text_offsets[rows],
-        hashes.view(np.int64),
+        _window_hashes(tokens, places),
+        _window_hashes(tokens, places[:, : rule.window]),
         lists_at(members, np.arange(count + 1) * size),
     ]
     return pa.record_batch(columns, _WINDOWS)
 
 
-def _windows(texts: DataFrame, sizes: Collection[int], choose: _Choice) -> DataFrame:
+def _windows(texts: DataFrame, choose: _Choice, rule: MatchRule) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Batches:
         template = canonicalise(batch["text"])
         for tokens, is_template in ((template.as_written(), False), (template.with_slots(), True)):
-            offsets, hashes = tokens.text_offsets, np.zeros(len(tokens.hashes) + 1, np.uint64)
-            for size in range(1, max(sizes, default=0) + 1):
-                hashes = (hashes[:-1] + tokens.hashes[size - 1 :]) * _CHAIN
-                if size not in sizes:
-                    continue
-                starts = choose(tokens, size, hashes.view(np.int64))
+            offsets = tokens.text_offsets
+            for size, starts in choose(tokens):
                 places = starts[:, None] + np.arange(size)
-                # A template needs a slot to differ from its text, and half its words to mean much.
-                n_slots = np.count_nonzero(tokens.fills[places], axis=1)
-                keep = (n_slots >= is_template) & (2 * n_slots <= size)
+                # A template needs a slot to differ from its text.
+                keep = np.count_nonzero(tokens.fills[places], axis=1) >= is_template
                 keep &= starts + size <= offsets[np.searchsorted(offsets, starts, "right")]
-                yield _describe_windows(batch, tokens, places[keep], hashes[starts[keep]])
+                if keep.any():
+                    yield _describe_windows(batch, tokens, places[keep], rule)
 
     def cut_all(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -105,23 +114,71 @@ def _windows(texts: DataFrame, sizes: Collection[int], choose: _Choice) -> DataF
     return map_batches(keyed, cut_all, _WINDOWS)
 
 
+def _item_spans(tokens: Tokens, rule: MatchRule) -> np.ndarray:
+    """The starts and the stops of the items' windows.
+
+    A window short of literal words is lengthened once to the right and once to the left, so that a
+    copy of part of an item is covered up to both of its ends.
+    """
+    needed, literals_before = (rule.window + 1) // 2, offsets_of(tokens.fills == 0)
+    firsts, ends = tokens.text_offsets[:-1], tokens.text_offsets[1:]
+    lengths, literals = ends - firsts, literals_before[ends] - literals_before[firsts]
+    is_sought = (lengths >= rule.shortest_item) & (literals > 0)
+    is_whole = (lengths < rule.window) | (literals < needed)
+
+    counts = np.where(is_sought & ~is_whole, lengths - rule.window + 1, 0)
+    starts = ranges(firsts, counts)
+    stops = starts + rule.window
+    right = np.searchsorted(literals_before, literals_before[starts] + needed)
+    left = np.searchsorted(literals_before, literals_before[stops] - needed, "right") - 1
+    spans = (
+        np.stack([firsts, ends])[:, is_sought & is_whole],
+        np.stack([starts, np.maximum(stops, right)])[:, right <= np.repeat(ends, counts)],
+        np.stack([np.minimum(starts, left), stops])[:, left >= np.repeat(firsts, counts)],
+    )
+    return np.unique(np.hstack(spans), axis=1)
+
+
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    def choose(tokens: Tokens, size: int, hashes: np.ndarray) -> np.ndarray:
-        if size == rule.window:
-            return np.arange(len(hashes))
-        return tokens.text_offsets[:-1][np.diff(tokens.text_offsets) == size]
+    def choose(tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+        starts, stops = _item_spans(tokens, rule)
+        for size in np.unique(stops - starts).tolist():
+            yield size, starts[stops - starts == size]
 
     items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
-    return _windows(items, range(rule.shortest_item, rule.window + 1), choose).toDF(
-        "item_id", "item_hash", "item_words", "item_at", "window", "item_tokens"
+    return _windows(items, choose, rule).toDF(
+        "item_id", "item_hash", "item_words", "item_at", "window", "item_head", "item_tokens"
     )
 
 
-def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The documents' windows that pass a Bloom filter of the items'."""
-    sizes = item_windows.agg(F.collect_set(F.size("item_tokens"))).first()[0]
+def _likely_windows(docs: DataFrame, item_windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """The documents' windows that pass a Bloom filter of the items'.
+
+    Lengthened windows are tried only at the places where the head of one may stand.
+    """
+    sizes = set(item_windows.agg(F.collect_set(F.size("item_tokens"))).first()[0])
+    longest = max(sizes, default=0)
     known = BloomFilter(item_windows, "window")
-    return _windows(docs, sizes, lambda tokens, size, hashes: known.passing(hashes))
+    lengthened = item_windows.where(F.size("item_tokens") > rule.window)
+    heads = BloomFilter(lengthened, "item_head") if longest > rule.window else None
+
+    def choose(tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+        hashes = np.zeros(len(tokens.hashes) + 1, np.uint64)
+        for size in range(1, min(longest, rule.window) + 1):
+            hashes = (hashes[:-1] + tokens.hashes[size - 1 :]) * _CHAIN
+            if size in sizes:
+                yield size, known.passing(hashes.view(np.int64))
+        if heads is None:
+            return
+        starts = heads.passing(hashes.view(np.int64))
+        hashes = hashes[starts]
+        for size in range(rule.window + 1, longest + 1):
+            starts = starts[starts + size <= len(tokens.hashes)]
+            hashes = (hashes[: len(starts)] + tokens.hashes[starts + size - 1]) * _CHAIN
+            if size in sizes:
+                yield size, starts[known.passing(hashes.view(np.int64))]
+
+    return _windows(docs, choose, rule)
 
 
 def _consistency(fills: Column) -> Column:
@@ -145,7 +202,7 @@ def find_contamination(
     """
     items = materialize(_item_windows(benchmark, rule))
     pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_words"]
-    tokens = _likely_windows(docs, items).join(items, "window").selectExpr(
+    tokens = _likely_windows(docs, items, rule).join(items, "window").selectExpr(
         *pair,
         "at - item_at AS shift",
         "forall(tokens.fill, fill -> fill = 0) AS verbatim",
