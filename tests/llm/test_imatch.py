@@ -33,7 +33,7 @@ def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(
     }
 
     def identity(text):
-        return terms_of(text) & band if len(terms_of(text) & band) >= 5 else text or ""
+        return terms_of(text) & band if len(terms_of(text) & band) >= 5 else terms_of(text)
 
     docs = as_docs(spark, [(*row, str(rows.index(row))) for row in rows], "place")
     lexicon = imatch.build_lexicon(docs, BAND)
@@ -49,6 +49,21 @@ def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(
     assert ("Broadcast" in plan) == bool(broadcast_terms)
 
 
+def test_copies_with_too_few_terms_in_the_band_agree_whatever_their_case_or_spacing(spark):
+    common = prose("common", 60)
+    families = [
+        ["Green tea", "GREEN  tea\n", "green, tea"],
+        ["black tea"],
+        [common, common.upper(), common.replace(" ", "\n")] * 4,
+        ["? !", "?!"],
+        ["+++"],
+    ]
+    rows = [(family, text) for family, texts in enumerate(families) for text in texts]
+    found = imatch.fingerprint_documents(as_docs(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert all((a == b) == (x[0] == y[0]) for (a, x), (b, y) in combinations(found, 2))
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     changes = (0, 2, 20, 100, 200)
     rows = [

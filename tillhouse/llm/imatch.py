@@ -39,6 +39,12 @@ def _distinct_words() -> Column:
     return F.array_distinct(F.split(F.concat(F.lit(" "), F.lower(whole_text())), _SEPARATORS))
 
 
+def _hash_of_all_terms(words: Column) -> Column:
+    """A hash of the sorted words. Without any, it is of the text's signs, whatever the spacing."""
+    signs = F.regexp_replace(whole_text(), r"(?U)\s+", "")
+    return F.when(F.size(words) > 1, F.xxhash64(F.sort_array(words))).otherwise(F.xxhash64(signs))
+
+
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
     """The terms whose ``ln(rows / rows with the term)`` lies in the band, bounds included.
 
@@ -76,9 +82,10 @@ def fingerprint_documents(
 
     The first covers all of the text's terms in the lexicon, which by default is built from
     ``docs``; it is the one to group by. A text with fewer than ``min_terms`` of them would collide
-    with unrelated ones, so its first signature is a hash of the whole text. Equal texts get equal
-    signatures, and a null text those of an empty one. Rows with repeated or null keys each get
-    their own result, other columns are ignored, and an empty table gives no rows.
+    with unrelated ones, so its first signature covers all of its distinct terms, in the lexicon or
+    not. Texts that differ only in case or spacing get equal signatures, and a null text those of an
+    empty one. Rows with repeated or null keys each get their own result, other columns are ignored,
+    and an empty table gives no rows.
     """
     lexicon = lexicon or build_lexicon(docs)
     known = lexicon.terms.select(F.col("term").alias("known"))
@@ -89,23 +96,25 @@ def fingerprint_documents(
     texts = docs.select(
         *(F.col(key).alias(group) for key, group in zip(keys, groups)),
         F.xxhash64(whole_text()).alias("text_hash"),
+        _distinct_words().alias("words"),
         "text",
-    )
-    words = texts.select(*groups, "text_hash", F.explode(_distinct_words()).alias("word"))
+    ).withColumn("fallback", _hash_of_all_terms(F.col("words")))
+    # For a plain explode, Spark would split the text again to filter out empty arrays.
+    words = texts.select(*groups, "text_hash", "fallback", F.explode_outer("words").alias("word"))
     # The empty word stands for the row itself: it keeps rows without terms, and counts repeats.
     is_row = F.col("word") == ""
     reduced = (
         words.join(known, F.xxhash64("word") == F.col("known"), "left")
         .where(is_row | F.col("known").isNotNull())
-        .select(*groups, "text_hash", "known", is_row.alias("is_row"))
-        .groupBy(*groups, "text_hash")
+        .select(*groups, "text_hash", "fallback", "known", is_row.alias("is_row"))
+        .groupBy(*groups, "text_hash", "fallback")
         .agg(
             F.sort_array(F.collect_set("known")).alias("terms"), F.count_if("is_row").alias("rows")
         )
     )
 
     terms = F.col("terms")
-    first = F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("text_hash"))
+    first = F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("fallback"))
     others = (_chain_signatures(terms, chain, halvings) for chain in range(chains))
     per_row = F.array_repeat(F.concat(F.array(first), *others), F.col("rows").cast("int"))
     return reduced.select(
