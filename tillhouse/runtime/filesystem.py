@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -109,5 +110,14 @@ class Files:
         with closing(system.create(location, True)) as stream:
             stream.write(bytearray(content))
 
+    def concatenate(self, parts: Iterable[str], path: str) -> None:
+        """Stream the bytes of the parts, in order, into a new file."""
+        system, location = self._locate(path)
+        with closing(system.create(location, False)) as whole:
+            for part in parts:
+                part_system, part_location = self._locate(part)
+                with closing(part_system.open(part_location)) as content:
+                    content.transferTo(whole)
+
     def write_json(self, path: str, document: dict) -> None:
         self.write_bytes(path, json.dumps(document).encode())
