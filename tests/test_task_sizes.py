@@ -50,3 +50,17 @@ def test_a_refresh_shares_out_the_sales_of_a_best_seller(spark, books_of, tmp_pa
     assert fact.agg(F.count("*"), F.sum("cogs")).first() == (SALE_COUNT, SALE_COUNT / 2)
     assert largest_group(fact, F.input_file_name()) < SALE_COUNT / 4
     assert not any(spark.conf.get(name, None) for name in session.SMALL_TASKS)
+
+
+def test_running_totals_get_more_partitions_than_the_session_has(spark):
+    rows = spark.range(SALE_COUNT).selectExpr("id", "if(id % 10 = 0, 0, id % 2000) AS key")
+
+    def number(part, accumulate_part):
+        numbered = accumulate_part(part, ["key"], ["id"], sums={"place": F.lit(1)})
+        is_sliced = F.lit(accumulate_part is accumulate)
+        return numbered.withColumns({"task": F.spark_partition_id(), "is_sliced": is_sliced})
+
+    result = with_hot_groups_apart(rows, ["key"], number)
+    sliced = sorted(result.where("is_sliced").select("id", "place").collect())
+    assert sliced == [(10 * n, n + 1) for n in range(SALE_COUNT // 10)]
+    assert largest_group(result.where("NOT is_sliced"), "task") < 1000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.session import shuffle_partitions
+from tillhouse.runtime.session import bounded_tasks, partitions_for, shuffle_partitions
 
 Measures = Mapping[str, Column | str]
 Accumulate = Callable[..., DataFrame]
@@ -125,18 +125,23 @@ def with_hot_groups_apart(
 
     A group is hot if it alone would overfill an even partition. The others are shuffled once and
     stay where they are for all of the work, which is given a plain window in place of
-    ``accumulate``.
+    ``accumulate``. The partitions grow in number with the rows, so their size is bounded.
     """
     rows = materialize(rows)
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    hot_groups = materialize(sizes.where(F.col("count") * partitions > rows.count()).drop("count"))
+    spark, row_count = rows.sparkSession, rows.count()
+    needed = partitions_for(row_count)
+    is_hot = F.col("count") * max(needed, shuffle_partitions(spark)) > row_count
 
-    def part(how: str) -> DataFrame:
+    with bounded_tasks(spark, [rows]):
+        hot_groups = materialize(rows.groupBy(*keys).count().where(is_hot).drop("count"))
         # There are fewer hot groups than partitions.
-        return lookup(rows, F.broadcast(hot_groups), keys, how, nulls_match=True)
-
-    results = [work(part("left_anti").repartition(*keys), _accumulate_whole)]
-    if not hot_groups.isEmpty():
-        results.append(work(part("left_semi"), accumulate))
+        hot, others = (
+            lookup(rows, F.broadcast(hot_groups), keys, how, nulls_match=True)
+            for how in ("left_semi", "left_anti")
+        )
+        # Given a number, adaptive execution does not merge the partitions again.
+        even = others.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
+        results = [work(even, _accumulate_whole)]
+        if not hot_groups.isEmpty():
+            results.append(materialize(work(hot, accumulate)))
     return stack(results)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import PURCHASES
+from tillhouse.datasets import PURCHASES, SALES
 from tillhouse.operators import costing, inventory, products
 from tillhouse.operators.star_schema import product_days
 from tillhouse.plans.books import Books
 from tillhouse.plans.tables import inventory_snapshot
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import bounded_tasks
 
 
 def stockout_risk(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
@@ -59,7 +60,8 @@ def margin_at_latest_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 def fifo_cost_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale costed from purchase lots, oldest first."""
     books = Books.landed(spark, source_dir)
-    return costing.fifo_cost_of_sales(books.purchases, books.sales)
+    with bounded_tasks(spark, map(books.raw, (PURCHASES, SALES))):
+        return costing.fifo_cost_of_sales(books.purchases, books.sales)
 
 
 def moving_average_cost(spark: SparkSession, source_dir: str) -> DataFrame:
