@@ -182,3 +182,26 @@ def test_a_running_job_picks_up_new_deliveries_and_keeps_its_state_on_disk(spark
         query.stop()
     assert list(tmp_path.glob("target/_progress/state/**/*.changelog"))
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
+def test_only_repeated_and_missing_ids_are_staged_beside_the_rows(spark, tmp_path):
+    sales = [sale(n, 1, f"S{n % 20}") for n in range(1, 22)]
+    payments = [payment(n, f"S{n}") for n in range(1, 21)]
+    job = feed(spark, tmp_path, UnpaidSales, [{SALES: sales, PAYMENTS: payments}])
+    staged = spark.read.parquet(f"{job._staging}/arrivals").where("row_seq IS NULL")
+    assert sorted(row.record_id for row in staged.collect()) == ["S1", "S20"]
+    assert [row.sale_id for row in job.result().collect()] == ["S0"]
+    assert [row.sale_id for row in job.waiting.read().collect()] == ["S20"]
+
+
+@pytest.mark.parametrize("backlog", [0, 5000])
+def test_early_payments_add_up_whatever_else_is_stored(spark, tmp_path, backlog):
+    strays = [payment(-n, f"stray {n}") for n in range(backlog)]
+    unpaid = [sale(-n, 1, f"unpaid {n}") for n in range(backlog)]
+    job = feed(spark, tmp_path, UnpaidSales, [
+        {SALES: [*unpaid, sale(1, 1, "b")], PAYMENTS: [*strays, payment(1, "a", amount="2")]},
+        {SALES: [sale(2, 1, "a", quantity="0")], PAYMENTS: [payment(2, "a", amount="3")]},
+        {SALES: [sale(3, 1, "a")], PAYMENTS: [payment(3, "a", amount="1"), payment(4, "b")]},
+    ])
+    assert job.result().where("length(sale_id) = 1").collect() == [("a", night(1), 10, 3, 6)]
+    assert job.result().count() == backlog + 1 and job.waiting.read().count() == backlog

@@ -41,6 +41,11 @@ def read_number(text: Column, decimal_type: str) -> Column:
     )
 
 
+def may_be_below_one(text: Column) -> Column:
+    """False for text that starts with 1 to 9 and has no minus: that is 1 or more, or unreadable."""
+    return (text < "1") | (text >= ":") | text.contains("-")
+
+
 def read_day(text: Column, pattern: str | None = None) -> Column:
     """The calendar day that the text names. A time after an ISO date never shifts the day."""
     if pattern:

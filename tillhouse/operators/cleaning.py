@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache, reduce
 from operator import or_
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import FESTIVALS, ROW_SEQ, Dataset
 from tillhouse.functions.amounts import VALUE, floor_at_zero, or_zero
-from tillhouse.functions.parsing import read_value
+from tillhouse.functions.parsing import may_be_below_one, read_value
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import keep_first
 
@@ -54,6 +55,19 @@ def validate(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return _flag_validity(coerce(raw, dataset), dataset)
 
 
+def validate_columns(raw: DataFrame, dataset: Dataset, names: Sequence[str] = ()) -> DataFrame:
+    """The named columns of ``validate``, and ``is_valid``.
+
+    Other measures matter only if they are not above zero, so most of their values need no parsing.
+    """
+    doubtful = {
+        name: F.when(may_be_below_one(F.col(name)), F.col(name))
+        for name in dataset.positive
+        if name not in (*names, *dataset.required, *dataset.zero_default)
+    }
+    return validate(raw.withColumns(doubtful), dataset).select(*names, IS_VALID)
+
+
 def clean(raw: DataFrame, dataset: Dataset, last_wins: bool = False) -> DataFrame:
     """One typed row per id: its earliest valid row, or with ``last_wins`` its latest.
 

@@ -4,9 +4,11 @@ Deliveries are folders of Parquet files in the landing layout, put below ``<inbo
 They must appear whole and in source order. No watermark is set, because a repeat must be dropped
 and a late row counted however long after the fact it comes.
 
-Spark's state store holds just the place of each id's first valid row. Whatever else a job remembers
-is in its stored tables, which it reads as they were before the current batch and commits under the
-batch's number. A batch that is run again after a stop thus counts once.
+Spark's state store holds just the number of each id's valid rows and the place of the first. It
+reports only the exceptions, ids that repeat or are missing, so that a batch is not joined to a list
+as long as itself. Whatever else a job remembers is in its stored tables, which it reads as they
+were before the current batch and commits under the batch's number. A batch that is run again after
+a stop thus counts once.
 """
 
 from __future__ import annotations
@@ -15,14 +17,16 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import LANDING_COLUMNS, LOAD_DATE, ROW_SEQ, Dataset
-from tillhouse.operators.cleaning import IS_VALID
-from tillhouse.operators.joins import stack
+from tillhouse.functions.parsing import read_text
+from tillhouse.operators.cleaning import IS_VALID, validate_columns
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.quality import validate_with_evidence
 from tillhouse.runtime.filesystem import Files, join_path
 from tillhouse.runtime.scratch import scratch_folder
@@ -38,6 +42,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ID = ("dataset", "record_id")
+
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = dict(STATE_SETTINGS)
@@ -60,31 +66,62 @@ def close_night(spark: SparkSession, inbox: str, ledger: Dataset, night: date) -
         files.rename(draft, delivery)
 
 
-class Arrivals:
-    """One micro-batch: its rows, and for each valid id in it the ``first_seq`` ever seen."""
+def _place(order: Sequence[str]) -> Column:
+    """A row's place in the order as one number. To find the least struct, Spark would sort."""
+    if LOAD_DATE not in order:
+        return F.col(ROW_SEQ)
+    night = F.coalesce(F.unix_date(LOAD_DATE), F.lit(-(2**31)))
+    return night * Decimal(2**64) + F.col(ROW_SEQ)
+
+
+def _of(rows: DataFrame, ledgers: Sequence[Dataset]) -> DataFrame:
+    return rows.where(F.col("dataset").isin([ledger.name for ledger in ledgers]))
 
-    def __init__(self, number: int, stored: DataFrame, columns: Mapping[Dataset, Sequence[str]]):
+
+class Arrivals:
+    """One micro-batch: its rows, and those of its ids whose ``copies`` so far are not just one."""
+
+    def __init__(
+        self,
+        number: int,
+        stored: DataFrame,
+        exceptions: DataFrame,
+        columns: Mapping[Dataset, Sequence[str]],
+        order: Sequence[str],
+    ):
         self.number = number
         self._stored = stored
+        self._exceptions = exceptions
         self._columns = columns
-
-    def _of(self, ledgers: Sequence[Dataset], having: str) -> DataFrame:
-        is_wanted = F.col("dataset").isin([ledger.name for ledger in ledgers])
-        return self._stored.where(is_wanted & F.col(having).isNotNull())
+        self._order = order
+
+    def _named(self, rows: DataFrame, ledgers: Sequence[Dataset]) -> DataFrame:
+        """The columns that the job asked for. A row's own id is stored only as ``record_id``."""
+        values = {name: F.col(name) for ledger in ledgers for name in self._columns[ledger]}
+        for ledger in ledgers:
+            if ledger.key in self._columns[ledger]:
+                own = F.when(F.col("dataset") == ledger.name, F.col("record_id"))
+                is_shared = ledger.key in rows.columns
+                values[ledger.key] = own.otherwise(values[ledger.key]) if is_shared else own
+        return rows.withColumns(values).select("dataset", *LANDING_COLUMNS, IS_VALID, *values)
 
     def rows(self, *ledgers: Dataset) -> DataFrame:
         """All rows of the given ledgers in this batch, typed, with ``dataset`` and ``is_valid``."""
-        names = dict.fromkeys(name for ledger in ledgers for name in self._columns[ledger])
-        return self._of(ledgers, ROW_SEQ).select("dataset", *LANDING_COLUMNS, IS_VALID, *names)
+        return self._named(_of(self._stored, ledgers).dropna(subset=[ROW_SEQ]), ledgers)
 
     def new(self, *ledgers: Dataset) -> DataFrame:
         """The rows that count: valid, and the first of their id in the whole stream."""
-        firsts = self._of(ledgers, "first_seq").selectExpr(f"first_seq AS {ROW_SEQ}", "dataset")
-        return self.rows(*ledgers).join(firsts, firsts.columns, "left_semi").drop(IS_VALID)
-
-    def seen_ids(self, ledger: Dataset) -> DataFrame:
-        """Of the ledger's ids that this batch holds or refers to, those that have ever arrived."""
-        return self._of([ledger], "first_seq").select(F.col("record_id").alias(ledger.key))
+        valid = _of(self._stored, ledgers).where(F.col(IS_VALID) & F.isnotnull(ROW_SEQ))
+        repeated = _of(self._exceptions, ledgers).where("copies > 1").drop("copies")
+        place = _place(self._order)
+        rows = lookup(valid.drop("first_place"), repeated, _ID)
+        firsts = rows.where(F.isnull("first_place") | (F.col("first_place") == place))
+        return self._named(firsts, ledgers).drop(IS_VALID)
+
+    def missing_ids(self, ledger: Dataset) -> DataFrame:
+        """Of the ledger's ids that this batch refers to, those that have no valid row so far."""
+        missing = _of(self._exceptions, [ledger]).where("copies = 0")
+        return missing.select(F.col("record_id").alias(ledger.key))
 
     def last_nights(self) -> dict[str, date]:
         """By dataset name, the latest night that this batch has rows of or declares closed."""
@@ -97,9 +134,9 @@ class LedgerStream(ABC):
 
     # The ledgers that the job reads, and the columns that it needs of each.
     columns: Mapping[Dataset, Sequence[str]]
-    # What makes one row of an id earlier than another.
+    # What makes one row of an id earlier than another: its number, or first its night.
     order: Sequence[str] = (ROW_SEQ,)
-    # For a ledger whose rows name the ids of another, that other; see ``Arrivals.seen_ids``.
+    # For a ledger whose rows name the ids of another, that other; see ``Arrivals.missing_ids``.
     references: Mapping[Dataset, Dataset] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, target: str):
@@ -130,37 +167,48 @@ class LedgerStream(ABC):
         folder = join_path(self.inbox, ledger.name)
         Files(self.spark).make_folder(folder)
         reader = self.spark.readStream.schema(landing_schema(ledger))
-        rows = validate_with_evidence(reader.parquet(folder, recursiveFileLookup=True), ledger)
-        return rows.select(
-            F.lit(ledger.name).alias("dataset"),
-            F.col(ledger.key).alias("record_id"),
-            *LANDING_COLUMNS,
-            IS_VALID,
-            *self.columns[ledger],
-        )
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    @staticmethod
+    def _typed(raw: DataFrame, ledger: Dataset, names: Sequence[str] = ()) -> DataFrame:
+        others = [*LANDING_COLUMNS, *(name for name in names if name != ledger.key)]
+        if "original" in names:
+            rows = validate_with_evidence(raw, ledger)
+        else:
+            rows = validate_columns(raw, ledger, [ledger.key, *others])
+        record_id = F.col(ledger.key).alias("record_id")
+        return rows.select(F.lit(ledger.name).alias("dataset"), record_id, IS_VALID, *others)
 
     def _arrivals(self) -> DataFrame:
-        rows = stack(map(self._follow, self.columns))
-        # An aggregate rather than dropDuplicates, which would keep an arbitrary row of a batch and
-        # send every copy of a hot id to one task.
-        earliest = F.min_by(ROW_SEQ, F.struct(*self.order)) if self.order[1:] else F.min(ROW_SEQ)
-        valid = rows.where(IS_VALID)
+        raw = {ledger: self._follow(ledger) for ledger in self.columns}
+        rows = (self._typed(raw[ledger], ledger, names) for ledger, names in self.columns.items())
+        valid = stack(self._typed(raw[ledger], ledger) for ledger in raw).where(IS_VALID)
         # A row without a place changes nothing about its id, but has the state store report on it.
         enquiries = (
-            valid.where(F.col("dataset") == ledger.name).select(
-                F.lit(other.name).alias("dataset"), F.col(other.key).alias("record_id")
-            )
+            raw[ledger]
+            .select(F.lit(other.name), read_text(F.col(other.key)))
+            .toDF(*_ID)
+            .dropna()
             for ledger, other in self.references.items()
         )
-        by_id = stack([valid, *enquiries]).groupBy("dataset", "record_id")
-        return stack([by_id.agg(earliest.alias("first_seq")), rows.drop("record_id")])
+        places = stack([valid.select(*_ID, _place(self.order).alias("place")), *enquiries])
+        # An aggregate rather than dropDuplicates, which would keep an arbitrary row of a batch and
+        # send every copy of a hot id to one task.
+        by_id = places.groupBy(*_ID).agg(
+            F.count("place").alias("copies"), F.min("place").alias("first_place")
+        )
+        return stack([by_id.where("copies != 1"), *rows])
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress: every ``interval``, or else until the inbox is drained."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Every action on the batch itself would update the state again.
-            self.absorb(Arrivals(number, self.stage(batch, "arrivals"), self.columns))
+            stored = self.stage(batch, "arrivals")
+            # Stored apart, the exceptions have a known size, and a few are joined by broadcast.
+            exceptions = stored.where(F.isnotnull("copies")).select(*_ID, "copies", "first_place")
+            exceptions = self.stage(exceptions, "exceptions")
+            self.absorb(Arrivals(number, stored, exceptions, self.columns, self.order))
 
         writer = (
             self._arrivals()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import PAYMENTS, SALES
 from tillhouse.functions.amounts import MONEY, MONEY_TOTAL, or_zero, total
 from tillhouse.operators.cleaning import IS_VALID
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.reconciliation import (
     RECONCILIATION_SCHEMA,
     TOLERANCE,
@@ -20,7 +20,7 @@ from tillhouse.operators.reconciliation import (
 )
 from tillhouse.operators.totals import updated_totals
 from tillhouse.runtime.filesystem import join_path
-from tillhouse.runtime.session import run_together
+from tillhouse.runtime.session import estimated_bytes, run_together
 from tillhouse.sources.batch_tables import KeyedTable
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
@@ -51,8 +51,8 @@ class UnpaidSales(LedgerStream):
     """Keeps the list of non-credit sales that were not paid in full within ``grace_days``.
 
     Payments only add up, so a sale that is paid needs no further attention and is forgotten. What
-    is kept are the flagged sales, and the payments whose sale has yet to arrive. A batch reads
-    both only for the sale ids that it mentions.
+    is kept are the flagged sales, and the payments whose sale has yet to arrive. If either is
+    larger than a batch, the batch reads it only for the sale ids that it mentions.
     """
 
     columns = {
@@ -84,32 +84,44 @@ class UnpaidSales(LedgerStream):
         number = arrivals.number
         mentioned = arrivals.rows(SALES, PAYMENTS).where(IS_VALID).select("sale_id")
         flagged, waited = run_together(self.spark, [
-            partial(table.read, number, mentioned) for table in (self.flags, self.waiting)
+            partial(self._recall, table, number, mentioned) for table in (self.flags, self.waiting)
         ])
+        sales = arrivals.new(SALES)
         arrived = arrivals.new(PAYMENTS).selectExpr(
             *self.waiting.keys, "1L AS payments", "amount AS paid", "true AS is_new"
         )
-        receipts = stack([arrived, waited]).groupBy(*self.waiting.keys).agg(
-            F.sum("payments").alias("payments"),
-            total("paid").cast(MONEY_TOTAL).alias("paid"),
-            F.bool_or(F.isnull("is_new")).alias("has_waited"),
-        )
-        sales_seen = arrivals.seen_ids(SALES).withColumn("sale_seen", F.lit(True))
-        receipts = self.stage(receipts.join(sales_seen, "sale_id", "left"), "receipts")
-        is_used = F.isnotnull("sale_seen")
 
-        sales = stack([arrivals.new(SALES).where(~is_credit_sale()), flagged])
-        judged = self._credit_timely(sales, receipts)
+        open_sales = stack([sales.where(~is_credit_sale()), flagged])
+        judged = self._credit_timely(open_sales, self._receipts(arrived, waited))
         shortfall = or_zero("sales_amount") - F.col("paid_amount")
         is_paid = (F.col("timely_payments") > 0) & (shortfall <= TOLERANCE)
-        flag_changes = judged.where(~is_paid | F.col("was_flagged"))
-        waiting_changes = receipts.where(~is_used | F.col("has_waited"))
+        is_changed = F.when(F.col("was_flagged"), F.col("payments") > 0).otherwise(~is_paid)
+
+        early = lookup(arrived, arrivals.missing_ids(SALES), "sale_id", "left_semi")
+        # Unlike a semi-join, this lets Spark broadcast the waiting payments when they are few.
+        used = waited.join(sales.select("sale_id"), "sale_id").distinct()
+        waiting_changes = stack([self._receipts(early, waited).where("is_new"), used])
         run_together(self.spark, [
-            lambda: self.flags.stage(number, flag_changes, removed=is_paid),
-            lambda: self.waiting.stage(number, waiting_changes, removed=is_used),
+            lambda: self.flags.stage(number, judged.where(is_changed), removed=is_paid),
+            lambda: self.waiting.stage(number, waiting_changes, removed=F.isnull("is_new")),
         ])
         self.flags.log.commit(number)
 
+    @staticmethod
+    def _recall(table: KeyedTable, batch_no: int, mentioned: DataFrame) -> DataFrame:
+        """A table's rows for the mentioned sales, or all of them where that is less work."""
+        whole = table.read(batch_no)
+        is_small = estimated_bytes(whole) <= estimated_bytes(mentioned)
+        return whole if is_small else table.read(batch_no, mentioned)
+
+    def _receipts(self, arrived: DataFrame, waited: DataFrame) -> DataFrame:
+        """Payments summed per sale and day. ``is_new`` is null where none has just arrived."""
+        return stack([arrived, waited]).groupBy(*self.waiting.keys).agg(
+            F.sum("payments").alias("payments"),
+            total("paid").cast(MONEY_TOTAL).alias("paid"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+
     def _credit_timely(self, sales: DataFrame, receipts: DataFrame) -> DataFrame:
         """Each new or flagged sale, with its timely receipts added to what it had been paid."""
         sales = sales.select(
