@@ -205,3 +205,10 @@ def test_early_payments_add_up_whatever_else_is_stored(spark, tmp_path, backlog)
     ])
     assert job.result().where("length(sale_id) = 1").collect() == [("a", night(1), 10, 3, 6)]
     assert job.result().count() == backlog + 1 and job.waiting.read().count() == backlog
+
+
+def test_a_batch_without_repeats_stages_each_row_once(spark, tmp_path):
+    delivery = {SALES: [sale(1, 1, "a"), sale(2, 1, "b")], PAYMENTS: [payment(1, "a")]}
+    job = feed(spark, tmp_path, LiveReconciliation, [delivery])
+    assert spark.read.parquet(f"{job._staging}/arrivals").count() == 3
+    assert job.result().collect() == [(night(1), 20, 10, 10, "MISMATCH")]
