@@ -212,3 +212,12 @@ def test_a_batch_without_repeats_stages_each_row_once(spark, tmp_path):
     job = feed(spark, tmp_path, LiveReconciliation, [delivery])
     assert spark.read.parquet(f"{job._staging}/arrivals").count() == 3
     assert job.result().collect() == [(night(1), 20, 10, 10, "MISMATCH")]
+
+
+def test_an_id_that_two_ledgers_share_is_no_repeat(spark, tmp_path):
+    sales = [sale(1, 1, "R1"), sale(2, 1, "tiny", quantity="1e-9")]
+    job = feed(spark, tmp_path, QualityMonitor, [{SALES: sales, PURCHASES: [purchase(1, 1, "1")]}])
+    assert spark.read.parquet(f"{job._staging}/arrivals").count() == 3
+    assert sorted(job.result().collect()) == [
+        ("purchases", night(1), 1, 1, 0, 0, 0, "PASS"), ("sales", night(1), 2, 1, 0, 1, 0, "WARN")
+    ]
