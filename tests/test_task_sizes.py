@@ -64,3 +64,16 @@ def test_running_totals_get_more_partitions_than_the_session_has(spark):
     sliced = sorted(result.where("is_sliced").select("id", "place").collect())
     assert sliced == [(10 * n, n + 1) for n in range(SALE_COUNT // 10)]
     assert largest_group(result.where("NOT is_sliced"), "task") < 1000
+
+
+def test_constraints_are_checked_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(audits.RULES, "positive", lambda _: F.max("task") + 1)
+    fact_sales = Books.fact_sales.fget
+    with_task = property(lambda books: fact_sales(books).withColumn("task", F.spark_partition_id()))
+    monkeypatch.setattr(Books, "fact_sales", with_task)
+    shop = shops.land(tmp_path, sales=one_busy_day(), products="A,Alpha,Food,1,2,5")
+    checks = warehouse_constraint_checks(spark, shop).where("table_name = 'fact_sales'")
+    counts = {row.rule: row.violations for row in checks.collect()}
+    assert counts["unique"] == 0 and counts["profit_identity"] == SALE_COUNT / 2
+    tasks = counts["positive"]
+    assert tasks > session.shuffle_partitions(spark)

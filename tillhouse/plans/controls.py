@@ -11,6 +11,7 @@ from tillhouse.datasets import (
     ALL_DATASETS,
     KEYED_DATASETS,
     LEDGERS,
+    MASTERS,
     PRODUCTS,
     PURCHASES,
     ROW_SEQ,
@@ -20,6 +21,7 @@ from tillhouse.datasets import (
 from tillhouse.operators import audits, cleaning, quality
 from tillhouse.plans.books import Books
 from tillhouse.runtime.scratch import materialize, scratch_folder, store
+from tillhouse.runtime.session import bounded_tasks
 from tillhouse.sources.reports import export_report
 
 
@@ -76,7 +78,10 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_constraint_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the warehouse's keys, required columns and invariants."""
     books = Books.landed(spark, source_dir)
-    return audits.check_constraints({name: getattr(books, name) for name in audits.CONSTRAINTS})
+    tables = {name: getattr(books, name) for name in audits.CONSTRAINTS}
+    # A task that checks uniqueness holds all of its ids, so the checks run here, in small tasks.
+    with bounded_tasks(spark, map(books.raw, (*MASTERS, SALES))):
+        return materialize(audits.check_constraints(tables))
 
 
 def ledger_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
