@@ -221,3 +221,14 @@ def test_an_id_that_two_ledgers_share_is_no_repeat(spark, tmp_path):
     assert sorted(job.result().collect()) == [
         ("purchases", night(1), 1, 1, 0, 0, 0, "PASS"), ("sales", night(1), 2, 1, 0, 1, 0, "WARN")
     ]
+
+
+def test_first_rows_by_night_are_found_without_sorting(spark, books_of, tmp_path, capsys):
+    sales = [sale(2**63 - 1, 1, "a", quantity="2"), sale(-(2**63), 2, "a", quantity="50")]
+    products = books_of(products="A,Alpha,Food,1,2,5").dim_product
+    delivery = {SALES: sales, PURCHASES: [purchase(1, 2, "10")]}
+    job = feed(spark, tmp_path, StockAlerts, [delivery], products)
+    assert job.stock.read().collect() == [("A", 8)]
+    job._arrivals().explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Sort" not in plan

@@ -80,11 +80,12 @@ class StockAlerts(LedgerStream):
         is_complete = F.col(LOAD_DATE) <= F.lit(min(reached.values())).cast("date")
 
         changes = self.stage(self._changes(arrivals), "changes")
-        nights = self.stage(self._closing_stock(changes.where(is_complete), number), "nights")
-        falls = nights.where("stock <= reorder_level AND stock - change > reorder_level")
+        closing = self._closing_stock(changes.where(is_complete), number)
+        is_fall = F.expr("stock <= reorder_level AND stock - change > reorder_level")
+        nights = self.stage(closing.where(is_fall | F.col("is_latest")), "nights")
         unsettled = changes.where(~is_complete | F.col("was_pending"))
         run_together(self.spark, [
-            lambda: self.alerts.stage(number, falls),
+            lambda: self.alerts.stage(number, nights.where(is_fall)),
             lambda: self.stock.stage(number, nights.where("is_latest")),
             lambda: self.pending.stage(number, unsettled, removed=is_complete),
         ])
