@@ -77,3 +77,14 @@ def test_constraints_are_checked_in_small_tasks(spark, tmp_path, monkeypatch):
     assert counts["unique"] == 0 and counts["profit_identity"] == SALE_COUNT / 2
     tasks = counts["positive"]
     assert tasks > session.shuffle_partitions(spark)
+
+
+def test_a_stream_shares_out_the_sales_of_a_best_seller(spark, books_of, tmp_path):
+    inbox, sales = tmp_path / "inbox", one_busy_day()
+    for part in range(5):
+        shops.write_raw(inbox / "sales" / "delivery" / f"{part}.parquet", SALES, sales[part::5])
+    products = books_of(products="A,Alpha,Food,1,2,5").dim_product
+    job = SalesIngest(spark, str(inbox), str(tmp_path / "target"), products)
+    job.drain()
+    assert job.result().agg(F.count("*"), F.sum("cogs")).first() == (SALE_COUNT, SALE_COUNT / 2)
+    assert largest_group(job.result(), F.input_file_name()) < SALE_COUNT / 3

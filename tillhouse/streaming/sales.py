@@ -12,7 +12,7 @@ from tillhouse.operators.star_schema import SALES_FACT_SCHEMA, sales_fact
 from tillhouse.operators.totals import updated_totals
 from tillhouse.runtime.filesystem import join_path
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.session import run_together
+from tillhouse.runtime.session import bounded_tasks, run_together
 from tillhouse.sources.batch_tables import AppendTable, KeyedTable
 from tillhouse.streaming.ledger_stream import Arrivals, LedgerStream
 
@@ -34,10 +34,12 @@ class SalesIngest(LedgerStream):
     def absorb(self, arrivals: Arrivals) -> None:
         accepted = sales_fact(arrivals.new(SALES), self.products)
         rejected = quarantine_records(arrivals.rows(SALES), SALES)
-        run_together(self.spark, [
-            lambda: self.fact.append(arrivals.number, accepted),
-            lambda: self.quarantine.append(arrivals.number, rejected),
-        ])
+        # Once the master is too large to broadcast, a best-seller's task would hold up the batch.
+        with bounded_tasks(self.spark, [arrivals.rows(SALES)]):
+            run_together(self.spark, [
+                lambda: self.fact.append(arrivals.number, accepted),
+                lambda: self.quarantine.append(arrivals.number, rejected),
+            ])
 
     def result(self) -> DataFrame:
         return self.fact.read()
