@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 from tillhouse.datasets import CREDIT, PAYMENTS, PURCHASES, SALES
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.tables import dim_product
+from tillhouse.streaming import ledger_stream
 from tillhouse.streaming.ledger_stream import STATE_SETTINGS, close_night
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
@@ -232,3 +233,49 @@ def test_first_rows_by_night_are_found_without_sorting(spark, books_of, tmp_path
     job._arrivals().explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Sort" not in plan
+
+
+def test_a_drained_job_finds_repeats_without_a_state_store(spark, tmp_path):
+    job = feed(spark, tmp_path, LiveReconciliation, [
+        {SALES: [sale(1, 1, "a"), sale(2, 1, "b", quantity="0")], PAYMENTS: [payment(1, "a")]},
+        {SALES: [sale(3, 1, "a", amount="99"), sale(4, 1, "b", amount="5"), sale(5, 1, "b")]},
+        {SALES: [sale(6, 2, "b")], PAYMENTS: [payment(2, "b", transaction="T1")]},
+    ])
+    assert job.result().collect() == [(night(1), 15, 10, 5, "MISMATCH")]
+    assert not (tmp_path / "target" / "_progress" / "state").exists()
+
+
+@pytest.mark.parametrize("intervals", [("1 second", None), (None, "1 second")])
+def test_ids_are_remembered_however_a_job_is_resumed(spark, tmp_path, intervals):
+    for number, interval in enumerate(intervals):
+        rows = [sale(2 * number, 1, "a"), sale(2 * number + 1, 1, f"S{number}")]
+        shops.write_raw(tmp_path / "inbox" / "sales" / str(number) / "rows.parquet", SALES, rows)
+        job = DailyRevenue(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
+        query = job.start(interval)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().first().sale_count == 3
+
+
+def test_a_small_batch_is_grouped_only_with_the_earlier_ids_it_names(spark, tmp_path, monkeypatch):
+    grouped, exceptions = [], ledger_stream._exceptions
+
+    def counting(places, *measures):
+        grouped.append(places.count())
+        return exceptions(places, *measures)
+
+    monkeypatch.setattr(ledger_stream, "_exceptions", counting)
+    job = feed(spark, tmp_path, UnpaidSales, [
+        {SALES: [sale(-n, 1, f"S{n}", method="CREDIT") for n in range(20_000)]},
+        {SALES: [sale(1, 1, "S7"), sale(2, 1, "a")], PAYMENTS: [payment(1, "S8"), payment(2, "b")]},
+    ])
+    assert grouped[-1] == 8
+    assert [row.sale_id for row in job.result().collect()] == ["a"]
+    assert [row.sale_id for row in job.waiting.read().collect()] == ["b"]
+
+
+def test_flags_are_the_same_with_the_state_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UnpaidSales, "_uses_state_store", lambda *_: True)
+    test_flags_are_raised_updated_and_withdrawn(spark, tmp_path)

@@ -4,11 +4,15 @@ Deliveries are folders of Parquet files in the landing layout, put below ``<inbo
 They must appear whole and in source order. No watermark is set, because a repeat must be dropped
 and a late row counted however long after the fact it comes.
 
-Spark's state store holds just the number of each id's valid rows and the place of the first. It
-reports only the exceptions, ids that repeat or are missing, so that a batch is not joined to a list
-as long as itself. Whatever else a job remembers is in its stored tables, which it reads as they
-were before the current batch and commits under the batch's number. A batch that is run again after
-a stop thus counts once.
+A job needs the number of each id's valid rows and the place of the first. One that keeps running
+has them in Spark's state store, where a small batch touches only its own ids. One that drains its
+inbox and stops would load that store anew for every run and then fill it id by id, so it keeps the
+ids in a table and groups them in bulk. A target stays with the way that it began with.
+
+Both report only the exceptions, ids that repeat or are missing, so that a batch is not joined to a
+list as long as itself. Whatever else a job remembers is in its stored tables, which it reads as
+they were before the current batch and commits under the batch's number. A batch that is run again
+after a stop thus counts once.
 """
 
 from __future__ import annotations
@@ -26,11 +30,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.datasets import LANDING_COLUMNS, LOAD_DATE, ROW_SEQ, Dataset
 from tillhouse.functions.parsing import read_text
 from tillhouse.operators.cleaning import IS_VALID, validate_columns
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, restrict, stack
 from tillhouse.operators.quality import validate_with_evidence
 from tillhouse.runtime.filesystem import Files, join_path
 from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.runtime.session import defaulting, runs_in_one_process
+from tillhouse.runtime.session import (
+    bounded_tasks,
+    defaulting,
+    estimated_bytes,
+    run_together,
+    runs_in_one_process,
+)
+from tillhouse.sources.batch_tables import AppendTable
 from tillhouse.sources.landing import landing_schema
 
 # The ids seen so far grow without bound, so they are kept on disk and not in the executors' heaps.
@@ -42,6 +53,18 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+SEEN_IDS_SCHEMA = f"dataset string, record_id string, {ROW_SEQ} bigint, {LOAD_DATE} date"
+# Once the stored ids are so many times the size of a batch, only those that it names are grouped.
+LONG_HISTORY = 8
+
+# Ids take over ten times their stored size in a hash table, so a task is given few of them.
+ID_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+# Tasks can share a Parquet file only by whole row groups.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
+
 _ID = ("dataset", "record_id")
 
 
@@ -78,6 +101,16 @@ def _of(rows: DataFrame, ledgers: Sequence[Dataset]) -> DataFrame:
     return rows.where(F.col("dataset").isin([ledger.name for ledger in ledgers]))
 
 
+def _exceptions(places: DataFrame, *measures: Column) -> DataFrame:
+    """The ids that do not have exactly one place, with their ``copies`` and ``first_place``."""
+    # An aggregate rather than dropDuplicates, which would keep an arbitrary row of a batch and
+    # send every copy of a hot id to one task.
+    by_id = places.groupBy(*_ID).agg(
+        F.count("place").alias("copies"), F.min("place").alias("first_place"), *measures
+    )
+    return by_id.where("copies != 1")
+
+
 class Arrivals:
     """One micro-batch: its rows, and those of its ids whose ``copies`` so far are not just one."""
 
@@ -136,7 +169,7 @@ class LedgerStream(ABC):
     columns: Mapping[Dataset, Sequence[str]]
     # What makes one row of an id earlier than another: its number, or first its night.
     order: Sequence[str] = (ROW_SEQ,)
-    # For a ledger whose rows name the ids of another, that other; see ``Arrivals.missing_ids``.
+    # For a ledger whose columns hold the ids of another, that other; see ``Arrivals.missing_ids``.
     references: Mapping[Dataset, Dataset] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, target: str):
@@ -144,6 +177,8 @@ class LedgerStream(ABC):
         self.inbox = inbox
         self.target = target
         self._staging = scratch_folder(spark, "stream")
+        self._progress = join_path(target, "_progress")
+        self._seen_ids = AppendTable(spark, join_path(target, "seen_ids"), SEEN_IDS_SCHEMA)
 
     @abstractmethod
     def absorb(self, arrivals: Arrivals) -> None:
@@ -160,7 +195,7 @@ class LedgerStream(ABC):
         execution switched off.
         """
         path = join_path(self._staging, name)
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _follow(self, ledger: Dataset) -> DataFrame:
@@ -179,9 +214,12 @@ class LedgerStream(ABC):
         record_id = F.col(ledger.key).alias("record_id")
         return rows.select(F.lit(ledger.name).alias("dataset"), record_id, IS_VALID, *others)
 
-    def _arrivals(self) -> DataFrame:
+    def _arrivals(self, with_state: bool = True) -> DataFrame:
+        """The stream of typed rows, and ``with_state`` the exceptions among their ids as well."""
         raw = {ledger: self._follow(ledger) for ledger in self.columns}
         rows = (self._typed(raw[ledger], ledger, names) for ledger, names in self.columns.items())
+        if not with_state:
+            return stack(rows)
         valid = stack(self._typed(raw[ledger], ledger) for ledger in raw).where(IS_VALID)
         # A row without a place changes nothing about its id, but has the state store report on it.
         enquiries = (
@@ -192,28 +230,56 @@ class LedgerStream(ABC):
             for ledger, other in self.references.items()
         )
         places = stack([valid.select(*_ID, _place(self.order).alias("place")), *enquiries])
-        # An aggregate rather than dropDuplicates, which would keep an arbitrary row of a batch and
-        # send every copy of a hot id to one task.
-        by_id = places.groupBy(*_ID).agg(
-            F.count("place").alias("copies"), F.min("place").alias("first_place")
+        return stack([_exceptions(places), *rows])
+
+    def _add_exceptions(self, stored: DataFrame, number: int) -> DataFrame:
+        """Store the ids of a staged batch, and stage its exceptions beside its rows."""
+        place = _place(self.order).alias("place")
+        valid = stored.where(IS_VALID)
+        enquiries = (
+            _of(stored, [ledger]).select(F.lit(other.name), other.key).toDF(*_ID).dropna()
+            for ledger, other in self.references.items()
         )
-        return stack([by_id.where("copies != 1"), *rows])
+        named = stack([valid.select(*_ID, place), *enquiries]).withColumn("is_named", F.lit(True))
+        earlier, path = self._seen_ids.read(before=number), join_path(self._staging, "arrivals")
+
+        all_ids = stack([named, earlier])
+        with defaulting(self.spark, ID_TASKS), bounded_tasks(self.spark, [all_ids]):
+            if estimated_bytes(earlier) > LONG_HISTORY * estimated_bytes(named):
+                earlier = restrict(earlier, named.select("record_id", "dataset"))
+            places = stack([named, earlier.select(*_ID, place)])
+            found = _exceptions(places, F.bool_or("is_named").alias("is_named"))
+            found = stack([found.where("is_named").drop("is_named"), stored.limit(0)])
+            run_together(self.spark, [
+                lambda: self._seen_ids.append(number, valid),
+                lambda: found.write.parquet(path, mode="append"),
+            ])
+        return self.spark.read.schema(found.schema).parquet(path)
+
+    def _uses_state_store(self, interval: str | None) -> bool:
+        """Ids stay where they are. Only for a target without any does the ``interval`` decide."""
+        if self._seen_ids.batches():
+            return False
+        return bool(interval) or Files(self.spark).exists(join_path(self._progress, "state"))
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from saved progress: every ``interval``, or else until the inbox is drained."""
+        with_state = self._uses_state_store(interval)
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            # Every action on the batch itself would update the state again.
+            # Every action on the batch itself would parse it and update the state again.
             stored = self.stage(batch, "arrivals")
+            if not with_state:
+                stored = self._add_exceptions(stored, number)
             # Stored apart, the exceptions have a known size, and a few are joined by broadcast.
             exceptions = stored.where(F.isnotnull("copies")).select(*_ID, "copies", "first_place")
             exceptions = self.stage(exceptions, "exceptions")
             self.absorb(Arrivals(number, stored, exceptions, self.columns, self.order))
 
         writer = (
-            self._arrivals()
+            self._arrivals(with_state)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", join_path(self.target, "_progress"))
+            .option("checkpointLocation", self._progress)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
