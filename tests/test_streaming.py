@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql
 from tillhouse.datasets import CREDIT, PAYMENTS, PURCHASES, SALES
 from tillhouse.plans.definitions import definition
 from tillhouse.plans.tables import dim_product
-from tillhouse.streaming import ledger_stream
+from tillhouse.streaming import ledger_stream, quality
 from tillhouse.streaming.ledger_stream import STATE_SETTINGS, close_night
 from tillhouse.streaming.payments import LiveReconciliation, UnpaidSales
 from tillhouse.streaming.quality import QualityMonitor
@@ -279,3 +279,18 @@ def test_a_small_batch_is_grouped_only_with_the_earlier_ids_it_names(spark, tmp_
 def test_flags_are_the_same_with_the_state_store(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UnpaidSales, "_uses_state_store", lambda *_: True)
     test_flags_are_raised_updated_and_withdrawn(spark, tmp_path)
+
+
+def test_the_quality_log_takes_all_counts_of_a_row_in_one_pass(spark, tmp_path, monkeypatch):
+    totalled, updated_totals = [], quality.updated_totals
+
+    def counting(stored, additions, keys):
+        totalled.append(additions.count())
+        return updated_totals(stored, additions, keys)
+
+    monkeypatch.setattr(quality, "updated_totals", counting)
+    first = purchase(1, 1, "1", cost="?")
+    rows = [first, (2, *first[1:]), purchase(3, 1, "0", cost="?"), purchase(4, 1, "1")]
+    job = feed(spark, tmp_path, QualityMonitor, [{PURCHASES: rows}])
+    assert job.result().collect() == [("purchases", night(1), 4, 2, 1, 1, 1, "WARN")]
+    assert totalled == [4]

@@ -128,7 +128,7 @@ class Arrivals:
         self._columns = columns
         self._order = order
 
-    def _named(self, rows: DataFrame, ledgers: Sequence[Dataset]) -> DataFrame:
+    def _named(self, rows: DataFrame, ledgers: Sequence[Dataset], *more: Column) -> DataFrame:
         """The columns that the job asked for. A row's own id is stored only as ``record_id``."""
         values = {name: F.col(name) for ledger in ledgers for name in self._columns[ledger]}
         for ledger in ledgers:
@@ -136,20 +136,24 @@ class Arrivals:
                 own = F.when(F.col("dataset") == ledger.name, F.col("record_id"))
                 is_shared = ledger.key in rows.columns
                 values[ledger.key] = own.otherwise(values[ledger.key]) if is_shared else own
-        return rows.withColumns(values).select("dataset", *LANDING_COLUMNS, IS_VALID, *values)
+        named = rows.withColumns(values)
+        return named.select("dataset", *LANDING_COLUMNS, IS_VALID, *values, *more)
 
     def rows(self, *ledgers: Dataset) -> DataFrame:
         """All rows of the given ledgers in this batch, typed, with ``dataset`` and ``is_valid``."""
         return self._named(_of(self._stored, ledgers).dropna(subset=[ROW_SEQ]), ledgers)
 
+    def judged(self, *ledgers: Dataset) -> DataFrame:
+        """All of ``rows``, with ``is_new`` to mark those that ``new`` returns."""
+        rows = _of(self._stored, ledgers).where(F.isnotnull(ROW_SEQ)).drop("first_place")
+        repeated = _of(self._exceptions, ledgers).where("copies > 1").drop("copies")
+        is_first = F.isnull("first_place") | (F.col("first_place") == _place(self._order))
+        is_new = (F.col(IS_VALID) & is_first).alias("is_new")
+        return self._named(lookup(rows, repeated, _ID), ledgers, is_new)
+
     def new(self, *ledgers: Dataset) -> DataFrame:
         """The rows that count: valid, and the first of their id in the whole stream."""
-        valid = _of(self._stored, ledgers).where(F.col(IS_VALID) & F.isnotnull(ROW_SEQ))
-        repeated = _of(self._exceptions, ledgers).where("copies > 1").drop("copies")
-        place = _place(self._order)
-        rows = lookup(valid.drop("first_place"), repeated, _ID)
-        firsts = rows.where(F.isnull("first_place") | (F.col("first_place") == place))
-        return self._named(firsts, ledgers).drop(IS_VALID)
+        return self.judged(*ledgers).where("is_new").drop(IS_VALID, "is_new")
 
     def missing_ids(self, ledger: Dataset) -> DataFrame:
         """Of the ledger's ids that this batch refers to, those that have no valid row so far."""

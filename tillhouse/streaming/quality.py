@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import LEDGERS, LOAD_DATE
 from tillhouse.operators.cleaning import IS_VALID, lacks_critical_value
-from tillhouse.operators.joins import stack
 from tillhouse.operators.quality import grade
 from tillhouse.operators.totals import updated_totals
 from tillhouse.runtime.filesystem import join_path
@@ -31,20 +30,19 @@ class QualityMonitor(LedgerStream):
         self.nights = KeyedTable(spark, path, self.SCHEMA, ["dataset", LOAD_DATE])
 
     def absorb(self, arrivals: Arrivals) -> None:
-        received = arrivals.rows(*LEDGERS).selectExpr(
-            *self.nights.keys, "1 AS input_rows", f"int(NOT {IS_VALID}) AS invalid_rows"
-        )
         is_incomplete = F.coalesce(*(
             F.when(F.col("dataset") == ledger.name, lacks_critical_value(ledger))
             for ledger in LEDGERS
         ))
-        kept = arrivals.new(*LEDGERS).select(
+        counts = arrivals.judged(*LEDGERS).select(
             *self.nights.keys,
-            F.lit(1).alias("output_rows"),
-            is_incomplete.cast("int").alias("missing_critical_values"),
+            F.lit(1).alias("input_rows"),
+            (~F.col(IS_VALID)).cast("int").alias("invalid_rows"),
+            F.col("is_new").cast("int").alias("output_rows"),
+            (F.col("is_new") & is_incomplete).cast("int").alias("missing_critical_values"),
         )
         stored = self.nights.read(before=arrivals.number)
-        totals = updated_totals(stored, stack([received, kept]), self.nights.keys)
+        totals = updated_totals(stored, counts, self.nights.keys)
         self.nights.upsert(arrivals.number, grade(totals, *self.nights.keys))
 
     def result(self) -> DataFrame:
