@@ -16,6 +16,7 @@ from tillhouse.plans.analyst_reports import REPORTS, publish_reports
 from tillhouse.plans.dashboard import publish_dashboard
 from tillhouse.plans.database_reports import STATEMENTS, database_sql_reports
 from tillhouse.plans.definitions import definition
+from tillhouse.runtime import scratch
 from tillhouse.sources import database
 from tillhouse.sources.csv_files import SourceError
 from tillhouse.sources.database import Database, DatabaseError
@@ -224,6 +225,28 @@ def test_rows_inserted_twice_by_a_repeated_task_cause_a_reload(spark, monkeypatc
     assert len(calls) == 2 and target.read("numbers").count() == 5
 
 
+def test_a_late_partition_is_not_locked_out_by_a_slow_one(spark):
+    target = Database(spark, "jdbc:derby:memory:slow_writer;create=true")
+    target._update("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '0')")
+    # The first partition stalls once it has locked the table, and the second starts meanwhile.
+    pause = "CASE id WHEN 15000 THEN 4000L WHEN 20000 THEN 2500L ELSE 0L END"
+    rows = spark.range(40_000, numPartitions=2).selectExpr(
+        "id", f"length(java_method('java.lang.Thread', 'sleep', {pause})) AS paused"
+    )
+    target.replace("numbers", rows)
+    assert sorted(row.id for row in target.read("numbers").collect()) == list(range(40_000))
+
+
+def test_a_table_loaded_in_several_transactions_holds_every_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_DERBY_TRANSACTION", 2)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    rows = [("चाय ", date(1500, 1, 1)), (None, None), ("x" * 300, date.max)] * 3
+    target = Database(spark, "jdbc:derby:memory:transactions;create=true")
+    target.replace("notes", spark.createDataFrame(rows, "`till no.` string, sold date").coalesce(1))
+    assert sorted(map(repr, map(tuple, target.read("notes").collect()))) == sorted(map(repr, rows))
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_embedded_database_is_refused_on_a_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
     with pytest.raises(DatabaseError, match="embedded"):
